@@ -1,0 +1,52 @@
+"""How late and how fast records land in the feed."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from deskpulse.dataset import Dataset
+from deskpulse.functions import utc
+from deskpulse.operators.quantiles import exact_percentiles, histogram
+
+
+def hourly_latency(feed: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: throughput, the lag from end to arrival, and the newest end seen so far.
+
+    Every delivery counts. The closing window runs over one row per hour.
+    """
+    arrivals = feed.select(
+        utc.hour_of("ingested_at").alias("hour_start"),
+        F.unix_seconds("ingested_at").alias("second"),
+        (F.unix_seconds("ingested_at") - F.unix_seconds("end_time")).alias("lag"),
+        "end_time",
+    )
+    throughput = (
+        arrivals.groupBy("hour_start", "second")
+        .agg(F.count("*").alias("deliveries"), F.max("end_time").alias("end_time"))
+        .groupBy("hour_start")
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.max("deliveries").alias("peak_per_second"),
+            F.max("end_time").alias("end_time"),
+        )
+    )
+    lags = exact_percentiles(
+        histogram(arrivals, ["hour_start"], "lag"),
+        ["hour_start"],
+        "lag",
+        {"p95_lag_seconds": 95, "max_lag_seconds": 100},
+        (F.sum(F.col("lag") * F.col("frequency")) / F.sum("frequency")).alias("avg_lag_seconds"),
+    )
+    return throughput.join(lags, "hour_start", "left").select(
+        "hour_start",
+        "deliveries",
+        "peak_per_second",
+        "avg_lag_seconds",
+        "p95_lag_seconds",
+        "max_lag_seconds",
+        F.max("end_time").over(Window.orderBy("hour_start")).alias("newest_end_time"),
+    )
+
+
+def feed_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency, freshness and throughput of the feed per hour."""
+    return hourly_latency(Dataset(spark, data_dir).feed())
