@@ -1,0 +1,104 @@
+"""From the feed's deliveries to interactions that count exactly once.
+
+An interaction may be delivered many times, and either its first or its last delivery counts. A
+streaming aggregation keeps that delivery in Spark's state store. It has no watermark, because a
+repeat may come months later, and it combines before the shuffle, so a flood of retries does no harm.
+
+Each refresh writes the interactions it touched to a journal. When a delivery displaces one from an
+earlier refresh, the state says which refresh that was, and only that part of the journal is read
+to take the old one back. Results are thus the same however the files are cut or ordered.
+"""
+
+from abc import abstractmethod
+from dataclasses import dataclass
+from typing import Literal
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
+
+from deskpulse.functions.measures import with_measures
+from deskpulse.operators.cleaning import first_per_key, with_mandatory_ids
+from deskpulse.operators.joins import among
+from deskpulse.schemas import FEED, INTERACTIONS, LONG, TIME, record
+from deskpulse.sources.landing import follow_folder
+from deskpulse.streaming.live import LiveJob
+
+_DELIVERY = record(record(ingested_at=TIME, delivery_id=LONG), INTERACTIONS)
+_JOURNAL = record(_DELIVERY, is_new=BooleanType(), previous_stamp=LONG, stamp=LONG)
+
+
+@dataclass(frozen=True)
+class Changes:
+    """The facts that count since this refresh, and those that no longer do (None if there are none)."""
+
+    added: DataFrame
+    withdrawn: DataFrame | None
+
+    def signed(self) -> DataFrame:
+        """Both together, with a `weight` of 1 or -1."""
+        added = self.added.withColumn("weight", F.lit(1))
+        return added if self.withdrawn is None else added.unionByName(self.withdrawn.withColumn("weight", F.lit(-1)))
+
+
+class FeedJob(LiveJob):
+    """A live job that sees each interaction of the feed as the one delivery that `counts`."""
+
+    counts: Literal["first", "last"] = "first"
+
+    @abstractmethod
+    def apply(self, changes: Changes, number: int) -> None:
+        """Store the effect of refresh `number`. After a stop, the last one may be passed again."""
+
+    def deliveries(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
+        return follow_folder(self.spark, landing_dir, FEED, files_per_refresh)
+
+    def stream(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
+        # In a stream this is the time of the micro-batch: the same for all its rows, and again if it is retried.
+        stamp = F.unix_millis(F.current_timestamp())
+        content = [name for name in _DELIVERY.names if name != "interaction_id"]
+        pick = {"first": F.min, "last": F.max}[self.counts]
+        return (
+            with_mandatory_ids(self.deliveries(landing_dir, files_per_refresh))
+            .withColumn("stamp", stamp)
+            .groupBy("interaction_id")
+            .agg(pick(F.struct(*content, "stamp")).alias("counted"), F.collect_set("stamp").alias("stamps"))
+            .select(
+                "interaction_id",
+                *(F.col("counted")[name].alias(name) for name in content),
+                (F.col("counted.stamp") == stamp).alias("is_new"),
+                F.array_max(F.array_remove("stamps", stamp)).alias("previous_stamp"),
+                stamp.alias("stamp"),
+            )
+        )
+
+    def refresh(self, batch: DataFrame, number: int) -> None:
+        seen = Observation()
+        displaced_stamps = F.collect_set(F.when(F.col("is_new"), F.col("previous_stamp")))
+        observed = batch.observe(seen, F.max("stamp").alias("stamp"), displaced_stamps.alias("displaced"))
+        observed.write.option("partitionOverwriteMode", "dynamic").parquet(self._journal_dir, "overwrite", "stamp")
+        stamp, displaced = seen.get["stamp"], seen.get["displaced"]
+        if stamp is None:
+            return
+
+        added, withdrawn = self._journal(stamp).where("is_new"), None
+        if displaced:
+            entries = added.select("interaction_id", F.col("previous_stamp").alias("stamp")).dropna()
+            withdrawn = _facts(among(self._journal(*displaced), entries))
+        self.apply(Changes(_facts(added), withdrawn), number)
+
+    def counted_so_far(self) -> DataFrame:
+        """Every fact that counts at present. This reads the whole journal."""
+        return _facts(first_per_key(self._journal("*"), ["interaction_id"], [F.desc("stamp")]))
+
+    @property
+    def _journal_dir(self) -> str:
+        return f"{self.folder}/journal"
+
+    def _journal(self, *stamps: int | str) -> DataFrame:
+        reader = self.spark.read.schema(_JOURNAL).option("basePath", self._journal_dir)
+        return reader.parquet(*(f"{self._journal_dir}/stamp={stamp}" for stamp in stamps))
+
+
+def _facts(entries: DataFrame) -> DataFrame:
+    return with_measures(entries.select(_DELIVERY.names))
