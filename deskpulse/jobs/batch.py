@@ -1,5 +1,7 @@
 """The whole batch job: three CSV exports in, the curated tables and the agent dashboard out."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.dataset import Dataset
@@ -15,6 +17,8 @@ from deskpulse.sources.replay import restore_csv
 from deskpulse.sources.tables import PARQUET
 from deskpulse.sources.workspace import cached, new_folder
 
+logger = logging.getLogger(__name__)
+
 
 def run_batch(spark: SparkSession, base_dir: str, header: bool = False, table_format: str = PARQUET) -> DataFrame:
     """Ingest, clean, enrich and report on the exports in `base_dir`; return the stored dashboard.
@@ -24,6 +28,7 @@ def run_batch(spark: SparkSession, base_dir: str, header: bool = False, table_fo
     """
     layout = Layout(base_dir)
     stored = run_concurrently(spark, EXPORTS, lambda export: ingest(spark, layout, export, header, table_format))
+    logger.info("Stored typed copies of the exports in %s", layout.base)
 
     with (
         cached(clean_agents(stored["agents"])) as agents,
@@ -35,10 +40,12 @@ def run_batch(spark: SparkSession, base_dir: str, header: bool = False, table_fo
             layout.clean_supervisors: supervisors,
         }
         run_concurrently(spark, curated, lambda path: write_by_team(curated[path], path, table_format))
+    logger.info("Stored %s", ", ".join(curated))
 
     enriched = read_by_team(spark, layout.enriched_interactions, ENRICHED_INTERACTIONS, table_format)
     dashboard = dashboard_from_enriched(enriched)
     write_by_team(dashboard, layout.agent_dashboard, table_format)
+    logger.info("Stored %s", layout.agent_dashboard)
     return read_by_team(spark, layout.agent_dashboard, dashboard.schema, table_format)
 
 

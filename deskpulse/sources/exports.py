@@ -4,14 +4,16 @@ Reading is lenient. Every non-blank line gives a row: missing and empty fields a
 are null, and extra fields are dropped. A record never continues on the next line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskpulse.functions.utc import parse_iso
+from deskpulse.operators.joins import lookup
 from deskpulse.schemas import TEXT, TIME, record
 from deskpulse.sources.landing import follow_folder
 from deskpulse.sources.tables import NULL_FOLDER
+from deskpulse.sources.workspace import materialize
 
 # How the exports separate and quote fields.
 DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
@@ -44,11 +46,38 @@ def follow_csv(spark: SparkSession, folder: str, schema: StructType, files_per_r
     return with_parsed_times(fields.withColumn("file_name", _export_name()), schema)
 
 
-def _export_name() -> Column:
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The physical lines of a file or folder as `file_name`, `line_no` and `raw_line`.
+
+    A large file is read in splits. Lines are numbered within each, and then offset by the sizes of
+    the splits before it, so no task sees a whole file.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(path).select(
+            *(F.col("_metadata")[name].alias(name) for name in split),
+            _unescape(F.col("_metadata.file_name")).alias("file_name"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("raw_line"),
+        ),
+        "lines",
+    )
+    earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        lines.groupBy(split)
+        .agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
+        .select(*split, (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first")).alias("offset"))
+    )
+    line_no = (F.col("serial") + F.col("offset")).alias("line_no")
+    return lookup(lines, materialize(offsets, "splits"), split, ["serial"]).select("file_name", line_no, "raw_line")
+
 
+def _export_name() -> Column:
     # Paths are URL-escaped, and the value in a folder's name is escaped once more.
     folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    in_parts = F.when(folder == NULL_FOLDER, "").when(folder != "", unescape(unescape(folder)))
-    return in_parts.otherwise(unescape(F.col("_metadata.file_name")))
+    in_parts = F.when(folder == NULL_FOLDER, "").when(folder != "", _unescape(_unescape(folder)))
+    return in_parts.otherwise(_unescape(F.col("_metadata.file_name")))
+
+
+def _unescape(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
