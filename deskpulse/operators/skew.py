@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_ROWS_SETTING = "spark.deskpulse.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
+DEFAULT_BLOCK_ROWS = 5_000
 
 _BLOCKS_PER_PARTITION = 16
 _MOST_BLOCKS = 2**18
@@ -24,13 +24,20 @@ def most_blocks(spark: SparkSession) -> int:
 
 
 def probes(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
-    """About one row per block of rows, and fewer than `most_blocks`, so a key's probes count its blocks.
+    """At most `most_blocks` rows that each stand for an equal block of rows, so a key's probes count its blocks.
 
-    Rows are picked by a hash of `row_id`. A retried task picks the same ones, and Spark can push
-    the filter below a deduplication on that id, where it costs a scan but no large shuffle.
+    A hash of `row_id` picks one row per smallest block, and of those the lowest in each of
+    `most_blocks` buckets. A retried task picks the same ones, and Spark can push the filter below a
+    deduplication on that id, where it costs a scan but no large shuffle.
     """
     spark = rows.sparkSession
     block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     draw = F.xxhash64(*row_id)
     highest_picked = -_HASHES // 2 + _HASHES // block_rows - 1
-    return rows.where(draw <= highest_picked).orderBy(draw, *rows.columns).limit(most_blocks(spark) - 1)
+    return (
+        rows.where(draw <= highest_picked)
+        .groupBy(F.pmod(draw, F.lit(most_blocks(spark))))
+        .agg(F.min(F.struct(draw.alias("_draw"), *rows.columns)).alias("probe"))
+        .select("probe.*")
+        .drop("_draw")
+    )

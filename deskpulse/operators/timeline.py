@@ -1,13 +1,14 @@
 """Window functions over ordered rows, for keys of any size.
 
-`Window.partitionBy(key)` sends all rows of a key to one task. A timeline instead cuts each heavy
-key at some of its own rows and runs the window inside the resulting blocks:
+`Window.partitionBy(key)` sends all rows of a key to one task. A timeline first probes for keys that
+are too heavy for that. Without any, it is that plain window. Otherwise it cuts each heavy key at
+some of its own rows and runs the window inside the resulting blocks:
 
 - A row's neighbour is always in its block, because the row at a cut is copied to both sides.
 - Running values continue from block to block through one summary row per block.
 
 Cuts compare whole positions, so a key is also split when all of its rows share one instant.
-Results are exactly those of the plain window.
+Results are the same either way.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,85 +20,114 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskpulse.operators.joins import join_null_safe
-from deskpulse.operators.skew import most_blocks, probes
+from deskpulse.operators.skew import probes
+from deskpulse.sources.workspace import new_folder, write_measured
 
-# A key with fewer probes is small, or was hit by chance.
-_FEWEST_CUTS = 2
+# A key with fewer probes fills less than half a shuffle partition.
+_FEWEST_CUTS = 8
+
+Direction = Callable[[str], Column]
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each `key`, in `order`. Add columns with the `with_` methods, then take `rows`."""
+    """The rows of each `key`, in `order`. Make one with `of`, add columns with the `with_` methods, take `rows`."""
 
-    blocks: DataFrame
+    frame: DataFrame
     key: Sequence[str]
     order: Sequence[str]
 
-    @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
+    @staticmethod
+    def of(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
         """`order` is ascending with nulls first. It must have no ties within a key, and end with a row id."""
         position = F.struct(*order)
-        cuts = (
+        cuts, seen = write_measured(
             probes(rows.select(*key, *order), order[-1:])
             .groupBy(*key)
             .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
-            .where(F.size("_cuts") >= _FEWEST_CUTS)
-            .withColumn("_heavy", F.lit(True))
+            .where(F.size("_cuts") >= _FEWEST_CUTS),
+            new_folder(rows.sparkSession, "cuts"),
+            most_cuts=F.max(F.size("_cuts")),
         )
-        return cls(_locate(join_null_safe(rows, F.broadcast(cuts), key), position), key, order)
+        if not seen["most_cuts"]:
+            return Timeline(rows, key, order)
+        with_cuts = join_null_safe(rows, F.broadcast(cuts.withColumn("_heavy", F.lit(True))), key)
+        return SplitTimeline(_locate(with_cuts, position, seen["most_cuts"]), key, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.blocks.drop("_heavy", "_home", "_on_cut", "_block")
+        return self.frame
 
     def with_previous(self, name: str, value: Column | str) -> Self:
         """Add `value` of the row before; null for a key's first row."""
-        return self._with_neighbour(name, F.lag(value), kept_copy=F.col("_home"))
+        return self._with(name, F.lag(value).over(self._window()))
 
     def with_next(self, name: str, value: Column | str) -> Self:
         """Add `value` of the row after; null for a key's last row."""
-        return self._with_neighbour(name, F.lead(value), kept_copy=_last_block())
+        return self._with(name, F.lead(value).over(self._window()))
 
     def with_filled(self, name: str, value: Column, backward: bool = False) -> Self:
         """Add the nearest non-null `value` at or before each row; at or after it if `backward`."""
+        return self._with(name, F.last(value, ignorenulls=True).over(self._so_far(F.desc if backward else F.asc)))
+
+    def with_row_number(self, name: str) -> Self:
+        return self._with(name, F.count("*").over(self._so_far(F.asc)))
+
+    def _with(self, name: str, value: Column) -> Self:
+        return replace(self, frame=self.frame.withColumn(name, value))
+
+    def _window(self, direction: Direction = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(*map(direction, self.order))
+
+    def _so_far(self, direction: Direction) -> WindowSpec:
+        return self._window(direction).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+class SplitTimeline(Timeline):
+    """A timeline whose windows run per `_block`, and are then mended at the cuts."""
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.frame.drop("_heavy", "_home", "_on_cut", "_block")
+
+    def with_previous(self, name: str, value: Column | str) -> Self:
+        return self._with_neighbour(name, F.lag(value), kept_copy=F.col("_home"))
+
+    def with_next(self, name: str, value: Column | str) -> Self:
+        return self._with_neighbour(name, F.lead(value), kept_copy=_last_block())
+
+    def with_filled(self, name: str, value: Column, backward: bool = False) -> Self:
         direction, outermost = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
         block_total = outermost(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        running = self._running(name, value, partial(F.last, ignorenulls=True), block_total, direction)
-        return replace(self, blocks=running.withColumn(name, F.coalesce(name, "_carried")).drop("_carried"))
+        carried = self._carried(block_total, partial(F.last, ignorenulls=True), direction)
+        return super().with_filled(name, value, backward)._continued(carried, name, F.coalesce(name, "_carried"))
 
     def with_row_number(self, name: str) -> Self:
-        running = self._running(name, F.lit(1), F.sum, F.count("*"), F.asc)
-        return replace(self, blocks=running.withColumn(name, F.col(name) + F.zeroifnull("_carried")).drop("_carried"))
+        carried = self._carried(F.count("*"), F.sum, F.asc)
+        return super().with_row_number(name)._continued(carried, name, F.col(name) + F.zeroifnull("_carried"))
 
-    def _in_block(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+    def _window(self, direction: Direction = F.asc) -> WindowSpec:
         # `_heavy` follows from the key. Naming it lets Spark move a filter on it ahead of the window.
         return Window.partitionBy(*self.key, "_heavy", "_block").orderBy(*map(direction, self.order))
 
     def _with_neighbour(self, name: str, neighbour: Column, kept_copy: Column) -> Self:
-        overlapping = self.blocks.withColumn("_block", F.explode(F.sequence("_home", _last_block())))
-        found = overlapping.withColumn(name, neighbour.over(self._in_block()))
-        return replace(self, blocks=found.where(F.col("_block") == kept_copy))
-
-    def _running(
-        self,
-        name: str,
-        value: Column,
-        aggregate: Callable[[Column | str], Column],
-        block_total: Column,
-        direction: Callable[[str], Column],
-    ) -> DataFrame:
-        """The blocks with `aggregate` over the block so far, as `name`, and over earlier blocks, as `_carried`."""
-        rows_so_far = self._in_block(direction).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        overlapping = self.frame.withColumn("_block", F.explode(F.sequence("_home", _last_block())))
+        found = overlapping.withColumn(name, neighbour.over(self._window()))
+        return replace(self, frame=found.where(F.col("_block") == kept_copy))
+
+    def _carried(self, block_total: Column, aggregate: Callable[[str], Column], direction: Direction) -> DataFrame:
+        """Per block of a heavy key, `aggregate` over the totals of the blocks before. About one row per probe."""
         earlier = Window.partitionBy(*self.key).orderBy(direction("_block")).rowsBetween(Window.unboundedPreceding, -1)
-        # One row per block of a heavy key, which is fewer than twice `most_blocks`.
-        carried = (
-            self.blocks.where("_heavy")
+        return (
+            self.frame.where("_heavy")
             .groupBy(*self.key, "_block")
             .agg(block_total.alias("_total"))
             .select(*self.key, "_block", aggregate("_total").over(earlier).alias("_carried"))
         )
-        own = self.blocks.withColumn(name, aggregate(value).over(rows_so_far))
-        return join_null_safe(own, F.broadcast(carried), [*self.key, "_block"])
+
+    def _continued(self, carried: DataFrame, name: str, combined: Column) -> Self:
+        joined = join_null_safe(self.frame, F.broadcast(carried), [*self.key, "_block"])
+        return replace(self, frame=joined.withColumn(name, combined).drop("_carried"))
 
 
 def _last_block() -> Column:
@@ -105,7 +135,7 @@ def _last_block() -> Column:
     return F.col("_home") + F.col("_on_cut").cast("int")
 
 
-def _locate(rows: DataFrame, position: Column) -> DataFrame:
+def _locate(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
     """Replace the sorted `_cuts` by the row's block, which is the number of cuts before it.
 
     The binary search is unrolled so that it runs in generated code, which reads the broadcast
@@ -113,7 +143,7 @@ def _locate(rows: DataFrame, position: Column) -> DataFrame:
     """
     rows = rows.withColumn("_passed", F.lit(0))
     passed = F.col("_passed")
-    for power in reversed(range((most_blocks(rows.sparkSession) - 1).bit_length())):
+    for power in reversed(range(most_cuts.bit_length())):
         further = passed + 2**power
         is_before = F.try_element_at("_cuts", further) < position
         rows = rows.withColumn("_passed", F.when(is_before, further).otherwise(passed))

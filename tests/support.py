@@ -73,7 +73,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from deskpulse import Dataset
 from deskpulse.catalog import all_queries
+from deskpulse.operators.skew import probes
 from deskpulse.plans.agents.dashboard import agent_dashboard, agent_recent_interactions
 from deskpulse.plans.customers.journeys import customer_cases
 from deskpulse.plans.quality.links import check_broken_references
@@ -38,12 +40,16 @@ def test_cleaning_reads_only_the_columns_that_matter(spark, sample_dir):
 
 
 def test_probing_for_heavy_keys_filters_at_the_scan(spark, sample_dir):
-    with settings(spark, AS_IF_HUGE):
-        lines = physical_plan(customer_cases(spark, sample_dir)).splitlines()
+    lines = physical_plan(probes(Dataset(spark, sample_dir).facts(), ["interaction_id"])).splitlines()
     after_filters = [after for line, after in zip(lines, lines[1:]) if "Filter " in line and "xxhash64" in line]
     assert after_filters and all("FileScan" in line for line in after_filters)
 
 
+def test_cases_without_a_heavy_customer_take_one_shuffle_after_cleaning(spark, sample_dir):
+    plan = physical_plan(customer_cases(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
+
+
 def test_a_roster_over_the_threshold_is_never_broadcast(spark, sample_dir):
     with settings(spark, AS_IF_HUGE):
         assert "Broadcast" not in physical_plan(team_performance(spark, sample_dir))

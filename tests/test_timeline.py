@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deskpulse.operators.skew import BLOCK_ROWS_SETTING, most_blocks, probes
-from deskpulse.operators.timeline import Timeline
+from deskpulse.operators.timeline import SplitTimeline, Timeline
 from tests.support import assert_same_rows, physical_plan, settings
 
 ROWS = 6000
@@ -24,12 +24,13 @@ def events(spark):
     )
 
 
-@pytest.mark.parametrize("block_rows", [1, 200, 10**9])
-def test_results_equal_those_of_a_plain_window(spark, events, block_rows):
+@pytest.mark.parametrize(("block_rows", "is_split"), [(1, True), (100, True), (200, True), (10**9, False)])
+def test_results_equal_those_of_a_plain_window(spark, events, block_rows, is_split):
     forward = Window.partitionBy("key").orderBy("at", "id")
     backward = Window.partitionBy("key").orderBy(F.desc("at"), F.desc("id"))
     with settings(spark, {BLOCK_ROWS_SETTING: str(block_rows)}):
         timeline = Timeline.of(events, ["key"], ["at", "id"])
+    assert isinstance(timeline, SplitTimeline) == is_split
     assert_same_rows(
         timeline.with_next("next", "id").with_previous("previous", "id").with_filled("filled", F.col("rare")).rows,
         events.select("*", *(value.over(forward) for value in (F.lead("id"), F.lag("id"), F.last("rare", True)))),
@@ -46,18 +47,18 @@ def test_results_equal_those_of_a_plain_window(spark, events, block_rows):
 
 def test_a_key_whose_rows_all_tie_is_split_too(spark, events):
     with settings(spark, {BLOCK_ROWS_SETTING: "50"}):
-        sizes = Timeline.of(events, ["key"], ["at", "id"]).blocks.groupBy("key", "_block").count().collect()
+        sizes = Timeline.of(events, ["key"], ["at", "id"]).frame.groupBy("key", "_block").count().collect()
     assert sum(row.key == "tied" for row in sizes) > 20
     assert max(row["count"] for row in sizes) < ROWS / 15
 
 
 def test_probes_are_bounded_however_many_rows_there_are(spark, events):
     with settings(spark, {BLOCK_ROWS_SETTING: "1"}):
-        assert probes(events, ["id"]).count() == min(most_blocks(spark) - 1, ROWS)
+        assert probes(events, ["id"]).count() == min(most_blocks(spark), ROWS)
 
 
 def test_planning_stays_quick_at_the_size_of_a_large_cluster(spark, events):
-    with settings(spark, {"spark.sql.shuffle.partitions": "100000"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "100000", BLOCK_ROWS_SETTING: "1"}):
         started = time.monotonic()
         filled = Timeline.of(events, ["key"], ["at", "id"]).with_filled("filled", F.col("rare")).rows
         assert len(physical_plan(filled)) < 100_000
