@@ -18,7 +18,8 @@ from deskpulse.schemas import EXPORTS, FEED
 from deskpulse.session import build_session
 from deskpulse.sources.exports import read_lines
 from deskpulse.sources.layout import Layout
-from deskpulse.sources.tables import PARQUET, read_table, write_table
+from deskpulse.sources.tables import PARQUET, read_table
+from deskpulse.sources.workspace import temporary_scratch
 from deskpulse.streaming.agent_dashboard import LiveAgentDashboard
 from deskpulse.streaming.alerts import ResolutionAlerts, UnclosedAlerts
 from deskpulse.streaming.csv_files import CsvLoader
@@ -52,16 +53,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
-    else:
-        args.run(SparkSession.getActiveSession() or build_session(f"deskpulse {args.command}", args.master), args)
+        return
+    spark = SparkSession.getActiveSession() or build_session(f"deskpulse {args.command}", args.master)
+    with temporary_scratch(spark):
+        args.run(spark, args)
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
-    _show(run_batch(spark, args.base_dir, args.header, args.format), args)
+    _show(run_batch(spark, args.base_dir, args.header, args.format, args.exports_dir), args)
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
-    layout = Layout(args.base_dir)
+    layout = Layout(args.base_dir, args.exports_dir)
     rejected = load_strictly(spark, {export: read_lines(spark, layout.csv(export)) for export in EXPORTS}, layout)
     _show(rejected.groupBy("dataset", "reason").count().orderBy("dataset", "reason"), args)
 
@@ -71,8 +74,15 @@ def _supervisors(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data_dir)
-    _show(write_table(result, args.save) if args.save else result, args)
+    query = all_queries()[args.name]
+    stores_tables = "output_dir" in inspect.signature(query).parameters
+    if stores_tables != bool(args.output_dir):
+        raise SystemExit(f"{args.name} {'needs' if stores_tables else 'takes no'} --output-dir")
+    result = query(spark, args.data_dir, args.output_dir) if stores_tables else query(spark, args.data_dir)
+    if args.save:
+        result.write.parquet(args.save)
+        result = read_table(spark, args.save, result.schema)
+    _show(result, args)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +106,8 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     query = job.start(args.landing_dir, args.refresh_seconds, args.files_per_refresh)
     try:
         while not query.awaitTermination(args.refresh_seconds):
-            _show(spark.table(job.name), args)
+            if not job.only_appends:
+                _show(spark.table(job.name), args)
     except KeyboardInterrupt:
         query.stop()
 
@@ -123,14 +134,17 @@ def _parser() -> argparse.ArgumentParser:
     supervisors = command("supervisors", _supervisors, "print the supervisor report from the curated tables")
     for subparser in (batch, quarantine, supervisors):
         subparser.add_argument("base_dir", help="folder of interactions.csv, agents.csv and supervisors.csv")
+    for subparser in (batch, quarantine):
+        subparser.add_argument("--exports-dir", help="folder of the CSV exports, if they are not in base_dir")
     for subparser in (batch, supervisors):
         subparser.add_argument("--format", default=PARQUET, help="format of the stored tables")
-    batch.add_argument("--header", action="store_true", help="skip the first line of each file")
+    batch.add_argument("--header", action="store_true", help="skip lines that hold the column names")
 
     query = command("query", _query, "run one query on a folder of stored tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir")
-    query.add_argument("--save", metavar="PATH", help="replace the Parquet table at PATH by the result")
+    query.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
+    query.add_argument("--output-dir", help="where a query that stores tables keeps them")
 
     merge = command("merge", _merge, "merge deliveries into the stored interactions and refresh their totals")
     merge.add_argument("store_dir")

@@ -7,26 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.dataset import Dataset
 from deskpulse.functions import measures
 from deskpulse.jobs.concurrently import run_concurrently
-from deskpulse.jobs.ingest import ingest
+from deskpulse.jobs.ingest import ingest, restore_exports
 from deskpulse.operators.cleaning import clean_agents, clean_interactions, clean_supervisors
 from deskpulse.operators.enrichment import enrich
 from deskpulse.schemas import ENRICHED_INTERACTIONS, EXPORTS
 from deskpulse.sources.by_team import read_by_team, write_by_team
 from deskpulse.sources.layout import Layout
-from deskpulse.sources.replay import restore_csv
 from deskpulse.sources.tables import PARQUET
-from deskpulse.sources.workspace import cached, new_folder
+from deskpulse.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 
-def run_batch(spark: SparkSession, base_dir: str, header: bool = False, table_format: str = PARQUET) -> DataFrame:
-    """Ingest, clean, enrich and report on the exports in `base_dir`; return the stored dashboard.
+def run_batch(
+    spark: SparkSession,
+    base_dir: str,
+    header: bool = False,
+    table_format: str = PARQUET,
+    exports_dir: str | None = None,
+) -> DataFrame:
+    """Ingest, clean, enrich and report on the exports in `base_dir`, or `exports_dir`; return the stored dashboard.
 
     Every output is rebuilt from the CSV files, which are only read. Running the job again is
     therefore all the recovery that a failed run needs. See `Layout` for what goes where.
     """
-    layout = Layout(base_dir)
+    layout = Layout(base_dir, exports_dir)
     stored = run_concurrently(spark, EXPORTS, lambda export: ingest(spark, layout, export, header, table_format))
     logger.info("Stored typed copies of the exports in %s", layout.base)
 
@@ -43,10 +48,10 @@ def run_batch(spark: SparkSession, base_dir: str, header: bool = False, table_fo
     logger.info("Stored %s", ", ".join(curated))
 
     enriched = read_by_team(spark, layout.enriched_interactions, ENRICHED_INTERACTIONS, table_format)
-    dashboard = dashboard_from_enriched(enriched)
-    write_by_team(dashboard, layout.agent_dashboard, table_format)
-    logger.info("Stored %s", layout.agent_dashboard)
-    return read_by_team(spark, layout.agent_dashboard, dashboard.schema, table_format)
+    dashboard, path = dashboard_from_enriched(enriched), layout.report("agent_dashboard")
+    write_by_team(dashboard, path, table_format)
+    logger.info("Stored %s", path)
+    return read_by_team(spark, path, dashboard.schema, table_format)
 
 
 def dashboard_from_enriched(enriched: DataFrame) -> DataFrame:
@@ -67,6 +72,5 @@ def dashboard_from_enriched(enriched: DataFrame) -> DataFrame:
 
 def csv_to_dashboard_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the three archived exports to CSV files and run the batch job on them."""
-    data, layout = Dataset(spark, data_dir), Layout(output_dir or new_folder(spark, "batch"))
-    run_concurrently(spark, EXPORTS, lambda export: restore_csv(data.csv_lines(export), layout.csv(export)))
-    return run_batch(spark, layout.base)
+    layout = restore_exports(Dataset(spark, data_dir), EXPORTS, output_dir)
+    return run_batch(spark, layout.base, exports_dir=layout.exports)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Hashable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,8 +12,12 @@ Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 
-def run_concurrently(spark: SparkSession, items: Collection[Item], work: Callable[[Item], Result]) -> dict[Item, Result]:
+def run_concurrently(
+    spark: SparkSession, items: Collection[Item], work: Callable[[Item], Result]
+) -> dict[Item, Result]:
     """Call `work` on each item in a thread of its own. Waits for all of them, then raises the first failure."""
     with ThreadPoolExecutor(len(items)) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        running = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        }
     return {item: outcome.result() for item, outcome in running.items()}

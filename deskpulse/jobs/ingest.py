@@ -1,9 +1,12 @@
 """From CSV exports to typed, compressed copies. Nothing is cleaned and no malformed row is lost."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
+from deskpulse.jobs.concurrently import run_concurrently
 from deskpulse.schemas import EXPORTS
 from deskpulse.sources.exports import read_csv
 from deskpulse.sources.layout import Layout
@@ -16,27 +19,31 @@ def ingest(
     spark: SparkSession, layout: Layout, export: str, header: bool = False, table_format: str = PARQUET
 ) -> DataFrame:
     """Replace the stored copy of one export by the content of its CSV files, and return the copy."""
-    return write_table(read_csv(spark, layout.csv(export), EXPORTS[export], header), layout.stored(export), table_format)
+    typed = read_csv(spark, layout.csv(export), EXPORTS[export], header)
+    return write_table(typed, layout.stored(export), table_format)
 
 
-def ingest_archived(data: Dataset, layout: Layout, export: str) -> DataFrame:
-    """Restore an archived export to CSV files and ingest those."""
-    restore_csv(data.csv_lines(export), layout.csv(export))
-    return ingest(data.spark, layout, export)
+def restore_exports(data: Dataset, exports: Collection[str], output_dir: str | None) -> Layout:
+    """Restore archived exports to CSV files in scratch space. The layout leads from those to `output_dir`."""
+    spark = data.spark
+    layout = Layout(output_dir or new_folder(spark, "ingest"), exports=new_folder(spark, "exports"))
+    run_concurrently(spark, exports, lambda export: restore_csv(data.csv_lines(export), layout.csv(export)))
+    return layout
 
 
 def ingest_interactions_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the archived interaction files and return the stored copy."""
-    layout = Layout(output_dir or new_folder(spark, "ingest"))
-    return ingest_archived(Dataset(spark, data_dir), layout, "interactions")
+    return ingest(spark, restore_exports(Dataset(spark, data_dir), ["interactions"], output_dir), "interactions")
 
 
 def ingest_rosters_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the archived agent and supervisor files into a table each, and return both as one list of people."""
-    data, layout = Dataset(spark, data_dir), Layout(output_dir or new_folder(spark, "ingest"))
+    rosters = ["agents", "supervisors"]
+    layout = restore_exports(Dataset(spark, data_dir), rosters, output_dir)
 
     def people(export: str) -> DataFrame:
-        stored = ingest_archived(data, layout, export)
+        stored = ingest(spark, layout, export)
         return stored.withColumnRenamed(stored.columns[0], "person_id").select(F.lit(export).alias("dataset"), "*")
 
-    return people("agents").unionByName(people("supervisors"))
+    agents, supervisors = run_concurrently(spark, rosters, people).values()
+    return agents.unionByName(supervisors)

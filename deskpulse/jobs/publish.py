@@ -69,7 +69,7 @@ def detailed_team_report(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store the team metrics with each supervisor's details as Parquet, and return the stored report."""
     data = Dataset(spark, data_dir)
     report = team_details(data.facts(), data.agents(), data.supervisors())
-    return write_table(report, _layout(spark, output_dir).detailed_report)
+    return write_table(report, _layout(spark, output_dir).report("team_details"))
 
 
 def publish_team_performance(
@@ -78,7 +78,7 @@ def publish_team_performance(
     """Create or replace the catalog table of team metrics, and return it as read by its name."""
     data = Dataset(spark, data_dir)
     metrics = team_metrics(data.facts(), data.agents())
-    return save_named_table(metrics, table_name, _layout(spark, output_dir).team_performance)
+    return save_named_table(metrics, table_name, _layout(spark, output_dir).report("team_performance"))
 
 
 def _layout(spark: SparkSession, output_dir: str | None) -> Layout:

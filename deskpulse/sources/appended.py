@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from deskpulse.schemas import LONG, record
 from deskpulse.sources.by_team import read_by_team, write_by_team
-from deskpulse.sources.filesystem import is_complete, list_names
+from deskpulse.sources.filesystem import exists, is_complete, list_names
 from deskpulse.sources.tables import empty_table, read_table, write_table
 
 _DELIVERY = record(delivery_id=LONG)
@@ -41,7 +41,7 @@ class AppendedTable:
         committed = F.col("refresh") <= newest
         read = read_by_team if self.split_by_team else read_table
         rows = read(self.spark, f"{self.path}/rows", record(self.schema, refresh=LONG)).where(committed)
-        if "withdrawn" in list_names(self.spark, self.path):
+        if exists(self.spark, f"{self.path}/withdrawn"):
             withdrawn = read_table(self.spark, f"{self.path}/withdrawn", record(_DELIVERY, refresh=LONG))
             rows = rows.join(withdrawn.where(committed), "delivery_id", "left_anti")
         return rows.select(self.schema.names)

@@ -37,9 +37,10 @@ def read_by_team(
     folder = F.coalesce("team", F.lit(NULL_FOLDER))
     if skip:
         stored = stored.where(~folder.isin(*skip))
-    # Stand-ins are scanned apart, so that a filter on `team` still skips the folders of ordinary teams.
+    # Stand-ins are scanned apart and tied to their names, so that a filter on `team` skips all other folders.
     stands_in = folder.startswith(_STAND_IN_MARK)
-    restored = stored.where(stands_in).withColumn("team", F.col("full_team"))
+    full_team = F.col("full_team")
+    restored = stored.where(stands_in & (folder == _stand_in(full_team))).withColumn("team", full_team)
     return stored.where(~stands_in).unionByName(restored).select(schema.names)
 
 

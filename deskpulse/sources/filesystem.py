@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on the session's Hadoop file systems."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -18,7 +20,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    # One string crosses over from the JVM much faster than thousands of entries do.
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
+
+
+class OwnFolders:
+    """The folders that one owner has made in this run. Nothing else can be removed through it."""
+
+    def __init__(self):
+        self._made: set[str] = set()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._made))
+
+    def claim(self, spark: SparkSession, folder: str) -> None:
+        """Call before writing to `folder`. One that is there already stays someone else's."""
+        if not exists(spark, folder):
+            self._made.add(folder)
+
+    def remove(self, spark: SparkSession, folder: str) -> None:
+        self._made.remove(folder)
+        filesystem, location = _resolve(spark, folder)
+        filesystem.delete(location, True)
 
 
 def _resolve(spark: SparkSession, path: str):

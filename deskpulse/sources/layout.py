@@ -5,11 +5,14 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Layout:
+    """The raw exports lie in `base` too, unless `exports` names another folder."""
+
     base: str
+    exports: str | None = None
 
     def csv(self, export: str) -> str:
         """A raw export: one CSV file, or a folder of them."""
-        return self._under(f"{export}.csv")
+        return Layout(self.exports or self.base)._under(f"{export}.csv")
 
     def stored(self, table: str) -> str:
         """The typed but uncleaned copy of an input."""
@@ -35,17 +38,8 @@ class Layout:
     def clean_supervisors(self) -> str:
         return self._under("curated/supervisors")
 
-    @property
-    def agent_dashboard(self) -> str:
-        return self._under("reports/agent_dashboard")
-
-    @property
-    def detailed_report(self) -> str:
-        return self._under("reports/team_details")
-
-    @property
-    def team_performance(self) -> str:
-        return self._under("reports/team_performance")
+    def report(self, name: str) -> str:
+        return self._under(f"reports/{name}")
 
     def _under(self, name: str) -> str:
         return f"{str(self.base).rstrip('/')}/{name}"

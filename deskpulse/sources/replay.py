@@ -12,8 +12,8 @@ _HASHES = 2**32
 
 
 def restore_csv(lines: DataFrame, path: str) -> None:
-    """Write archived CSV lines to a folder of files again, replacing an earlier restore."""
-    lines.select("raw_line").write.mode("overwrite").text(path)
+    """Write archived CSV lines to a new folder of files."""
+    lines.select("raw_line").write.text(path)
 
 
 def land_csv_files(lines: DataFrame, folder: str) -> None:

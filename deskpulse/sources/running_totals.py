@@ -16,12 +16,19 @@ from deskpulse.sources.versioned import VersionedTable
 class RunningTotals:
     """Integer `sums` per `key`. The first sum counts rows; a key whose count has fallen to 0 is not shown."""
 
-    def __init__(self, spark: SparkSession, path: str, key: StructType, sums: StructType = TOTALS):
-        self.table = VersionedTable(spark, path, record(key, sums), key.names)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: StructType,
+        sums: StructType = TOTALS,
+        kept_versions: int | None = None,
+    ):
+        self.table = VersionedTable(spark, path, record(key, sums), key.names, kept_versions=kept_versions)
         self._sums = sums.names
 
     def add(self, version: int, differences: DataFrame) -> None:
-        """Add one row of `differences` per key, unless `version` was added before. Only keys that change are written."""
+        """Add one row of `differences` per key, unless `version` was added before. Only changed keys are written."""
         key = self.table.key
         effective = differences.where(reduce(or_, (F.col(name) != 0 for name in self._sums)))
         stored = self.table.read().select(*key, F.struct(*self._sums).alias("stored"))

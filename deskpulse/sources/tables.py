@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskpulse.operators.joins import fits_broadcast
+
 PARQUET = "parquet"
 COMPRESSION = "snappy"
 
 # What Spark puts in a partition folder's name for a null or empty value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+_SMALL_TABLE_WRITERS = 8
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
@@ -40,11 +44,15 @@ def write_partitioned(
 ) -> None:
     """Write one folder per value of `partition_by`, with the rows of each file in `sort_by` order.
 
-    Rebalancing gathers a small value into one file and spreads a large one over many tasks.
+    Rebalancing gathers a small value into one file and spreads a large one over many tasks. It would
+    leave all files of a small table to one task, though, so those are dealt out to be written side by side.
     """
     columns = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    arranged = frame.hint("rebalance", *columns).sortWithinPartitions(*columns, *sort_by)
-    _replacing(arranged, table_format).partitionBy(*columns).save(path)
+    if fits_broadcast(frame):
+        arranged = frame.repartition(_SMALL_TABLE_WRITERS, *columns)
+    else:
+        arranged = frame.hint("rebalance", *columns)
+    _replacing(arranged.sortWithinPartitions(*columns, *sort_by), table_format).partitionBy(*columns).save(path)
 
 
 def save_named_table(frame: DataFrame, name: str, path: str | None = None, table_format: str = PARQUET) -> DataFrame:

@@ -5,8 +5,8 @@ counts once that write has committed. An update that stops midway is therefore i
 that is tried again under the same number is skipped. One writer at a time is assumed.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, StructType
 from deskpulse.operators.joins import among, join_null_safe
 from deskpulse.schemas import record
 from deskpulse.sources.by_team import read_by_team, team_folders, write_by_team
-from deskpulse.sources.filesystem import is_complete, list_names
+from deskpulse.sources.filesystem import OwnFolders, is_complete, list_names
 from deskpulse.sources.tables import empty_table, read_table, write_table
 
 _SNAPSHOT = "snapshot"
@@ -25,18 +25,23 @@ _CHANGES = "changes"
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A snapshot and the changes since. For each `key`, the rows of the newest folder that has the key count."""
+    """A snapshot and the changes since. For each `key`, the rows of the newest folder that has the key count.
+
+    With `kept_versions`, folders that this instance wrote are removed once none of that many newest
+    versions needs them. Without it, every version stays readable.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
     compact_after: int = 16
+    kept_versions: int | None = None
+    _written: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False, compare=False)
 
     def latest(self) -> int:
         """The number of the newest version; -1 before the first."""
-        live = self._live()
-        return int(live[0].split("-")[0]) if live else -1
+        return next((int(name.split("-")[0]) for name in self._committed()), -1)
 
     def read(self, keys: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """The table as of `version`, or as it is now; only the rows of `keys`, if given."""
@@ -52,7 +57,7 @@ class VersionedTable:
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         if version > self.latest():
-            self._write(rows.select(self.schema.names), _name(version, _SNAPSHOT))
+            self._commit(rows.select(self.schema.names), version, _SNAPSHOT)
 
     def upsert(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Put `rows` in place of all stored rows of their keys. Keys in `cleared` lose their stored rows too."""
@@ -62,7 +67,7 @@ class VersionedTable:
         if cleared is not None:
             markers = cleared.select(*self.key, F.lit(True).alias("is_cleared"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._write(changes, _name(version, _CHANGES))
+        self._commit(changes, version, _CHANGES)
         if len(self._live()) > self.compact_after:
             self.compact()
 
@@ -70,27 +75,39 @@ class VersionedTable:
         """Fold the changes into a new snapshot, which any Parquet reader can use as it is."""
         live = self._live()
         if live and live[0].endswith(_CHANGES):
-            self._write(self.read(), _name(self.latest(), _SNAPSHOT))
+            self._commit(self.read(), self.latest(), _SNAPSHOT)
 
     def superseded(self) -> list[str]:
-        """The folders that only older versions need. They are left for the owner's retention policy."""
+        """The folders that only older versions need, for the owner's retention policy."""
         live = self._live()
-        return [f"{self.path}/{name}" for name in self._names() if live and name < live[-1]]
+        return [f"{self.path}/{name}" for name in self._committed() if name < live[-1]]
 
-    def _names(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if name.endswith((_SNAPSHOT, _CHANGES))]
+    def _committed(self, version: int | None = None) -> Iterator[str]:
+        """The folders up to `version` whose writes have committed, newest first."""
+        for name in reversed(list_names(self.spark, self.path)):
+            is_wanted = name.endswith((_SNAPSHOT, _CHANGES)) and (version is None or name <= _name(version, _SNAPSHOT))
+            if is_wanted and is_complete(self.spark, f"{self.path}/{name}"):
+                yield name
 
     def _live(self, version: int | None = None) -> list[str]:
-        """The committed folders, from the newest back to its snapshot."""
+        """The folders that make up `version`, from the newest back to its snapshot."""
         live = []
-        for name in reversed(self._names()):
-            is_wanted = version is None or name <= _name(version, _SNAPSHOT)
-            if is_wanted and is_complete(self.spark, f"{self.path}/{name}"):
-                live.append(name)
-                if name.endswith(_SNAPSHOT):
-                    break
+        for name in self._committed(version):
+            live.append(name)
+            if name.endswith(_SNAPSHOT):
+                break
         return live
 
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        folder = f"{self.path}/{_name(version, kind)}"
+        self._written.claim(self.spark, folder)
+        self._write(rows, folder)
+        if self.kept_versions and version >= self.kept_versions and kind == _SNAPSHOT:
+            needed = self._live(version - self.kept_versions + 1)
+            for written in self._written:
+                if needed and written < f"{self.path}/{needed[-1]}":
+                    self._written.remove(self.spark, written)
+
     def _overlay(self, live: list[str], keys: DataFrame | None) -> DataFrame:
         """Only the newer folders are ranked against each other. The oldest, and largest, is anti-joined."""
         scans = [self._scan(name) if keys is None else among(self._scan(name), keys) for name in live]
@@ -107,8 +124,8 @@ class VersionedTable:
     def _scan(self, name: str) -> DataFrame:
         return read_table(self.spark, f"{self.path}/{name}", self._stored_schema())
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        write_table(rows, f"{self.path}/{name}")
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        write_table(rows, folder)
 
     def _stored_schema(self) -> StructType:
         return record(self.schema, is_cleared=BooleanType())
@@ -142,8 +159,8 @@ class TeamTable(VersionedTable):
     def _scan(self, name: str) -> DataFrame:
         return read_by_team(self.spark, f"{self.path}/{name}", self._stored_schema())
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        write_by_team(rows, f"{self.path}/{name}")
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        write_by_team(rows, folder)
 
 
 def _name(version: int, kind: str) -> str:

@@ -4,14 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from deskpulse.sources.filesystem import OwnFolders
 from deskpulse.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch: ContextVar[OwnFolders | None] = ContextVar("scratch", default=None)
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -31,7 +35,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/deskpulse/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/deskpulse/{label}-{uuid.uuid4().hex}"
+    if scratch := _scratch.get():
+        scratch.claim(spark, folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Results must have been used or stored by then."""
+    scratch = OwnFolders()
+    token = _scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for folder in scratch:
+            scratch.remove(spark, folder)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

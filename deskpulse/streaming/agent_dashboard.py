@@ -1,5 +1,7 @@
 """The live agent dashboard over a folder of stored, clean interactions."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,10 +28,9 @@ class LiveAgentDashboard(LiveJob):
 
     name = "agent_dashboard"
 
-    @property
+    @cached_property
     def table(self) -> VersionedTable:
-        schema = record(record(agent_id=TEXT), DASHBOARD_METRICS)
-        return VersionedTable(self.spark, f"{self.folder}/dashboard", schema, ["agent_id"])
+        return self._table("dashboard", record(record(agent_id=TEXT), DASHBOARD_METRICS), ["agent_id"])
 
     def stream(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
         return follow_agent_metrics(self.spark, landing_dir, files_per_refresh)

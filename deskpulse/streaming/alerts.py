@@ -1,5 +1,7 @@
 """Live alerts: issue types that stop getting resolved, and interactions that nobody closes."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ class ResolutionAlerts(FeedJob):
     fewest_interactions = 5
     lowest_rate = 0.5
 
-    @property
+    @cached_property
     def windows(self) -> RunningTotals:
-        return RunningTotals(self.spark, f"{self.folder}/windows", record(issue_type=TEXT, window_start=TIME))
+        return self._totals("windows", record(issue_type=TEXT, window_start=TIME))
 
     def apply(self, changes: Changes, number: int) -> None:
         # Summing by the hour first means that hours, not interactions, are copied into their windows.
@@ -61,14 +63,14 @@ class UnclosedAlerts(LiveJob):
     name = "unclosed_interactions"
     grace_seconds = 30 * utc.MINUTE
 
-    @property
+    @cached_property
     def watched(self) -> VersionedTable:
         schema = record(interaction_id=TEXT, agent_id=TEXT, opened_at=TIME, deadline=TIME)
-        return VersionedTable(self.spark, f"{self.folder}/watched", schema, ["interaction_id"])
+        return self._table("watched", schema, ["interaction_id"])
 
-    @property
+    @cached_property
     def clock(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/clock", record(now=TIME), key=[])
+        return self._table("clock", record(now=TIME), key=[])
 
     def stream(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
         is_open = F.isnull("end_time")

@@ -17,6 +17,7 @@ class CsvLoader(LiveJob):
     """Appends the rows of each CSV file, typed but uncleaned and with the file's name, to a table, exactly once."""
 
     name = "loaded_interactions"
+    only_appends = True
 
     @property
     def table(self) -> AppendedTable:

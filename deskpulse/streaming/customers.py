@@ -1,5 +1,7 @@
 """Following customers live: contacts in quick succession, and returns after a resolution."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
@@ -68,9 +70,9 @@ class LiveSessions(FeedJob):
 
     name = "customer_sessions"
 
-    @property
+    @cached_property
     def sessions(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/sessions", _SESSION, ["customer_id"])
+        return self._table("sessions", _SESSION, ["customer_id"])
 
     def apply(self, changes: Changes, number: int) -> None:
         customers = changes.signed().select("customer_id").dropna().distinct()
@@ -116,22 +118,23 @@ class LiveRepeatContacts(FeedJob):
 
     name = "repeat_contacts"
 
-    @property
+    @cached_property
     def contacts(self) -> AppendedTable:
         schema = record(_CONTACT, agent_id=TEXT, resolved=BooleanType(), day=DateType(), delivery_id=LONG)
         return AppendedTable(self.spark, f"{self.folder}/contacts", schema)
 
-    @property
+    @cached_property
     def repeats(self) -> VersionedTable:
         schema = record(_CONTACT, earlier_interaction_id=TEXT, earlier_agent_id=TEXT)
-        return VersionedTable(self.spark, f"{self.folder}/repeats", schema, ["interaction_id"])
+        return self._table("repeats", schema, ["interaction_id"])
 
     def apply(self, changes: Changes, number: int) -> None:
         self.contacts.append(number, _dated(changes.added).sortWithinPartitions("day"), changes.withdrawn)
         nearby = self._contacts_near(_dated(changes.signed()))
         cleared = None
         if changes.withdrawn is not None:
-            cleared = nearby.where("affected").select("interaction_id").union(changes.withdrawn.select("interaction_id"))
+            rejudged = nearby.where("affected").select("interaction_id")
+            cleared = rejudged.union(changes.withdrawn.select("interaction_id"))
         self.repeats.upsert(number, after_resolution(nearby).where("affected"), cleared)
 
     def read(self) -> DataFrame:
@@ -143,7 +146,7 @@ class LiveRepeatContacts(FeedJob):
             changed.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
             .groupBy(*JOURNEY, F.date_add("day", "offset").alias("day"))
             .agg((F.max("offset") >= 0).alias("affected")),
-            f"{self.folder}/days_in_progress",
+            new_folder(self.spark, "days"),
             days=F.collect_set("day"),
         )
         # Naming the days lets Parquet skip the stored contacts of all others.

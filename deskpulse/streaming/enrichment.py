@@ -6,21 +6,26 @@ from deskpulse.dataset import Dataset
 from deskpulse.operators.enrichment import enrich
 from deskpulse.schemas import ENRICHED_INTERACTIONS, LONG, record
 from deskpulse.sources.appended import AppendedTable
-from deskpulse.sources.workspace import new_folder
+from deskpulse.sources.workspace import materialize, new_folder
 from deskpulse.streaming.deliveries import Changes, FeedJob
 from deskpulse.streaming.live import replay_feed
 
 
 class LiveEnrichment(FeedJob):
-    """Appends each interaction's first delivery, enriched from the clean rosters, to a table split by team."""
+    """Appends each interaction's first delivery, enriched from the clean rosters, to a table split by team.
+
+    The rosters are copied once, so they are not cleaned again on every refresh, and may be replaced
+    while the job runs. It takes up the new ones when it is next started.
+    """
 
     name = "live_interactions"
+    only_appends = True
 
     def __init__(
         self, spark: SparkSession, folder: str, agents: DataFrame, supervisors: DataFrame, name: str | None = None
     ):
         super().__init__(spark, folder, name)
-        self.agents, self.supervisors = agents, supervisors
+        self.agents, self.supervisors = materialize(agents, "agents"), materialize(supervisors, "supervisors")
         schema = record(ENRICHED_INTERACTIONS, delivery_id=LONG)
         self.table = AppendedTable(spark, f"{folder}/enriched", schema, split_by_team=True)
 

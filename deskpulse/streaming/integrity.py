@@ -8,8 +8,7 @@ from deskpulse.functions.labels import has_mandatory_ids
 from deskpulse.operators.joins import lookup
 from deskpulse.schemas import FEED, LONG, record
 from deskpulse.sources.landing import follow_folder
-from deskpulse.sources.running_totals import RunningTotals
-from deskpulse.sources.workspace import new_folder
+from deskpulse.sources.workspace import materialize, new_folder
 from deskpulse.streaming.live import LiveJob, replay_feed
 
 
@@ -24,9 +23,10 @@ class BatchIntegrity(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, agents: DataFrame, name: str | None = None):
         super().__init__(spark, folder, name)
-        self.listed_agents = agents.select("agent_id").dropna().distinct().withColumn("listed", F.lit(True))
+        agent_ids = materialize(agents.select("agent_id").dropna().distinct(), "agent-ids")
+        self.listed_agents = agent_ids.withColumn("listed", F.lit(True))
         counts = record(deliveries=LONG, complete_rows=LONG, consistent_rows=LONG)
-        self.totals = RunningTotals(spark, f"{folder}/batches", record(batch_id=LONG), counts)
+        self.totals = self._totals("batches", record(batch_id=LONG), counts)
 
     def stream(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
         return follow_folder(self.spark, landing_dir, FEED, files_per_refresh).select(
@@ -50,7 +50,8 @@ class BatchIntegrity(LiveJob):
         self.totals.add(number, counts)
 
     def read(self) -> DataFrame:
-        shares = {f"{kind}_pct": F.col(f"{kind}_rows") * 100 / F.col("deliveries") for kind in ("complete", "consistent")}
+        kinds = ("complete", "consistent")
+        shares = {f"{kind}_pct": F.col(f"{kind}_rows") * 100 / F.col("deliveries") for kind in kinds}
         return self.totals.read().withColumns(shares)
 
 

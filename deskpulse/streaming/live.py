@@ -1,17 +1,24 @@
 """What all live jobs share: starting, catching up, resuming, and serving the result by name."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from deskpulse.functions.measures import TOTALS
 from deskpulse.sources.replay import feed_in_loads, land_rows
-from deskpulse.sources.workspace import is_single_machine
+from deskpulse.sources.running_totals import RunningTotals
+from deskpulse.sources.versioned import VersionedTable
+from deskpulse.sources.workspace import is_single_machine, temporary_scratch
 
 REFRESH_SECONDS = 10
 
+# A query on a live result has this many refreshes to finish before the files it reads may be removed.
+KEPT_REFRESHES = 30
+
 # A replay lands history in this many loads, and stops and resumes the job between them.
 REPLAY_LOADS = 2
 
@@ -22,6 +29,12 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, the default manager starts several processes for every checkpoint file that it renames.
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -29,10 +42,13 @@ class LiveJob(ABC):
     """A stream over a landing folder whose checkpoint and results are all kept under `folder`.
 
     A new instance on the same folder resumes where the last one stopped. The current result is
-    returned by `read`, and can be queried in SQL as the temporary view `name`.
+    returned by `read`, and can be queried in SQL as the temporary view `name`. That view follows
+    every refresh, except in jobs that only append, where listing the whole table each time would
+    come to cost more than the refresh.
     """
 
     name: str
+    only_appends = False
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
         self.spark, self.folder, self.name = spark, folder, name or self.name
@@ -43,16 +59,17 @@ class LiveJob(ABC):
         """Follow `landing_dir` until the caller stops the returned query."""
         self.serve()
         interval = f"{round(refresh_seconds * 1000)} milliseconds"
-        return self._launch(landing_dir, files_per_refresh, self._refresh_and_serve, processingTime=interval)
+        return self._launch(landing_dir, files_per_refresh, serving=not self.only_appends, processingTime=interval)
 
     def catch_up(self, landing_dir: str, files_per_refresh: int | None = None) -> StreamingQuery:
         """Process everything that has landed so far, then stop. Returns the finished query."""
-        query = self._launch(landing_dir, files_per_refresh, self.refresh, availableNow=True)
+        query = self._launch(landing_dir, files_per_refresh, serving=False, availableNow=True)
         query.awaitTermination()
         self.serve()
         return query
 
     def serve(self) -> None:
+        """Point the view `name` at the current result."""
         self.read().createOrReplaceTempView(self.name)
 
     @abstractmethod
@@ -67,13 +84,19 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last completed refresh."""
 
-    def _refresh_and_serve(self, batch: DataFrame, number: int) -> None:
-        self.refresh(batch, number)
-        self.serve()
+    def _table(self, part: str, schema: StructType, key: Sequence[str]) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{part}", schema, key, kept_versions=KEPT_REFRESHES)
+
+    def _totals(self, part: str, key: StructType, sums: StructType = TOTALS) -> RunningTotals:
+        return RunningTotals(self.spark, f"{self.folder}/{part}", key, sums, KEPT_REFRESHES)
+
+    def _launch(self, landing_dir: str, files_per_refresh: int | None, serving: bool, **trigger) -> StreamingQuery:
+        def sink(batch: DataFrame, number: int) -> None:
+            with temporary_scratch(self.spark):
+                self.refresh(batch, number)
+            if serving:
+                self.serve()
 
-    def _launch(
-        self, landing_dir: str, files_per_refresh: int | None, sink: Callable[[DataFrame, int], None], **trigger
-    ) -> StreamingQuery:
         writer = self.stream(landing_dir, files_per_refresh).writeStream.outputMode("update").foreachBatch(sink)
         return start_stream(self.spark, writer.queryName(self.name).trigger(**trigger), f"{self.folder}/checkpoint")
 
@@ -99,7 +122,8 @@ def replay_feed(job: LiveJob, feed: DataFrame) -> DataFrame:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
-    settings = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    defaults = _STATE_SETTINGS | (_SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else {})
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     if is_single_machine(spark):
         # Every partition has its own state store. On one machine, more of them than cores is only overhead.
         settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))

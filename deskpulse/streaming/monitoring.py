@@ -19,7 +19,6 @@ from deskpulse.functions.labels import has_mandatory_ids
 from deskpulse.operators.totals import agent_totals
 from deskpulse.schemas import DOUBLE, LONG, TEXT, TIME, record
 from deskpulse.sources.appended import AppendedTable
-from deskpulse.sources.running_totals import RunningTotals
 from deskpulse.sources.workspace import new_folder
 from deskpulse.streaming.deliveries import Changes, FeedJob
 from deskpulse.streaming.live import replay_feed
@@ -57,7 +56,7 @@ class MonitoredDashboard(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
         super().__init__(spark, folder, name)
-        self.totals = RunningTotals(spark, f"{folder}/dashboard", record(agent_id=TEXT))
+        self.totals = self._totals("dashboard", record(agent_id=TEXT))
         self.metrics = AppendedTable(spark, f"{folder}/service_metrics", SERVICE_METRICS)
         self._recorder = MetricsRecorder(self.name, self.metrics)
 
@@ -82,10 +81,10 @@ class MonitoredDashboard(FeedJob):
     def read(self) -> DataFrame:
         return self.totals.read().select("agent_id", *measures.dashboard_metrics())
 
-    def _launch(self, *args, **trigger) -> StreamingQuery:
+    def _launch(self, *args, **options) -> StreamingQuery:
         self.spark.streams.addListener(self._recorder)
         try:
-            return super()._launch(*args, **trigger)
+            return super()._launch(*args, **options)
         except Exception:
             self.spark.streams.removeListener(self._recorder)
             raise

@@ -9,7 +9,6 @@ from deskpulse.operators.totals import team_totals
 from deskpulse.schemas import INTERACTIONS, LONG, TEXT, TIME, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.filesystem import is_complete
-from deskpulse.sources.running_totals import RunningTotals
 from deskpulse.sources.tables import read_table, write_table
 from deskpulse.sources.workspace import new_folder
 from deskpulse.streaming.deliveries import Changes, FeedJob
@@ -27,7 +26,7 @@ class LiveTeamDashboard(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, agents: DataFrame, name: str | None = None):
         super().__init__(spark, folder, name)
         self.agents = _roster_at_first_start(agents, folder)
-        self.totals = RunningTotals(spark, f"{folder}/dashboard", record(team=TEXT))
+        self.totals = self._totals("dashboard", record(team=TEXT))
 
     def apply(self, changes: Changes, number: int) -> None:
         self.totals.add(number, team_totals(changes.signed(), self.agents, weight="weight"))
@@ -49,7 +48,7 @@ class LiveHourlyMetrics(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, agents: DataFrame, name: str | None = None):
         super().__init__(spark, folder, name)
         self.agents = _roster_at_first_start(agents, folder)
-        self.totals = RunningTotals(spark, f"{folder}/hours", record(team=TEXT, hour_start=TIME))
+        self.totals = self._totals("hours", record(team=TEXT, hour_start=TIME))
         self.set_aside = AppendedTable(
             spark, f"{folder}/set_aside", record(INTERACTIONS, ingested_at=TIME, delivery_id=LONG)
         )

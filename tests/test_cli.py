@@ -1,4 +1,7 @@
+from pathlib import Path
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from deskpulse.catalog import all_queries
 from deskpulse.cli import main
@@ -8,7 +11,8 @@ from tests.support import delivery, interaction, rows_of, write_tables
 @pytest.fixture
 def base(spark, tmp_path) -> str:
     """Exports made up for the test; the second interaction lacks its agent."""
-    (tmp_path / "interactions.csv").write_text("i1,a1,c1,2024-01-01 10:00:00,2024-01-01 10:03:00,Billing,Resolved\ni2,,,,,,\n")
+    lines = "i1,a1,c1,2024-01-01 10:00:00,2024-01-01 10:03:00,Billing,Resolved\ni2,,,,,,\n"
+    (tmp_path / "interactions.csv").write_text(lines)
     (tmp_path / "agents.csv").write_text("a1,Ann,02,2020-01-01\n")
     (tmp_path / "supervisors.csv").write_text("s1,Sam,02,2019-01-01\n")
     return str(tmp_path)
@@ -35,6 +39,29 @@ def test_reports_run_on_what_the_batch_job_stored(spark, base, capsys):
     assert rows_of(spark.read.parquet(f"{base}/counts")) == [(2, 1, 0, 1, 0, 1, 1)]
 
 
+def test_the_exports_may_lie_apart_from_the_outputs(base, tmp_path, capsys):
+    main(["batch", f"{base}/outputs", "--exports-dir", base])
+    assert printed_rows(capsys) == [["a1", "02", "1", "3.0", "1", "1", "1.0"]]
+    assert not (tmp_path / "curated").exists()
+
+
+def test_saving_a_result_never_replaces_a_folder(empty_dir, base, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(["query", "agent_dashboard", empty_dir, "--save", base])
+    assert (tmp_path / "agents.csv").exists()
+
+
+def test_a_query_keeps_its_outputs_and_leaves_no_scratch(spark, tmp_path):
+    data = write_tables(tmp_path / "data", agents_csv=[("agents.csv", 1, "a1,Ann,02,")])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    with pytest.raises(SystemExit, match="needs --output-dir"):
+        main(["query", "ingest_rosters_csv", data])
+    main(["query", "ingest_rosters_csv", data, "--output-dir", f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/agents.parquet")) == [("a1", "Ann", "02", None)]
+    assert set(scratch.glob("*/*")) == before
+
+
 def test_quarantine_counts_the_rejected_lines(base, capsys):
     main(["quarantine", base])
     assert printed_rows(capsys) == [["interactions", "missing_id", "1"]]

@@ -42,7 +42,8 @@ def test_a_version_is_written_once(spark, table):
 
 def test_an_update_that_stops_midway_is_invisible_and_can_be_repeated(spark, table, tmp_path):
     before = rows_of(table.read())
-    failing = spark.range(80, numPartitions=4).selectExpr("string(id) AS key", "if(id = 79, raise_error('stop'), 1L) AS value")
+    last_one_fails = "if(id = 79, raise_error('stop'), 1L) AS value"
+    failing = spark.range(80, numPartitions=4).selectExpr("string(id) AS key", last_one_fails)
     with pytest.raises(SparkRuntimeException):
         table.upsert(1, failing)
     assert_same_rows(table.read(), before)
@@ -64,6 +65,16 @@ def test_changes_are_compacted_into_a_plain_snapshot(spark, table, tmp_path):
     assert len(table.superseded()) == 4
 
 
+def test_a_writer_removes_only_its_own_folders_and_only_those_out_of_use(spark, table, tmp_path):
+    writer = VersionedTable(spark, table.path, PAIR, ["key"], compact_after=2, kept_versions=2)
+    for version in range(1, 7):
+        writer.upsert(version, frame(spark, [("b", version)], PAIR))
+    kept = ["0-snapshot", "4-snapshot", "5-changes", "6-changes", "6-snapshot"]
+    assert sorted(path.name[11:] for path in tmp_path.iterdir()) == kept
+    for version in (5, 6):
+        assert_same_rows(writer.read(version=version), [("a", 0), ("b", version), (None, 0)])
+
+
 def test_an_unfinished_append_is_invisible_and_a_repeated_one_adds_nothing(spark, tmp_path):
     table = AppendedTable(spark, str(tmp_path), PAIR)
     for refresh in (0, 0, 1):
@@ -115,7 +126,8 @@ def test_a_move_empties_the_old_team_and_leaves_other_teams_alone(spark, tmp_pat
     stored.replace(0, frame(spark, rows, stored.schema))
     updates = frame(spark, [(1, at(), "a1", "Ann", "new", None), (2, at(), "a3", "Cy", "other", None)], AGENT_UPDATES)
 
-    assert_same_rows(move_interactions(stored, updates), [("old", 1, 1, 0, 0), ("new", 1, 0, 1, 2), ("other", 1, 0, 0, 1)])
+    movement = [("old", 1, 1, 0, 0), ("new", 1, 0, 1, 2), ("other", 1, 0, 0, 1)]
+    assert_same_rows(move_interactions(stored, updates), movement)
     assert teams_written(tmp_path, "1-changes") == {"team=old", "team=new"}
     assert move_interactions(stored, updates).agg(F.sum("moved_in")).first()[0] == 0
     assert_same_rows(stored.read().select("interaction_id", "team"), [("i1", "new"), ("i2", "new"), ("i3", "other")])

@@ -114,7 +114,8 @@ def test_the_dashboard_can_be_queried_by_name_while_it_runs(spark, landing, fold
 
 def test_a_correction_is_taken_back_from_the_team_it_counted_for(spark, landing, folder):
     def job(first_team: str) -> LiveTeamDashboard:
-        return LiveTeamDashboard(spark, folder, frame(spark, [("a1", "", first_team, None), ("a2", "", "t2", None)], AGENTS))
+        agents = frame(spark, [("a1", "", first_team, None), ("a2", "", "t2", None)], AGENTS)
+        return LiveTeamDashboard(spark, folder, agents)
 
     job("t1").catch_up(landing.add([delivery(1, interaction("i1", "a1"))]))
     job("moved").catch_up(landing.add([delivery(2, interaction("i1", "a2", seconds=None, resolution=None))]))
@@ -170,6 +171,7 @@ def test_service_metrics_account_for_every_delivery(spark, awkward_dir):
     refreshes = stream_service_metrics(spark, awkward_dir).orderBy("refresh_no").collect()
     feed = stored_rows(awkward_dir, "interaction_feed")
     usable = [row[3] for row in feed if None not in row[3:5]]
+    newest_arrival = max(row[2] for row in feed).timestamp()
 
     assert [refresh.refresh_no for refresh in refreshes] == [0, 1]
     assert sum(refresh.records for refresh in refreshes) == len(feed)
@@ -179,12 +181,13 @@ def test_service_metrics_account_for_every_delivery(spark, awkward_dir):
         assert refresh.records_per_second == pytest.approx(refresh.records / refresh.processing_seconds)
         assert 0 < refresh.processing_seconds <= refresh.latency_seconds <= time.time() - started + 1
         assert started < refresh.refreshed_at.timestamp() < time.time()
-        assert refresh.freshness_seconds >= refresh.refreshed_at.timestamp() - max(row[2] for row in feed).timestamp() - 1
+        assert refresh.freshness_seconds >= refresh.refreshed_at.timestamp() - newest_arrival - 1
 
 
 def test_a_running_dashboard_records_metrics_as_it_goes(spark, landing, folder):
     job = MonitoredDashboard(spark, folder)
-    query = job.start(landing.add([delivery(1, interaction("i1")), delivery(2, interaction(None))]), refresh_seconds=0.3)
+    landing_dir = landing.add([delivery(1, interaction("i1")), delivery(2, interaction(None))])
+    query = job.start(landing_dir, refresh_seconds=0.3)
     try:
         wait_until(lambda: not job.metrics.read().isEmpty())
     finally:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deskpulse.schemas import AGENTS
 from deskpulse.sources import workspace
 from deskpulse.sources.by_team import read_by_team, read_one_team, write_by_team
+from deskpulse.sources.filesystem import OwnFolders, exists
 from deskpulse.sources.tables import read_table, save_named_table, write_partitioned, write_table
 from tests.awkward_data import ODD_TEAMS
 from tests.support import assert_same_rows, at, frame, rows_of, settings
@@ -48,7 +49,8 @@ def test_a_rewrite_leaves_no_old_team_even_if_the_session_overwrites_dynamically
 
 
 def test_a_large_team_is_written_by_several_tasks(spark, tmp_path):
-    rows = spark.range(400_000, numPartitions=8).selectExpr("string(id) AS agent_id", "if(id % 9 > 0, 'big', 'x') AS team")
+    columns = ["string(id) AS agent_id", "if(id % 9 > 0, 'big', 'x') AS team"]
+    rows = spark.range(400_000, numPartitions=8).selectExpr(*columns)
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
         write_by_team(rows, str(tmp_path))
     assert len(list(tmp_path.glob("team=big/*.parquet"))) >= 4
@@ -79,6 +81,23 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_temporary_scratch_removes_what_was_made_inside_it_and_nothing_else(spark):
+    lasting = workspace.materialize(spark.range(3), "lasting")
+    with pytest.raises(ZeroDivisionError), workspace.temporary_scratch(spark):
+        files = workspace.materialize(spark.range(3), "passing").inputFiles()
+        raise ZeroDivisionError
+    assert files and not any(exists(spark, path) for path in files)
+    assert lasting.count() == 3
+
+
+def test_a_folder_that_was_there_before_cannot_be_removed(spark, tmp_path):
+    own = OwnFolders()
+    own.claim(spark, str(tmp_path))
+    with pytest.raises(KeyError):
+        own.remove(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.a.setting.nobody.made")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
