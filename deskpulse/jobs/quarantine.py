@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
-from deskpulse.functions.labels import has_mandatory_ids, is_blank
+from deskpulse.functions.labels import has_mandatory_ids
 from deskpulse.functions.utc import parse_iso
 from deskpulse.jobs.concurrently import run_concurrently
-from deskpulse.schemas import EXPORTS, TEXT, record
-from deskpulse.sources.exports import DIALECT, text_schema, time_columns, with_parsed_times
+from deskpulse.schemas import EXPORTS
+from deskpulse.sources.exports import time_columns, with_fields, with_parsed_times
 from deskpulse.sources.layout import Layout
 from deskpulse.sources.tables import write_table
 from deskpulse.sources.workspace import new_folder
@@ -21,12 +21,6 @@ from deskpulse.sources.workspace import new_folder
 def judge_lines(lines: DataFrame, export: str) -> DataFrame:
     """Every non-blank line with its fields, still as text, and the first `reason` to reject it, if any."""
     schema = EXPORTS[export]
-    # All fields are text, so the parser reports a line as corrupt only for having too few or too many.
-    fields = F.from_csv(
-        "raw_line",
-        record(text_schema(schema), miscounted=TEXT).simpleString(),
-        {**DIALECT, "columnNameOfCorruptRecord": "miscounted"},
-    )
     unreadable = (F.isnotnull(name) & parse_iso(F.col(name)).isNull() for name in time_columns(schema))
     reason = (
         F.when(F.col("raw_line") == ",".join(schema.names), "header")
@@ -34,8 +28,7 @@ def judge_lines(lines: DataFrame, export: str) -> DataFrame:
         .when(reduce(or_, unreadable), "bad_time")
         .when(~has_mandatory_ids(export), "missing_id")
     )
-    # Through a generator, a line is parsed once however many later conditions look at its fields.
-    return lines.where(~is_blank("raw_line")).select("*", F.inline(F.array(fields))).withColumn("reason", reason)
+    return with_fields(lines, schema).withColumn("reason", reason)
 
 
 def load_strictly(spark: SparkSession, lines_by_export: Mapping[str, DataFrame], layout: Layout) -> DataFrame:

@@ -4,10 +4,14 @@ Reading is lenient. Every non-blank line gives a row: missing and empty fields a
 are null, and extra fields are dropped. A record never continues on the next line.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskpulse.functions.labels import is_blank
 from deskpulse.functions.utc import parse_iso
 from deskpulse.operators.joins import lookup
 from deskpulse.schemas import TEXT, TIME, record
@@ -16,25 +20,44 @@ from deskpulse.sources.tables import NULL_FOLDER
 from deskpulse.sources.workspace import materialize
 
 # How the exports separate and quote fields.
-DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
-
+_DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
-def text_schema(schema: StructType) -> StructType:
-    return record(**dict.fromkeys(schema.names, TEXT))
+# A line that breaks off right after an opening quote. Spark's parser would take that quote for the field's text.
+_ENDS_ON_OPENING_QUOTE = r'\A(?:(?:"(?:\\.|[^"\\])*+"|(?!"))[^,]*+,)*+"\z'
 
 
 def time_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if field.dataType == TIME]
 
 
+def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Every non-blank `raw_line` with the fields of `schema`, still as text.
+
+    `miscounted` is set where a line has too few or too many. Lenient and strict loads both split
+    lines here, so they never disagree about one.
+    """
+    line = F.col("raw_line")
+    is_cut_off = line.endswith('"') & line.rlike(_ENDS_ON_OPENING_QUOTE)
+    fields = F.from_csv(
+        F.when(is_cut_off, F.concat(line, F.lit('"'))).otherwise(line),
+        record(**dict.fromkeys(schema.names, TEXT), miscounted=TEXT).simpleString(),
+        {**_DIALECT, "columnNameOfCorruptRecord": "miscounted"},
+    )
+    # Through a generator, a line is parsed once however many later expressions look at its fields.
+    return lines.where(~is_blank(line)).select("*", F.inline(F.array(fields)))
+
+
 def with_parsed_times(fields: DataFrame, schema: StructType) -> DataFrame:
-    """Times are parsed here and not by the CSV reader, which guesses at partial ones and uses the session's zone."""
+    """Times are parsed here and not by the CSV parser, which guesses at partial ones and uses the session's zone."""
     return fields.withColumns({name: parse_iso(F.col(name)) for name in time_columns(schema)})
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
-    """Read a CSV file or a folder of them. Unless `header` is set, a header line is a row like any other."""
-    return with_parsed_times(spark.read.csv(path, text_schema(schema), header=header, **DIALECT), schema)
+    """Read a CSV file or a folder of them. A line of the column names is a row like any other, unless `header`."""
+    fields = with_fields(spark.read.text(path).toDF("raw_line"), schema)
+    if header:
+        fields = fields.where(~reduce(and_, (F.lower(name).eqNullSafe(name) for name in schema.names)))
+    return with_parsed_times(fields.select(schema.names), schema)
 
 
 def follow_csv(spark: SparkSession, folder: str, schema: StructType, files_per_refresh: int | None = None) -> DataFrame:
@@ -42,8 +65,9 @@ def follow_csv(spark: SparkSession, folder: str, schema: StructType, files_per_r
 
     A large export may land in parts, inside a folder `file_name=<its name>`.
     """
-    fields = follow_folder(spark, folder, text_schema(schema), files_per_refresh, "csv", **DIALECT)
-    return with_parsed_times(fields.withColumn("file_name", _export_name()), schema)
+    lines = follow_folder(spark, folder, record(raw_line=TEXT), files_per_refresh, "text")
+    fields = with_fields(lines.withColumn("file_name", _export_name()), schema)
+    return with_parsed_times(fields.select(*schema.names, "file_name"), schema)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

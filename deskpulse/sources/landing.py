@@ -13,10 +13,9 @@ def follow_folder(
     schema: StructType,
     files_per_refresh: int | None = None,
     file_format: str = "parquet",
-    **options: str,
 ) -> DataFrame:
     """Stream every file that is or will be in `folder` or its subfolders, each once."""
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_refresh:
         reader = reader.option("maxFilesPerTrigger", files_per_refresh)
-    return reader.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT, **options).load(folder)
+    return reader.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT).load(folder)

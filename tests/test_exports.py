@@ -1,5 +1,6 @@
 """CSV ingestion, held against a character-by-character reading of the same lines."""
 
+import gzip
 import re
 from collections import defaultdict
 from datetime import UTC, datetime
@@ -66,6 +67,10 @@ ODD_INTERACTION_LINES = [f"t{number},a1,c1,{time},{time},Billing,Resolved" for n
     "i14,a1,c1,,,返品,Résolu\u00a0",
     '"',
     '""',
+    'i15,a1,c1,,,Billing,"\\""',
+    'i16,a1,c1,,,Billing,"ends in a comma,"',
+    'i17,a1,c1,,,"' + "long, " * 3000 + '","',
+    "\t",
 ]
 ODD_ROSTER_LINES = [
     "agent_id,name,team,hire_date",
@@ -164,7 +169,8 @@ def test_each_filled_line_is_accepted_or_quarantined(spark, data_dir, tmp_path):
     rejected = []
     result = quarantine_csv_lines(spark, data_dir, str(tmp_path))
     for export in EXPORTS:
-        judged = [(export, name, number, fault(line, export), line) for name, number, line in filled_lines(data_dir, export)]
+        lines = filled_lines(data_dir, export)
+        judged = [(export, name, number, fault(line, export), line) for name, number, line in lines]
         rejected += [row for row in judged if row[3]]
         accepted = [read_line(row[4], export) for row in judged if not row[3]]
         assert_same_rows(spark.read.parquet(Layout(str(tmp_path)).stored(export)), accepted)
@@ -226,6 +232,11 @@ def test_a_missing_export_fails_the_batch_and_a_rerun_replaces_everything(spark,
     assert [path.name for path in tmp_path.rglob("team=*")] == ["team=new"] * 4
 
 
+def test_compressed_exports_and_byte_order_marks_are_read(spark, tmp_path):
+    (tmp_path / "agents.csv.gz").write_bytes(gzip.compress("\ufeffa1,Zoë,02,\r\n".encode()))
+    assert rows_of(read_csv(spark, str(tmp_path), AGENTS)) == [("a1", "Zoë", "02", None)]
+
+
 def test_a_header_is_data_unless_announced(spark, tmp_path):
     path = tmp_path / "agents.csv"
     path.write_text("agent_id,name,team,hire_date\na1,Ann,02,\n")
