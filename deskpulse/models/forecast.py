@@ -53,7 +53,8 @@ def volume_forecast(facts: DataFrame, first_day: date, days: int = 14, history_w
         every_day(first_day, first_day + timedelta(days - 1))
         .join(shares, "issue_type")
         .join(weekdays, "weekday", "left")
-        .select("issue_type", day, F.col("volume").alias("actual_interactions"), forecast.alias("forecast_interactions"))
+        .select("issue_type", day, "volume", forecast.alias("forecast_interactions"))
+        .withColumnRenamed("volume", "actual_interactions")
     )
 
 

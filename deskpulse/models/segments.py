@@ -75,7 +75,11 @@ def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         stays = F.lit(False) if previous is None else segment == _nearest(previous)
         groups = (
             points.groupBy(segment.alias("segment"))
-            .agg(F.count("*").alias("agents"), F.count_if(stays).alias("stayed"), F.array(*map(F.avg, _AXES)).alias("mean"))
+            .agg(
+                F.count("*").alias("agents"),
+                F.count_if(stays).alias("stayed"),
+                F.array(*map(F.avg, _AXES)).alias("mean"),
+            )
             .collect()
         )
         if sum(group.stayed for group in groups) >= _SETTLED_SHARE * sum(group.agents for group in groups):

@@ -62,6 +62,7 @@ def frequent_customers(facts: DataFrame, share: float = 0.001) -> DataFrame:
     mergers = math.isqrt(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sketch = F.call_function("approx_top_k_accumulate", F.col("customer_id"), F.lit(counters))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reportable))
     return (
         facts.dropna(subset="customer_id")
         .withColumn("merger", F.spark_partition_id() % mergers)
@@ -69,7 +70,7 @@ def frequent_customers(facts: DataFrame, share: float = 0.001) -> DataFrame:
         .agg(sketch.alias("sketch"), F.count("*").alias("contacts"))
         .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("contacts").alias("all_interactions"))
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reportable))), "all_interactions")
+        .select(F.inline(most_frequent), "all_interactions")
         .toDF("customer_id", "approx_interactions", "all_interactions")
         .where(F.col("approx_interactions") / F.col("all_interactions") >= share)
     )

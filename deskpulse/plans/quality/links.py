@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
-from deskpulse.functions.labels import has_mandatory_ids
+from deskpulse.functions.labels import has_mandatory_ids, normalised
 from deskpulse.operators.cleaning import interaction_facts
 from deskpulse.operators.enrichment import agent_teams
 from deskpulse.operators.totals import agent_counts, sum_by_team
@@ -46,6 +46,24 @@ def broken_links(facts: DataFrame, agents: DataFrame, supervisors: DataFrame) ->
     return suspects.join(cleared, ["problem", "key_value"], "left_anti")
 
 
+def mistyped_agent_ids(facts: DataFrame, agents: DataFrame) -> DataFrame:
+    """Unknown agent ids that differ from exactly one listed id in case or padding only, with that agent's team."""
+    plain_id = normalised("agent_id").alias("plain_id")
+    unambiguous = (
+        agent_teams(agents)
+        .groupBy(plain_id)
+        .agg(F.count("*").alias("listed"), F.min("agent_id").alias("listed_agent_id"), F.min("team").alias("team"))
+        .where("listed = 1 AND plain_id != ''")
+    )
+    return (
+        agent_counts(facts)
+        .select("*", plain_id)
+        .join(unambiguous, "plain_id")
+        .where(F.col("agent_id") != F.col("listed_agent_id"))
+        .select("agent_id", "listed_agent_id", "team", "num_interactions")
+    )
+
+
 def row_count_ledger(raw_interactions: DataFrame, agents: DataFrame, supervisors: DataFrame) -> DataFrame:
     """One row that accounts for every raw interaction through cleaning, enrichment and the supervisor report.
 
@@ -93,6 +111,12 @@ def check_broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_links(data.facts(up_to="agent_id"), data.agents(), data.supervisors())
 
 
+def suggest_agent_id_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown agent ids that are a listed one mistyped, and the interactions their teams are missing."""
+    data = Dataset(spark, data_dir)
+    return mistyped_agent_ids(data.facts(up_to="agent_id"), data.agents())
+
+
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at every stage, to explain totals that differ."""
     data = Dataset(spark, data_dir)

@@ -21,10 +21,11 @@ def volume_spikes(facts: DataFrame, weeks: int = 3, factor: int = 2, margin: int
         "daily-issues",
     )
     same_weekday = Window.partitionBy("issue_type", F.weekday("start_date")).orderBy(F.unix_date("start_date"))
+    weeks_before = same_weekday.rangeBetween(-7 * weeks, -7)
     first_day = daily.agg(F.min("start_date")).scalar()
     earlier = F.col("earlier")
     return (
-        daily.withColumn("earlier", F.zeroifnull(F.sum("num_interactions").over(same_weekday.rangeBetween(-7 * weeks, -7))))
+        daily.withColumn("earlier", F.zeroifnull(F.sum("num_interactions").over(weeks_before)))
         .where(F.datediff("start_date", first_day) >= 7 * weeks)
         .where((F.col("num_interactions") - margin) * weeks >= earlier * factor)
         .select(

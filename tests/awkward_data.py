@@ -2,14 +2,15 @@
 
 Ids repeat with and without differences, one agent and one customer dominate, every column has
 nulls, times tie and fall exactly on, just before and just after the limits that the reports use,
-team names are unfit for folders, and the feed's batches are not in order of arrival.
+team names are unfit for folders, agent ids are mistyped, and the feed has an outage and batches
+that are not in order of arrival.
 """
 
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from tests.support import at, write_tables
+from tests.support import at, delivery, interaction, write_tables
 
 ODD_TEAMS = [
     None,
@@ -76,11 +77,18 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     agents = [person(pick(_AGENTS[4:] + ["bot", "idle"])) for _ in range(70)]
     supervisors = [person(pick([f"s{pick(range(30))}"] * 9 + [None])) for _ in range(40)]
     updated = [person(pick([pick(_AGENTS[:20] + [None]), pick(["bot", "new"])])) for _ in range(110)] + agents[:10]
+    mistyped = [interaction(f"typo{number}", agent) for number, agent in enumerate(["IDLE", " idle\t", "Twin", "TWIN"])]
+    namesakes = [(agent, "Ann", "02", None) for agent in ("idle", "twin", "TWIN")]
+    held_back = [
+        delivery(1000 + number, interaction(f"held{number}", start=at(days=200, minutes=number)), at(days=200, hours=5))
+        for number in range(12)
+    ]
     return write_tables(
         folder,
-        interactions=interactions + interactions[:100],
-        agents=agents + agents[:10],
+        interactions=interactions + interactions[:100] + mistyped,
+        agents=agents + agents[:10] + namesakes,
         supervisors=supervisors + supervisors[:5],
-        interaction_feed=[(number, pick(range(-2, 7)), arrival(row), *row) for number, row in enumerate(delivered)],
+        interaction_feed=[(number, pick(range(-2, 7)), arrival(row), *row) for number, row in enumerate(delivered)]
+        + held_back,
         agent_updates=[(number, moment(), *row) for number, row in enumerate(updated)],
     )

@@ -22,7 +22,8 @@ def data(spark, request) -> Dataset:
 
 def test_reach_is_within_five_percent(spark, data):
     customers = defaultdict(list)
-    for team, start, customer in rows_of(with_team(data.facts(), data.agents()).select("team", "start_time", "customer_id")):
+    contacts = with_team(data.facts(), data.agents()).select("team", "start_time", "customer_id")
+    for team, start, customer in rows_of(contacts):
         if start and customer is not None:
             for week in (start.date() - timedelta(start.weekday()), None):
                 customers[team, week].append(customer)
@@ -81,7 +82,8 @@ def test_quantiles_of_an_agent_with_far_more_rows_than_a_summary_holds(spark):
 
 def test_the_sample_has_five_different_interactions_of_each_group(spark, data):
     groups = defaultdict(set)
-    for agent, start, interaction_id in rows_of(data.facts().select("agent_id", "start_time", "interaction_id").dropna()):
+    dated = data.facts().select("agent_id", "start_time", "interaction_id").dropna()
+    for agent, start, interaction_id in rows_of(dated):
         groups[agent, start.date().replace(day=1)].add(interaction_id)
 
     sample = rows_of(review_sample(spark, data.folder))

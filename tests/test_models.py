@@ -41,7 +41,8 @@ def facts(spark, sample_dir) -> pd.DataFrame:
 
 
 def with_next_contact(facts: pd.DataFrame) -> pd.DataFrame:
-    contacts = facts.dropna(subset=["customer_id", "issue_type", "start_time"]).sort_values(["start_time", "interaction_id"])
+    contacts = facts.dropna(subset=["customer_id", "issue_type", "start_time"])
+    contacts = contacts.sort_values(["start_time", "interaction_id"])
     following = contacts.groupby(["customer_id", "issue_type"])[["start_time", "agent_id"]].shift(-1)
     return contacts.assign(came_back=following.start_time - contacts.start_time <= WEEK, next_agent=following.agent_id)
 
@@ -69,7 +70,8 @@ def test_expected_durations_beat_the_overall_median(spark, sample_dir, facts):
     def error(predicted) -> float:
         return np.log(predicted / scored.interaction_duration).abs().mean()
 
-    assert error(scored.predicted_minutes) <= 0.75 * error(timed[timed.start_time < CUT_OFF].duration_seconds.median() / 60)
+    median_minutes = timed[timed.start_time < CUT_OFF].duration_seconds.median() / 60
+    assert error(scored.predicted_minutes) <= 0.75 * error(median_minutes)
 
 
 def test_return_chances_beat_looking_at_the_resolution(spark, sample_dir, facts):
@@ -78,7 +80,8 @@ def test_return_chances_beat_looking_at_the_resolution(spark, sample_dir, facts)
     truth = truth.set_index("interaction_id").sort_index()
     scored = table_of(predict_repeat_contact(spark, sample_dir)).set_index("interaction_id").sort_index()
     assert scored.came_back.equals(truth.came_back)
-    assert area_under_curve(truth.came_back, scored.probability) >= area_under_curve(truth.came_back, ~truth.resolved) + 0.01
+    by_resolution = area_under_curve(truth.came_back, ~truth.resolved)
+    assert area_under_curve(truth.came_back, scored.probability) >= by_resolution + 0.01
 
 
 def test_the_forecast_beats_the_recent_mean(spark, sample_dir, facts):
@@ -87,7 +90,8 @@ def test_the_forecast_beats_the_recent_mean(spark, sample_dir, facts):
     daily = dated.groupby(["issue_type", dated.start_time.dt.date]).size()
     past = dated[dated.start_time < at(str(FIRST_FORECAST_DAY))]
     assert len(forecast) == 14 * past.issue_type.nunique()
-    assert list(forecast.actual_interactions) == [daily.get(day, 0) for day in zip(forecast.issue_type, forecast.start_date)]
+    actual = [daily.get(day, 0) for day in zip(forecast.issue_type, forecast.start_date)]
+    assert list(forecast.actual_interactions) == actual
 
     recent_mean = past[past.start_time >= at(str(FIRST_FORECAST_DAY), days=-28)].groupby("issue_type").size() / 28
     naive_error = (forecast.issue_type.map(recent_mean).fillna(0) - forecast.actual_interactions).abs().sum()
@@ -104,17 +108,18 @@ def test_predictions_do_not_depend_on_scored_outcomes(spark, awkward_dir):
         }
     )
     for model, upper_bound in ((resolution_chances, 1), (expected_durations, np.inf)):
-        original, changed = (rows_of(model(facts, data.agents(), FIRST_SCORED_DAY)) for facts in (data.facts(), altered))
+        original = rows_of(model(data.facts(), data.agents(), FIRST_SCORED_DAY))
+        changed = rows_of(model(altered, data.agents(), FIRST_SCORED_DAY))
         assert_same_rows([row[::2] for row in original], [row[::2] for row in changed])
         assert original and all(0 < row[2] < upper_bound for row in original)
 
 
 def test_return_chances_and_forecasts_do_not_depend_on_later_contacts(spark, awkward_dir):
     everything = Dataset(spark, awkward_dir).interactions()
-    first_instant = everything.where(F.col("start_time") <= CUT_OFF)
-    chances = [dict(row[::2] for row in rows_of(return_chances(rows, FIRST_SCORED_DAY))) for rows in (everything, first_instant)]
+    histories = everything, everything.where(F.col("start_time") <= CUT_OFF)
+    chances = [dict(row[::2] for row in rows_of(return_chances(rows, FIRST_SCORED_DAY))) for rows in histories]
     assert chances[1] and chances[1] == pytest.approx({contact: chances[0][contact] for contact in chances[1]})
-    assert_same_rows(*(volume_forecast(rows, date(2024, 3, 11)).drop("actual_interactions") for rows in (everything, first_instant)))
+    assert_same_rows(*(volume_forecast(rows, date(2024, 3, 11)).drop("actual_interactions") for rows in histories))
 
 
 def test_a_forecast_from_a_single_day_covers_every_weekday(spark):
@@ -188,8 +193,9 @@ def test_handoff_ranks_equal_the_direct_solution(spark, sample_dir, facts):
 
 
 def test_handoff_ranks_on_awkward_tables_treated_as_huge(spark, awkward_dir):
+    links = handoff_links(table_of(Dataset(spark, awkward_dir).facts()))
     with settings(spark, AS_IF_HUGE):
-        check_ranks(agent_handoff_rank(spark, awkward_dir), handoff_links(table_of(Dataset(spark, awkward_dir).facts())))
+        check_ranks(agent_handoff_rank(spark, awkward_dir), links)
 
 
 def test_pagerank_converges_on_a_chain_into_a_trap_beside_a_dead_end(spark):
