@@ -11,7 +11,6 @@ from deskpulse.dataset import Dataset
 from deskpulse.functions import measures, utc
 from deskpulse.functions.changes import UNCHANGED, change_type
 from deskpulse.operators.cleaning import last_deliveries
-from deskpulse.operators.joins import fits_broadcast
 from deskpulse.operators.totals import agent_totals
 from deskpulse.schemas import INTERACTIONS, LONG, TEXT, TIME, record
 from deskpulse.sources.replay import feed_in_loads
@@ -44,8 +43,7 @@ class InteractionStore:
         if self.table.latest() < 0:
             raise FileNotFoundError(f"No interactions are stored in {self.folder} yet")
         row, arrival = F.struct(*INTERACTIONS.names), F.struct("ingested_at", "delivery_id")
-        ids = deliveries.select("interaction_id")
-        stored = self.table.read(keys=ids if fits_broadcast(ids) else None).select(
+        stored = self.table.read(keys=deliveries.select("interaction_id")).select(
             "interaction_id", row.alias("replaced"), "arrival", "change_type"
         )
         winners = (

@@ -1,5 +1,7 @@
 """Attaching the roster to interactions. All inputs are expected clean."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ def agent_teams(agents: DataFrame) -> DataFrame:
     return agents.select("agent_id", "team").dropna(subset="agent_id")
 
 
-def with_team(interactions: DataFrame, agents: DataFrame) -> DataFrame:
-    """Add the agent's `team` to every interaction; null if the agent is unknown."""
-    return lookup(interactions, agent_teams(agents), ["agent_id"])
+def with_team(rows: DataFrame, agents: DataFrame, row_id: Sequence[str] = ("interaction_id",)) -> DataFrame:
+    """Add the `team` of each row's agent; null if the agent is unknown."""
+    return lookup(rows, agent_teams(agents), ["agent_id"], row_id)
 
 
 def with_hire_date(interactions: DataFrame, agents: DataFrame) -> DataFrame:

@@ -4,11 +4,15 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.operators.skew import probes
 
+# A Bloom filter of 2^26 bits, held as one row per word. With ten million keys, it lets about 5% of other rows pass.
+_FILTER_WORDS = 2**20
+_BITS_PER_KEY = 3
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate, which starts from file sizes, is within the session's broadcast threshold."""
@@ -23,9 +27,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `keys` in all of its columns, and perhaps some more. `rows` is not shuffled.
+
+    Keys that are too many to broadcast are stood in for by a Bloom filter of fixed size. Ahead of a
+    join, this keeps a small load from causing a shuffle of the whole table that it is merged into.
+    """
+    if fits_broadcast(keys):
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "semi")
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word, bits = F.pmod(F.shiftright(digest, 32), F.lit(_FILTER_WORDS)), _bits_in_word(digest)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of `keys` in all of its columns. If the keys fit, `rows` is not shuffled."""
-    return join_null_safe(rows, F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+    """Exactly the rows that agree with a row of `keys` in all of its columns."""
+    candidates = narrowed(rows, keys)
+    return candidates if fits_broadcast(keys) else join_null_safe(candidates, keys.distinct(), keys.columns, "semi")
 
 
 def lookup(
@@ -51,3 +70,11 @@ def lookup(
         for side, salt in ((rows, own_salt), (dimension, every_salt))
     )
     return join_null_safe(salted_rows, salted_dimension, [*key, "_salt"]).drop("_salt")
+
+
+def _bits_in_word(digest: Column) -> Column:
+    bits = F.lit(0)
+    for part in range(_BITS_PER_KEY):
+        place = F.shiftright(digest, 6 * part).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return bits

@@ -8,7 +8,7 @@ from deskpulse.functions import measures, utc
 from deskpulse.operators.enrichment import agent_teams, with_hire_date
 from deskpulse.operators.joins import lookup
 from deskpulse.operators.totals import agent_totals
-from deskpulse.sources.workspace import materialize
+from deskpulse.sources.workspace import materialize, sized
 
 
 def rank_within_team(facts: DataFrame, agents: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def rank_within_team(facts: DataFrame, agents: DataFrame) -> DataFrame:
         )
     )
     own = members.select("agent_id", "team", "num_interactions", "resolution_rate")
-    return lookup(own, standings, ["team", "resolution_rate"], row_id=["agent_id"])
+    return lookup(own, sized(standings, "standings"), ["team", "resolution_rate"], row_id=["agent_id"])
 
 
 def resolution_against_mix(facts: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def resolution_against_mix(facts: DataFrame) -> DataFrame:
     cells = materialize(facts.groupBy("agent_id", "issue_type").agg(*measures.count_totals()), "agent-issues")
     rates = cells.groupBy("issue_type").agg(*measures.sum_totals()).select("issue_type", measures.resolution_rate())
     return (
-        lookup(cells, rates, ["issue_type"], row_id=["agent_id", "issue_type"])
+        lookup(cells, sized(rates, "issue-rates"), ["issue_type"], row_id=["agent_id", "issue_type"])
         .groupBy("agent_id")
         .agg(
             F.sum("num_interactions").alias("num_interactions"),

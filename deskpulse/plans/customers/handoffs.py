@@ -5,38 +5,43 @@ from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions import utc
-from deskpulse.operators.enrichment import with_team
+from deskpulse.operators.enrichment import agent_teams
+from deskpulse.operators.joins import lookup
 from deskpulse.operators.pagerank import pagerank
 from deskpulse.plans.customers.journeys import FOLLOW_UP_SECONDS, journeys
+from deskpulse.sources.workspace import materialize
 
 
-def find_handoffs(facts: DataFrame, *carried: str) -> DataFrame:
-    """The receiving contact of each handoff. The struct `earlier` has the other's agent and `carried` columns."""
-    pairs = journeys(facts).with_previous("earlier", F.struct("agent_id", "start_time", "resolved", *carried)).rows
-    return pairs.where(
-        ~F.col("earlier.resolved")
-        & (F.col("earlier.agent_id") != F.col("agent_id"))
-        & utc.within("earlier.start_time", "start_time", FOLLOW_UP_SECONDS)
+def handoff_links(facts: DataFrame) -> DataFrame:
+    """Per `source` and `target` agent, their `handoffs`, and how many of them the target resolved."""
+    return (
+        journeys(facts)
+        .with_previous("earlier", F.struct("agent_id", "start_time", "resolved"))
+        .rows.where(
+            ~F.col("earlier.resolved")
+            & (F.col("earlier.agent_id") != F.col("agent_id"))
+            & utc.within("earlier.start_time", "start_time", FOLLOW_UP_SECONDS)
+        )
+        .groupBy(F.col("earlier.agent_id").alias("source"), F.col("agent_id").alias("target"))
+        .agg(F.count("*").alias("handoffs"), F.count_if("resolved").alias("resolved_after"))
     )
 
 
 def flows_between_teams(facts: DataFrame, agents: DataFrame) -> DataFrame:
-    """Handoffs per pair of teams, and how many of them the receiving team resolved."""
+    """Handoffs per pair of teams. The roster is joined to the links, which are far fewer than the contacts."""
+    links = materialize(handoff_links(facts), "handoffs")
+    for end, team in (("source", "from_team"), ("target", "to_team")):
+        links = lookup(links, agent_teams(agents).toDF(end, team), [end], row_id=["source", "target"])
     return (
-        find_handoffs(with_team(facts, agents), "team")
-        .groupBy(F.col("earlier.team").alias("from_team"), F.col("team").alias("to_team"))
-        .agg(F.count("*").alias("handoffs"), F.count_if("resolved").alias("resolved_after"))
+        links.groupBy("from_team", "to_team")
+        .agg(F.sum("handoffs").alias("handoffs"), F.sum("resolved_after").alias("resolved_after"))
         .withColumn("share_of_source", F.col("handoffs") / F.sum("handoffs").over(Window.partitionBy("from_team")))
     )
 
 
 def rank_by_handoffs(facts: DataFrame) -> DataFrame:
     """The PageRank of agents in the graph of handoffs: high where unresolved work ends up."""
-    links = (
-        find_handoffs(facts)
-        .groupBy(F.col("earlier.agent_id").alias("source"), F.col("agent_id").alias("target"))
-        .agg(F.count("*").alias("weight"))
-    )
+    links = handoff_links(facts).select("source", "target", F.col("handoffs").alias("weight"))
     return pagerank(links).toDF("agent_id", "handoffs_in", "handoffs_out", "score")
 
 

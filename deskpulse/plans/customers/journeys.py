@@ -8,6 +8,7 @@ from deskpulse.functions import utc
 from deskpulse.operators.enrichment import with_team
 from deskpulse.operators.timeline import Timeline
 from deskpulse.operators.totals import sum_by_team
+from deskpulse.sources.workspace import materialize
 
 JOURNEY = ["customer_id", "issue_type"]
 CONTACT_ORDER = ["start_time", "interaction_id"]
@@ -58,9 +59,9 @@ def first_contact_rates(facts: DataFrame, agents: DataFrame, follow_up_seconds:
 
 def open_journeys(facts: DataFrame, agents: DataFrame) -> DataFrame:
     """Journeys that end in unresolved contacts: how many, since when, and who had the last."""
-    last_contact = F.max(F.struct(*CONTACT_ORDER, "agent_id", "team"))
-    return (
-        journeys(with_team(facts, agents))
+    last_contact = F.max(F.struct(*CONTACT_ORDER, "agent_id"))
+    backlog = (
+        journeys(facts)
         .with_filled("resolved_since", F.when(F.col("resolved"), True), backward=True)
         .rows.where(F.col("resolved_since").isNull())
         .groupBy(JOURNEY)
@@ -69,9 +70,9 @@ def open_journeys(facts: DataFrame, agents: DataFrame) -> DataFrame:
             F.min("start_time").alias("waiting_since"),
             last_contact["interaction_id"].alias("last_interaction_id"),
             last_contact["agent_id"].alias("agent_id"),
-            last_contact["team"].alias("team"),
         )
     )
+    return with_team(materialize(backlog, "backlog"), agents, row_id=["last_interaction_id"])
 
 
 def customer_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from deskpulse.functions import utc
 from deskpulse.operators.joins import lookup
 from deskpulse.operators.timeline import Timeline
 from deskpulse.plans.customers.journeys import CONTACT_ORDER, FOLLOW_UP_SECONDS, JOURNEY, journeys
-from deskpulse.sources.workspace import materialize
+from deskpulse.sources.workspace import materialize, sized
 
 
 def return_curve(facts: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def following_issues(facts: DataFrame, follow_up_seconds: int = FOLLOW_UP_SECOND
         .agg(F.count("*").alias("follow_ups")),
         "issue-pairs",
     )
-    contacts = pairs.groupBy("issue_type").agg(F.sum("follow_ups").alias("contacts"))
+    contacts = sized(pairs.groupBy("issue_type").agg(F.sum("follow_ups").alias("contacts")), "issue-contacts")
     return lookup(pairs.dropna(), contacts, ["issue_type"], row_id=["issue_type", "next_issue"]).select(
         *pairs.columns, (F.col("follow_ups") / F.col("contacts")).alias("share_of_issue")
     )

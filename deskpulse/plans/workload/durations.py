@@ -7,7 +7,7 @@ from deskpulse.dataset import Dataset
 from deskpulse.functions.measures import minutes
 from deskpulse.operators.joins import lookup
 from deskpulse.operators.quantiles import exact_percentiles, histogram
-from deskpulse.sources.workspace import materialize
+from deskpulse.sources.workspace import materialize, sized
 
 # The estimated quantiles are off by at most one part in this many of an agent's interactions.
 _QUANTILE_ACCURACY = 1000
@@ -32,7 +32,7 @@ def far_outliers(facts: DataFrame, spreads: int = 3) -> DataFrame:
     frequencies = histogram(timed, ["issue_type"], "duration_seconds")
     quartiles = exact_percentiles(frequencies, ["issue_type"], "duration_seconds", {"q1": 25, "q3": 75})
     limit = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
-    limits = materialize(quartiles.select("issue_type", limit.alias("limit_seconds")), "duration-limits")
+    limits = sized(quartiles.select("issue_type", limit.alias("limit_seconds")), "duration-limits")
     return lookup(timed, limits, ["issue_type"]).where(F.col("duration_seconds") > F.col("limit_seconds"))
 
 

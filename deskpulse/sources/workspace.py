@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from deskpulse.operators.joins import fits_broadcast
 from deskpulse.sources.filesystem import OwnFolders
 from deskpulse.sources.tables import write_table
 
@@ -59,6 +60,11 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return write_table(frame, new_folder(frame.sparkSession, label))
 
 
+def sized(summary: DataFrame, label: str) -> DataFrame:
+    """Spark takes a summary to be about as large as its input. Where that rules out a broadcast, store it to see."""
+    return summary if fits_broadcast(summary) else materialize(summary, label)
+
+
 def write_measured(frame: DataFrame, path: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Write `frame`; return the stored table and the values of `aggregates`, taken in the same pass."""
     observation = Observation()

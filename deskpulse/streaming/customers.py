@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, DateType
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions import utc
-from deskpulse.operators.joins import among, lookup
+from deskpulse.operators.joins import among, lookup, narrowed
 from deskpulse.operators.timeline import Timeline
 from deskpulse.plans.customers.journeys import JOURNEY
 from deskpulse.schemas import LONG, TEXT, TIME, record
@@ -151,7 +151,8 @@ class LiveRepeatContacts(FeedJob):
         )
         # Naming the days lets Parquet skip the stored contacts of all others.
         candidates = self.contacts.read().where(F.col("day").isin(seen["days"]))
-        return lookup(candidates, cells, [*JOURNEY, "day"]).dropna(subset="affected")
+        cell = [*JOURNEY, "day"]
+        return lookup(narrowed(candidates, cells.select(cell)), cells, cell).dropna(subset="affected")
 
 
 def _dated(facts: DataFrame) -> DataFrame:
