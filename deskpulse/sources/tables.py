@@ -1,7 +1,7 @@
 """Stored tables: plain, partitioned, or registered under a name.
 
 Writers replace what was there and let errors propagate. They write compressed Parquet;
-`table_format` admits any other format that the session has installed.
+`table_format` admits any other format that the session has installed, such as Delta.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,9 @@ COMPRESSION = "snappy"
 # What Spark puts in a partition folder's name for a null or empty value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Folders of plain files, whose schema would have to be guessed. Other formats know theirs, and refuse to be told.
+PLAIN_FORMATS = {PARQUET, "orc", "avro", "json"}
+
 _SMALL_TABLE_WRITERS = 8
 
 
@@ -26,7 +29,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, table_format: str = PARQUET) -> DataFrame:
-    return spark.read.format(table_format).schema(schema).load(path)
+    reader = spark.read.format(table_format)
+    return reader.schema(schema).load(path) if table_format in PLAIN_FORMATS else reader.load(path).to(schema)
 
 
 def write_table(frame: DataFrame, path: str, table_format: str = PARQUET) -> DataFrame:

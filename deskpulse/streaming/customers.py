@@ -14,7 +14,7 @@ from deskpulse.plans.customers.journeys import JOURNEY
 from deskpulse.schemas import LONG, TEXT, TIME, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.versioned import VersionedTable
-from deskpulse.sources.workspace import new_folder, write_measured
+from deskpulse.sources.workspace import materialize, new_folder, write_measured
 from deskpulse.streaming.deliveries import Changes, FeedJob
 from deskpulse.streaming.live import replay_feed
 
@@ -130,7 +130,7 @@ class LiveRepeatContacts(FeedJob):
 
     def apply(self, changes: Changes, number: int) -> None:
         self.contacts.append(number, _dated(changes.added).sortWithinPartitions("day"), changes.withdrawn)
-        nearby = self._contacts_near(_dated(changes.signed()))
+        nearby = materialize(self._contacts_near(_dated(changes.signed())), "nearby")
         cleared = None
         if changes.withdrawn is not None:
             rejudged = nearby.where("affected").select("interaction_id")

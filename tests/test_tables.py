@@ -4,7 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from deskpulse.schemas import AGENTS
-from deskpulse.sources import workspace
+from deskpulse.sources import tables, workspace
 from deskpulse.sources.by_team import read_by_team, read_one_team, write_by_team
 from deskpulse.sources.filesystem import OwnFolders, exists
 from deskpulse.sources.tables import read_table, save_named_table, write_partitioned, write_table
@@ -27,6 +27,12 @@ def test_every_team_name_survives_storage(spark, tmp_path, table_format):
     assert len(list(tmp_path.glob(f"team=*/*.snappy.{table_format}"))) == len(ODD_TEAMS)
 
 
+def test_a_format_that_knows_its_schema_is_read_without_being_told(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PLAIN_FORMATS", set())
+    write_by_team(frame(spark, STAFF, AGENTS), str(tmp_path), "orc")
+    assert_same_rows(read_by_team(spark, str(tmp_path), AGENTS, "orc"), STAFF)
+
+
 def test_each_team_can_be_read_alone(spark, stored):
     for row in STAFF:
         assert rows_of(read_one_team(spark, stored, AGENTS, row[2])) == [row]
