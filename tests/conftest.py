@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,29 @@ from tests.support import write_tables
 # Tests run many plans on few rows, which never repays the JVM's optimising compiler.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+_CASES_AT_ONCE = 6
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all selected cases of a `side_by_side` test when the first is due, each in a session of its own.
+
+    A query on a few rows keeps about one core busy. The cases share the first one's other fixtures.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    test = pyfuncitem.function
+    if _OUTCOME not in pyfuncitem.stash:
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(_CASES_AT_ONCE) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    own = {**case.callspec.params, "spark": shared["spark"].newSession()}
+                    case.stash[_OUTCOME] = pool.submit(test, **shared | own)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:

@@ -17,6 +17,7 @@ from tests.support import AS_IF_HUGE, physical_plan, settings
 REPORTS = {name: query for name, query in all_queries().items() if ".plans." in query.__module__}
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, empty_dir, name):
     plan = physical_plan(REPORTS[name](spark, empty_dir))

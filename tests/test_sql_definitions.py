@@ -31,17 +31,20 @@ def test_an_unknown_definition_is_an_error():
         sql_definition("no_such_report")
 
 
+@pytest.mark.side_by_side
 @each_query
 def test_on_realistic_tables(spark, sample_dir, name):
     assert compare(spark, name, sample_dir) > 0
 
 
+@pytest.mark.side_by_side
 @each_query
 def test_on_awkward_tables_treated_as_huge(spark, awkward_dir, name):
     with settings(spark, AS_IF_HUGE):
         assert compare(spark, name, awkward_dir) > 0
 
 
+@pytest.mark.side_by_side
 @each_query
 def test_on_empty_tables(spark, empty_dir, name):
     compare(spark, name, empty_dir)

@@ -77,8 +77,10 @@ def wait_until(condition: Callable[[], bool]) -> None:
         time.sleep(0.2)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("report", FEED_JOBS)
-def test_scrambled_files_and_a_crash_change_nothing(spark, awkward_dir, landing, folder, report):
+def test_scrambled_files_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, report):
+    landing, folder = Landing(tmp_path / f"{report}-landing"), f"{tmp_path}/{report}"
     data, feed = Dataset(spark, awkward_dir), stored_rows(awkward_dir, "interaction_feed")
     FEED_JOBS[report](data, folder).catch_up(landing.add(feed[0::3]))
     crash_after_storing(FEED_JOBS[report](data, folder), landing.add(feed[1::3]))
