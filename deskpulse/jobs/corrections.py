@@ -5,14 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions import measures, utc
 from deskpulse.functions.changes import UNCHANGED, change_type
 from deskpulse.operators.cleaning import last_deliveries
 from deskpulse.operators.totals import agent_totals
-from deskpulse.schemas import INTERACTIONS, LONG, TEXT, TIME, record
+from deskpulse.schemas import DATE, INTERACTIONS, LONG, TEXT, TIME, record
 from deskpulse.sources.replay import feed_in_loads
 from deskpulse.sources.running_totals import RunningTotals
 from deskpulse.sources.versioned import VersionedTable
@@ -89,7 +88,7 @@ def refresh_daily_totals(store: InteractionStore) -> RunningTotals:
         days = facts.dropna(subset="start_time").groupBy(utc.date_of("start_time").alias("start_date"))
         return days.agg(*measures.count_totals("weight"))
 
-    totals = RunningTotals(store.spark, f"{store.folder}/daily_totals", record(start_date=DateType()))
+    totals = RunningTotals(store.spark, f"{store.folder}/daily_totals", record(start_date=DATE))
     catch_up(totals, store, per_day)
     return totals
 

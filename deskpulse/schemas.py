@@ -1,11 +1,23 @@
 """The fixed schemas of the inputs. Nothing is inferred, and any column may be null."""
 
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 TEXT = StringType()
 TIME = TimestampType()
 LONG = LongType()
 DOUBLE = DoubleType()
+DATE = DateType()
+FLAG = BooleanType()
 
 
 def record(*parts: StructType, **columns: DataType) -> StructType:

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
@@ -11,7 +11,7 @@ from deskpulse.schemas import FEED, TEXT, TIME, record
 from deskpulse.sources.landing import follow_folder
 from deskpulse.sources.running_totals import RunningTotals
 from deskpulse.sources.versioned import VersionedTable
-from deskpulse.sources.workspace import cached, new_folder
+from deskpulse.sources.workspace import materialize, new_folder
 from deskpulse.streaming.deliveries import Changes, FeedJob
 from deskpulse.streaming.live import LiveJob, replay_feed
 
@@ -24,6 +24,7 @@ class ResolutionAlerts(FeedJob):
     """
 
     name = "resolution_alerts"
+    needs = ("end_time", "issue_type", "duration_seconds", "resolved")
     window_hours = 6
     fewest_interactions = 5
     lowest_rate = 0.5
@@ -88,19 +89,24 @@ class UnclosedAlerts(LiveJob):
         )
 
     def refresh(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            batch.count()
-            closed_in_time = utc.within("first.ingested_at", "closed_at", self.grace_seconds)
-            judged = batch.where(F.col("ever_open") & F.isnotnull("interaction_id")).select(
+        seen = Observation()
+        closed_in_time = utc.within("first.ingested_at", "closed_at", self.grace_seconds)
+        judged = materialize(
+            batch.observe(seen, F.max(F.unix_micros("now")).alias("micros"))
+            .where(F.col("ever_open") & F.isnotnull("interaction_id"))
+            .select(
                 "interaction_id",
                 "first.agent_id",
                 F.col("first.ingested_at").alias("opened_at"),
                 utc.plus_seconds("first.ingested_at", self.grace_seconds).alias("deadline"),
                 (F.col("first.is_open") & ~closed_in_time).alias("unclosed"),
-            )
-            self.watched.upsert(number, judged.where("unclosed"), cleared=judged.where("NOT unclosed"))
-            # The clock moves last, so that no reader sees a deadline pass before it sees the closing record.
-            self.clock.replace(number, batch.select("now").union(self.clock.read()).agg(F.max("now").alias("now")))
+            ),
+            "judged",
+        )
+        self.watched.upsert(number, judged.where("unclosed"), cleared=judged.where("NOT unclosed"))
+        # The clock moves last, so that no reader sees a deadline pass before it sees the closing record.
+        newest_arrival = F.timestamp_micros(F.lit(seen.get["micros"]).cast("long"))
+        self.clock.replace(number, self.clock.read().agg(F.greatest(F.max("now"), newest_arrival).alias("now")))
 
     def read(self) -> DataFrame:
         now = self.clock.read().agg(F.max("now")).scalar()

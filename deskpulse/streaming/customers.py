@@ -4,14 +4,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions import utc
 from deskpulse.operators.joins import among, lookup, narrowed
 from deskpulse.operators.timeline import Timeline
 from deskpulse.plans.customers.journeys import JOURNEY
-from deskpulse.schemas import LONG, TEXT, TIME, record
+from deskpulse.schemas import DATE, FLAG, LONG, TEXT, TIME, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.versioned import VersionedTable
 from deskpulse.sources.workspace import materialize, new_folder, write_measured
@@ -69,6 +68,7 @@ class LiveSessions(FeedJob):
     """
 
     name = "customer_sessions"
+    needs = ("customer_id", "start_time", "resolved")
 
     @cached_property
     def sessions(self) -> VersionedTable:
@@ -117,10 +117,11 @@ class LiveRepeatContacts(FeedJob):
     """
 
     name = "repeat_contacts"
+    needs = ("agent_id", "customer_id", "start_time", "issue_type", "resolved")
 
     @cached_property
     def contacts(self) -> AppendedTable:
-        schema = record(_CONTACT, agent_id=TEXT, resolved=BooleanType(), day=DateType(), delivery_id=LONG)
+        schema = record(_CONTACT, agent_id=TEXT, resolved=FLAG, day=DATE, delivery_id=LONG)
         return AppendedTable(self.spark, f"{self.folder}/contacts", schema)
 
     @cached_property

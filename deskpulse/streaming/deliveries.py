@@ -10,22 +10,23 @@ to take the old one back. Results are thus the same however the files are cut or
 """
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from deskpulse.functions.measures import with_measures
 from deskpulse.operators.cleaning import first_per_key, with_mandatory_ids
 from deskpulse.operators.joins import among
-from deskpulse.schemas import FEED, INTERACTIONS, LONG, TIME, record
+from deskpulse.schemas import FEED, FLAG, INTERACTIONS, LONG, TIME, record
 from deskpulse.sources.landing import follow_folder
 from deskpulse.streaming.live import LiveJob
 
-_DELIVERY = record(record(ingested_at=TIME, delivery_id=LONG), INTERACTIONS)
-_JOURNAL = record(_DELIVERY, is_new=BooleanType(), previous_stamp=LONG, stamp=LONG)
+_ARRIVAL = record(ingested_at=TIME, delivery_id=LONG)
+_FACT = record(INTERACTIONS, duration_seconds=LONG, resolved=FLAG)
+_JOURNAL = record(_ARRIVAL, _FACT, is_new=FLAG, previous_stamp=LONG, stamp=LONG)
 
 
 @dataclass(frozen=True)
@@ -42,9 +43,14 @@ class Changes:
 
 
 class FeedJob(LiveJob):
-    """A live job that sees each interaction of the feed as the one delivery that `counts`."""
+    """A live job that sees each interaction of the feed as the one delivery that `counts`.
+
+    Its facts have the interaction's id, its arrival and the columns that it `needs`. Nothing else is
+    shuffled or kept in the state, so a job that only counts outcomes never carries the long notes.
+    """
 
     counts: Literal["first", "last"] = "first"
+    needs: Sequence[str] = _FACT.names[1:]
 
     @abstractmethod
     def apply(self, changes: Changes, number: int) -> None:
@@ -56,10 +62,10 @@ class FeedJob(LiveJob):
     def stream(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
         # In a stream this is the time of the micro-batch: the same for all its rows, and again if it is retried.
         stamp = F.unix_millis(F.current_timestamp())
-        content = [name for name in _DELIVERY.names if name != "interaction_id"]
+        content = [*_ARRIVAL.names, *self.needs]
         pick = {"first": F.min, "last": F.max}[self.counts]
         return (
-            with_mandatory_ids(self.deliveries(landing_dir, files_per_refresh))
+            with_measures(with_mandatory_ids(self.deliveries(landing_dir, files_per_refresh)))
             .withColumn("stamp", stamp)
             .groupBy("interaction_id")
             .agg(pick(F.struct(*content, "stamp")).alias("counted"), F.collect_set("stamp").alias("stamps"))
@@ -84,12 +90,12 @@ class FeedJob(LiveJob):
         added, withdrawn = self._journal(stamp).where("is_new"), None
         if displaced:
             entries = added.select("interaction_id", F.col("previous_stamp").alias("stamp")).dropna()
-            withdrawn = _facts(among(self._journal(*displaced), entries))
-        self.apply(Changes(_facts(added), withdrawn), number)
+            withdrawn = self._facts(among(self._journal(*displaced), entries))
+        self.apply(Changes(self._facts(added), withdrawn), number)
 
     def counted_so_far(self) -> DataFrame:
         """Every fact that counts at present. This reads the whole journal."""
-        return _facts(first_per_key(self._journal("*"), ["interaction_id"], [F.desc("stamp")]))
+        return self._facts(first_per_key(self._journal("*"), ["interaction_id"], [F.desc("stamp")]))
 
     @property
     def _journal_dir(self) -> str:
@@ -99,6 +105,5 @@ class FeedJob(LiveJob):
         reader = self.spark.read.schema(_JOURNAL).option("basePath", self._journal_dir)
         return reader.parquet(*(f"{self._journal_dir}/stamp={stamp}" for stamp in stamps))
 
-
-def _facts(entries: DataFrame) -> DataFrame:
-    return with_measures(entries.select(_DELIVERY.names))
+    def _facts(self, entries: DataFrame) -> DataFrame:
+        return entries.select("interaction_id", *_ARRIVAL.names, *self.needs)

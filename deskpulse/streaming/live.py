@@ -1,7 +1,7 @@
 """What all live jobs share: starting, catching up, resuming, and serving the result by name."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +22,16 @@ KEPT_REFRESHES = 30
 # A replay lands history in this many loads, and stops and resumes the job between them.
 REPLAY_LOADS = 2
 
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 # State holds an entry per interaction, so it belongs on disk. These apply unless the session sets its own.
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting costs a lookup before every write.
+    COUNT_STATE_ROWS: "false",
 }
 # On a local disk, the default manager starts several processes for every checkpoint file that it renames.
 _SINGLE_MACHINE_SETTINGS = {
@@ -49,6 +53,7 @@ class LiveJob(ABC):
 
     name: str
     only_appends = False
+    state_settings: Mapping[str, str] = STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
         self.spark, self.folder, self.name = spark, folder, name or self.name
@@ -98,11 +103,14 @@ class LiveJob(ABC):
                 self.serve()
 
         writer = self.stream(landing_dir, files_per_refresh).writeStream.outputMode("update").foreachBatch(sink)
-        return start_stream(self.spark, writer.queryName(self.name).trigger(**trigger), f"{self.folder}/checkpoint")
+        writer = writer.queryName(self.name).trigger(**trigger)
+        return start_stream(self.spark, writer, f"{self.folder}/checkpoint", self.state_settings)
 
 
-def start_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> StreamingQuery:
-    with _state_settings(spark):
+def start_stream(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, settings: Mapping[str, str] = STATE_SETTINGS
+) -> StreamingQuery:
+    with _default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint_dir).start()
 
 
@@ -120,9 +128,9 @@ def replay_feed(job: LiveJob, feed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
-    defaults = _STATE_SETTINGS | (_SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else {})
+    defaults = {**defaults, **(_SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else {})}
     settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     if is_single_machine(spark):
         # Every partition has its own state store. On one machine, more of them than cores is only overhead.

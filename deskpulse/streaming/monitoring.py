@@ -21,7 +21,7 @@ from deskpulse.schemas import DOUBLE, LONG, TEXT, TIME, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.workspace import new_folder
 from deskpulse.streaming.deliveries import Changes, FeedJob
-from deskpulse.streaming.live import replay_feed
+from deskpulse.streaming.live import COUNT_STATE_ROWS, STATE_SETTINGS, replay_feed
 
 SERVICE_METRICS = record(
     refresh_no=LONG,
@@ -53,6 +53,8 @@ class MonitoredDashboard(FeedJob):
 
     name = "monitored_agent_dashboard"
     counts = "last"
+    needs = ("agent_id", "duration_seconds", "resolved")
+    state_settings = STATE_SETTINGS | {COUNT_STATE_ROWS: "true"}
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
         super().__init__(spark, folder, name)

@@ -22,6 +22,7 @@ class LiveTeamDashboard(FeedJob):
 
     name = "supervisor_dashboard"
     counts = "last"
+    needs = ("agent_id", "duration_seconds", "resolved")
 
     def __init__(self, spark: SparkSession, folder: str, agents: DataFrame, name: str | None = None):
         super().__init__(spark, folder, name)
