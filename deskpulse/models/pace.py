@@ -26,8 +26,8 @@ _PRECISION = 1e-12
 def pace_factors(facts: DataFrame, penalty: float = 10.0, tolerance: float = 5e-4) -> DataFrame:
     """Per agent, the factor by which their interactions last longer than usual for the same issue types.
 
-    No effect is further from the optimum than the largest residual divided by `penalty`, so stopping
-    on the residual bounds the relative error of every factor by `tolerance`.
+    The system's inverse has no negative entry. Once every residual is within `tolerance` times its
+    row's sum, every effect is therefore within `tolerance` of the optimum, however large the data.
     """
     if penalty <= 0:
         raise ValueError("penalty must be positive")
@@ -52,22 +52,15 @@ def pace_factors(facts: DataFrame, penalty: float = 10.0, tolerance: float = 5e-
 def _solve_issue_effects(cells: DataFrame, penalty: float, tolerance: float, folder: str) -> DataFrame:
     """Each step is one job: it multiplies the system by `direction` and measures all inner products on the way."""
     diagonal, residual, direction, image = map(F.col, ("diagonal", "residual", "direction", "image"))
-    unsettled = F.count_if(F.abs(residual) > penalty * tolerance + _PRECISION * diagonal)
-    start = _unexplained_by_agents(cells, F.col("excess"), penalty).select(
-        "issue_type", "diagonal", F.lit(0.0).alias("effect"), F.col("unexplained").alias("residual")
-    )
-    state, seen = write_measured(start, f"{folder}/start", unsettled=unsettled)
+    unsettled = F.count_if(F.abs(residual) > tolerance * F.col("row_sum") + _PRECISION * diagonal)
+    state, seen = write_measured(_equations(cells, penalty), f"{folder}/start", unsettled=unsettled)
     state = state.withColumn("direction", residual / diagonal)
 
     for step in count():
         if not seen["unsettled"]:
             return state.select("issue_type", "effect")
-        spread = lookup(cells, state.select("issue_type", "direction"), ["issue_type"], _CELL)
-        product = _unexplained_by_agents(spread, direction, penalty).drop("diagonal")
         state, seen = write_measured(
-            join_null_safe(product, state, ["issue_type"], "inner").select(
-                *state.columns, (F.col("unexplained") + penalty * direction).alias("image")
-            ),
+            _with_image(state, cells, penalty),
             f"{folder}/step-{step % 2}",
             unsettled=unsettled,
             error=F.sum(residual * residual / diagonal),
@@ -87,14 +80,35 @@ def _solve_issue_effects(cells: DataFrame, penalty: float, tolerance: float, fol
             state = state.withColumns(moved).drop("image")
 
 
-def _unexplained_by_agents(cells: DataFrame, value: Column, penalty: float) -> DataFrame:
-    """Per issue type, the sum of `value` over interactions after each agent's effect has absorbed its part."""
-    absorbed = cells.groupBy("agent_id").agg(_shrunken_mean(value, penalty).alias("absorbed"))
+def _equations(cells: DataFrame, penalty: float) -> DataFrame:
+    """One row per issue type, starting from an effect of 0. The residual is what its agents leave unexplained."""
+    agents = cells.groupBy("agent_id").agg(
+        _shrunken_mean(F.col("excess"), penalty).alias("absorbed"),
+        (penalty / (F.sum("n") + penalty)).alias("shrinkage"),
+    )
     return (
-        lookup(cells, absorbed, ["agent_id"], _CELL)
+        lookup(cells, agents, ["agent_id"], _CELL)
+        .groupBy("issue_type")
+        .agg(
+            (F.sum("n") + penalty).alias("diagonal"),
+            (_weighted_sum(F.col("shrinkage")) + penalty).alias("row_sum"),
+            F.lit(0.0).alias("effect"),
+            _weighted_sum(F.col("excess") - F.col("absorbed")).alias("residual"),
+        )
+    )
+
+
+def _with_image(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add the system times `direction`: what a step that way would explain, less what the agents would absorb."""
+    spread = lookup(cells, state.select("issue_type", "direction"), ["issue_type"], _CELL)
+    agents = spread.groupBy("agent_id").agg(_shrunken_mean(F.col("direction"), penalty).alias("absorbed"))
+    absorbed = (
+        lookup(cells, agents, ["agent_id"], _CELL, no_larger_than=cells.select("agent_id", "excess"))
         .groupBy("issue_type")
-        .agg(_weighted_sum(value - F.col("absorbed")).alias("unexplained"), (F.sum("n") + penalty).alias("diagonal"))
+        .agg(_weighted_sum(F.col("absorbed")).alias("absorbed"))
     )
+    image = F.col("diagonal") * F.col("direction") - F.col("absorbed")
+    return join_null_safe(absorbed, state, ["issue_type"], "inner").select(*state.columns, image.alias("image"))
 
 
 def _weighted_sum(value: Column) -> Column:

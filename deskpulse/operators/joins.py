@@ -35,10 +35,7 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if fits_broadcast(keys):
         return join_null_safe(rows, F.broadcast(keys), keys.columns, "semi")
-    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    word, bits = F.pmod(F.shiftright(digest, 32), F.lit(_FILTER_WORDS)), _bits_in_word(digest)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    return _join_bloom_filter(rows, keys, "semi")
 
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -47,16 +44,29 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return candidates if fits_broadcast(keys) else join_null_safe(candidates, keys.distinct(), keys.columns, "semi")
 
 
+def apart_from(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that are not `among` the keys. Only those that `narrowed` lets pass are ever shuffled."""
+    if fits_broadcast(keys):
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "anti")
+    false_alarms = join_null_safe(narrowed(rows, keys), keys.distinct(), keys.columns, "anti")
+    return _join_bloom_filter(rows, keys, "anti").unionByName(false_alarms)
+
+
 def lookup(
-    rows: DataFrame, dimension: DataFrame, key: Sequence[str], row_id: Sequence[str] = ("interaction_id",)
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: Sequence[str],
+    row_id: Sequence[str] = ("interaction_id",),
+    no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
     """Left join `rows` to `dimension`. A null key matches a null key, if the dimension has one.
 
     A dimension that fits is broadcast. A larger one is shuffled; the rows of each heavy key are
     then salted by `row_id` into as many blocks as they fill, and only those keys' dimension rows
-    are copied.
+    are copied. Spark takes the result of a join to be huge, so a dimension that comes from one may
+    be measured by a stored table that it is `no_larger_than`.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension if no_larger_than is None else no_larger_than):
         return join_null_safe(rows, F.broadcast(dimension), key)
 
     identities = rows.select(*dict.fromkeys([*key, *row_id]))
@@ -72,6 +82,13 @@ def lookup(
     return join_null_safe(salted_rows, salted_dimension, [*key, "_salt"]).drop("_salt")
 
 
+def _join_bloom_filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word, bits = F.pmod(F.shiftright(digest, 32), F.lit(_FILTER_WORDS)), _bits_in_word(digest)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
+
+
 def _bits_in_word(digest: Column) -> Column:
     bits = F.lit(0)
     for part in range(_BITS_PER_KEY):

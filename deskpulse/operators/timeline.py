@@ -25,6 +25,7 @@ from deskpulse.sources.workspace import new_folder, write_measured
 
 # A key with fewer probes fills less than half a shuffle partition.
 _FEWEST_CUTS = 8
+_POSITIONS_PER_BLOCK = 2**32
 
 Direction = Callable[[str], Column]
 
@@ -73,6 +74,10 @@ class Timeline:
     def with_row_number(self, name: str) -> Self:
         return self._with(name, F.count("*").over(self._so_far(F.asc)))
 
+    def with_position(self, name: str) -> Self:
+        """Add a number that rises along each key's rows. It may leave gaps, and so needs no mending at the cuts."""
+        return self.with_row_number(name)
+
     def _with(self, name: str, value: Column) -> Self:
         return replace(self, frame=self.frame.withColumn(name, value))
 
@@ -106,6 +111,9 @@ class SplitTimeline(Timeline):
         carried = self._carried(F.count("*"), F.sum, F.asc)
         return super().with_row_number(name)._continued(carried, name, F.col(name) + F.zeroifnull("_carried"))
 
+    def with_position(self, name: str) -> Self:
+        return self._with(name, F.col("_block") * _POSITIONS_PER_BLOCK + F.row_number().over(self._window()))
+
     def _window(self, direction: Direction = F.asc) -> WindowSpec:
         # `_heavy` follows from the key. Naming it lets Spark move a filter on it ahead of the window.
         return Window.partitionBy(*self.key, "_heavy", "_block").orderBy(*map(direction, self.order))

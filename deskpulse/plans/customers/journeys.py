@@ -28,6 +28,7 @@ def group_into_cases(facts: DataFrame, follow_up_seconds: int = FOLLOW_UP_SECOND
     return (
         journeys(facts)
         .with_previous("previous_start", "start_time")
+        .with_position("position")
         .with_filled("case_id", F.when(~follows_up, F.col("interaction_id")))
         .rows.groupBy("case_id", *JOURNEY)
         .agg(
@@ -35,7 +36,7 @@ def group_into_cases(facts: DataFrame, follow_up_seconds: int = FOLLOW_UP_SECOND
             F.max("start_time").alias("last_start"),
             F.count("*").alias("num_interactions"),
             F.count_distinct("agent_id").alias("num_agents"),
-            F.max_by("resolved", F.struct(*CONTACT_ORDER)).alias("resolved"),
+            F.max_by("resolved", "position").alias("resolved"),
         )
     )
 

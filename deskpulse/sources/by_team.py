@@ -16,8 +16,6 @@ from deskpulse.sources.filesystem import list_names
 from deskpulse.sources.tables import NULL_FOLDER, PARQUET, read_table, write_partitioned
 
 _STAND_IN_MARK = "~"
-# Values that Spark would read back as null, that would hide the folder, or that could pass for a stand-in.
-_UNFIT_FOR_FOLDERS = rf"\A({_STAND_IN_MARK}|\z|{NULL_FOLDER}\z)|\._COPYING_\z|\p{{Cntrl}}"
 _LONGEST_FOLDER_VALUE = 250
 
 
@@ -59,8 +57,12 @@ def team_folders(spark: SparkSession, path: str) -> set[str]:
 
 
 def _needs_stand_in(team: Column) -> Column:
-    escaped_bytes = F.octet_length(F.regexp_replace(team, r"\p{Punct}", "%XX"))
-    return team.rlike(_UNFIT_FOR_FOLDERS) | (escaped_bytes > _LONGEST_FOLDER_VALUE)
+    """Names that Spark would read back as null, that would hide or break the folder, or that look like a stand-in."""
+    misread = team.isin("", NULL_FOLDER) | team.startswith(_STAND_IN_MARK) | team.endswith("._COPYING_")
+    escaped = F.regexp_replace(team, r"[\p{Punct}\p{Cntrl}]", "%XX")
+    # Escaping at most triples a name, which spares ordinary ones the regular expression.
+    may_be_too_long = 3 * F.octet_length(team) > _LONGEST_FOLDER_VALUE
+    return misread | team.contains("\0") | (may_be_too_long & (F.octet_length(escaped) > _LONGEST_FOLDER_VALUE))
 
 
 def _stand_in(team: Column) -> Column:

@@ -11,10 +11,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from deskpulse.operators.joins import among, join_null_safe
-from deskpulse.schemas import record
+from deskpulse.operators.joins import among, apart_from
+from deskpulse.schemas import FLAG, record
 from deskpulse.sources.by_team import read_by_team, team_folders, write_by_team
 from deskpulse.sources.filesystem import OwnFolders, is_complete, list_names
 from deskpulse.sources.tables import empty_table, read_table, write_table
@@ -109,13 +109,13 @@ class VersionedTable:
                     self._written.remove(self.spark, written)
 
     def _overlay(self, live: list[str], keys: DataFrame | None) -> DataFrame:
-        """Only the newer folders are ranked against each other. The oldest, and largest, is anti-joined."""
+        """Only the newer folders are ranked against each other. The oldest, and largest, is just filtered."""
         scans = [self._scan(name) if keys is None else among(self._scan(name), keys) for name in live]
         *newer, oldest = scans
         if not newer:
             return oldest
         changed = reduce(DataFrame.unionByName, (scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(newer)))
-        unchanged = join_null_safe(oldest, changed.select(*self.key), self.key, "left_anti")
+        unchanged = apart_from(oldest, changed.select(*self.key))
         if len(newer) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy("_age")
             changed = changed.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
@@ -128,7 +128,7 @@ class VersionedTable:
         write_table(rows, folder)
 
     def _stored_schema(self) -> StructType:
-        return record(self.schema, is_cleared=BooleanType())
+        return record(self.schema, is_cleared=FLAG)
 
 
 @dataclass(frozen=True)

@@ -35,6 +35,8 @@ ODD_TEAMS = [
     "x._COPYING_",
     "long " * 80,
     "/" * 90,
+    "\t" * 90,
+    "nul\0byte",
 ]
 
 _TEAMS = ODD_TEAMS + ["02", "North"] * 5

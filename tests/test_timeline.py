@@ -43,6 +43,11 @@ def test_results_equal_those_of_a_plain_window(spark, events, block_rows, is_spl
         timeline.with_filled("ahead", F.col("rare"), backward=True).rows,
         events.select("*", F.last("rare", True).over(backward)),
     )
+    by_position = Window.partitionBy("key").orderBy("position")
+    assert_same_rows(
+        timeline.with_position("position").rows.select("id", F.rank().over(by_position)),
+        events.select("id", F.row_number().over(forward)),
+    )
 
 
 def test_a_key_whose_rows_all_tie_is_split_too(spark, events):
