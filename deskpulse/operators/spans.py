@@ -26,3 +26,13 @@ def cut_into_slots(spans: DataFrame, slot_seconds: int) -> DataFrame:
             "piece_end": F.least("span_end", F.col("slot") + slot_seconds),
         }
     )
+
+
+def opens_and_closes(spans: DataFrame) -> DataFrame:
+    """Two rows per span and UTC day (`slot`): a `change` of 1 at the `second` it opens, and of -1 as it closes.
+
+    Every day starts from nothing open, so a running sum never has to look beyond one.
+    """
+    opening = F.struct(F.col("piece_start").alias("second"), F.lit(1).alias("change"))
+    closing = F.struct(F.col("piece_end").alias("second"), F.lit(-1).alias("change"))
+    return cut_into_slots(spans, utc.DAY).select("*", F.inline(F.array(opening, closing)))

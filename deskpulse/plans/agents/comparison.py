@@ -70,6 +70,27 @@ def metrics_by_tenure(facts: DataFrame, agents: DataFrame, band_days: int = 90)
     )
 
 
+def best_for_each_issue(facts: DataFrame, top: int = 5, deviations: float = 2.0) -> DataFrame:
+    """The `top` agents for each issue type, among those who have resolved it before, numbered by `place`.
+
+    They are ranked by `assured_rate`, the lower end of the Wilson interval of their resolution rate,
+    so that forty resolved out of fifty beat two out of two.
+    """
+    handled, resolved = F.col("num_interactions"), F.col("resolved_interactions")
+    margin = deviations * F.sqrt(resolved / handled * (handled - resolved) + deviations**2 / 4)
+    assured_rate = (resolved + deviations**2 / 2 - margin) / (handled + deviations**2)
+    best_first = Window.partitionBy("issue_type").orderBy(F.desc("assured_rate"), "agent_id")
+    return (
+        facts.dropna(subset="issue_type")
+        .groupBy("issue_type", "agent_id")
+        .agg(*measures.count_totals())
+        .where(resolved > 0)
+        .select("issue_type", "agent_id", handled, measures.resolution_rate(), assured_rate.alias("assured_rate"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= top)
+    )
+
+
 def _tenure_band(band_days: int) -> Column:
     band = band_days * utc.DAY * utc.MICROS
     tenure = F.unix_micros("start_time") - F.unix_micros("hire_date")
@@ -91,3 +112,8 @@ def tenure_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolution rate and duration by time since hiring, in bands of 90 days."""
     data = Dataset(spark, data_dir)
     return metrics_by_tenure(data.facts(), data.agents())
+
+
+def routing_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five agents most likely to resolve each issue type, for routing hard cases."""
+    return best_for_each_issue(Dataset(spark, data_dir).facts())

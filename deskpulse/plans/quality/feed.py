@@ -1,5 +1,7 @@
 """The health of the feed: how late and how fast records land, when it stops, and why it repeats itself."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from deskpulse.operators.timeline import Timeline
 from deskpulse.schemas import INTERACTIONS
 from deskpulse.sources.workspace import materialize
 
+_WAITS_MINUTES = (1, 5, 15, 60, 2 * 60, 6 * 60, 24 * 60, 7 * 24 * 60, 30 * 24 * 60)
+
 
 def hourly_latency(feed: DataFrame) -> DataFrame:
     """Per UTC hour of arrival: throughput, the lag from end to arrival, and the newest end seen so far.
@@ -112,6 +116,32 @@ def redeliveries(feed: DataFrame) -> DataFrame:
     )
 
 
+def settling_curve(feed: DataFrame, waits_minutes: Sequence[int] = _WAITS_MINUTES) -> DataFrame:
+    """For each wait after an interaction's end, the share that had `landed` by then, and that was `final`.
+
+    Final means that no retry or correction followed. The end is that of the last delivery, and
+    interactions that never got one are left out.
+    """
+    ended = F.max_by("end_time", F.struct("ingested_at", "delivery_id")).alias("ended")
+
+    def point(minutes: int) -> Column:
+        shares = (
+            F.avg(utc.within("ended", event, minutes * utc.MINUTE).cast("int")).alias(f"share_{event}")
+            for event in ("landed", "final")
+        )
+        return F.struct(F.lit(minutes).alias("wait_minutes"), F.count("*").alias("num_interactions"), *shares)
+
+    return (
+        with_mandatory_ids(feed)
+        .groupBy("interaction_id")
+        .agg(ended, F.min("ingested_at").alias("landed"), F.max("ingested_at").alias("final"))
+        .dropna(subset="ended")
+        .agg(F.array(*map(point, waits_minutes)).alias("curve"))
+        .select(F.inline("curve"))
+        .where("num_interactions > 0")
+    )
+
+
 def feed_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency, freshness and throughput of the feed per hour."""
     return hourly_latency(Dataset(spark, data_dir).feed())
@@ -125,3 +155,8 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's feed is retries, closings and corrections, and which columns get corrected."""
     return redeliveries(Dataset(spark, data_dir).feed())
+
+
+def feed_settling_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long to wait before live figures can be trusted: the share of interactions that are in, and final."""
+    return settling_curve(Dataset(spark, data_dir).feed())

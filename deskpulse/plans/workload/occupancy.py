@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskpulse.dataset import Dataset
 from deskpulse.functions import utc
 from deskpulse.operators.enrichment import with_team
-from deskpulse.operators.spans import cut_into_slots, plausible_spans
+from deskpulse.operators.spans import cut_into_slots, opens_and_closes, plausible_spans
 
 
 def workload_by_slot(facts: DataFrame, agents: DataFrame, slot_seconds: int = 30 * utc.MINUTE) -> DataFrame:
@@ -51,13 +51,8 @@ def daily_busy_time(facts: DataFrame) -> DataFrame:
 
 def daily_peaks(facts: DataFrame, agents: DataFrame) -> DataFrame:
     """Per team and day, the most interactions open at once, and the first instant at which they were."""
-    opens_and_closes = F.array(
-        F.struct(F.col("piece_start").alias("second"), F.lit(1).alias("change")),
-        F.struct(F.col("piece_end").alias("second"), F.lit(-1).alias("change")),
-    )
     changes = (
-        cut_into_slots(with_team(plausible_spans(facts), agents), utc.DAY)
-        .select("team", "slot", F.inline(opens_and_closes))
+        opens_and_closes(with_team(plausible_spans(facts), agents))
         .groupBy("team", "slot", "second")
         .agg(F.sum("change").alias("change"))
     )
