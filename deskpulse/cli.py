@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,27 +16,30 @@ from deskpulse.jobs.publish import supervisor_report
 from deskpulse.jobs.quarantine import load_strictly
 from deskpulse.plans.teams.performance import SCREEN_ROWS
 from deskpulse.schemas import EXPORTS, FEED
-from deskpulse.session import build_session
+from deskpulse.session import build_session, size_shuffles
 from deskpulse.sources.exports import read_lines
 from deskpulse.sources.layout import Layout
 from deskpulse.sources.tables import PARQUET, read_table
 from deskpulse.sources.workspace import temporary_scratch
 from deskpulse.streaming.agent_dashboard import LiveAgentDashboard
 from deskpulse.streaming.alerts import ResolutionAlerts, UnclosedAlerts
-from deskpulse.streaming.csv_files import CsvLoader
+from deskpulse.streaming.csv_files import CsvDashboard, CsvLoader
 from deskpulse.streaming.customers import LiveRepeatContacts, LiveSessions
 from deskpulse.streaming.enrichment import LiveEnrichment
 from deskpulse.streaming.integrity import BatchIntegrity
 from deskpulse.streaming.live import REFRESH_SECONDS, LiveJob
-from deskpulse.streaming.monitoring import MonitoredDashboard
+from deskpulse.streaming.monitoring import MetricsRecorder, MonitoredDashboard
 from deskpulse.streaming.team_dashboards import LiveHourlyMetrics, LiveTeamDashboard
 
+_LARGE_TABLES = ("interactions", "interaction_feed", "interactions_csv")
+
 # Each live job, with the clean rosters that it is built from.
 _LIVE_JOBS: dict[str, tuple[type[LiveJob], list[Callable[[Dataset], DataFrame]]]] = {
     "agent-dashboard": (LiveAgentDashboard, []),
     "monitored-dashboard": (MonitoredDashboard, []),
     "supervisor-dashboard": (LiveTeamDashboard, [Dataset.agents]),
     "hourly-metrics": (LiveHourlyMetrics, [Dataset.agents]),
+    "csv-dashboard": (CsvDashboard, [Dataset.agents]),
     "load-csv": (CsvLoader, []),
     "enrich": (LiveEnrichment, [Dataset.agents, Dataset.supervisors]),
     "integrity": (BatchIntegrity, [Dataset.agents]),
@@ -60,7 +64,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
-    _show(run_batch(spark, args.base_dir, args.header, args.format, args.exports_dir), args)
+    size_shuffles(spark, map(Layout(args.base_dir, args.exports_dir).csv, EXPORTS))
+    _show(run_batch(spark, args.base_dir, args.header, args.format, args.exports_dir, args.least_complete_pct), args)
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,6 +83,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     stores_tables = "output_dir" in inspect.signature(query).parameters
     if stores_tables != bool(args.output_dir):
         raise SystemExit(f"{args.name} {'needs' if stores_tables else 'takes no'} --output-dir")
+    size_shuffles(spark, map(Layout(args.data_dir).stored, _LARGE_TABLES))
     result = query(spark, args.data_dir, args.output_dir) if stores_tables else query(spark, args.data_dir)
     if args.save:
         result.write.parquet(args.save)
@@ -86,6 +92,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    first_state = [Layout(args.start_from).stored("interactions")] if args.start_from else []
+    size_shuffles(spark, [args.store_dir, args.deliveries, *first_state])
     store = InteractionStore(spark, args.store_dir)
     if args.start_from:
         store.create(Dataset(spark, args.start_from).interactions())
@@ -99,15 +107,20 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     if rosters and not args.rosters:
         raise SystemExit(f"{args.job} needs --rosters")
     job = kind(spark, args.job_dir, *(read(Dataset(spark, args.rosters)) for read in rosters))
-    if args.once:
-        job.catch_up(args.landing_dir, args.files_per_refresh)
-        _show(job.read(), args)
-        return
+    with MetricsRecorder(job) if args.record_metrics or kind is MonitoredDashboard else nullcontext():
+        if args.once:
+            job.catch_up(args.landing_dir, args.files_per_refresh)
+            _show(job.read(), args)
+        else:
+            _follow(job, args)
+
+
+def _follow(job: LiveJob, args: argparse.Namespace) -> None:
     query = job.start(args.landing_dir, args.refresh_seconds, args.files_per_refresh)
     try:
         while not query.awaitTermination(args.refresh_seconds):
             if not job.only_appends:
-                _show(spark.table(job.name), args)
+                _show(job.spark.table(job.name), args)
     except KeyboardInterrupt:
         query.stop()
 
@@ -139,6 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (batch, supervisors):
         subparser.add_argument("--format", default=PARQUET, help="format of the stored tables")
     batch.add_argument("--header", action="store_true", help="skip lines that hold the column names")
+    batch.add_argument(
+        "--least-complete-pct", type=float, default=0, help="stop if fewer of an export's rows have their ids"
+    )
 
     query = command("query", _query, "run one query on a folder of stored tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
@@ -159,4 +175,5 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--refresh-seconds", type=float, default=REFRESH_SECONDS)
     live.add_argument("--files-per-refresh", type=int)
     live.add_argument("--once", action="store_true", help="catch up and stop")
+    live.add_argument("--record-metrics", action="store_true", help="store each refresh's time and throughput")
     return parser

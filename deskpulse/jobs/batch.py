@@ -25,14 +25,20 @@ def run_batch(
     header: bool = False,
     table_format: str = PARQUET,
     exports_dir: str | None = None,
+    least_complete_pct: float = 0,
 ) -> DataFrame:
     """Ingest, clean, enrich and report on the exports in `base_dir`, or `exports_dir`; return the stored dashboard.
 
     Every output is rebuilt from the CSV files, which are only read. Running the job again is
     therefore all the recovery that a failed run needs. See `Layout` for what goes where.
+
+    An export in which under `least_complete_pct` percent of the rows have their mandatory ids stops
+    the job before any curated table or the dashboard is touched.
     """
     layout = Layout(base_dir, exports_dir)
-    stored = run_concurrently(spark, EXPORTS, lambda export: ingest(spark, layout, export, header, table_format))
+    stored = run_concurrently(
+        spark, EXPORTS, lambda export: ingest(spark, layout, export, header, table_format, least_complete_pct)
+    )
     logger.info("Stored typed copies of the exports in %s", layout.base)
 
     with (

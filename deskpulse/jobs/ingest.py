@@ -1,11 +1,13 @@
 """From CSV exports to typed, compressed copies. Nothing is cleaned and no malformed row is lost."""
 
+import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
+from deskpulse.functions.labels import has_mandatory_ids
 from deskpulse.jobs.concurrently import run_concurrently
 from deskpulse.schemas import EXPORTS
 from deskpulse.sources.exports import read_csv
@@ -14,16 +16,39 @@ from deskpulse.sources.replay import restore_csv
 from deskpulse.sources.tables import PARQUET, write_table
 from deskpulse.sources.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
+
+class IncompleteExportError(ValueError):
+    """Too few rows of an export carry their mandatory ids, as when it is empty or uses another separator."""
+
 
 def ingest(
-    spark: SparkSession, layout: Layout, export: str, header: bool = False, table_format: str = PARQUET
+    spark: SparkSession,
+    layout: Layout,
+    export: str,
+    header: bool = False,
+    table_format: str = PARQUET,
+    least_complete_pct: float = 0,
 ) -> DataFrame:
-    """Replace the stored copy of one export by the content of its CSV files, and return the copy."""
+    """Replace the stored copy of one export by the content of its CSV files, and return the copy.
+
+    Raises if under `least_complete_pct` percent of the rows have all mandatory ids. The copy is then
+    stored all the same, so that the quality checks can show what is wrong with it.
+    """
+    seen = Observation()
     typed = read_csv(spark, layout.csv(export), EXPORTS[export], header)
-    return write_table(typed, layout.stored(export), table_format)
+    counted = typed.observe(seen, F.count("*").alias("rows"), F.count_if(has_mandatory_ids(export)).alias("complete"))
+    stored = write_table(counted, layout.stored(export), table_format)
+    rows, complete = seen.get["rows"], seen.get["complete"]
+    summary = f"{complete} of {rows} rows in {layout.csv(export)} have all mandatory ids"
+    if complete * 100 < least_complete_pct * max(rows, 1):
+        raise IncompleteExportError(f"Only {summary}")
+    logger.info(summary)
+    return stored
 
 
-def restore_exports(data: Dataset, exports: Collection[str], output_dir: str | None) -> Layout:
+def restore_exports(data: Dataset, exports: Collection[str], output_dir: str | None = None) -> Layout:
     """Restore archived exports to CSV files in scratch space. The layout leads from those to `output_dir`."""
     spark = data.spark
     layout = Layout(output_dir or new_folder(spark, "ingest"), exports=new_folder(spark, "exports"))

@@ -54,8 +54,7 @@ def interaction_facts(raw: DataFrame, up_to: str = "resolution") -> DataFrame:
 
     This shuffles less than cleaning whole rows. Columns after `up_to` cannot change which values
     survive in the ones before, so they are not read. And `resolution`, which may hold long notes,
-    is reduced beforehand to its place relative to the resolved label: before it (false), equal to
-    it (true), or after it or missing (null).
+    is reduced beforehand to its place relative to the resolved label.
     """
     names = schemas.INTERACTIONS.names[: schemas.INTERACTIONS.names.index(up_to) + 1]
     rows = with_mandatory_ids(raw).select(names)
@@ -63,12 +62,17 @@ def interaction_facts(raw: DataFrame, up_to: str = "resolution") -> DataFrame:
     if "end_time" in names:
         derived["duration_seconds"] = measures.duration_seconds()
     if "resolution" in names:
-        label = F.col("resolution")
-        rows = rows.withColumn("resolution", F.when(label <= measures.RESOLVED, label == measures.RESOLVED))
-        derived["resolved"] = label.eqNullSafe(True)
+        rows = rows.withColumn("resolution", _resolution_place())
+        derived["resolved"] = F.col("resolution").eqNullSafe(True)
     return least_per_id(rows).withColumns(derived).drop("resolution")
 
 
+def version_order() -> Column:
+    """A value that is least for the version of an interaction that survives, for streams, which can't sort."""
+    compared = [*map(F.col, schemas.INTERACTIONS.names[1:-1]), _resolution_place()]
+    return F.struct(*(part for value in compared for part in (value.isNull(), value)))
+
+
 def clean_agents(raw: DataFrame) -> DataFrame:
     return with_default_name(least_per_id(raw.select(schemas.AGENTS.names)))
 
@@ -87,3 +91,9 @@ def last_updates(updates: DataFrame) -> DataFrame:
     """The roster row that each updated agent ends up with."""
     newest_first = [F.desc("valid_from"), F.desc("update_id")]
     return with_default_name(first_per_key(updates.dropna(subset="agent_id"), ["agent_id"], newest_first))
+
+
+def _resolution_place() -> Column:
+    """Where `resolution` sorts: before the resolved label (false), on it (true), or after it or missing (null)."""
+    label = F.col("resolution")
+    return F.when(label <= measures.RESOLVED, label == measures.RESOLVED)

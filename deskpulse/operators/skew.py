@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.session import SHUFFLE_PARTITIONS
+
 BLOCK_ROWS_SETTING = "spark.deskpulse.blockRows"
 DEFAULT_BLOCK_ROWS = 5_000
 
@@ -18,7 +20,7 @@ _HASHES = 2**64
 
 def most_blocks(spark: SparkSession) -> int:
     """How many blocks heavy keys may be cut into in all: enough to even out the shuffle, few enough to broadcast."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS)
     tasks = max(int(partitions), spark.sparkContext.defaultParallelism)
     return min(tasks * _BLOCKS_PER_PARTITION, _MOST_BLOCKS)
 

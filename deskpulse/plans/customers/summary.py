@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskpulse.dataset import Dataset
 from deskpulse.functions import measures, utc
 from deskpulse.operators.enrichment import with_team
+from deskpulse.session import SHUFFLE_PARTITIONS
 from deskpulse.sources.tables import write_table
 from deskpulse.sources.workspace import new_folder
 
@@ -59,7 +60,7 @@ def frequent_customers(facts: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters = math.ceil(_OVERCOUNT / (share / 2))
     reportable = math.ceil(2 / share)
-    mergers = math.isqrt(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    mergers = math.isqrt(int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
     sketch = F.call_function("approx_top_k_accumulate", F.col("customer_id"), F.lit(counters))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
     most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reportable))

@@ -1,27 +1,51 @@
 """A Spark session with the settings that suit these jobs. The library works in any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Refreshes and iterations build the same plans again and again. These keep that cheap.
+from deskpulse.sources.filesystem import size_in_bytes
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# These can't be changed in a running session, so only `settings` can override them.
+_STARTUP_SETTINGS = {
+    # Refreshes and iterations build the same plans again and again. These two keep that cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# These give way to whatever the cluster or spark-submit sets.
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# This much Parquet is about half a gigabyte of rows, which a task can sort without spilling.
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+_MOST_PARTITIONS = 100_000
+
 
 def build_session(
     app_name: str = "deskpulse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create the session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def size_shuffles(spark: SparkSession, inputs: Iterable[str]) -> None:
+    """Choose the number of shuffle partitions from the size of the `inputs` paths, unless the session sets one.
+
+    Adaptive execution merges partitions that turn out small, but never splits up a shuffle that has too few.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        needed = sum(size_in_bytes(spark, path) for path in inputs) // _INPUT_BYTES_PER_PARTITION + 1
+        spark.conf.set(SHUFFLE_PARTITIONS, max(min(needed, _MOST_PARTITIONS), spark.sparkContext.defaultParallelism))

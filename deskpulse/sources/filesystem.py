@@ -15,15 +15,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder; 0 if it doesn't exist."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of a folder; none if it doesn't exist."""
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
-    # One string crosses over from the JVM much faster than thousands of entries do.
-    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
+    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
 class OwnFolders:

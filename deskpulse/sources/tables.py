@@ -23,6 +23,15 @@ PLAIN_FORMATS = {PARQUET, "orc", "avro", "json"}
 
 _SMALL_TABLE_WRITERS = 8
 
+# These hold whatever the session prefers.
+_WRITE_OPTIONS = {
+    "compression": COMPRESSION,
+    # A team without rows must not keep its old folder.
+    "partitionOverwriteMode": "static",
+    # Merges and live jobs tell a finished write by its marker.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
@@ -66,6 +75,4 @@ def save_named_table(frame: DataFrame, name: str, path: str | None = None, table
 
 
 def _replacing(frame: DataFrame, table_format: str) -> DataFrameWriter:
-    # Static mode, whatever the session prefers, so that a team without rows doesn't keep its old folder.
-    writer = frame.write.format(table_format).mode("overwrite")
-    return writer.options(compression=COMPRESSION, partitionOverwriteMode="static")
+    return frame.write.format(table_format).mode("overwrite").options(**_WRITE_OPTIONS)

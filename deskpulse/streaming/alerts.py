@@ -12,7 +12,7 @@ from deskpulse.sources.landing import follow_folder
 from deskpulse.sources.running_totals import RunningTotals
 from deskpulse.sources.versioned import VersionedTable
 from deskpulse.sources.workspace import materialize, new_folder
-from deskpulse.streaming.deliveries import Changes, FeedJob
+from deskpulse.streaming.counting import Changes, FeedJob
 from deskpulse.streaming.live import LiveJob, replay_feed
 
 

@@ -1,16 +1,16 @@
-"""From the feed's deliveries to interactions that count exactly once.
+"""Live jobs that count each interaction exactly once, however many versions of it arrive.
 
-An interaction may be delivered many times, and either its first or its last delivery counts. A
-streaming aggregation keeps that delivery in Spark's state store. It has no watermark, because a
-repeat may come months later, and it combines before the shuffle, so a flood of retries does no harm.
+A streaming aggregation keeps the version that counts in Spark's state store. It has no watermark,
+because a repeat may come months later, and it combines before the shuffle, so a flood of retries
+does no harm.
 
-Each refresh writes the interactions it touched to a journal. When a delivery displaces one from an
+Each refresh writes the interactions it touched to a journal. When a version displaces one from an
 earlier refresh, the state says which refresh that was, and only that part of the journal is read
 to take the old one back. Results are thus the same however the files are cut or ordered.
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -20,53 +20,49 @@ from pyspark.sql import functions as F
 from deskpulse.functions.measures import with_measures
 from deskpulse.operators.cleaning import first_per_key, with_mandatory_ids
 from deskpulse.operators.joins import among
-from deskpulse.schemas import FEED, FLAG, INTERACTIONS, LONG, TIME, record
+from deskpulse.schemas import FEED, INTERACTIONS
 from deskpulse.sources.landing import follow_folder
 from deskpulse.streaming.live import LiveJob
 
-_ARRIVAL = record(ingested_at=TIME, delivery_id=LONG)
-_FACT = record(INTERACTIONS, duration_seconds=LONG, resolved=FLAG)
-_JOURNAL = record(_ARRIVAL, _FACT, is_new=FLAG, previous_stamp=LONG, stamp=LONG)
-
 
 @dataclass(frozen=True)
 class Changes:
-    """The facts that count since this refresh, and those that no longer do (None if there are none)."""
+    """The facts that count since this refresh, and those that no longer do (None if there are none).
+
+    `counted_so_far` gives every fact that counts at present, at the price of reading the whole journal.
+    """
 
     added: DataFrame
     withdrawn: DataFrame | None
+    counted_so_far: Callable[[], DataFrame]
 
     def signed(self) -> DataFrame:
-        """Both together, with a `weight` of 1 or -1."""
+        """The added and withdrawn facts together, with a `weight` of 1 or -1."""
         added = self.added.withColumn("weight", F.lit(1))
         return added if self.withdrawn is None else added.unionByName(self.withdrawn.withColumn("weight", F.lit(-1)))
 
 
-class FeedJob(LiveJob):
-    """A live job that sees each interaction of the feed as the one delivery that `counts`.
-
-    Its facts have the interaction's id, its arrival and the columns that it `needs`. Nothing else is
-    shuffled or kept in the state, so a job that only counts outcomes never carries the long notes.
-    """
+class CountingJob(LiveJob):
+    """A live job that sees each interaction as the one of its `versions` that `counts`."""
 
     counts: Literal["first", "last"] = "first"
-    needs: Sequence[str] = _FACT.names[1:]
+
+    @abstractmethod
+    def versions(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
+        """A stream of `interaction_id` and the other columns of a fact, which from left to right order the versions."""
 
     @abstractmethod
     def apply(self, changes: Changes, number: int) -> None:
         """Store the effect of refresh `number`. After a stop, the last one may be passed again."""
 
-    def deliveries(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
-        return follow_folder(self.spark, landing_dir, FEED, files_per_refresh)
-
     def stream(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
+        versions = self.versions(landing_dir, files_per_refresh)
+        content = versions.drop("interaction_id").columns
+        pick = {"first": F.min, "last": F.max}[self.counts]
         # In a stream this is the time of the micro-batch: the same for all its rows, and again if it is retried.
         stamp = F.unix_millis(F.current_timestamp())
-        content = [*_ARRIVAL.names, *self.needs]
-        pick = {"first": F.min, "last": F.max}[self.counts]
         return (
-            with_measures(with_mandatory_ids(self.deliveries(landing_dir, files_per_refresh)))
-            .withColumn("stamp", stamp)
+            versions.withColumn("stamp", stamp)
             .groupBy("interaction_id")
             .agg(pick(F.struct(*content, "stamp")).alias("counted"), F.collect_set("stamp").alias("stamps"))
             .select(
@@ -79,31 +75,44 @@ class FeedJob(LiveJob):
         )
 
     def refresh(self, batch: DataFrame, number: int) -> None:
-        seen = Observation()
+        journal_dir, seen = f"{self.folder}/journal", Observation()
         displaced_stamps = F.collect_set(F.when(F.col("is_new"), F.col("previous_stamp")))
         observed = batch.observe(seen, F.max("stamp").alias("stamp"), displaced_stamps.alias("displaced"))
-        observed.write.option("partitionOverwriteMode", "dynamic").parquet(self._journal_dir, "overwrite", "stamp")
+        observed.write.option("partitionOverwriteMode", "dynamic").parquet(journal_dir, "overwrite", "stamp")
         stamp, displaced = seen.get["stamp"], seen.get["displaced"]
         if stamp is None:
             return
 
-        added, withdrawn = self._journal(stamp).where("is_new"), None
+        def journal(*stamps: int | str) -> DataFrame:
+            reader = self.spark.read.schema(batch.schema).option("basePath", journal_dir)
+            return reader.parquet(*(f"{journal_dir}/stamp={each}" for each in stamps))
+
+        def counted_so_far() -> DataFrame:
+            return _facts(first_per_key(journal("*"), ["interaction_id"], [F.desc("stamp")]))
+
+        added, withdrawn = journal(stamp).where("is_new"), None
         if displaced:
             entries = added.select("interaction_id", F.col("previous_stamp").alias("stamp")).dropna()
-            withdrawn = self._facts(among(self._journal(*displaced), entries))
-        self.apply(Changes(self._facts(added), withdrawn), number)
+            withdrawn = _facts(among(journal(*displaced), entries))
+        self.apply(Changes(_facts(added), withdrawn, counted_so_far), number)
+
+
+class FeedJob(CountingJob):
+    """A job on the feed, in which an interaction's first or last delivery counts.
+
+    Its facts have the interaction's id, its arrival and the columns that it `needs`. Nothing else is
+    shuffled or kept in the state, so a job that only counts outcomes never carries the long notes.
+    """
 
-    def counted_so_far(self) -> DataFrame:
-        """Every fact that counts at present. This reads the whole journal."""
-        return self._facts(first_per_key(self._journal("*"), ["interaction_id"], [F.desc("stamp")]))
+    needs: Sequence[str] = (*INTERACTIONS.names[1:], "duration_seconds", "resolved")
+
+    def deliveries(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
+        return follow_folder(self.spark, landing_dir, FEED, files_per_refresh)
 
-    @property
-    def _journal_dir(self) -> str:
-        return f"{self.folder}/journal"
+    def versions(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
+        usable = with_mandatory_ids(self.deliveries(landing_dir, files_per_refresh))
+        return with_measures(usable).select("interaction_id", "ingested_at", "delivery_id", *self.needs)
 
-    def _journal(self, *stamps: int | str) -> DataFrame:
-        reader = self.spark.read.schema(_JOURNAL).option("basePath", self._journal_dir)
-        return reader.parquet(*(f"{self._journal_dir}/stamp={stamp}" for stamp in stamps))
 
-    def _facts(self, entries: DataFrame) -> DataFrame:
-        return entries.select("interaction_id", *_ARRIVAL.names, *self.needs)
+def _facts(entries: DataFrame) -> DataFrame:
+    return entries.drop("is_new", "previous_stamp", "stamp")

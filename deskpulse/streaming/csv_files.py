@@ -1,15 +1,21 @@
-"""Loading interaction exports as they land."""
+"""Following interaction exports as they land: into a typed table, or straight into the agent dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions.labels import has_mandatory_ids
+from deskpulse.functions.measures import dashboard_metrics, with_measures
+from deskpulse.jobs.ingest import ingest, restore_exports
+from deskpulse.operators.cleaning import clean_agents, version_order, with_mandatory_ids
+from deskpulse.operators.enrichment import agent_teams
+from deskpulse.operators.totals import agent_totals
 from deskpulse.schemas import INTERACTIONS, TEXT, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.exports import follow_csv
 from deskpulse.sources.replay import land_csv_files, rows_in_loads
-from deskpulse.sources.workspace import new_folder
+from deskpulse.sources.workspace import materialize, new_folder
+from deskpulse.streaming.counting import Changes, CountingJob
 from deskpulse.streaming.live import REPLAY_LOADS, LiveJob, replay
 
 
@@ -33,6 +39,33 @@ class CsvLoader(LiveJob):
         return self.table.read()
 
 
+class CsvDashboard(CountingJob):
+    """The batch job's agent dashboard, live: at every refresh it equals a batch run on the files landed so far.
+
+    Exports carry no time of arrival, so an interaction counts as the version that cleaning would
+    keep. If that lands after another version, the other is taken back.
+    """
+
+    name = "csv_agent_dashboard"
+
+    def __init__(self, spark: SparkSession, folder: str, agents: DataFrame, name: str | None = None):
+        super().__init__(spark, folder, name)
+        self.teams = materialize(agent_teams(agents), "teams")
+        self.totals = self._totals("dashboard", record(agent_id=TEXT))
+
+    def versions(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
+        usable = with_mandatory_ids(follow_csv(self.spark, landing_dir, INTERACTIONS, files_per_refresh))
+        return with_measures(usable).select(
+            "interaction_id", version_order().alias("order"), "agent_id", "duration_seconds", "resolved"
+        )
+
+    def apply(self, changes: Changes, number: int) -> None:
+        self.totals.add(number, agent_totals(changes.signed(), weight="weight"))
+
+    def read(self) -> DataFrame:
+        return self.totals.read().join(self.teams, "agent_id", "left").select("agent_id", "team", *dashboard_metrics())
+
+
 def contributions(loaded: DataFrame) -> DataFrame:
     """What each file added to the table."""
     return loaded.groupBy("file_name").agg(
@@ -45,5 +78,15 @@ def contributions(loaded: DataFrame) -> DataFrame:
 
 def stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archived interaction files through the loader and report what each contributed."""
-    files = rows_in_loads(Dataset(spark, data_dir).csv_lines("interactions"), "file_name", REPLAY_LOADS)
-    return contributions(replay(CsvLoader(spark, new_folder(spark, "live-csv")), files, land_csv_files))
+    return contributions(_replay_archive(CsvLoader(spark, new_folder(spark, "live-csv")), Dataset(spark, data_dir)))
+
+
+def stream_csv_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archived interaction files through the live form of the batch job and return its dashboard."""
+    data = Dataset(spark, data_dir)
+    agents = clean_agents(ingest(spark, restore_exports(data, ["agents"]), "agents"))
+    return _replay_archive(CsvDashboard(spark, new_folder(spark, "live-csv-dashboard"), agents), data)
+
+
+def _replay_archive(job: LiveJob, data: Dataset) -> DataFrame:
+    return replay(job, rows_in_loads(data.csv_lines("interactions"), "file_name", REPLAY_LOADS), land_csv_files)

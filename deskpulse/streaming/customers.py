@@ -14,7 +14,7 @@ from deskpulse.schemas import DATE, FLAG, LONG, TEXT, TIME, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.versioned import VersionedTable
 from deskpulse.sources.workspace import materialize, new_folder, write_measured
-from deskpulse.streaming.deliveries import Changes, FeedJob
+from deskpulse.streaming.counting import Changes, FeedJob
 from deskpulse.streaming.live import replay_feed
 
 SESSION_GAP_SECONDS = 30 * utc.MINUTE
@@ -81,7 +81,7 @@ class LiveSessions(FeedJob):
             self.sessions.upsert(number, join_pieces(pieces))
         else:
             # A contact can't be taken out of a session's sums, so these customers are rebuilt.
-            pieces = among(session_pieces(self.counted_so_far()), customers)
+            pieces = among(session_pieces(changes.counted_so_far()), customers)
             self.sessions.upsert(number, join_pieces(pieces), cleared=customers)
 
     def read(self) -> DataFrame:

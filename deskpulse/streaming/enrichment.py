@@ -7,7 +7,7 @@ from deskpulse.operators.enrichment import enrich
 from deskpulse.schemas import ENRICHED_INTERACTIONS, LONG, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.workspace import materialize, new_folder
-from deskpulse.streaming.deliveries import Changes, FeedJob
+from deskpulse.streaming.counting import Changes, FeedJob
 from deskpulse.streaming.live import replay_feed
 
 

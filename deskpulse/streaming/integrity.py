@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions.labels import has_mandatory_ids
-from deskpulse.operators.joins import lookup
 from deskpulse.schemas import FEED, LONG, record
 from deskpulse.sources.landing import follow_folder
 from deskpulse.sources.workspace import materialize, new_folder
@@ -30,7 +29,6 @@ class BatchIntegrity(LiveJob):
 
     def stream(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
         return follow_folder(self.spark, landing_dir, FEED, files_per_refresh).select(
-            "delivery_id",
             "batch_id",
             "agent_id",
             has_mandatory_ids().alias("complete"),
@@ -38,13 +36,20 @@ class BatchIntegrity(LiveJob):
         )
 
     def refresh(self, batch: DataFrame, number: int) -> None:
+        # Summing per agent first makes the busiest agent one row of the join like any other.
         counts = (
-            lookup(batch, self.listed_agents, ["agent_id"], row_id=["delivery_id"])
-            .groupBy("batch_id")
+            batch.groupBy("batch_id", "agent_id")
             .agg(
                 F.count("*").alias("deliveries"),
-                F.count_if("complete").alias("complete_rows"),
-                F.count_if(F.col("complete") & F.col("in_order") & F.col("listed")).alias("consistent_rows"),
+                F.count_if("complete").alias("complete"),
+                F.count_if(F.col("complete") & F.col("in_order")).alias("in_order"),
+            )
+            .join(self.listed_agents, "agent_id", "left")
+            .groupBy("batch_id")
+            .agg(
+                F.sum("deliveries").alias("deliveries"),
+                F.sum("complete").alias("complete_rows"),
+                F.sum(F.when(F.col("listed"), F.col("in_order")).otherwise(0)).alias("consistent_rows"),
             )
         )
         self.totals.add(number, counts)

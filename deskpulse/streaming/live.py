@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from deskpulse.functions.measures import TOTALS
+from deskpulse.session import SHUFFLE_PARTITIONS
 from deskpulse.sources.replay import feed_in_loads, land_rows
 from deskpulse.sources.running_totals import RunningTotals
 from deskpulse.sources.versioned import VersionedTable
@@ -39,7 +40,6 @@ _SINGLE_MACHINE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class LiveJob(ABC):
@@ -134,7 +134,8 @@ def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
     settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     if is_single_machine(spark):
         # Every partition has its own state store. On one machine, more of them than cores is only overhead.
-        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+        partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[SHUFFLE_PARTITIONS] = str(partitions)
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -1,11 +1,13 @@
-"""Service metrics of the live dashboard: how quickly, and at what rate, records reach it."""
+"""Service metrics of live jobs: how quickly, and at what rate, records reach their results."""
 
 import threading
 from datetime import datetime
+from typing import Self
+from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
     QueryStartedEvent,
@@ -20,8 +22,8 @@ from deskpulse.operators.totals import agent_totals
 from deskpulse.schemas import DOUBLE, LONG, TEXT, TIME, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.workspace import new_folder
-from deskpulse.streaming.deliveries import Changes, FeedJob
-from deskpulse.streaming.live import COUNT_STATE_ROWS, STATE_SETTINGS, replay_feed
+from deskpulse.streaming.counting import Changes, FeedJob
+from deskpulse.streaming.live import COUNT_STATE_ROWS, STATE_SETTINGS, LiveJob, replay_feed
 
 SERVICE_METRICS = record(
     refresh_no=LONG,
@@ -40,17 +42,66 @@ _ARRIVALS = "arrivals"
 _RECORDING_TIMEOUT_SECONDS = 300
 
 
-class MonitoredDashboard(FeedJob):
-    """The agent dashboard over the feed, corrections included, with a table of `metrics` on each refresh.
+class MetricsRecorder(StreamingQueryListener):
+    """While entered, adds a row to `table`, in the job's folder, for each refresh of `job` that had records.
+
+    Any job gives `processing_seconds`, `records_per_second` and the `state_bytes` it holds in memory.
+    The other figures cost some speed, and are null unless the job is a `MonitoredDashboard`:
 
-    - `processing_seconds` and `records_per_second` describe the refresh itself.
     - `latency_seconds` is how long the refresh's oldest file waited from landing to being shown.
     - `freshness_seconds` is the age, by `ingested_at`, of the refresh's newest record when it was
       shown. In a replay that is the age of the history.
     - `complete_pct` is the share of its records with both mandatory ids.
-    - `state_rows` and `state_bytes` are what the state store holds.
+    - `state_rows` is the number of entries in the state store.
+
+    Start and stop the job inside the block. Leaving it waits until all refreshes are stored.
     """
 
+    def __init__(self, job: LiveJob):
+        self.job = job
+        self.table = AppendedTable(job.spark, f"{job.folder}/service_metrics", SERVICE_METRICS)
+        self._ended: dict[UUID, threading.Event] = {}
+        self._failure: Exception | None = None
+
+    def __enter__(self) -> Self:
+        self.job.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *details) -> None:
+        try:
+            if error_type is None:
+                self._wait()
+        finally:
+            self.job.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if event.name == self.job.name:
+            self._ended[event.runId] = threading.Event()
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        progress = event.progress
+        if progress.runId in self._ended and progress.numInputRows:
+            try:
+                self.table.append(progress.batchId, _describe(self.job.spark, progress))
+            except Exception as failure:
+                # Spark only logs a listener's errors, so this one is also kept for the end of the block.
+                self._failure = failure
+                raise
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if event.runId in self._ended:
+            self._ended[event.runId].set()
+
+    def _wait(self) -> None:
+        if not all(ended.wait(_RECORDING_TIMEOUT_SECONDS) for ended in self._ended.values()):
+            raise TimeoutError(f"The metrics of {self.job.name} are still being recorded")
+        if self._failure:
+            raise self._failure
+
+
+class MonitoredDashboard(FeedJob):
+    """The agent dashboard over the feed, corrections included, which observes its arrivals for a `MetricsRecorder`."""
+
     name = "monitored_agent_dashboard"
     counts = "last"
     needs = ("agent_id", "duration_seconds", "resolved")
@@ -59,13 +110,6 @@ class MonitoredDashboard(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
         super().__init__(spark, folder, name)
         self.totals = self._totals("dashboard", record(agent_id=TEXT))
-        self.metrics = AppendedTable(spark, f"{folder}/service_metrics", SERVICE_METRICS)
-        self._recorder = MetricsRecorder(self.name, self.metrics)
-
-    def catch_up(self, landing_dir: str, files_per_refresh: int | None = None) -> StreamingQuery:
-        query = super().catch_up(landing_dir, files_per_refresh)
-        self._recorder.wait()
-        return query
 
     def deliveries(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
         landed = super().deliveries(landing_dir, files_per_refresh).select("*", "_metadata.file_modification_time")
@@ -83,74 +127,32 @@ class MonitoredDashboard(FeedJob):
     def read(self) -> DataFrame:
         return self.totals.read().select("agent_id", *measures.dashboard_metrics())
 
-    def _launch(self, *args, **options) -> StreamingQuery:
-        self.spark.streams.addListener(self._recorder)
-        try:
-            return super()._launch(*args, **options)
-        except Exception:
-            self.spark.streams.removeListener(self._recorder)
-            raise
-
-
-class MetricsRecorder(StreamingQueryListener):
-    """Stores a row for each refresh of the query `name` that had records, and detaches when the query ends."""
-
-    def __init__(self, name: str, table: AppendedTable):
-        self._name, self._table = name, table
-        self._run_id = None
-        self._failure: Exception | None = None
-        self._ended = threading.Event()
-
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        if event.name == self._name:
-            self._run_id, self._failure = event.runId, None
-            self._ended.clear()
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        progress = event.progress
-        if progress.runId == self._run_id and progress.numInputRows:
-            try:
-                self._table.append(progress.batchId, _describe(self._table.spark, progress))
-            except Exception as failure:
-                # Spark only logs a listener's errors, so this one is also kept for `wait`.
-                self._failure = failure
-                raise
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        if event.runId == self._run_id:
-            self._table.spark.streams.removeListener(self)
-            self._ended.set()
-
-    def wait(self) -> None:
-        """Events arrive after the fact. Block until the query has ended and all its refreshes are stored."""
-        if not self._ended.wait(_RECORDING_TIMEOUT_SECONDS):
-            raise TimeoutError(f"The metrics of {self._name} are still being recorded")
-        if self._failure:
-            raise self._failure
-
 
 def _describe(spark: SparkSession, progress: StreamingQueryProgress) -> DataFrame:
-    arrivals = progress.observedMetrics[_ARRIVALS]
     seconds = progress.durationMs["triggerExecution"] / 1000
     shown_at = datetime.fromisoformat(progress.timestamp).timestamp() + seconds
     values = {
         "refresh_no": progress.batchId,
         "refreshed_at": shown_at,
-        "records": arrivals.records,
+        "records": progress.numInputRows,
         "processing_seconds": seconds,
-        "records_per_second": arrivals.records / seconds,
-        "latency_seconds": shown_at - arrivals.oldest_landed,
-        "freshness_seconds": shown_at - arrivals.newest_ingested,
-        "complete_pct": arrivals.complete * 100 / arrivals.records,
-        "state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),
+        "records_per_second": progress.numInputRows / seconds,
         "state_bytes": sum(operator.memoryUsedBytes for operator in progress.stateOperators),
     }
-    columns = [F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in SERVICE_METRICS]
+    if arrivals := progress.observedMetrics.get(_ARRIVALS):
+        values |= {
+            "latency_seconds": shown_at - arrivals.oldest_landed,
+            "freshness_seconds": shown_at - arrivals.newest_ingested,
+            "complete_pct": arrivals.complete * 100 / arrivals.records,
+            "state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),
+        }
+    columns = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in SERVICE_METRICS]
     return spark.range(1, numPartitions=1).select(columns)
 
 
 def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed through the monitored dashboard and return the metrics of each refresh."""
     job = MonitoredDashboard(spark, new_folder(spark, "live-monitored"))
-    replay_feed(job, Dataset(spark, data_dir).feed())
-    return job.metrics.read()
+    with MetricsRecorder(job) as recorder:
+        replay_feed(job, Dataset(spark, data_dir).feed())
+    return recorder.table.read()

@@ -11,7 +11,7 @@ from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.filesystem import is_complete
 from deskpulse.sources.tables import read_table, write_table
 from deskpulse.sources.workspace import new_folder
-from deskpulse.streaming.deliveries import Changes, FeedJob
+from deskpulse.streaming.counting import Changes, FeedJob
 from deskpulse.streaming.live import replay_feed
 
 SETTLING_SECONDS = 2 * utc.HOUR

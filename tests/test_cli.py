@@ -79,5 +79,7 @@ def test_a_live_job_can_catch_up_once(spark, tmp_path, capsys):
     command = ["live", "supervisor-dashboard", f"{tmp_path}/landing", f"{tmp_path}/job", "--once"]
     with pytest.raises(SystemExit, match="needs --rosters"):
         main(command)
-    main([*command, "--rosters", data])
+    main([*command, "--rosters", data, "--record-metrics"])
     assert printed_rows(capsys) == [["02", "1", "1.0", "1", "1", "1.0"]]
+    (metrics,) = spark.read.parquet(f"{tmp_path}/job/service_metrics/rows").collect()
+    assert metrics.records == 1 and metrics.processing_seconds > 0 and metrics.latency_seconds is None

@@ -9,15 +9,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from deskpulse import Dataset
 from deskpulse.jobs.batch import csv_to_dashboard_batch, run_batch
-from deskpulse.jobs.ingest import ingest_interactions_csv, ingest_rosters_csv
+from deskpulse.jobs.ingest import IncompleteExportError, ingest_interactions_csv, ingest_rosters_csv
 from deskpulse.jobs.quarantine import quarantine_csv_lines
 from deskpulse.schemas import AGENTS, ENRICHED_INTERACTIONS, EXPORTS, MANDATORY_IDS, SUPERVISORS, TIME
 from deskpulse.sources.by_team import read_by_team
 from deskpulse.sources.exports import read_csv, read_lines
 from deskpulse.sources.layout import Layout
 from deskpulse.sql import sql_definition
-from deskpulse.streaming.csv_files import CsvLoader, stream_csv_files
+from deskpulse.streaming.csv_files import CsvDashboard, CsvLoader, stream_csv_dashboard, stream_csv_files
 from tests.support import assert_same_rows, rows_of, run_sql, settings, stored_rows, write_tables
 
 # Malformed lines and times, made up for the test.
@@ -177,7 +178,7 @@ def test_each_filled_line_is_accepted_or_quarantined(spark, data_dir, tmp_path):
     assert_same_rows(result, rejected)
 
 
-def test_the_batch_job_stores_what_the_reports_give_on_the_parsed_rows(spark, data_dir, tmp_path):
+def test_the_batch_job_and_its_live_form_store_what_the_reports_give_on_the_parsed_rows(spark, data_dir, tmp_path):
     parsed = write_tables(tmp_path / "parsed", **{export: expected_rows(data_dir, export) for export in EXPORTS})
     layout = Layout(f"{tmp_path}/base")
     dashboard = csv_to_dashboard_batch(spark, data_dir, layout.base)
@@ -185,6 +186,7 @@ def test_the_batch_job_stores_what_the_reports_give_on_the_parsed_rows(spark, da
     teams = {agent: team for agent, _, team, _ in rows_of(run_sql(sql_definition("store_clean_agents"), parsed))}
     metrics = rows_of(run_sql(sql_definition("agent_dashboard"), parsed))
     assert_same_rows(dashboard, [(agent, teams.get(agent), *rest) for agent, *rest in metrics])
+    assert_same_rows(stream_csv_dashboard(spark, data_dir), dashboard)
     for path, schema, report in [
         (layout.enriched_interactions, ENRICHED_INTERACTIONS, "store_enriched_interactions"),
         (layout.clean_agents, AGENTS, "store_clean_agents"),
@@ -216,6 +218,20 @@ def test_the_loader_resumes_with_only_the_new_files(spark, tmp_path):
     assert_same_rows(loaded, [("first day+1%.csv", "a1"), ("second.csv", "a1")] * 2)
 
 
+def test_the_live_dashboard_takes_back_a_version_when_a_lesser_one_lands(spark, awkward_dir, tmp_path):
+    # A CSV file can't tell an empty value from a missing one.
+    rows = [tuple(cell or None for cell in row) for row in stored_rows(awkward_dir, "interactions")]
+    lines = [",".join(str(cell or "") for cell in row) + "\n" for row in rows]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for part in range(3):
+        (landing / f"{part}.csv").write_text("".join(lines[part::3]), encoding="utf-8")
+        job = CsvDashboard(spark, f"{tmp_path}/job", Dataset(spark, awkward_dir).agents())
+        job.catch_up(str(landing))
+    expected = run_sql(sql_definition("agent_dashboard"), write_tables(tmp_path / "parsed", interactions=rows))
+    assert_same_rows(job.read().drop("team"), expected)
+
+
 def write_exports(base: Path, team: str) -> None:
     (base / "interactions.csv").write_text("i1,a1,c1,2024-01-01 10:00:00,2024-01-01 10:03:00,Billing,Resolved\n")
     (base / "agents.csv").write_text(f"a1,Ann,{team},2020-01-01\n")
@@ -232,6 +248,18 @@ def test_a_missing_export_fails_the_batch_and_a_rerun_replaces_everything(spark,
     assert [path.name for path in tmp_path.rglob("team=*")] == ["team=new"] * 4
 
 
+def test_a_broken_export_leaves_the_curated_tables_as_they_were(spark, tmp_path):
+    write_exports(tmp_path, team="old")
+    run_batch(spark, str(tmp_path), least_complete_pct=100)
+    write_exports(tmp_path, team="new")
+    # Faults made up for the test: an empty export, and one with the wrong separator.
+    for broken in ("", "i1;a1;c1;;;Billing;Resolved\n"):
+        (tmp_path / "interactions.csv").write_text(broken)
+        with pytest.raises(IncompleteExportError, match="Only 0 of"):
+            run_batch(spark, str(tmp_path), least_complete_pct=90)
+    assert [path.name for path in tmp_path.rglob("team=*")] == ["team=old"] * 4
+
+
 def test_compressed_exports_and_byte_order_marks_are_read(spark, tmp_path):
     (tmp_path / "agents.csv.gz").write_bytes(gzip.compress("\ufeffa1,Zoë,02,\r\n".encode()))
     assert rows_of(read_csv(spark, str(tmp_path), AGENTS)) == [("a1", "Zoë", "02", None)]

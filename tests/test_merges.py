@@ -14,7 +14,7 @@ from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.replay import feed_in_loads
 from deskpulse.sources.versioned import VersionedTable
 from deskpulse.sql import sql_definition
-from tests.support import assert_same_rows, at, delivery, frame, interaction, rows_of, run_sql
+from tests.support import assert_same_rows, at, delivery, frame, interaction, rows_of, run_sql, settings
 
 PAIR = record(key=TEXT, value=LONG)
 
@@ -40,6 +40,12 @@ def test_a_version_is_written_once(spark, table):
     assert rows_of(table.read().where("key = 'a'")) == [("a", 1)]
 
 
+def test_an_update_counts_on_a_cluster_that_has_turned_success_markers_off(spark, table):
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.upsert(1, frame(spark, [("a", 1)], PAIR))
+    assert table.latest() == 1
+
+
 def test_an_update_that_stops_midway_is_invisible_and_can_be_repeated(spark, table, tmp_path):
     before = rows_of(table.read())
     last_one_fails = "if(id = 79, raise_error('stop'), 1L) AS value"

@@ -17,7 +17,7 @@ from deskpulse.streaming.customers import LiveRepeatContacts, LiveSessions
 from deskpulse.streaming.enrichment import LiveEnrichment
 from deskpulse.streaming.integrity import BatchIntegrity
 from deskpulse.streaming.live import LiveJob
-from deskpulse.streaming.monitoring import MonitoredDashboard, stream_service_metrics
+from deskpulse.streaming.monitoring import MetricsRecorder, MonitoredDashboard, stream_service_metrics
 from deskpulse.streaming.team_dashboards import LiveHourlyMetrics, LiveTeamDashboard
 from tests.support import arrow_table, assert_same_rows, at, delivery, frame, interaction, rows_of, run_sql, stored_rows
 
@@ -189,10 +189,11 @@ def test_service_metrics_account_for_every_delivery(spark, awkward_dir):
 def test_a_running_dashboard_records_metrics_as_it_goes(spark, landing, folder):
     job = MonitoredDashboard(spark, folder)
     landing_dir = landing.add([delivery(1, interaction("i1")), delivery(2, interaction(None))])
-    query = job.start(landing_dir, refresh_seconds=0.3)
-    try:
-        wait_until(lambda: not job.metrics.read().isEmpty())
-    finally:
-        query.stop()
-    assert rows_of(job.metrics.read().select("records", "complete_pct")) == [(2, 50.0)]
+    with MetricsRecorder(job) as recorder:
+        query = job.start(landing_dir, refresh_seconds=0.3)
+        try:
+            wait_until(lambda: not recorder.table.read().isEmpty())
+        finally:
+            query.stop()
+    assert rows_of(recorder.table.read().select("records", "complete_pct")) == [(2, 50.0)]
     assert rows_of(job.read()) == [("a1", 1, 1.0, 1, 1, 1.0)]
