@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+import signal
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +29,7 @@ from deskpulse.streaming.csv_files import CsvDashboard, CsvLoader
 from deskpulse.streaming.customers import LiveRepeatContacts, LiveSessions
 from deskpulse.streaming.enrichment import LiveEnrichment
 from deskpulse.streaming.integrity import BatchIntegrity
-from deskpulse.streaming.live import REFRESH_SECONDS, LiveJob
+from deskpulse.streaming.live import REFRESH_SECONDS, LiveJob, stop_after_refresh
 from deskpulse.streaming.monitoring import MetricsRecorder, MonitoredDashboard
 from deskpulse.streaming.team_dashboards import LiveHourlyMetrics, LiveTeamDashboard
 
@@ -116,13 +118,30 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _follow(job: LiveJob, args: argparse.Namespace) -> None:
-    query = job.start(args.landing_dir, args.refresh_seconds, args.files_per_refresh)
-    try:
-        while not query.awaitTermination(args.refresh_seconds):
-            if not job.only_appends:
+    """Run until the job fails or a signal comes. The refresh under way may finish, unless a second one follows."""
+    with _stop_signals() as received:
+        query = job.start(args.landing_dir, args.refresh_seconds, args.files_per_refresh)
+        next_view = time.monotonic()
+        while not received and not query.awaitTermination(1):
+            if not job.only_appends and time.monotonic() >= next_view:
+                next_view = time.monotonic() + args.refresh_seconds
                 _show(job.spark.table(job.name), args)
-    except KeyboardInterrupt:
-        query.stop()
+        stop_after_refresh(query, is_urgent=lambda: len(received) > 1)
+
+
+@contextmanager
+def _stop_signals() -> Iterator[list[int]]:
+    """Note Ctrl-C and termination requests. Raising them would break off whatever call to the JVM is under way."""
+    received = []
+    usual_handlers = {
+        number: signal.signal(number, lambda sent, frame: received.append(sent))
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield received
+    finally:
+        for number, handler in usual_handlers.items():
+            signal.signal(number, handler)
 
 
 def _show(result: DataFrame, args: argparse.Namespace) -> None:

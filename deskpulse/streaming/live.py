@@ -23,6 +23,8 @@ KEPT_REFRESHES = 30
 # A replay lands history in this many loads, and stops and resumes the job between them.
 REPLAY_LOADS = 2
 
+_POLL_SECONDS = 0.1
+
 COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # State holds an entry per interaction, so it belongs on disk. These apply unless the session sets its own.
@@ -114,6 +116,19 @@ def start_stream(
         return writer.option("checkpointLocation", checkpoint_dir).start()
 
 
+def stop_after_refresh(query: StreamingQuery, is_urgent: Callable[[], bool] = lambda: False) -> None:
+    """Stop once the refresh under way is done, or as soon as it `is_urgent`. Cutting one short only wastes its work."""
+
+    def last_refresh() -> str | None:
+        progress = query.lastProgress
+        return None if progress is None else progress.timestamp
+
+    before = last_refresh()
+    while query.status["isTriggerActive"] and last_refresh() == before and not is_urgent():
+        query.awaitTermination(_POLL_SECONDS)
+    query.stop()
+
+
 def replay(job: LiveJob, loads: Iterable[DataFrame], land: Callable[[DataFrame, str], None] = land_rows) -> DataFrame:
     """Backfill a new job from stored history, load by load, and return its result."""
     landing_dir = f"{job.folder}/landing"

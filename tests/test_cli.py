@@ -1,8 +1,10 @@
+import signal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from deskpulse import cli
 from deskpulse.catalog import all_queries
 from deskpulse.cli import main
 from tests.support import delivery, interaction, rows_of, write_tables
@@ -83,3 +85,12 @@ def test_a_live_job_can_catch_up_once(spark, tmp_path, capsys):
     assert printed_rows(capsys) == [["02", "1", "1.0", "1", "1", "1.0"]]
     (metrics,) = spark.read.parquet(f"{tmp_path}/job/service_metrics/rows").collect()
     assert metrics.records == 1 and metrics.processing_seconds > 0 and metrics.latency_seconds is None
+
+
+@pytest.mark.parametrize("request_to_stop", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_stops_a_live_job_cleanly(spark, tmp_path, monkeypatch, request_to_stop):
+    usual_handler = signal.getsignal(request_to_stop)
+    (tmp_path / "landing").mkdir()
+    monkeypatch.setattr(cli, "_show", lambda result, args: signal.raise_signal(request_to_stop))
+    main(["live", "agent-dashboard", f"{tmp_path}/landing", f"{tmp_path}/job"])
+    assert spark.streams.active == [] and signal.getsignal(request_to_stop) is usual_handler
