@@ -34,8 +34,7 @@ class InteractionStore:
 
     def create(self, interactions: DataFrame) -> None:
         """Store the clean interactions as version 0, unless an earlier run already has."""
-        no_history = {field.name: F.lit(None).cast(field.dataType) for field in _HISTORY}
-        self.table.replace(0, interactions.withColumns({**no_history, "change_type": F.lit(UNCHANGED)}))
+        self.table.replace(0, interactions.withColumn("change_type", F.lit(UNCHANGED)))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Let each interaction's last delivery replace its row or be added. Loads may come in any order, or again."""

@@ -53,7 +53,8 @@ class Timeline:
         if not seen["most_cuts"]:
             return Timeline(rows, key, order)
         with_cuts = join_null_safe(rows, F.broadcast(cuts.withColumn("_heavy", F.lit(True))), key)
-        return SplitTimeline(_locate(with_cuts, position, seen["most_cuts"]), key, order)
+        blocks = cuts.select(*key, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_block"))
+        return SplitTimeline(_locate(with_cuts, position, seen["most_cuts"]), key, order, blocks)
 
     @property
     def rows(self) -> DataFrame:
@@ -88,8 +89,11 @@ class Timeline:
         return self._window(direction).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+@dataclass(frozen=True)
 class SplitTimeline(Timeline):
-    """A timeline whose windows run per `_block`, and are then mended at the cuts."""
+    """A timeline whose windows run per `_block`, and are then mended at the cuts. `blocks` are the heavy keys'."""
+
+    blocks: DataFrame
 
     @property
     def rows(self) -> DataFrame:
@@ -103,12 +107,12 @@ class SplitTimeline(Timeline):
 
     def with_filled(self, name: str, value: Column, backward: bool = False) -> Self:
         direction, outermost = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
-        block_total = outermost(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        carried = self._carried(block_total, partial(F.last, ignorenulls=True), direction)
+        known = self.frame.where(value.isNotNull()).withColumns({"_value": value, "_position": F.struct(*self.order)})
+        carried = self._carried(known, outermost("_value", "_position"), partial(F.last, ignorenulls=True), direction)
         return super().with_filled(name, value, backward)._continued(carried, name, F.coalesce(name, "_carried"))
 
     def with_row_number(self, name: str) -> Self:
-        carried = self._carried(F.count("*"), F.sum, F.asc)
+        carried = self._carried(self.frame, F.count("_heavy"), F.sum, F.asc)
         return super().with_row_number(name)._continued(carried, name, F.col(name) + F.zeroifnull("_carried"))
 
     def with_position(self, name: str) -> Self:
@@ -123,11 +127,14 @@ class SplitTimeline(Timeline):
         found = overlapping.withColumn(name, neighbour.over(self._window()))
         return replace(self, frame=found.where(F.col("_block") == kept_copy))
 
-    def _carried(self, block_total: Column, aggregate: Callable[[str], Column], direction: Direction) -> DataFrame:
-        """Per block of a heavy key, `aggregate` over the totals of the blocks before. About one row per probe."""
+    def _carried(
+        self, rows: DataFrame, block_total: Column, aggregate: Callable[[str], Column], direction: Direction
+    ) -> DataFrame:
+        """Per block, `aggregate` over the totals of `rows` in the blocks before. About one row per probe."""
         earlier = Window.partitionBy(*self.key).orderBy(direction("_block")).rowsBetween(Window.unboundedPreceding, -1)
         return (
-            self.frame.where("_heavy")
+            rows.where("_heavy")
+            .unionByName(self.blocks, allowMissingColumns=True)
             .groupBy(*self.key, "_block")
             .agg(block_total.alias("_total"))
             .select(*self.key, "_block", aggregate("_total").over(earlier).alias("_carried"))

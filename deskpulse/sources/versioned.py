@@ -55,9 +55,9 @@ class VersionedTable:
         return self._scan(_name(version, _CHANGES)).where(F.isnull("is_cleared")).select(self.schema.names)
 
     def replace(self, version: int, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
+        """Make `rows` the whole table. Columns that they lack are read as null."""
         if version > self.latest():
-            self._commit(rows.select(self.schema.names), version, _SNAPSHOT)
+            self._commit(rows.select([name for name in self.schema.names if name in rows.columns]), version, _SNAPSHOT)
 
     def upsert(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Put `rows` in place of all stored rows of their keys. Keys in `cleared` lose their stored rows too."""

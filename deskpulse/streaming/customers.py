@@ -1,19 +1,19 @@
 """Following customers live: contacts in quick succession, and returns after a resolution."""
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions import utc
-from deskpulse.operators.joins import among, lookup, narrowed
+from deskpulse.operators.joins import among, narrowed
 from deskpulse.operators.timeline import Timeline
 from deskpulse.plans.customers.journeys import JOURNEY
 from deskpulse.schemas import DATE, FLAG, LONG, TEXT, TIME, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.versioned import VersionedTable
-from deskpulse.sources.workspace import materialize, new_folder, write_measured
+from deskpulse.sources.workspace import materialize, new_folder
 from deskpulse.streaming.counting import Changes, FeedJob
 from deskpulse.streaming.live import replay_feed
 
@@ -89,23 +89,19 @@ class LiveSessions(FeedJob):
 
 
 def after_resolution(contacts: DataFrame) -> DataFrame:
-    """The contacts that start within a day after a resolved one of their journey, with the latest such one.
+    """The contacts that start within a day after a resolved one of their journey; `earlier` is the latest such one.
 
     Each resolved contact leaves a marker in the journey's timeline, behind all contacts of the same
     instant, and each contact takes the nearest marker before it. No pairs are formed.
     """
     roles = F.when(F.col("resolved"), F.lit([False, True])).otherwise(F.lit([False]))
     entries = contacts.withColumn("is_marker", F.explode(roles))
-    marker = F.when(F.col("is_marker"), F.struct("start_time", "interaction_id", "agent_id"))
+    marker = F.when(F.col("is_marker"), F.struct(*contacts.drop(*JOURNEY, "resolved").columns))
     return (
         Timeline.of(entries, JOURNEY, ["start_time", "is_marker", "interaction_id"])
         .with_filled("earlier", marker)
         .rows.where(~F.col("is_marker") & utc.within("earlier.start_time", "start_time", utc.DAY))
-        .select(
-            *contacts.columns,
-            F.col("earlier.interaction_id").alias("earlier_interaction_id"),
-            F.col("earlier.agent_id").alias("earlier_agent_id"),
-        )
+        .withColumns({f"earlier_{name}": F.col("earlier")[name] for name in ("interaction_id", "agent_id")})
     )
 
 
@@ -121,7 +117,7 @@ class LiveRepeatContacts(FeedJob):
 
     @cached_property
     def contacts(self) -> AppendedTable:
-        schema = record(_CONTACT, agent_id=TEXT, resolved=FLAG, day=DATE, delivery_id=LONG)
+        schema = record(_CONTACT, agent_id=TEXT, resolved=FLAG, day=DATE, added_in=LONG, delivery_id=LONG)
         return AppendedTable(self.spark, f"{self.folder}/contacts", schema)
 
     @cached_property
@@ -130,30 +126,32 @@ class LiveRepeatContacts(FeedJob):
         return self._table("repeats", schema, ["interaction_id"])
 
     def apply(self, changes: Changes, number: int) -> None:
-        self.contacts.append(number, _dated(changes.added).sortWithinPartitions("day"), changes.withdrawn)
-        nearby = materialize(self._contacts_near(_dated(changes.signed())), "nearby")
-        cleared = None
-        if changes.withdrawn is not None:
-            rejudged = nearby.where("affected").select("interaction_id")
-            cleared = rejudged.union(changes.withdrawn.select("interaction_id"))
-        self.repeats.upsert(number, after_resolution(nearby).where("affected"), cleared)
+        added = _dated(changes.added).withColumn("added_in", F.lit(number).cast(LONG))
+        self.contacts.append(number, added.sortWithinPartitions("day"), changes.withdrawn)
+        changed = _dated(changes.signed())
+        nearby = materialize(self._contacts_on(_journey_days(changed, -1, 0, 1)), "nearby")
+        repeats = after_resolution(nearby)
+        if changes.withdrawn is None:
+            # Only a pair with a new contact can be news, and everything between such a pair is nearby.
+            self.repeats.upsert(number, repeats.where(F.greatest("added_in", "earlier.added_in") == number))
+        else:
+            affected = _journey_days(changed, 0, 1)
+            cleared = among(nearby, affected).select("interaction_id").union(changes.withdrawn.select("interaction_id"))
+            self.repeats.upsert(number, among(repeats, affected), cleared)
 
     def read(self) -> DataFrame:
         return self.repeats.read()
 
-    def _contacts_near(self, changed: DataFrame) -> DataFrame:
-        """Stored contacts of the same journeys, from a day before to a day after; `affected` unless mere context."""
-        cells, seen = write_measured(
-            changed.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
-            .groupBy(*JOURNEY, F.date_add("day", "offset").alias("day"))
-            .agg((F.max("offset") >= 0).alias("affected")),
-            new_folder(self.spark, "days"),
-            days=F.collect_set("day"),
-        )
+    def _contacts_on(self, journey_days: DataFrame) -> DataFrame:
+        """All stored contacts of those journeys on those days, and perhaps a few more."""
         # Naming the days lets Parquet skip the stored contacts of all others.
-        candidates = self.contacts.read().where(F.col("day").isin(seen["days"]))
-        cell = [*JOURNEY, "day"]
-        return lookup(narrowed(candidates, cells.select(cell)), cells, cell).dropna(subset="affected")
+        (days,) = journey_days.agg(F.collect_set("day")).first()
+        return narrowed(self.contacts.read().where(F.col("day").isin(days)), journey_days).drop("delivery_id")
+
+
+def _journey_days(contacts: DataFrame, *days_later: int) -> DataFrame:
+    shifted = (contacts.select(*JOURNEY, F.date_add("day", days).alias("day")) for days in days_later)
+    return reduce(DataFrame.union, shifted)
 
 
 def _dated(facts: DataFrame) -> DataFrame:

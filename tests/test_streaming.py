@@ -1,5 +1,6 @@
 """Live jobs under odd cuts, files out of order, crashes and restarts."""
 
+import threading
 import time
 from collections.abc import Callable
 from pathlib import Path
@@ -16,10 +17,22 @@ from deskpulse.streaming.alerts import ResolutionAlerts, UnclosedAlerts
 from deskpulse.streaming.customers import LiveRepeatContacts, LiveSessions
 from deskpulse.streaming.enrichment import LiveEnrichment
 from deskpulse.streaming.integrity import BatchIntegrity
-from deskpulse.streaming.live import LiveJob
+from deskpulse.streaming.live import LiveJob, stop_after_refresh
 from deskpulse.streaming.monitoring import MetricsRecorder, MonitoredDashboard, stream_service_metrics
 from deskpulse.streaming.team_dashboards import LiveHourlyMetrics, LiveTeamDashboard
-from tests.support import arrow_table, assert_same_rows, at, delivery, frame, interaction, rows_of, run_sql, stored_rows
+from tests.support import (
+    AS_IF_HUGE,
+    arrow_table,
+    assert_same_rows,
+    at,
+    delivery,
+    frame,
+    interaction,
+    rows_of,
+    run_sql,
+    settings,
+    stored_rows,
+)
 
 FEED_JOBS: dict[str, Callable[[Dataset, str], LiveJob]] = {
     "stream_enrich_feed": lambda data, folder: LiveEnrichment(data.spark, folder, data.agents(), data.supervisors()),
@@ -89,6 +102,19 @@ def test_scrambled_files_and_a_crash_change_nothing(spark, awkward_dir, tmp_path
     assert_same_rows(job.read(), run_sql(sql_definition(report), awkward_dir))
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("report", ["stream_customer_sessions", "stream_repeat_contacts"])
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_files_in_order_of_arrival_are_folded_in_without_a_rebuild(spark, awkward_dir, tmp_path, report, is_huge):
+    landing, folder = Landing(tmp_path / f"{report}-{is_huge}-landing"), f"{tmp_path}/{report}-{is_huge}"
+    feed = sorted(stored_rows(awkward_dir, "interaction_feed"), key=lambda row: (row[2], row[0]))
+    with settings(spark, AS_IF_HUGE if is_huge else {}):
+        job = FEED_JOBS[report](Dataset(spark, awkward_dir), folder)
+        for start in range(0, len(feed), 210):
+            job.catch_up(landing.add(feed[start : start + 210]))
+        assert_same_rows(job.read(), run_sql(sql_definition(report), awkward_dir))
+
+
 def test_the_agent_dashboard_survives_a_crash_and_any_cut(spark, awkward_dir, landing, folder):
     clean = rows_of(Dataset(spark, awkward_dir).interactions())
     crash_after_storing(LiveAgentDashboard(spark, folder), landing.add(clean[0::3], INTERACTIONS))
@@ -114,6 +140,22 @@ def test_the_dashboard_can_be_queried_by_name_while_it_runs(spark, landing, fold
         query.stop()
 
 
+def test_a_gentle_stop_lets_the_refresh_under_way_finish(spark, landing, folder):
+    job, under_way = LiveAgentDashboard(spark, folder), threading.Event()
+    store = job.refresh
+
+    def announce_and_store(batch, number):
+        under_way.set()
+        store(batch, number)
+
+    job.refresh = announce_and_store
+    query = job.start(landing.add([interaction("i1")], INTERACTIONS))
+    wait_until(under_way.is_set)
+    stop_after_refresh(query)
+    assert not query.isActive and query.lastProgress.numInputRows == 1
+    assert rows_of(job.read()) == [("a1", 1, 1.0, 1, 1, 1.0)]
+
+
 def test_a_correction_is_taken_back_from_the_team_it_counted_for(spark, landing, folder):
     def job(first_team: str) -> LiveTeamDashboard:
         agents = frame(spark, [("a1", "", first_team, None), ("a2", "", "t2", None)], AGENTS)
