@@ -52,8 +52,10 @@ def read_one_team(
     return stored.where(F.col("team").eqNullSafe(folder)).withColumn("team", name).select(schema.names)
 
 
-def team_folders(spark: SparkSession, path: str) -> set[str]:
-    return {unquote(name.removeprefix("team=")) for name in list_names(spark, path) if name.startswith("team=")}
+def team_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The path of each team's folder, under the value in its name."""
+    names = (name for name in list_names(spark, path) if name.startswith("team="))
+    return {unquote(name.removeprefix("team=")): f"{path}/{name}" for name in names}
 
 
 def _needs_stand_in(team: Column) -> Column:

@@ -8,6 +8,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.sources.tables import ENCODING
+
 _HASHES = 2**32
 
 
@@ -23,7 +25,7 @@ def land_csv_files(lines: DataFrame, folder: str) -> None:
 
 
 def land_rows(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**ENCODING).parquet(folder)
 
 
 def feed_in_loads(feed: DataFrame, loads: int) -> Iterator[DataFrame]:

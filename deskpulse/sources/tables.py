@@ -23,9 +23,12 @@ PLAIN_FORMATS = {PARQUET, "orc", "avro", "json"}
 
 _SMALL_TABLE_WRITERS = 8
 
+# Columns whose values hardly repeat. Building dictionaries for them makes writes slower and files larger.
+_NEARLY_UNIQUE = ("interaction_id", "customer_id", "start_time", "end_time", "delivery_id")
+ENCODING = {"compression": COMPRESSION, **{f"parquet.enable.dictionary#{name}": "false" for name in _NEARLY_UNIQUE}}
+
 # These hold whatever the session prefers.
-_WRITE_OPTIONS = {
-    "compression": COMPRESSION,
+_REPLACING = {
     # A team without rows must not keep its old folder.
     "partitionOverwriteMode": "static",
     # Merges and live jobs tell a finished write by its marker.
@@ -75,4 +78,4 @@ def save_named_table(frame: DataFrame, name: str, path: str | None = None, table
 
 
 def _replacing(frame: DataFrame, table_format: str) -> DataFrameWriter:
-    return frame.write.format(table_format).mode("overwrite").options(**_WRITE_OPTIONS)
+    return frame.write.format(table_format).mode("overwrite").options(**ENCODING, **_REPLACING)

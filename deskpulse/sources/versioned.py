@@ -144,11 +144,22 @@ class TeamTable(VersionedTable):
         """As the next version, make `rows` all that is stored under `teams`. A team without rows is emptied."""
         self.upsert(self.latest() + 1, rows, cleared=teams)
 
-    def _overlay(self, live: list[str], keys: DataFrame | None) -> DataFrame:
-        scans, replaced = [], set()
+    def superseded(self) -> list[str]:
+        """Includes the folders of single teams that a newer version has replaced."""
+        replaced = [path for _, teams in self._replaced_teams(self._live()) for path in teams.values()]
+        return replaced + super().superseded()
+
+    def _replaced_teams(self, live: list[str]) -> Iterator[tuple[str, dict[str, str]]]:
+        """The path of each live version, with those of its `team_folders` that a newer one also has."""
+        newer = set()
         for name in live:
-            scans.append(read_by_team(self.spark, f"{self.path}/{name}", self._stored_schema(), skip=replaced))
-            replaced = replaced | team_folders(self.spark, f"{self.path}/{name}")
+            folders = team_folders(self.spark, f"{self.path}/{name}")
+            yield f"{self.path}/{name}", {team: path for team, path in folders.items() if team in newer}
+            newer.update(folders)
+
+    def _overlay(self, live: list[str], keys: DataFrame | None) -> DataFrame:
+        schema = self._stored_schema()
+        scans = (read_by_team(self.spark, path, schema, skip=teams) for path, teams in self._replaced_teams(live))
         rows = reduce(DataFrame.unionByName, scans)
         if keys is None:
             return rows

@@ -22,6 +22,7 @@ from deskpulse.operators.cleaning import first_per_key, with_mandatory_ids
 from deskpulse.operators.joins import among
 from deskpulse.schemas import FEED, INTERACTIONS
 from deskpulse.sources.landing import follow_folder
+from deskpulse.sources.tables import ENCODING
 from deskpulse.streaming.live import LiveJob
 
 
@@ -78,7 +79,8 @@ class CountingJob(LiveJob):
         journal_dir, seen = f"{self.folder}/journal", Observation()
         displaced_stamps = F.collect_set(F.when(F.col("is_new"), F.col("previous_stamp")))
         observed = batch.observe(seen, F.max("stamp").alias("stamp"), displaced_stamps.alias("displaced"))
-        observed.write.option("partitionOverwriteMode", "dynamic").parquet(journal_dir, "overwrite", "stamp")
+        writer = observed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **ENCODING)
+        writer.partitionBy("stamp").parquet(journal_dir)
         stamp, displaced = seen.get["stamp"], seen.get["displaced"]
         if stamp is None:
             return

@@ -135,6 +135,7 @@ def test_a_move_empties_the_old_team_and_leaves_other_teams_alone(spark, tmp_pat
     movement = [("old", 1, 1, 0, 0), ("new", 1, 0, 1, 2), ("other", 1, 0, 0, 1)]
     assert_same_rows(move_interactions(stored, updates), movement)
     assert teams_written(tmp_path, "1-changes") == {"team=old", "team=new"}
+    assert [path.rpartition("-")[2] for path in stored.superseded()] == ["snapshot/team=new", "snapshot/team=old"]
     assert move_interactions(stored, updates).agg(F.sum("moved_in")).first()[0] == 0
     assert_same_rows(stored.read().select("interaction_id", "team"), [("i1", "new"), ("i2", "new"), ("i3", "other")])
 
