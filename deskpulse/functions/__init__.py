@@ -1 +1 @@
-"""Column expressions: the business measures, UTC calendar arithmetic and label handling."""
+"""Column expressions: the business measures, UTC calendar arithmetic, labels and folder names."""

@@ -1,5 +1,6 @@
 WITH landings AS (
-    SELECT CAST(floor(epoch(ingested_at) / 60) AS BIGINT) AS minute, count(*) AS landed FROM interaction_feed GROUP BY ALL
+    SELECT CAST(floor(epoch(ingested_at) / 60) AS BIGINT) AS minute, count(*) AS landed
+    FROM interaction_feed GROUP BY ALL
 ),
 silences AS (
     SELECT lag(minute) OVER (ORDER BY minute) + 1 AS since, minute AS until, landed FROM landings

@@ -13,5 +13,6 @@ moves AS (
 )
 SELECT team, week_start, count(*) FILTER (change = 1) AS moved_in, count(*) FILTER (change = -1) AS moved_out,
        CAST(sum(sum(change)) OVER (PARTITION BY team ORDER BY week_start NULLS FIRST) AS BIGINT) AS headcount
-FROM (SELECT team, week_start, 1 AS change FROM moves UNION ALL SELECT old_team, week_start, -1 FROM moves WHERE NOT is_new)
+FROM (SELECT team, week_start, 1 AS change FROM moves
+      UNION ALL SELECT old_team, week_start, -1 FROM moves WHERE NOT is_new)
 GROUP BY team, week_start

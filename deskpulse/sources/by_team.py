@@ -7,23 +7,20 @@ and is kept in the column `full_team`, which is null otherwise.
 from collections.abc import Collection
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskpulse.functions.folders import NULL_FOLDER, STAND_IN_MARK, folder_value, needs_stand_in, stand_in
 from deskpulse.schemas import TEXT, record
 from deskpulse.sources.filesystem import list_names
-from deskpulse.sources.tables import NULL_FOLDER, PARQUET, read_table, write_partitioned
-
-_STAND_IN_MARK = "~"
-_LONGEST_FOLDER_VALUE = 250
+from deskpulse.sources.tables import PARQUET, read_table, write_partitioned
 
 
 def write_by_team(frame: DataFrame, path: str, table_format: str = PARQUET) -> None:
     """Replace the table. Files are sorted by agent, so that reading one agent skips most of a team's data."""
     team = F.col("team")
-    encoded = frame.withColumn("full_team", F.when(_needs_stand_in(team), team))
-    encoded = encoded.withColumn("team", F.coalesce(_stand_in(F.col("full_team")), team))
+    encoded = frame.withColumns({"team": folder_value(team), "full_team": F.when(needs_stand_in(team), team)})
     write_partitioned(encoded, path, "team", ["agent_id"] if "agent_id" in frame.columns else [], table_format)
 
 
@@ -36,9 +33,9 @@ def read_by_team(
     if skip:
         stored = stored.where(~folder.isin(*skip))
     # Stand-ins are scanned apart and tied to their names, so that a filter on `team` skips all other folders.
-    stands_in = folder.startswith(_STAND_IN_MARK)
+    stands_in = folder.startswith(STAND_IN_MARK)
     full_team = F.col("full_team")
-    restored = stored.where(stands_in & (folder == _stand_in(full_team))).withColumn("team", full_team)
+    restored = stored.where(stands_in & (folder == stand_in(full_team))).withColumn("team", full_team)
     return stored.where(~stands_in).unionByName(restored).select(schema.names)
 
 
@@ -47,25 +44,11 @@ def read_one_team(
 ) -> DataFrame:
     """Read one team's rows, opening no file of any other team."""
     name = F.lit(team).cast(TEXT)
-    folder = F.when(_needs_stand_in(name), _stand_in(name)).otherwise(name)
     stored = read_table(spark, path, schema, table_format)
-    return stored.where(F.col("team").eqNullSafe(folder)).withColumn("team", name).select(schema.names)
+    return stored.where(F.col("team").eqNullSafe(folder_value(name))).withColumn("team", name).select(schema.names)
 
 
 def team_folders(spark: SparkSession, path: str) -> dict[str, str]:
     """The path of each team's folder, under the value in its name."""
     names = (name for name in list_names(spark, path) if name.startswith("team="))
     return {unquote(name.removeprefix("team=")): f"{path}/{name}" for name in names}
-
-
-def _needs_stand_in(team: Column) -> Column:
-    """Names that Spark would read back as null, that would hide or break the folder, or that look like a stand-in."""
-    misread = team.isin("", NULL_FOLDER) | team.startswith(_STAND_IN_MARK) | team.endswith("._COPYING_")
-    escaped = F.regexp_replace(team, r"[\p{Punct}\p{Cntrl}]", "%XX")
-    # Escaping at most triples a name, which spares ordinary ones the regular expression.
-    may_be_too_long = 3 * F.octet_length(team) > _LONGEST_FOLDER_VALUE
-    return misread | team.contains("\0") | (may_be_too_long & (F.octet_length(escaped) > _LONGEST_FOLDER_VALUE))
-
-
-def _stand_in(team: Column) -> Column:
-    return F.concat(F.lit(_STAND_IN_MARK), F.sha2(team, 256))

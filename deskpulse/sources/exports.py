@@ -16,7 +16,6 @@ from deskpulse.functions.utc import parse_iso
 from deskpulse.operators.joins import lookup
 from deskpulse.schemas import TEXT, TIME, record
 from deskpulse.sources.landing import follow_folder
-from deskpulse.sources.tables import NULL_FOLDER
 from deskpulse.sources.workspace import materialize
 
 # How the exports separate and quote fields.
@@ -99,8 +98,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _export_name() -> Column:
     # Paths are URL-escaped, and the value in a folder's name is escaped once more.
     folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    in_parts = F.when(folder == NULL_FOLDER, "").when(folder != "", _unescape(_unescape(folder)))
-    return in_parts.otherwise(_unescape(F.col("_metadata.file_name")))
+    return _unescape(F.when(folder != "", _unescape(folder)).otherwise(F.col("_metadata.file_name")))
 
 
 def _unescape(text: Column) -> Column:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.functions.folders import folder_value
 from deskpulse.sources.tables import ENCODING
 
 _HASHES = 2**32
@@ -19,9 +20,9 @@ def restore_csv(lines: DataFrame, path: str) -> None:
 
 
 def land_csv_files(lines: DataFrame, folder: str) -> None:
-    """Add archived CSV files to a landing folder, each in parts under its name."""
-    named_lines = lines.select("file_name", "raw_line").hint("rebalance", "file_name")
-    named_lines.write.mode("append").partitionBy("file_name").text(folder)
+    """Add archived CSV files to a landing folder, each in parts under the `folder_value` of its name."""
+    named_lines = lines.select(folder_value(F.col("file_name")).alias("file_name"), "raw_line")
+    named_lines.hint("rebalance", "file_name").write.mode("append").partitionBy("file_name").text(folder)
 
 
 def land_rows(rows: DataFrame, folder: str) -> None:

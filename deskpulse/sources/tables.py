@@ -15,9 +15,6 @@ from deskpulse.operators.joins import fits_broadcast
 PARQUET = "parquet"
 COMPRESSION = "snappy"
 
-# What Spark puts in a partition folder's name for a null or empty value.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 # Folders of plain files, whose schema would have to be guessed. Other formats know theirs, and refuse to be told.
 PLAIN_FORMATS = {PARQUET, "orc", "avro", "json"}
 

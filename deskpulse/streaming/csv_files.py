@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
+from deskpulse.functions.folders import needs_stand_in, stand_in
 from deskpulse.functions.labels import has_mandatory_ids
 from deskpulse.functions.measures import dashboard_metrics, with_measures
 from deskpulse.jobs.ingest import ingest, restore_exports
@@ -78,7 +79,9 @@ def contributions(loaded: DataFrame) -> DataFrame:
 
 def stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archived interaction files through the loader and report what each contributed."""
-    return contributions(_replay_archive(CsvLoader(spark, new_folder(spark, "live-csv")), Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    loaded = _replay_archive(CsvLoader(spark, new_folder(spark, "live-csv")), data)
+    return _with_archived_names(contributions(loaded), data.csv_lines("interactions"))
 
 
 def stream_csv_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,10 @@ def stream_csv_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_archive(job: LiveJob, data: Dataset) -> DataFrame:
     return replay(job, rows_in_loads(data.csv_lines("interactions"), "file_name", REPLAY_LOADS), land_csv_files)
+
+
+def _with_archived_names(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give files that had to land under a stand-in their own names back."""
+    name = F.col("file_name")
+    renamed = lines.where(needs_stand_in(name)).select(stand_in(name), name).toDF("file_name", "archived").distinct()
+    return files.join(renamed, "file_name", "left").withColumn("file_name", F.nvl("archived", name)).drop("archived")

@@ -10,7 +10,7 @@ from deskpulse.functions import utc
 from deskpulse.operators.joins import among, narrowed
 from deskpulse.operators.timeline import Timeline
 from deskpulse.plans.customers.journeys import JOURNEY
-from deskpulse.schemas import DATE, FLAG, LONG, TEXT, TIME, record
+from deskpulse.schemas import FLAG, LONG, TEXT, TIME, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.versioned import VersionedTable
 from deskpulse.sources.workspace import materialize, new_folder
@@ -117,7 +117,7 @@ class LiveRepeatContacts(FeedJob):
 
     @cached_property
     def contacts(self) -> AppendedTable:
-        schema = record(_CONTACT, agent_id=TEXT, resolved=FLAG, day=DATE, added_in=LONG, delivery_id=LONG)
+        schema = record(_CONTACT, agent_id=TEXT, resolved=FLAG, day=LONG, added_in=LONG, delivery_id=LONG)
         return AppendedTable(self.spark, f"{self.folder}/contacts", schema)
 
     @cached_property
@@ -150,12 +150,14 @@ class LiveRepeatContacts(FeedJob):
 
 
 def _journey_days(contacts: DataFrame, *days_later: int) -> DataFrame:
-    shifted = (contacts.select(*JOURNEY, F.date_add("day", days).alias("day")) for days in days_later)
+    shifted = (contacts.select(*JOURNEY, (F.col("day") + days).alias("day")) for days in days_later)
     return reduce(DataFrame.union, shifted)
 
 
 def _dated(facts: DataFrame) -> DataFrame:
-    return facts.dropna(subset=[*JOURNEY, "start_time"]).withColumn("day", utc.date_of("start_time"))
+    """The facts that belong to a journey, with the number of their UTC `day`."""
+    day = F.floor(F.unix_seconds("start_time") / utc.DAY)
+    return facts.dropna(subset=[*JOURNEY, "start_time"]).withColumn("day", day)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def expected_rows(data_dir: str, export: str) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def malformed_dir(tmp_path_factory) -> str:
-    names = ["plain.csv", "a b+c%20.csv", "_hidden/é=1.csv", ""]
+    names = ["plain.csv", "a b+c%20.csv", "_hidden/é=1.csv", "", "x._COPYING_", "long" * 63]
 
     def archive(lines: list[str]) -> list[tuple]:
         return [(names[number % len(names)], number + 1, line) for number, line in enumerate(lines)]

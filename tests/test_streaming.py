@@ -203,11 +203,12 @@ def test_a_late_contact_joins_two_sessions(spark, landing, folder):
     assert rows_of(job.read()) == [("c1", at(), at(hours=1), 3, 2)]
 
 
-def test_a_return_is_flagged_when_the_resolution_arrives_after_it(spark, landing, folder):
+@pytest.mark.parametrize("day", ["2024-01-01", "0001-01-03"])
+def test_a_return_is_flagged_when_the_resolution_arrives_after_it(spark, landing, folder, day):
     job = LiveRepeatContacts(spark, folder)
-    job.catch_up(landing.add([delivery(1, interaction("back", start=at(days=1), resolution=None))]))
-    job.catch_up(landing.add([delivery(2, interaction("fixed", "a7"))]))
-    assert rows_of(job.read()) == [("back", "c1", "Billing", at(days=1), "fixed", "a7")]
+    job.catch_up(landing.add([delivery(1, interaction("back", start=at(day, days=1), resolution=None))]))
+    job.catch_up(landing.add([delivery(2, interaction("fixed", "a7", start=at(day)))]))
+    assert rows_of(job.read()) == [("back", "c1", "Billing", at(day, days=1), "fixed", "a7")]
 
 
 def test_service_metrics_account_for_every_delivery(spark, awkward_dir):
