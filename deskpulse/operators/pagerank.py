@@ -1,7 +1,12 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by power iteration with Anderson mixing.
 
-from itertools import count
+A few nodes that link only to each other are enough to keep the plain iteration going for some fifty
+steps. Here each step starts from the mix of the last three results whose moves best cancel out.
+"""
 
+from itertools import count, pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +14,16 @@ from deskpulse.operators.joins import lookup
 from deskpulse.sources.tables import write_table
 from deskpulse.sources.workspace import new_folder, write_measured
 
+# The results of the last steps, newest first, and how far each step moved a node.
+_RANKS = ("rank_0", "rank_1", "rank_2")
+_MOVES = ("move_0", "move_1", "move_2")
+
+# Only the plain iteration is certain to converge, so mixing ends after this many steps.
+_MIXED_STEPS = 60
+
+# Keeps the mix defined when moves are parallel.
+_RIDGE = 1e-10
+
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Score the ends of `links` (source, target, weight): one row of node, weight_in, weight_out and score.
@@ -22,19 +37,29 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     folder = new_folder(links.sparkSession, "pagerank")
     links = write_table(links, f"{folder}/links")
     # Ranks are kept at a mean of 1 until the end.
-    ranks = _nodes(links).withColumns({"rank": F.lit(1.0), "moved": F.lit(1.0)})
+    state = _nodes(links).withColumns(dict.fromkeys(_RANKS + _MOVES, F.lit(1.0)))
+    measures = {
+        "nodes": F.count("*"),
+        "moved": F.max(F.abs(_MOVES[0])),
+        "unspent": F.array(*(F.sum(F.when(F.col("weight_out") == 0, F.col(rank)).otherwise(0)) for rank in _RANKS)),
+        "overlaps": F.array(*(F.array(*(F.sum(F.col(one) * F.col(other)) for other in _MOVES)) for one in _MOVES)),
+    }
     for step in count():
         # Each step reads only the one before, so two folders take turns.
-        ranks, seen = write_measured(
-            ranks,
-            f"{folder}/ranks-{step % 2}",
-            nodes=F.count("*"),
-            unspent=F.sum(F.when(F.col("weight_out") == 0, F.col("rank")).otherwise(0)),
-            moved=F.max("moved"),
-        )
+        state, seen = write_measured(state, f"{folder}/ranks-{step % 2}", **measures)
         if not seen["nodes"] or seen["moved"] <= tolerance * (1 - damping):
-            return ranks.select("node", "weight_in", "weight_out", (F.col("rank") / seen["nodes"]).alias("score"))
-        ranks = _follow_links(ranks, links, damping, 1 - damping + damping * seen["unspent"] / seen["nodes"])
+            return state.select("node", "weight_in", "weight_out", (F.col(_RANKS[0]) / seen["nodes"]).alias("score"))
+        mix = _cancelling_mix(np.array(seen["overlaps"])[:step, :step]) if 1 < step < _MIXED_STEPS else [1.0]
+        start = sum(part * F.col(rank) for part, rank in zip(mix, _RANKS))
+        unspent = sum(part * total for part, total in zip(mix, seen["unspent"]))
+        even_share = 1 - damping + damping * unspent / seen["nodes"]
+        state = _follow_links(state.withColumn("start", start), links, damping, even_share)
+
+
+def _cancelling_mix(overlaps: np.ndarray) -> list[float]:
+    """The parts, summing to 1, that give the shortest mix of moves whose inner products are `overlaps`."""
+    parts = np.linalg.solve(overlaps + _RIDGE * np.diag(overlaps.diagonal()), np.ones(len(overlaps)))
+    return (parts / parts.sum()).tolist()
 
 
 def _nodes(links: DataFrame) -> DataFrame:
@@ -44,19 +69,21 @@ def _nodes(links: DataFrame) -> DataFrame:
     return sent.unionByName(received, allowMissingColumns=True).groupBy("node").agg(*weights)
 
 
-def _follow_links(ranks: DataFrame, links: DataFrame, damping: float, even_share: float) -> DataFrame:
-    shares = ranks.select(F.col("node").alias("source"), F.try_divide("rank", "weight_out").alias("share"))
+def _follow_links(state: DataFrame, links: DataFrame, damping: float, even_share: float) -> DataFrame:
+    shares = state.select(F.col("node").alias("source"), F.try_divide("start", "weight_out").alias("share"))
     flows = lookup(links, shares, ["source"], row_id=["source", "target"]).select(
         F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("inflow")
     )
     new_rank = even_share + damping * F.zeroifnull(F.sum("inflow"))
+    aged = [F.max(newer).alias(older) for names in (_RANKS, _MOVES) for newer, older in pairwise(names)]
     return (
-        ranks.unionByName(flows, allowMissingColumns=True)
+        state.unionByName(flows, allowMissingColumns=True)
         .groupBy("node")
         .agg(
             F.max("weight_in").alias("weight_in"),
             F.max("weight_out").alias("weight_out"),
-            new_rank.alias("rank"),
-            F.abs(new_rank - F.max("rank")).alias("moved"),
+            new_rank.alias(_RANKS[0]),
+            (new_rank - F.max("start")).alias(_MOVES[0]),
+            *aged,
         )
     )

@@ -91,7 +91,10 @@ class Timeline:
 
 @dataclass(frozen=True)
 class SplitTimeline(Timeline):
-    """A timeline whose windows run per `_block`, and are then mended at the cuts. `blocks` are the heavy keys'."""
+    """A timeline whose windows run per `_block`, and are then mended at the cuts.
+
+    `blocks` lists every block of every heavy key, so that values are also carried through blocks that add nothing.
+    """
 
     blocks: DataFrame
 
