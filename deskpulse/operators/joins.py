@@ -14,10 +14,15 @@ _FILTER_WORDS = 2**20
 _BITS_PER_KEY = 3
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's size estimate, which starts from file sizes."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from file sizes, is within the session's broadcast threshold."""
+    """Whether the estimated size is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(frame) <= threshold
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on the session's Hadoop file systems."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create `folder` and return its full URI."""
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+    return filesystem.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small new file and return its full URI. Raises if there is one already."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+    return filesystem.makeQualified(location).toString()
+
+
 class OwnFolders:
     """The folders that one owner has made in this run. Nothing else can be removed through it."""
 
