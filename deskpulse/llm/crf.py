@@ -17,7 +17,7 @@ STEM_BYTES = (4, 5, 6)
 
 # Keeps all products of odds far from overflow.
 _LARGEST_LOGIT = 30
-_PRIOR_PRECISION = 0.1
+_PRIOR_PRECISION = 0.5
 _LEAST_STEPS, _EPOCHS = 60, 2
 
 

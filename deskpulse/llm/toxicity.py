@@ -2,7 +2,7 @@
 
 The tagger learns from labelled words. Where only documents are labelled, `blame_words` works out which words of the
 toxic ones account for their label. A document's score is a logistic function of the tagger's marginals: how many
-toxic words it is expected to hold, among how many. Scoring shuffles nothing.
+of its words are likely to be toxic, among how many. Scoring shuffles nothing.
 """
 
 from collections.abc import Sequence
@@ -21,10 +21,10 @@ from deskpulse.llm.words import LETTERS, Words
 _RESULT = "score double, toxic_words double, spans array<struct<start long, end long, probability double>>"
 _BATCH_BYTES = 2**17
 
-# A word or stem needs this many toxic texts to make up for each clean one that it is in.
-_CLEAN_WEIGHT = 3.0
+# A word or stem is suspect if it is this many times as common among toxic texts as among clean ones.
+_SUSPECT_RATIO = 8
 # It is blamed if, on average, it holds this share of the evidence against the toxic texts that it is in.
-_LEAST_BLAME = 0.02
+_LEAST_BLAME = 0.04
 
 
 @dataclass(frozen=True)
@@ -83,9 +83,9 @@ def keep_harmless(documents: DataFrame, model: ToxicityModel, threshold: float =
 def blame_words(batches: Sequence[Words], toxic: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Label the words of each batch, given which of its texts are `toxic`.
 
-    The evidence against a word or stem is its surplus of toxic texts over clean ones, beyond the first. Each toxic
-    text splits its blame by that evidence. So the many rare words of a toxic text that has near copies get too little
-    each, while an insult gets a good share wherever it stands.
+    The evidence against a word or stem is the toxic texts that it is in, beyond the first and those that its clean
+    ones would explain. Each toxic text splits its blame by that evidence. So the many rare words of a toxic text that
+    has near copies get too little each, while an insult gets a good share wherever it stands.
     """
     in_toxic = [_forms_by_text(words, marks) for words, marks in zip(batches, toxic)]
     forms, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *(f for f, _ in in_toxic)]), return_counts=True)
@@ -93,8 +93,9 @@ def blame_words(batches: Sequence[Words], toxic: Sequence[np.ndarray]) -> list[n
 
     # The last entry of each array stands for all other forms.
     evidence, blame = np.append(n_toxic - 1.0, 0), np.zeros(len(known) + 1)
+    clean_weight = _SUSPECT_RATIO * sum(map(np.sum, toxic)) / max(sum(np.sum(~marks) for marks in toxic), 1)
     for words, marks in zip(batches, toxic):
-        np.subtract.at(evidence, known.get_indexer(_forms_by_text(words, ~marks)[0]), _CLEAN_WEIGHT)
+        np.subtract.at(evidence, known.get_indexer(_forms_by_text(words, ~marks)[0]), clean_weight)
     evidence = np.maximum(evidence, 0)
     for forms, owners in in_toxic:
         held = evidence[ids := known.get_indexer(forms)]
@@ -122,9 +123,12 @@ def _assess(documents: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _summarise(words: Words, marginals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's expected number of toxic words, and the features of its score."""
-    expected = np.bincount(words.owners, marginals, len(words.counts)).astype(float)
-    return expected, np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(words.counts / 1000)])
+    """Each text's expected number of toxic words, and the features of its score.
+
+    There the marginals are squared, or the faint suspicion that falls on every word would condemn any long text.
+    """
+    expected, sure = (np.bincount(words.owners, marginals**power, len(words.counts)).astype(float) for power in (1, 2))
+    return expected, np.column_stack([np.ones(len(sure)), np.log1p(sure), np.log1p(words.counts / 1000)])
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
