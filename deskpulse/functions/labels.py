@@ -1,6 +1,7 @@
 """Tests and normal forms for ids and category labels."""
 
 import string
+from collections.abc import Collection
 from functools import reduce
 from operator import and_
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from deskpulse.schemas import MANDATORY_IDS
 
+# The virtual assistants. They never rest and take any number of chats at once, so reports on people set them apart.
+AUTOMATED_AGENTS = ("BOT-0001",)
+
 _PADDING = " \t\u00a0"
 
 
@@ -17,6 +21,10 @@ def has_mandatory_ids(export: str = "interactions") -> Column:
     return reduce(and_, map(F.isnotnull, MANDATORY_IDS[export]))
 
 
+def is_automated(automated_agents: Collection[str]) -> Column:
+    return F.col("agent_id").isin(list(automated_agents)).alias("automated")
+
+
 def is_blank(text: Column | str) -> Column:
     """Empty, or nothing but spaces."""
     return F.trim(text) == ""

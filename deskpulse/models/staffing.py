@@ -3,11 +3,14 @@
 The model takes contacts to arrive at random, to wait as long as it takes, and to occupy one agent each.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions import utc
+from deskpulse.functions.labels import AUTOMATED_AGENTS, is_automated
 from deskpulse.operators.enrichment import with_team
 from deskpulse.operators.spans import plausible_spans
 from deskpulse.sources.workspace import materialize
@@ -83,7 +86,13 @@ def _fewest_agents(load: Column, patience: Column, answered_share: float) -> Col
     return F.aggregate(candidates, state(too_few, F.lit(1.0), F.lit(0.0)), one_more)
 
 
-def staffing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agents that each team needs in each half hour of the week to answer 80% of contacts within 20 seconds."""
+def staffing_plan(
+    spark: SparkSession, data_dir: str, automated_agents: Collection[str] = AUTOMATED_AGENTS
+) -> DataFrame:
+    """The people that each team needs in each half hour of the week to answer 80% of contacts within 20 seconds.
+
+    Contacts that automated agents take need nobody on duty, and are not part of the demand.
+    """
     data = Dataset(spark, data_dir)
-    return with_agents_needed(usual_demand(data.facts(up_to="end_time"), data.agents()))
+    for_people = data.facts(up_to="end_time").where(~is_automated(automated_agents))
+    return with_agents_needed(usual_demand(for_people, data.agents()))

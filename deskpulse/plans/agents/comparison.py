@@ -70,11 +70,11 @@ def metrics_by_tenure(facts: DataFrame, agents: DataFrame, band_days: int = 90)
     )
 
 
-def best_for_each_issue(facts: DataFrame, top: int = 5, deviations: float = 2.0) -> DataFrame:
-    """The `top` agents for each issue type, among those who have resolved it before, numbered by `place`.
+def best_for_each_issue(facts: DataFrame, top: int = 5, deviations: float = 2.0, fewest: int = 5) -> DataFrame:
+    """The `top` agents for each issue type by `place`, among those who have had it `fewest` times and resolved it.
 
     They are ranked by `assured_rate`, the lower end of the Wilson interval of their resolution rate,
-    so that forty resolved out of fifty beat two out of two.
+    so that forty resolved out of fifty beat five out of five.
     """
     handled, resolved = F.col("num_interactions"), F.col("resolved_interactions")
     margin = deviations * F.sqrt(resolved / handled * (handled - resolved) + deviations**2 / 4)
@@ -84,7 +84,7 @@ def best_for_each_issue(facts: DataFrame, top: int = 5, deviations: float = 2.0)
         facts.dropna(subset="issue_type")
         .groupBy("issue_type", "agent_id")
         .agg(*measures.count_totals())
-        .where(resolved > 0)
+        .where((resolved > 0) & (handled >= fewest))
         .select("issue_type", "agent_id", handled, measures.resolution_rate(), assured_rate.alias("assured_rate"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= top)

@@ -1,20 +1,24 @@
 """How results change with the conditions that agents work under: parallel chats, long shifts and a new team.
 
-Interactions are summed per agent and second, hour or week before any window runs, so the calendar
-bounds what a window sees of even the busiest agent.
+Interactions are summed per agent and second or hour before a window runs, so the calendar bounds what it sees of even
+the busiest agent. Automated agents have rows of their own: they would fill the high bands and bend the trend.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions import measures, utc
+from deskpulse.functions.labels import AUTOMATED_AGENTS, is_automated
 from deskpulse.operators.spans import opens_and_closes, plausible_spans
+from deskpulse.operators.timeline import Timeline
 from deskpulse.plans.agents.roster import team_periods
 
 
-def metrics_by_parallel_contacts(facts: DataFrame, last_band: int = 5) -> DataFrame:
-    """Metrics by how many of the agent's other contacts were open as one began. The `last_band` means "or more"."""
+def metrics_by_parallel_contacts(facts: DataFrame, automated_agents: Collection[str] = AUTOMATED_AGENTS) -> DataFrame:
+    """Metrics by how many of the agent's other contacts were open as one began."""
     begins = (F.col("second") == F.col("span_start")).cast("int")
     open_now = F.sum("change").over(Window.partitionBy("agent_id", "slot").orderBy("second"))
     return (
@@ -22,17 +26,19 @@ def metrics_by_parallel_contacts(facts: DataFrame, last_band: int = 5) -> DataFr
         .withColumn("begins", begins)
         .groupBy("agent_id", "slot", "second")
         .agg(F.sum("change").alias("change"), *measures.count_totals("begins"))
-        .withColumn("others_open", F.least(open_now - 1, F.lit(last_band)).cast("int"))
-        .transform(_metrics_by, "others_open")
+        .withColumn("others_open", open_now - 1)
+        .transform(_metrics_by, is_automated(automated_agents), "others_open")
     )
 
 
-def metrics_by_hour_of_shift(facts: DataFrame, rest_hours: int = 4, last_band: int = 12) -> DataFrame:
-    """Metrics by the clock hour of the agent's shift, from 1. The `last_band` means "or later".
+def metrics_by_hour_of_shift(
+    facts: DataFrame, automated_agents: Collection[str] = AUTOMATED_AGENTS, rest_hours: int = 4
+) -> DataFrame:
+    """Metrics by the clock hour of the agent's shift, from 1. Automated agents have no shifts, and a null hour.
 
     Shifts are inferred: a new one begins after at least `rest_hours` clock hours in which no contact started.
     """
-    hour = F.col("hour")
+    hour, automated = F.col("hour"), is_automated(automated_agents)
     in_order = Window.partitionBy("agent_id").orderBy(hour)
     continues = (hour - F.lag(hour).over(in_order) <= rest_hours).eqNullSafe(True)
     hours_on_duty = hour - F.max("opening_hour").over(in_order) + 1
@@ -41,43 +47,51 @@ def metrics_by_hour_of_shift(facts: DataFrame, rest_hours: int = 4, last_band: i
         .groupBy("agent_id", F.floor(F.unix_seconds("start_time") / utc.HOUR).alias("hour"))
         .agg(*measures.count_totals())
         .withColumn("opening_hour", F.when(~continues, hour))
-        .withColumn("hour_of_shift", F.least(hours_on_duty, F.lit(last_band)).cast("int"))
-        .transform(_metrics_by, "hour_of_shift")
+        .withColumn("hour_of_shift", F.when(~automated, hours_on_duty).cast("int"))
+        .transform(_metrics_by, automated, "hour_of_shift")
     )
 
 
 def metrics_since_transfer(facts: DataFrame, periods: DataFrame) -> DataFrame:
-    """Metrics by UTC weeks since the week in which the agent last changed team; null if they haven't so far.
+    """Metrics by whole weeks since the instant at which the agent last changed team; null if they haven't so far.
 
-    `periods` are those of `team_periods`.
+    `periods` are those of `team_periods`. A transfer precedes the interactions that start at the same instant.
     """
-    transfers = periods.where("period_no > 1").select(
-        "agent_id", utc.week_of("valid_from").alias("week"), utc.week_of("valid_from").alias("transferred")
+    transfers = periods.where("period_no > 1").selectExpr(
+        "agent_id", "valid_from AS at", "false AS is_contact", "string(period_no) AS row_id"
+    )
+    contacts = facts.dropna(subset="start_time").selectExpr(
+        "agent_id", "start_time AS at", "true AS is_contact", "interaction_id AS row_id", "duration_seconds", "resolved"
     )
-    last_transfer = F.max("transferred").over(Window.partitionBy("agent_id").orderBy("week"))
+    events = contacts.unionByName(transfers, allowMissingColumns=True)
+    weeks = F.expr(f"(unix_micros(at) - unix_micros(transferred)) div {utc.WEEK * utc.MICROS}")
     return (
-        facts.dropna(subset="start_time")
-        .groupBy("agent_id", utc.week_of("start_time").alias("week"))
+        Timeline.of(events, ["agent_id"], ["at", "is_contact", "row_id"])
+        .with_filled("transferred", F.when(~F.col("is_contact"), F.col("at")))
+        .rows.where("is_contact")
+        .groupBy(weeks.cast("int").alias("weeks_since_transfer"))
         .agg(*measures.count_totals())
-        .unionByName(transfers.distinct(), allowMissingColumns=True)
-        .withColumn("weeks_since_transfer", (F.datediff("week", last_transfer) / 7).cast("int"))
-        .transform(_metrics_by, "weeks_since_transfer")
+        .select("weeks_since_transfer", *measures.summary_metrics())
     )
 
 
-def _metrics_by(totals: DataFrame, condition: str) -> DataFrame:
-    summed = totals.where("num_interactions > 0").groupBy(condition).agg(*measures.sum_totals())
-    return summed.select(condition, *measures.summary_metrics())
+def _metrics_by(totals: DataFrame, automated: Column, condition: str) -> DataFrame:
+    summed = totals.where("num_interactions > 0").groupBy(automated, condition).agg(*measures.sum_totals())
+    return summed.select("automated", condition, *measures.summary_metrics())
 
 
-def multitasking_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def multitasking_performance(
+    spark: SparkSession, data_dir: str, automated_agents: Collection[str] = AUTOMATED_AGENTS
+) -> DataFrame:
     """Resolution rate and duration by the number of other contacts open, for setting a limit on parallel chats."""
-    return metrics_by_parallel_contacts(Dataset(spark, data_dir).facts())
+    return metrics_by_parallel_contacts(Dataset(spark, data_dir).facts(), automated_agents)
 
 
-def shift_hour_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_hour_performance(
+    spark: SparkSession, data_dir: str, automated_agents: Collection[str] = AUTOMATED_AGENTS
+) -> DataFrame:
     """Resolution rate and duration by hour of the shift, to see whether long shifts wear agents out."""
-    return metrics_by_hour_of_shift(Dataset(spark, data_dir).facts())
+    return metrics_by_hour_of_shift(Dataset(spark, data_dir).facts(), automated_agents)
 
 
 def transfer_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ shifts AS (
         SELECT 1 FROM hours other
         WHERE other.agent_id = own.agent_id AND date_diff('hour', other.hour, own.hour) BETWEEN 1 AND 4)
 )
-SELECT CAST(least(date_diff('hour', began, hour) + 1, 12) AS INTEGER) AS hour_of_shift,
+SELECT contacts.agent_id = 'BOT-0001' AS automated,
+       CAST(CASE WHEN contacts.agent_id != 'BOT-0001' THEN date_diff('hour', began, hour) + 1 END AS INTEGER)
+           AS hour_of_shift,
        count(*) AS num_interactions, count(*) FILTER (resolved) / count(*) AS resolution_rate,
        sum(secs) / count(secs) / 60 AS avg_interaction_duration
 FROM contacts ASOF JOIN shifts ON contacts.agent_id = shifts.agent_id AND hour >= began
-GROUP BY hour_of_shift
+GROUP BY automated, hour_of_shift

@@ -5,14 +5,14 @@ WITH versions AS (
     QUALIFY row_number() OVER (PARTITION BY agent_id, valid_from ORDER BY update_id DESC) = 1
 ),
 transfers AS (
-    SELECT agent_id, date_trunc('week', make_timestamp(epoch_us(valid_from))) AS week
+    SELECT agent_id, valid_from
     FROM versions
     WINDOW history AS (PARTITION BY agent_id ORDER BY valid_from NULLS FIRST)
     QUALIFY row_number() OVER history > 1 AND team IS DISTINCT FROM lag(team) OVER history
 ),
 contacts AS (
-    SELECT secs, resolved, min(date_diff('day', t.week, date_trunc('week', start_utc))) AS days
-    FROM facts f LEFT JOIN transfers t ON t.agent_id = f.agent_id AND t.week <= start_utc
+    SELECT secs, resolved, min(epoch_us(start_time) - epoch_us(valid_from)) // 86400000000 AS days
+    FROM facts f LEFT JOIN transfers t ON t.agent_id = f.agent_id AND valid_from <= start_time
     WHERE start_time IS NOT NULL
     GROUP BY interaction_id, secs, resolved
 )

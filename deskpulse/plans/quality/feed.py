@@ -90,14 +90,16 @@ def outages(feed: DataFrame, shortest_minutes: int = 15, fewest_held_back: int =
     )
 
 
-def redeliveries(feed: DataFrame) -> DataFrame:
+def redeliveries(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Usable deliveries per UTC day of arrival and `kind`, with how often each column differed from the one before.
 
-    A delivery is an interaction's first, the closing of one reported without an end, a correction,
-    or a retry that changes nothing.
+    A delivery is the first of a new interaction, the closing of one reported without an end, a correction, or a retry
+    that changes nothing. An interaction's row among the clean `stored` ones comes before all its deliveries.
     """
     content = INTERACTIONS.names[1:]
-    history = Timeline.of(with_mandatory_ids(feed), ["interaction_id"], ["ingested_at", "delivery_id"])
+    resent = stored.join(feed.select("interaction_id").distinct(), "interaction_id", "semi")
+    versions = with_mandatory_ids(feed).unionByName(resent, allowMissingColumns=True)
+    history = Timeline.of(versions, ["interaction_id"], ["ingested_at", "delivery_id"])
     before = F.col("before")
     kind = (
         F.when(before.isNull(), "first")
@@ -111,16 +113,18 @@ def redeliveries(feed: DataFrame) -> DataFrame:
     ]
     return (
         history.with_previous("before", F.struct(*content))
-        .rows.groupBy(utc.date_of("ingested_at").alias("arrival_date"), kind.alias("kind"))
+        .rows.dropna(subset="delivery_id")
+        .groupBy(utc.date_of("ingested_at").alias("arrival_date"), kind.alias("kind"))
         .agg(F.count("*").alias("deliveries"), *changes)
     )
 
 
-def settling_curve(feed: DataFrame, waits_minutes: Sequence[int] = _WAITS_MINUTES) -> DataFrame:
+def settling_curve(feed: DataFrame, stored: DataFrame, waits_minutes: Sequence[int] = _WAITS_MINUTES) -> DataFrame:
     """For each wait after an interaction's end, the share that had `landed` by then, and that was `final`.
 
     Final means that no retry or correction followed. The end is that of the last delivery, and
-    interactions that never got one are left out.
+    interactions that never got one are left out. Those that are `already_stored` have a curve of their own, which
+    shows how late resends come, not how late the figures are.
     """
     ended = F.max_by("end_time", F.struct("ingested_at", "delivery_id")).alias("ended")
 
@@ -136,9 +140,10 @@ def settling_curve(feed: DataFrame, waits_minutes: Sequence[int] = _WAITS_MINUTE
         .groupBy("interaction_id")
         .agg(ended, F.min("ingested_at").alias("landed"), F.max("ingested_at").alias("final"))
         .dropna(subset="ended")
+        .join(stored.select("interaction_id", F.lit(True).alias("is_stored")), "interaction_id", "left")
+        .groupBy(F.isnotnull("is_stored").alias("already_stored"))
         .agg(F.array(*map(point, waits_minutes)).alias("curve"))
-        .select(F.inline("curve"))
-        .where("num_interactions > 0")
+        .select("already_stored", F.inline("curve"))
     )
 
 
@@ -154,9 +159,11 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's feed is retries, closings and corrections, and which columns get corrected."""
-    return redeliveries(Dataset(spark, data_dir).feed())
+    data = Dataset(spark, data_dir)
+    return redeliveries(data.feed(), data.interactions())
 
 
 def feed_settling_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long to wait before live figures can be trusted: the share of interactions that are in, and final."""
-    return settling_curve(Dataset(spark, data_dir).feed())
+    data = Dataset(spark, data_dir)
+    return settling_curve(data.feed(), data.facts(up_to="agent_id"))

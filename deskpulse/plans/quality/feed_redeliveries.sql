@@ -1,4 +1,9 @@
-WITH compared AS (
+WITH versions AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY interaction_id ORDER BY ingested_at NULLS FIRST, delivery_id) = 1 AS is_first
+    FROM (SELECT * EXCLUDE (is_first) FROM usable_deliveries UNION ALL BY NAME SELECT * FROM kept_interactions)
+),
+compared AS (
     SELECT *,
            NOT is_first AND agent_id IS DISTINCT FROM lag(agent_id) OVER history AS new_agent,
            NOT is_first AND customer_id IS DISTINCT FROM lag(customer_id) OVER history AS new_customer,
@@ -7,8 +12,8 @@ WITH compared AS (
            NOT is_first AND issue_type IS DISTINCT FROM lag(issue_type) OVER history AS new_issue,
            NOT is_first AND resolution IS DISTINCT FROM lag(resolution) OVER history AS new_resolution,
            lag(end_time) OVER history IS NULL AS was_open
-    FROM usable_deliveries
-    WINDOW history AS (PARTITION BY interaction_id ORDER BY ingested_at, delivery_id)
+    FROM versions
+    WINDOW history AS (PARTITION BY interaction_id ORDER BY ingested_at NULLS FIRST, delivery_id)
 )
 SELECT CAST(make_timestamp(epoch_us(ingested_at)) AS DATE) AS arrival_date,
        CASE WHEN is_first THEN 'first'
@@ -22,4 +27,4 @@ SELECT CAST(make_timestamp(epoch_us(ingested_at)) AS DATE) AS arrival_date,
        count(*) FILTER (new_end) AS changed_end_time,
        count(*) FILTER (new_issue) AS changed_issue_type,
        count(*) FILTER (new_resolution) AS changed_resolution
-FROM compared GROUP BY arrival_date, kind
+FROM compared WHERE delivery_id IS NOT NULL GROUP BY arrival_date, kind

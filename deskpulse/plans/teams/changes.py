@@ -55,18 +55,31 @@ def explain_rate_changes(facts: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def weekly_headcount(periods: DataFrame) -> DataFrame:
-    """From `team_periods`: per team and UTC week with moves, who came and went, and how many were there at its end.
+    """From `team_periods`: per team and UTC week, who came and went, and how many were there at its end.
 
-    The row without a `week_start` is the roster before any update.
+    Every team has a row for each week from the desk's first move to its last. Its row without a `week_start` is its
+    size before any update, which counts as no move.
     """
-    arrivals = periods.select("team", utc.week_of("valid_from").alias("week_start"), F.lit(True).alias("arrives"))
-    departures = periods.dropna(subset="valid_to").select("team", utc.week_of("valid_to"), F.lit(False))
+    arrivals = periods.select("team", utc.week_of("valid_from").alias("week_start"), F.lit(1).alias("change"))
+    departures = periods.dropna(subset="valid_to").select("team", utc.week_of("valid_to"), F.lit(-1))
+    weeks = arrivals.agg(F.sequence(F.min(F.unix_date("week_start")), F.max(F.unix_date("week_start")), F.lit(7)))
+    calendar = (
+        periods.select("team")
+        .distinct()
+        .withColumn("day", F.explode(F.array_prepend(F.coalesce(weeks.scalar(), F.array()), F.lit(None).cast("int"))))
+        .select("team", F.date_from_unix_date("day"), F.lit(0))
+    )
     so_far = Window.partitionBy("team").orderBy(F.asc_nulls_first("week_start"))
     return (
         arrivals.union(departures)
+        .union(calendar)
         .groupBy("team", "week_start")
-        .agg(F.count_if("arrives").alias("moved_in"), F.count_if(~F.col("arrives")).alias("moved_out"))
-        .withColumn("headcount", F.sum(F.col("moved_in") - F.col("moved_out")).over(so_far))
+        .agg(
+            F.count_if(F.expr("change = 1 AND week_start IS NOT NULL")).alias("moved_in"),
+            F.count_if(F.col("change") == -1).alias("moved_out"),
+            F.sum("change").alias("headcount"),
+        )
+        .withColumn("headcount", F.sum("headcount").over(so_far))
     )
 
 

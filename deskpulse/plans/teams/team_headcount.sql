@@ -10,9 +10,19 @@ moves AS (
     FROM versions
     WINDOW history AS (PARTITION BY agent_id ORDER BY valid_from NULLS FIRST)
     QUALIFY is_new OR team IS DISTINCT FROM old_team
+),
+changes AS (
+    SELECT team, week_start, 1 AS change FROM moves
+    UNION ALL SELECT old_team, week_start, -1 FROM moves WHERE NOT is_new
+),
+weeks AS (
+    SELECT CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE) AS week FROM moves
+    UNION ALL SELECT NULL
 )
-SELECT team, week_start, count(*) FILTER (change = 1) AS moved_in, count(*) FILTER (change = -1) AS moved_out,
-       CAST(sum(sum(change)) OVER (PARTITION BY team ORDER BY week_start NULLS FIRST) AS BIGINT) AS headcount
-FROM (SELECT team, week_start, 1 AS change FROM moves
-      UNION ALL SELECT old_team, week_start, -1 FROM moves WHERE NOT is_new)
-GROUP BY team, week_start
+SELECT team, week AS week_start,
+       count(*) FILTER (change = 1 AND changes.week_start = week) AS moved_in,
+       count(*) FILTER (change = -1 AND changes.week_start = week) AS moved_out,
+       CAST(coalesce(sum(change) FILTER (changes.week_start IS NULL OR changes.week_start <= week), 0) AS BIGINT)
+           AS headcount
+FROM changes, weeks
+GROUP BY team, week

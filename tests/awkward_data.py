@@ -59,7 +59,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         start, seconds = moment(), pick(_DURATIONS)
         return (
             pick([f"i{pick(ids)}"] * 17 + ["hot", "hot", pick(["", " ", None])]),
-            pick([pick(_AGENTS), pick(_AGENTS), "bot"]),
+            pick([pick(_AGENTS), pick(_AGENTS), "BOT-0001"]),
             pick(_CUSTOMERS),
             pick([start] * 19 + [None]),
             None if seconds is None else start + timedelta(seconds=seconds),
@@ -76,10 +76,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
 
     interactions = [record(range(900)) for _ in range(1200)]
     delivered = [record(range(750, 1200)) for _ in range(700)] + [pick(interactions) for _ in range(100)]
-    agents = [person(pick(_AGENTS[4:] + ["bot", "idle"])) for _ in range(70)]
+    agents = [person(pick(_AGENTS[4:] + ["BOT-0001", "idle"])) for _ in range(70)]
     supervisors = [person(pick([f"s{pick(range(30))}"] * 9 + [None])) for _ in range(40)]
-    updated = [person(pick([pick(_AGENTS[:20] + [None]), pick(["bot", "new"])])) for _ in range(110)] + agents[:10]
+    updated = [person(pick([pick(_AGENTS[:20] + [None]), pick(["BOT-0001", "new"])])) for _ in range(110)] + agents[:10]
     mistyped = [interaction(f"typo{number}", agent) for number, agent in enumerate(["IDLE", " idle\t", "Twin", "TWIN"])]
+    asked_for = [interaction("request", "AG0000002", "big", issue="Data Request")]
     namesakes = [(agent, "Ann", "02", None) for agent in ("idle", "twin", "TWIN")]
     held_back = [
         delivery(1000 + number, interaction(f"held{number}", start=at(days=200, minutes=number)), at(days=200, hours=5))
@@ -87,7 +88,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     ]
     return write_tables(
         folder,
-        interactions=interactions + interactions[:100] + mistyped,
+        interactions=interactions + interactions[:100] + mistyped + asked_for,
         agents=agents + agents[:10] + namesakes,
         supervisors=supervisors + supervisors[:5],
         interaction_feed=[(number, pick(range(-2, 7)), arrival(row), *row) for number, row in enumerate(delivered)]

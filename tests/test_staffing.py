@@ -46,7 +46,7 @@ def test_the_plan_averages_each_half_hour_over_the_open_days(spark, request, tab
     teams = {agent: team for agent, _, team, _ in rows_of(data.agents())}
     durations, days = defaultdict(list), defaultdict(set)
     for agent, start, seconds in rows_of(data.facts().select("agent_id", "start_time", "duration_seconds")):
-        if seconds is not None and 0 < seconds <= 86_400:
+        if agent != "BOT-0001" and seconds is not None and 0 < seconds <= 86_400:
             durations[teams.get(agent), start.isoweekday(), start.hour * 60 + start.minute // 30 * 30].append(seconds)
             days[start.isoweekday()].add(start.date())
 
