@@ -1,8 +1,8 @@
 """Forecasting daily volume per issue type."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
@@ -11,46 +11,59 @@ from deskpulse.sources.workspace import new_folder, write_measured
 
 FIRST_FORECAST_DAY = date(2024, 3, 18)
 
+# Spark's weighted percentiles take whole numbers. The latest day weighs this much, and no day less than 1.
+_FULL_WEIGHT = 10**6
 
-def volume_forecast(facts: DataFrame, first_day: date, days: int = 14, history_weeks: int = 6) -> DataFrame:
+
+def volume_forecast(facts: DataFrame, first_day: date, days: int = 14, half_life_days: float = 42) -> DataFrame:
     """Forecast and actual interactions on `days` UTC days, for each issue type seen before `first_day`.
 
-    The forecast is the desk's usual volume on that weekday times the type's usual share of it. Both
-    are medians over the last `history_weeks`, so that past incidents are not projected forward.
+    The forecast is the desk's usual volume on that weekday times the type's usual share of it. Both are medians, so
+    that past incidents are not projected forward. They cover every earlier week in which the desk took a contact, and
+    a day's weight halves with each `half_life_days` of its age.
     """
     day = F.col("start_date")
+    day_in_training = F.when(day < first_day, F.unix_date(day))
     daily, seen = write_measured(
         facts.dropna(subset=["start_time", "issue_type"])
         .groupBy("issue_type", utc.date_of("start_time").alias("start_date"))
         .agg(F.count("*").alias("volume")),
         new_folder(facts.sparkSession, "daily-volume"),
-        earliest=F.min(day),
+        earliest=F.zeroifnull(F.min(day_in_training)),
+        latest=F.zeroifnull(F.max(day_in_training)),
+        mondays=F.collect_set(day_in_training - F.weekday(day)),
     )
     known_types = daily.where(day < first_day).select("issue_type").distinct()
 
-    def every_day(since: date, until: date) -> DataFrame:
-        calendar = known_types.withColumn("start_date", F.explode(F.sequence(F.lit(since), F.lit(until))))
+    def every_day(numbers: list[int]) -> DataFrame:
+        calendar = known_types.withColumn("number", F.explode(F.lit(numbers).cast("array<int>")))
+        calendar = calendar.withColumn("start_date", F.date_from_unix_date("number"))
         volumes = calendar.join(daily, ["issue_type", "start_date"], "left").fillna(0, "volume")
         return volumes.withColumn("weekday", F.weekday(day))
 
-    history_start = max(first_day - timedelta(weeks=history_weeks), seen["earliest"] or date.min)
-    history = every_day(history_start, first_day - timedelta(1))
+    def usual(value: Column | str) -> Column:
+        weight = F.floor(_FULL_WEIGHT * F.pow(0.5, (seen["latest"] - F.unix_date(day)) / half_life_days)) + 1
+        return F.percentile(value, 0.5, weight)
+
+    first = (first_day - date(1970, 1, 1)).days
+    in_open_weeks = (monday + weekday for monday in seen["mondays"] for weekday in range(7))
+    history = every_day([number for number in in_open_weeks if seen["earliest"] <= number < first])
     # Seven rows at most.
     weekdays = F.broadcast(
         history.groupBy(day, "weekday")
         .agg(F.sum("volume").alias("volume"))
         .groupBy("weekday")
-        .agg(F.median("volume").alias("usual_volume"))
+        .agg(usual("volume").alias("usual_volume"))
     )
     shares = (
         history.join(weekdays, "weekday")
         .groupBy("issue_type")
-        .agg(F.median(F.try_divide("volume", "usual_volume")).alias("share"), F.avg("volume").alias("mean_volume"))
+        .agg(usual(F.try_divide("volume", "usual_volume")).alias("share"), F.avg("volume").alias("mean_volume"))
     )
     # With under a week of history some weekdays have no usual volume yet.
     forecast = F.coalesce(F.col("share") * F.col("usual_volume"), "mean_volume")
     return (
-        every_day(first_day, first_day + timedelta(days - 1))
+        every_day(list(range(first, first + days)))
         .join(shares, "issue_type")
         .join(weekdays, "weekday", "left")
         .select("issue_type", day, "volume", forecast.alias("forecast_interactions"))
