@@ -1,8 +1,9 @@
 """Window functions over ordered rows, for keys of any size.
 
 `Window.partitionBy(key)` sends all rows of a key to one task. A timeline first probes for keys that
-are too heavy for that. Without any, it is that plain window. Otherwise it cuts each heavy key at
-some of its own rows and runs the window inside the resulting blocks:
+are too heavy for that. Without any, it is that plain window. Otherwise it stores its rows, so that they
+are computed once, and leaves the light keys to the plain window. Each heavy key is cut at some of its
+own rows, and the window runs inside the resulting blocks:
 
 - A row's neighbour is always in its block, because the row at a cut is copied to both sides.
 - Running values continue from block to block through one summary row per block.
@@ -13,7 +14,8 @@ Results are the same either way.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, partialmethod
+from operator import methodcaller
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators.joins import join_null_safe
 from deskpulse.operators.skew import probes
-from deskpulse.sources.workspace import new_folder, write_measured
+from deskpulse.sources.workspace import materialize, new_folder, write_measured
 
 # A key with fewer probes fills less than half a shuffle partition.
 _FEWEST_CUTS = 8
@@ -39,7 +41,7 @@ class Timeline:
     order: Sequence[str]
 
     @staticmethod
-    def of(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
+    def of(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline | SplitTimeline":
         """`order` is ascending with nulls first. It must have no ties within a key, and end with a row id."""
         position = F.struct(*order)
         cuts, seen = write_measured(
@@ -53,13 +55,21 @@ class Timeline:
         if not seen["most_cuts"]:
             return Timeline(rows, key, order)
         with_cuts = join_null_safe(rows, F.broadcast(cuts.withColumn("_heavy", F.lit(True))), key)
+        located = materialize(_locate(with_cuts, position, seen["most_cuts"]), "timeline")
         blocks = cuts.select(*key, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_block"))
-        return SplitTimeline(_locate(with_cuts, position, seen["most_cuts"]), key, order, blocks)
+        return SplitTimeline(
+            light=Timeline(located.where(F.isnull("_heavy")).select(rows.columns), key, order),
+            heavy=BlockTimeline(located.where("_heavy"), key, order, blocks),
+        )
 
     @property
     def rows(self) -> DataFrame:
         return self.frame
 
+    def per_key(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`summarise(rows)`, for a step that treats each key on its own. Light keys need no shuffle for it."""
+        return summarise(self.rows)
+
     def with_previous(self, name: str, value: Column | str) -> Self:
         """Add `value` of the row before; null for a key's first row."""
         return self._with(name, F.lag(value).over(self._window()))
@@ -90,8 +100,8 @@ class Timeline:
 
 
 @dataclass(frozen=True)
-class SplitTimeline(Timeline):
-    """A timeline whose windows run per `_block`, and are then mended at the cuts.
+class BlockTimeline(Timeline):
+    """A timeline of heavy keys, whose windows run per `_block`, and are then mended at the cuts.
 
     `blocks` lists every block of every heavy key, so that values are also carried through blocks that add nothing.
     """
@@ -122,8 +132,7 @@ class SplitTimeline(Timeline):
         return self._with(name, F.col("_block") * _POSITIONS_PER_BLOCK + F.row_number().over(self._window()))
 
     def _window(self, direction: Direction = F.asc) -> WindowSpec:
-        # `_heavy` follows from the key. Naming it lets Spark move a filter on it ahead of the window.
-        return Window.partitionBy(*self.key, "_heavy", "_block").orderBy(*map(direction, self.order))
+        return Window.partitionBy(*self.key, "_block").orderBy(*map(direction, self.order))
 
     def _with_neighbour(self, name: str, neighbour: Column, kept_copy: Column) -> Self:
         overlapping = self.frame.withColumn("_block", F.explode(F.sequence("_home", _last_block())))
@@ -136,8 +145,7 @@ class SplitTimeline(Timeline):
         """Per block, `aggregate` over the totals of `rows` in the blocks before. About one row per probe."""
         earlier = Window.partitionBy(*self.key).orderBy(direction("_block")).rowsBetween(Window.unboundedPreceding, -1)
         return (
-            rows.where("_heavy")
-            .unionByName(self.blocks, allowMissingColumns=True)
+            rows.unionByName(self.blocks, allowMissingColumns=True)
             .groupBy(*self.key, "_block")
             .agg(block_total.alias("_total"))
             .select(*self.key, "_block", aggregate("_total").over(earlier).alias("_carried"))
@@ -148,6 +156,30 @@ class SplitTimeline(Timeline):
         return replace(self, frame=joined.withColumn(name, combined).drop("_carried"))
 
 
+@dataclass(frozen=True)
+class SplitTimeline:
+    """Stands in for a timeline, and does each of its steps to the light and to the heavy keys."""
+
+    light: Timeline
+    heavy: BlockTimeline
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.per_key(lambda rows: rows)
+
+    def per_key(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self.light.per_key(summarise).unionByName(self.heavy.per_key(summarise))
+
+    def _on_both(self, step: str, *arguments, **options) -> Self:
+        return SplitTimeline(*map(methodcaller(step, *arguments, **options), (self.light, self.heavy)))
+
+    with_previous = partialmethod(_on_both, "with_previous")
+    with_next = partialmethod(_on_both, "with_next")
+    with_filled = partialmethod(_on_both, "with_filled")
+    with_row_number = partialmethod(_on_both, "with_row_number")
+    with_position = partialmethod(_on_both, "with_position")
+
+
 def _last_block() -> Column:
     """The row at a cut closes its home block and also opens the next."""
     return F.col("_home") + F.col("_on_cut").cast("int")

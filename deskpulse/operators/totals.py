@@ -15,13 +15,13 @@ def agent_counts(facts: DataFrame) -> DataFrame:
     return facts.groupBy("agent_id").agg(F.count("*").alias("num_interactions"))
 
 
-def sum_by_team(per_agent: DataFrame, agents: DataFrame) -> DataFrame:
-    """Sum the columns of a table with one row per agent into teams. Unknown agents count for the null team.
+def sum_by_team(per_agent: DataFrame, agents: DataFrame, *grain: str) -> DataFrame:
+    """Sum the columns of a table with one row per agent and `grain` into teams. Unknown agents form the null team.
 
     Joining the roster after summing per agent means that a very busy agent is one row like any other.
     """
-    sums = [F.sum(name).alias(name) for name in per_agent.columns if name != "agent_id"]
-    return per_agent.join(agent_teams(agents), "agent_id", "left").groupBy("team").agg(*sums)
+    sums = [F.sum(name).alias(name) for name in per_agent.columns if name not in ("agent_id", *grain)]
+    return per_agent.join(agent_teams(agents), "agent_id", "left").groupBy("team", *grain).agg(*sums)
 
 
 def team_totals(facts: DataFrame, agents: DataFrame, weight: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deskpulse.dataset import Dataset
 from deskpulse.functions import utc
 from deskpulse.operators.enrichment import with_team
-from deskpulse.operators.timeline import Timeline
+from deskpulse.operators.timeline import SplitTimeline, Timeline
 from deskpulse.operators.totals import sum_by_team
 from deskpulse.sources.workspace import materialize
 
@@ -17,7 +17,7 @@ CONTACT_ORDER = ["start_time", "interaction_id"]
 FOLLOW_UP_SECONDS = utc.WEEK
 
 
-def journeys(facts: DataFrame) -> Timeline:
+def journeys(facts: DataFrame) -> Timeline | SplitTimeline:
     """The timeline of all contacts that have a customer, an issue type and a start."""
     return Timeline.of(facts.dropna(subset=[*JOURNEY, "start_time"]), JOURNEY, CONTACT_ORDER)
 
@@ -25,19 +25,19 @@ def journeys(facts: DataFrame) -> Timeline:
 def group_into_cases(facts: DataFrame, follow_up_seconds: int = FOLLOW_UP_SECONDS) -> DataFrame:
     """One row per run of contacts that follow each other up, named after its first and judged by its last."""
     follows_up = utc.within("previous_start", "start_time", follow_up_seconds)
+    summary = (
+        F.min("start_time").alias("first_start"),
+        F.max("start_time").alias("last_start"),
+        F.count("*").alias("num_interactions"),
+        F.count_distinct("agent_id").alias("num_agents"),
+        F.max_by("resolved", "position").alias("resolved"),
+    )
     return (
-        journeys(facts)
+        journeys(facts.select(*JOURNEY, *CONTACT_ORDER, "agent_id", "resolved"))
         .with_previous("previous_start", "start_time")
         .with_position("position")
         .with_filled("case_id", F.when(~follows_up, F.col("interaction_id")))
-        .rows.groupBy("case_id", *JOURNEY)
-        .agg(
-            F.min("start_time").alias("first_start"),
-            F.max("start_time").alias("last_start"),
-            F.count("*").alias("num_interactions"),
-            F.count_distinct("agent_id").alias("num_agents"),
-            F.max_by("resolved", "position").alias("resolved"),
-        )
+        .per_key(lambda contacts: contacts.groupBy("case_id", *JOURNEY).agg(*summary))
     )
 
 

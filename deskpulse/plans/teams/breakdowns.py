@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deskpulse.dataset import Dataset
 from deskpulse.functions import measures, utc
 from deskpulse.operators.enrichment import with_team
+from deskpulse.operators.totals import sum_by_team
 
 
 def daily_trend(facts: DataFrame, agents: DataFrame) -> DataFrame:
@@ -44,13 +45,11 @@ def weekly_pattern(facts: DataFrame, agents: DataFrame) -> DataFrame:
 def issue_cube(facts: DataFrame, agents: DataFrame) -> DataFrame:
     """Metrics by team and issue type with both subtotals and a grand total. `grain` tells totals from null values.
 
-    The finest grain is summed first, so only its rows are expanded four ways.
+    Interactions are summed per agent and issue type before they meet the roster, and per team before the expansion.
     """
     grains = F.lit(["team_issue", "team", "issue", "all"])
     return (
-        with_team(facts, agents)
-        .groupBy("team", "issue_type")
-        .agg(*measures.count_totals())
+        sum_by_team(facts.groupBy("agent_id", "issue_type").agg(*measures.count_totals()), agents, "issue_type")
         .cube("team", "issue_type")
         .agg(F.get(grains, F.grouping_id().cast("int")).alias("grain"), *measures.sum_totals())
         .select("grain", "team", "issue_type", *measures.dashboard_metrics())

@@ -51,6 +51,13 @@ def test_cases_without_a_heavy_customer_take_one_shuffle_after_cleaning(spark, s
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
 
 
+def test_a_heavy_customer_leaves_the_others_on_that_plan_and_is_cleaned_once(spark, awkward_dir):
+    with settings(spark, AS_IF_HUGE):
+        plan = physical_plan(customer_cases(spark, awkward_dir))
+    light, heavy = plan.split("FileScan", 1)
+    assert light.count("Exchange") == 1 and "_block" in heavy and "WindowGroupLimit" not in plan
+
+
 def test_a_roster_over_the_threshold_is_never_broadcast(spark, sample_dir):
     with settings(spark, AS_IF_HUGE):
         assert "Broadcast" not in physical_plan(team_performance(spark, sample_dir))

@@ -52,7 +52,7 @@ def test_results_equal_those_of_a_plain_window(spark, events, block_rows, is_spl
 
 def test_a_key_whose_rows_all_tie_is_split_too(spark, events):
     with settings(spark, {BLOCK_ROWS_SETTING: "50"}):
-        sizes = Timeline.of(events, ["key"], ["at", "id"]).frame.groupBy("key", "_block").count().collect()
+        sizes = Timeline.of(events, ["key"], ["at", "id"]).heavy.frame.groupBy("key", "_block").count().collect()
     assert sum(row.key == "tied" for row in sizes) > 20
     assert max(row["count"] for row in sizes) < ROWS / 15
 
