@@ -18,7 +18,7 @@ from deskpulse.jobs.publish import supervisor_report
 from deskpulse.jobs.quarantine import load_strictly
 from deskpulse.plans.teams.performance import SCREEN_ROWS
 from deskpulse.schemas import EXPORTS, FEED
-from deskpulse.session import build_session, size_shuffles
+from deskpulse.session import SHUFFLE_PARTITIONS, build_session, partitions_for, size_shuffles
 from deskpulse.sources.exports import read_lines
 from deskpulse.sources.layout import Layout
 from deskpulse.sources.tables import PARQUET, read_table
@@ -27,7 +27,7 @@ from deskpulse.streaming.agent_dashboard import LiveAgentDashboard
 from deskpulse.streaming.alerts import ResolutionAlerts, UnclosedAlerts
 from deskpulse.streaming.csv_files import CsvDashboard, CsvLoader
 from deskpulse.streaming.customers import LiveRepeatContacts, LiveSessions
-from deskpulse.streaming.enrichment import LiveEnrichment
+from deskpulse.streaming.enrichment import EnrichedDashboard, LiveEnrichment
 from deskpulse.streaming.integrity import BatchIntegrity
 from deskpulse.streaming.live import REFRESH_SECONDS, LiveJob, stop_after_refresh
 from deskpulse.streaming.monitoring import MetricsRecorder, MonitoredDashboard
@@ -44,6 +44,7 @@ _LIVE_JOBS: dict[str, tuple[type[LiveJob], list[Callable[[Dataset], DataFrame]]]
     "csv-dashboard": (CsvDashboard, [Dataset.agents]),
     "load-csv": (CsvLoader, []),
     "enrich": (LiveEnrichment, [Dataset.agents, Dataset.supervisors]),
+    "enriched-dashboard": (EnrichedDashboard, []),
     "integrity": (BatchIntegrity, [Dataset.agents]),
     "resolution-alerts": (ResolutionAlerts, []),
     "unclosed-alerts": (UnclosedAlerts, []),
@@ -108,6 +109,8 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     kind, rosters = _LIVE_JOBS[args.job]
     if rosters and not args.rosters:
         raise SystemExit(f"{args.job} needs --rosters")
+    if args.expected_gb:
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions_for(spark, int(args.expected_gb * 2**30)))
     job = kind(spark, args.job_dir, *(read(Dataset(spark, args.rosters)) for read in rosters))
     with MetricsRecorder(job) if args.record_metrics or kind is MonitoredDashboard else nullcontext():
         if args.once:
@@ -193,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--rosters", metavar="DATA_DIR", help="folder of agents.parquet and supervisors.parquet")
     live.add_argument("--refresh-seconds", type=float, default=REFRESH_SECONDS)
     live.add_argument("--files-per-refresh", type=int)
+    live.add_argument("--expected-gb", type=float, help="size a new job's state for this much input in its lifetime")
     live.add_argument("--once", action="store_true", help="catch up and stop")
-    live.add_argument("--record-metrics", action="store_true", help="store each refresh's time and throughput")
+    live.add_argument("--record-metrics", action="store_true", help="store each refresh's latency and freshness")
     return parser

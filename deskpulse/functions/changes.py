@@ -1,4 +1,4 @@
-"""The `change_type` of a stored row: what merges have done to it since the table was first stored."""
+"""The `change_type` of a stored row: how it compares with the table before any merge."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ UPDATED = "updated"
 INSERTED = "inserted"
 
 
-def change_type(so_far: Column, stored_row: Column, new_row: Column) -> Column:
-    """The type after `new_row` replaces `stored_row`, whose type `so_far` is null if there is no such row."""
-    first_difference = (so_far == UNCHANGED) & ~stored_row.eqNullSafe(new_row)
-    return F.when(so_far.isNull(), INSERTED).when(first_difference, UPDATED).otherwise(so_far).alias("change_type")
+def change_type(original_row: Column, row: Column) -> Column:
+    """`original_row` is null if there was none. A row that was changed and then restored is unchanged."""
+    return F.when(original_row.isNull(), INSERTED).when(original_row == row, UNCHANGED).otherwise(UPDATED)

@@ -27,3 +27,13 @@ def needs_stand_in(text: Column) -> Column:
 
 def stand_in(text: Column) -> Column:
     return F.concat(F.lit(STAND_IN_MARK), F.sha2(text, 256))
+
+
+def value_in_path(column: str) -> Column:
+    """The value in the name of the folder of a row's file, if that is a folder of `column`; else empty."""
+    # Paths are URL-escaped, and the value in a folder's name is escaped once more.
+    return unescape(unescape(F.regexp_extract("_metadata.file_path", f"/{column}=([^/]+)/[^/]+$", 1)))
+
+
+def unescape(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -29,6 +29,11 @@ def date_of(time: Column | str) -> Column:
     return date_of_second(F.unix_seconds(time))
 
 
+def day_number(time: Column | str) -> Column:
+    """Days since 1970, which unlike a date can name a folder in any year."""
+    return F.floor(F.unix_seconds(time) / DAY)
+
+
 def week_of(time: Column | str) -> Column:
     """The Monday of the week."""
     return F.trunc(date_of(time), "week")

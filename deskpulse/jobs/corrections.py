@@ -8,66 +8,77 @@ from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions import measures, utc
-from deskpulse.functions.changes import UNCHANGED, change_type
+from deskpulse.functions.changes import change_type
 from deskpulse.operators.cleaning import last_deliveries
 from deskpulse.operators.totals import agent_totals
-from deskpulse.schemas import DATE, INTERACTIONS, LONG, TEXT, TIME, record
+from deskpulse.schemas import ARRIVAL, DATE, INTERACTIONS, TEXT, record
+from deskpulse.sources.bucketed import BucketedLoads
 from deskpulse.sources.replay import feed_in_loads
-from deskpulse.sources.running_totals import RunningTotals
-from deskpulse.sources.versioned import VersionedTable
+from deskpulse.sources.running_totals import DailyTotals, RunningTotals
 from deskpulse.sources.workspace import new_folder
 
-_HISTORY = record(arrival=record(ingested_at=TIME, delivery_id=LONG), replaced=INTERACTIONS)
-_STORED = record(INTERACTIONS, _HISTORY, change_type=TEXT)
+_STORED = record(INTERACTIONS, ARRIVAL)
 
 
 class InteractionStore:
     """The clean interactions under `folder`, with every delivery merged so far.
 
-    A merge writes only the rows it changes. Each remembers its `arrival`, so that a repeated or
-    older delivery cannot displace it, and the row it `replaced`, so that totals can take that back.
+    The table is bucketed by interaction. A merge adds its load to the buckets and neither reads nor rewrites what is
+    there. Of an interaction's rows, the one that arrived last counts, and Spark finds it without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.table = VersionedTable(spark, f"{folder}/interactions", _STORED, ["interaction_id"])
+        self.table = BucketedLoads(spark, f"{folder}/interactions", _STORED, "interaction_id")
 
     def create(self, interactions: DataFrame) -> None:
         """Store the clean interactions as version 0, unless an earlier run already has."""
-        self.table.replace(0, interactions.withColumn("change_type", F.lit(UNCHANGED)))
+        self.table.add(0, interactions.select(INTERACTIONS.names))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Let each interaction's last delivery replace its row or be added. Loads may come in any order, or again."""
         if self.table.latest() < 0:
             raise FileNotFoundError(f"No interactions are stored in {self.folder} yet")
-        row, arrival = F.struct(*INTERACTIONS.names), F.struct("ingested_at", "delivery_id")
-        stored = self.table.read(keys=deliveries.select("interaction_id")).select(
-            "interaction_id", row.alias("replaced"), "arrival", "change_type"
-        )
-        winners = (
-            last_deliveries(deliveries)
-            .join(stored, "interaction_id", "left")
-            .where(F.isnull("arrival") | (F.col("arrival") < arrival))
-            .withColumns(
-                {"arrival": arrival, "change_type": change_type(F.col("change_type"), F.col("replaced"), row)}
-            )
-        )
-        self.table.upsert(self.table.latest() + 1, winners)
+        self.table.add(self.table.latest() + 1, last_deliveries(deliveries).select(_STORED.names))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*INTERACTIONS.names, "change_type")
+        """Each interaction as it is now, with how that compares to the table before any merge."""
+        original = _rows_as(self.table.read(0, 0), "original")
+        delivered = self.table.as_smaller_side(_rows_as(last_deliveries(self.table.read(1)), "delivered"))
+        return (
+            original.join(delivered, "interaction_id", "full")
+            .withColumn("row", F.coalesce("delivered", "original"))
+            .select("interaction_id", "row.*", change_type(F.col("original"), F.col("row")).alias("change_type"))
+        )
 
     def signed_facts(self, version: int) -> DataFrame:
         """What `version` did: facts with a `weight` of 1 for the rows it added and -1 for those they replaced."""
+        load = self.table.read(version, version)
         if version == 0:
-            return measures.with_measures(self.table.read(version=0)).withColumn("weight", F.lit(1))
-        changes = self.table.read_changes(version)
-        added = changes.select(*INTERACTIONS.names, F.lit(1).alias("weight"))
-        replaced = changes.where(F.isnotnull("replaced")).select("replaced.*", F.lit(-1).alias("weight"))
-        return measures.with_measures(added.unionByName(replaced))
+            return measures.with_measures(load).withColumn("weight", F.lit(1))
+        delivered_ids = self.table.as_smaller_side(load.select("interaction_id"))
+        replaced = last_deliveries(self.table.read(0, version - 1).join(delivered_ids, "interaction_id", "semi"))
+        return (
+            _facts_as(load, "new", 1)
+            .join(_facts_as(replaced, "old", -1), "interaction_id", "left")
+            .where("old IS NULL OR old.arrival < new.arrival")
+            .select(F.inline(F.array_compact(F.array("new", "old"))))
+        )
+
+
+def _rows_as(interactions: DataFrame, name: str) -> DataFrame:
+    return interactions.select("interaction_id", F.struct(*INTERACTIONS.names[1:]).alias(name))
+
+
+def _facts_as(rows: DataFrame, name: str, weight: int) -> DataFrame:
+    arrival = F.struct(*ARRIVAL.names).alias("arrival")
+    fact = F.struct(arrival, "agent_id", "start_time", "duration_seconds", "resolved", F.lit(weight).alias("weight"))
+    return measures.with_measures(rows).select("interaction_id", fact.alias(name))
 
 
-def catch_up(totals: RunningTotals, store: InteractionStore, summarise: Callable[[DataFrame], DataFrame]) -> None:
+def catch_up(
+    totals: RunningTotals | DailyTotals, store: InteractionStore, summarise: Callable[[DataFrame], DataFrame]
+) -> None:
     """Add every version of `store` that `totals` lacks, including one that a stopped run merged but didn't add."""
     for version in range(totals.table.latest() + 1, store.table.latest() + 1):
         totals.add(version, summarise(store.signed_facts(version)))
@@ -80,19 +91,19 @@ def refresh_dashboard(store: InteractionStore) -> DataFrame:
     return totals.read().select("agent_id", *measures.dashboard_metrics())
 
 
-def refresh_daily_totals(store: InteractionStore) -> RunningTotals:
+def refresh_daily_totals(store: InteractionStore) -> DailyTotals:
     """Bring the stored totals per UTC day up to date, rewriting only the days that change."""
 
     def per_day(facts: DataFrame) -> DataFrame:
         days = facts.dropna(subset="start_time").groupBy(utc.date_of("start_time").alias("start_date"))
         return days.agg(*measures.count_totals("weight"))
 
-    totals = RunningTotals(store.spark, f"{store.folder}/daily_totals", record(start_date=DATE))
+    totals = DailyTotals(store.spark, f"{store.folder}/days", record(start_date=DATE), F.unix_date("start_date"))
     catch_up(totals, store, per_day)
     return totals
 
 
-def restated_days(totals: RunningTotals, since_version: int) -> DataFrame:
+def restated_days(totals: DailyTotals, since_version: int) -> DataFrame:
     """The days whose counts now differ from what they were at `since_version`."""
 
     def counts(state: DataFrame, when: str) -> DataFrame:

@@ -1,78 +1,102 @@
-"""Applying roster updates to tables that are stored by team. Only the teams that change are rewritten."""
+"""Applying roster updates to tables that are stored by team. Only the teams that change are rewritten.
+
+Updates may come in any order, or again: what is stored remembers the update it came from, and yields only to a later.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
-from deskpulse.functions.changes import UNCHANGED, change_type
+from deskpulse.functions.changes import change_type
 from deskpulse.operators.cleaning import last_updates
 from deskpulse.operators.enrichment import with_team
 from deskpulse.operators.joins import lookup
-from deskpulse.schemas import AGENTS, INTERACTIONS, TEXT, record
-from deskpulse.sources.versioned import TeamTable
+from deskpulse.schemas import AGENT_UPDATES, AGENTS, LONG, TEAM_INTERACTIONS, TIME, record
+from deskpulse.sources.split import TeamTable
+from deskpulse.sources.versioned import Snapshots
 from deskpulse.sources.workspace import materialize, new_folder
 
+_UPDATE_ORDER = record(valid_from=TIME, update_id=LONG)
+
+
+class StoredRoster:
+    """The clean agents under `folder`. Each row keeps its `original` and the `update` that it came from."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = TeamTable(spark, f"{folder}/roster", record(AGENTS, original=AGENTS, update=_UPDATE_ORDER))
+
+    def create(self, agents: DataFrame) -> None:
+        """Store the clean agents, unless an earlier run already has."""
+        history = {"original": F.struct(*AGENTS.names), "update": F.lit(None).cast(_UPDATE_ORDER)}
+        self.table.replace(0, agents.withColumns(history))
+
+    def merge(self, updates: DataFrame) -> None:
+        """Let each agent's latest update replace their row, or add one."""
+        stored = self.table.read().select("agent_id", F.struct("team", "original", "update").alias("stored"))
+        newer = materialize(
+            last_updates(updates)
+            .join(stored, "agent_id", "left")
+            .select(*AGENTS.names, "stored.original", F.struct(*_UPDATE_ORDER.names).alias("update"), "stored")
+            .where("stored.update IS NULL OR stored.update < update"),
+            "updated-agents",
+        )
+        teams = self.table.parts_of(newer.select("team").union(newer.where("stored IS NOT NULL").select("stored.team")))
+        colleagues = self.table.read(teams).join(newer, "agent_id", "left_anti")
+        self.table.replace(self.table.latest() + 1, colleagues.unionByName(newer.drop("stored")), teams)
+
+    def read(self) -> DataFrame:
+        compared = change_type(F.col("original"), F.struct(*AGENTS.names))
+        return self.table.read().select(*AGENTS.names, compared.alias("change_type"))
+
+
+class TeamInteractions:
+    """Interactions under `folder`, split by their agent's team, and the latest update of each agent who has had one."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = TeamTable(spark, f"{folder}/interactions_by_team", TEAM_INTERACTIONS)
+        self._updates = Snapshots(spark, f"{folder}/latest_updates", AGENT_UPDATES)
+
+    def create(self, interactions: DataFrame) -> None:
+        """Store the clean interactions with their `team`, unless an earlier run already has."""
+        self.table.replace(0, interactions)
+
+    def move(self, updates: DataFrame) -> DataFrame:
+        """Move interactions to the team of their agent's latest update so far. Returns the movement per team."""
+        self._updates.replace(self._updates.latest() + 1, last_updates(self._updates.read().unionByName(updates)))
+        assignments = self._updates.read().select("agent_id", F.struct("team").alias("assigned"))
+        new_team = F.when(F.isnull("assigned"), F.col("team")).otherwise(F.col("assigned.team"))
+        flows = materialize(
+            self.table.read()
+            .groupBy("agent_id", "team")
+            .count()
+            .join(assignments, "agent_id", "left")
+            .groupBy("team", new_team.alias("new_team"))
+            .agg(F.sum("count").alias("rows"))
+            .withColumn("moved", F.when(F.col("team").eqNullSafe(F.col("new_team")), 0).otherwise(F.col("rows"))),
+            "team-flows",
+        )
+        teams = self.table.parts_of(flows.where("moved > 0").selectExpr("explode(array(team, new_team)) AS team"))
+        reassigned = lookup(self.table.read(teams), assignments, ["agent_id"]).withColumn("team", new_team)
+        self.table.replace(self.table.latest() + 1, reassigned, teams)
 
-def roster_table(spark: SparkSession, folder: str) -> TeamTable:
-    return TeamTable(spark, f"{folder}/roster", record(AGENTS, change_type=TEXT))
-
-
-def team_interactions_table(spark: SparkSession, folder: str) -> TeamTable:
-    return TeamTable(spark, f"{folder}/interactions_by_team", record(INTERACTIONS, team=TEXT))
-
-
-def merge_updates(roster: TeamTable, updates: DataFrame) -> None:
-    """Let each agent's latest update replace their row in the stored roster, or add one."""
-    row = F.struct(*AGENTS.names)
-    stored = roster.read().select("agent_id", row.alias("stored"), "change_type")
-    changed = materialize(
-        last_updates(updates)
-        .join(stored, "agent_id", "left")
-        .where(~F.col("stored").eqNullSafe(row))
-        .select(*AGENTS.names, change_type(F.col("change_type"), F.col("stored"), row), "stored"),
-        "changed-agents",
-    )
-    teams = changed.select("team").union(changed.where(F.isnotnull("stored")).select("stored.team")).distinct()
-    colleagues = roster.read(keys=teams).join(changed, "agent_id", "left_anti")
-    roster.replace_teams(teams, colleagues.unionByName(changed.drop("stored")))
-
-
-def move_interactions(interactions: TeamTable, updates: DataFrame) -> DataFrame:
-    """Move stored interactions to the team of their agent's latest update. Returns the movement per team."""
-    assignments = last_updates(updates).select("agent_id", F.struct("team").alias("assigned"))
-    new_team = F.when(F.isnull("assigned"), F.col("team")).otherwise(F.col("assigned.team"))
-    flows = materialize(
-        interactions.read()
-        .groupBy("agent_id", "team")
-        .count()
-        .join(assignments, "agent_id", "left")
-        .groupBy("team", new_team.alias("new_team"))
-        .agg(F.sum("count").alias("rows"))
-        .withColumn("moved", F.when(F.col("team").eqNullSafe(F.col("new_team")), 0).otherwise(F.col("rows"))),
-        "team-flows",
-    )
-    teams = flows.where("moved > 0").select(F.explode(F.array("team", "new_team")).alias("team")).distinct()
-    reassigned = lookup(interactions.read(keys=teams), assignments, ["agent_id"]).withColumn("team", new_team)
-    interactions.replace_teams(teams, reassigned)
-
-    leaving = flows.select("team", "rows", "moved").toDF("team", "rows_before", "moved_out")
-    arriving = flows.select("new_team", "moved", "rows").toDF("team", "moved_in", "rows_after")
-    movement = leaving.unionByName(arriving, allowMissingColumns=True)
-    return movement.groupBy("team").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in movement.columns[1:]))
+        leaving = flows.select("team", "rows", "moved").toDF("team", "rows_before", "moved_out")
+        arriving = flows.select("new_team", "moved", "rows").toDF("team", "moved_in", "rows_after")
+        movement = leaving.unionByName(arriving, allowMissingColumns=True)
+        return movement.groupBy("team").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in movement.columns[1:]))
 
 
 def upsert_agents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean agents by team, merge the roster updates and return the merged roster."""
     data = Dataset(spark, data_dir)
-    roster = roster_table(spark, output_dir or new_folder(spark, "transfers"))
-    roster.replace(0, data.agents().withColumn("change_type", F.lit(UNCHANGED)))
-    merge_updates(roster, data.agent_updates())
+    roster = StoredRoster(spark, output_dir or new_folder(spark, "transfers"))
+    roster.create(data.agents())
+    roster.merge(data.agent_updates())
     return roster.read()
 
 
 def reassign_moved_agents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the interactions by team, move those of transferred agents and report the movement."""
     data = Dataset(spark, data_dir)
-    interactions = team_interactions_table(spark, output_dir or new_folder(spark, "transfers"))
-    interactions.replace(0, with_team(data.interactions(), data.agents()))
-    return move_interactions(interactions, data.agent_updates())
+    interactions = TeamInteractions(spark, output_dir or new_folder(spark, "transfers"))
+    interactions.create(with_team(data.interactions(), data.agents()))
+    return interactions.move(data.agent_updates())

@@ -46,7 +46,8 @@ class EffectsModel:
         scored = rows.withColumn("prediction", self.scale.to_score(F.lit(self.mean)))
         shifted = F.col("prediction") + F.zeroifnull("effect")
         for factor, effects in self.effects.items():
-            scored = lookup(scored, effects, [factor], row_id).withColumn("prediction", shifted).drop("effect")
+            scored = lookup(scored, effects, [factor], row_id, keys_as_in=rows)
+            scored = scored.withColumn("prediction", shifted).drop("effect")
         return scored.withColumn("prediction", self.scale.from_score(F.col("prediction")))
 
 

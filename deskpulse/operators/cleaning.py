@@ -81,6 +81,11 @@ def clean_supervisors(raw: DataFrame) -> DataFrame:
     return with_default_name(least_per_id(raw.select(schemas.SUPERVISORS.names)))
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """The earliest delivered usable record of each interaction."""
+    return first_per_key(with_mandatory_ids(feed), ["interaction_id"], [F.asc("ingested_at"), F.asc("delivery_id")])
+
+
 def last_deliveries(feed: DataFrame) -> DataFrame:
     """The most recently delivered usable record of each interaction."""
     newest_first = [F.desc("ingested_at"), F.desc("delivery_id")]

@@ -4,15 +4,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.operators.skew import probes
 
-# A Bloom filter of 2^26 bits, held as one row per word. With ten million keys, it lets about 5% of other rows pass.
-_FILTER_WORDS = 2**20
-_BITS_PER_KEY = 3
-
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's size estimate, which starts from file sizes."""
@@ -32,49 +28,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of `keys` in all of its columns, and perhaps some more. `rows` is not shuffled.
-
-    Keys that are too many to broadcast are stood in for by a Bloom filter of fixed size. Ahead of a
-    join, this keeps a small load from causing a shuffle of the whole table that it is merged into.
-    """
-    if fits_broadcast(keys):
-        return join_null_safe(rows, F.broadcast(keys), keys.columns, "semi")
-    return _join_bloom_filter(rows, keys, "semi")
-
-
-def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly the rows that agree with a row of `keys` in all of its columns."""
-    candidates = narrowed(rows, keys)
-    return candidates if fits_broadcast(keys) else join_null_safe(candidates, keys.distinct(), keys.columns, "semi")
-
-
-def apart_from(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly the rows that are not `among` the keys. Only those that `narrowed` lets pass are ever shuffled."""
-    if fits_broadcast(keys):
-        return join_null_safe(rows, F.broadcast(keys), keys.columns, "anti")
-    false_alarms = join_null_safe(narrowed(rows, keys), keys.distinct(), keys.columns, "anti")
-    return _join_bloom_filter(rows, keys, "anti").unionByName(false_alarms)
-
-
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
     key: Sequence[str],
     row_id: Sequence[str] = ("interaction_id",),
     no_larger_than: DataFrame | None = None,
+    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """Left join `rows` to `dimension`. A null key matches a null key, if the dimension has one.
 
     A dimension that fits is broadcast. A larger one is shuffled; the rows of each heavy key are
     then salted by `row_id` into as many blocks as they fill, and only those keys' dimension rows
     are copied. Spark takes the result of a join to be huge, so a dimension that comes from one may
-    be measured by a stored table that it is `no_larger_than`.
+    be measured by a stored table that it is `no_larger_than`. If `rows` come from earlier lookups,
+    heavy keys are best probed for before those, in a table that has the `keys_as_in` them.
     """
     if fits_broadcast(dimension if no_larger_than is None else no_larger_than):
         return join_null_safe(rows, F.broadcast(dimension), key)
 
-    identities = rows.select(*dict.fromkeys([*key, *row_id]))
+    identities = (rows if keys_as_in is None else keys_as_in).select(*dict.fromkeys([*key, *row_id]))
     heavy_keys = probes(identities, row_id).groupBy(*key).agg(F.count("*").alias("_salts")).where("_salts > 1")
     salts = F.coalesce("_salts", F.lit(1))
     # The constant makes the salt independent of the hash that picked the probes.
@@ -85,18 +58,3 @@ def lookup(
         for side, salt in ((rows, own_salt), (dimension, every_salt))
     )
     return join_null_safe(salted_rows, salted_dimension, [*key, "_salt"]).drop("_salt")
-
-
-def _join_bloom_filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    word, bits = F.pmod(F.shiftright(digest, 32), F.lit(_FILTER_WORDS)), _bits_in_word(digest)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
-
-
-def _bits_in_word(digest: Column) -> Column:
-    bits = F.lit(0)
-    for part in range(_BITS_PER_KEY):
-        place = F.shiftright(digest, 6 * part).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return bits

@@ -48,9 +48,11 @@ MANDATORY_IDS = {
 }
 
 FEED = record(record(delivery_id=LONG, batch_id=LONG, ingested_at=TIME), INTERACTIONS)
+ARRIVAL = record(ingested_at=TIME, delivery_id=LONG)
 AGENT_UPDATES = record(record(update_id=LONG, valid_from=TIME), AGENTS)
 CSV_LINES = record(file_name=TEXT, line_no=LONG, raw_line=TEXT)
 
+TEAM_INTERACTIONS = record(INTERACTIONS, team=TEXT)
 ENRICHED_INTERACTIONS = record(
     INTERACTIONS,
     agent_name=TEXT,

@@ -47,5 +47,9 @@ def size_shuffles(spark: SparkSession, inputs: Iterable[str]) -> None:
     Adaptive execution merges partitions that turn out small, but never splits up a shuffle that has too few.
     """
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        needed = sum(size_in_bytes(spark, path) for path in inputs) // _INPUT_BYTES_PER_PARTITION + 1
-        spark.conf.set(SHUFFLE_PARTITIONS, max(min(needed, _MOST_PARTITIONS), spark.sparkContext.defaultParallelism))
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions_for(spark, sum(size_in_bytes(spark, path) for path in inputs)))
+
+
+def partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION + 1, _MOST_PARTITIONS)
+    return max(needed, spark.sparkContext.defaultParallelism)

@@ -28,6 +28,11 @@ class AppendedTable:
     schema: StructType
     split_by_team: bool = False
 
+    @property
+    def rows_path(self) -> str:
+        """The folder that another stream can follow."""
+        return f"{self.path}/rows"
+
     def append(self, refresh: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         if withdrawn is not None:
             self._write(withdrawn.select(_DELIVERY.names), "withdrawn", refresh, write_table)
@@ -40,7 +45,7 @@ class AppendedTable:
             return empty_table(self.spark, self.schema)
         committed = F.col("refresh") <= newest
         read = read_by_team if self.split_by_team else read_table
-        rows = read(self.spark, f"{self.path}/rows", record(self.schema, refresh=LONG)).where(committed)
+        rows = read(self.spark, self.rows_path, record(self.schema, refresh=LONG)).where(committed)
         if exists(self.spark, f"{self.path}/withdrawn"):
             withdrawn = read_table(self.spark, f"{self.path}/withdrawn", record(_DELIVERY, refresh=LONG))
             rows = rows.join(withdrawn.where(committed), "delivery_id", "left_anti")
@@ -52,7 +57,7 @@ class AppendedTable:
             write(frame, folder)
 
     def _newest_refresh(self) -> int | None:
-        for name in reversed(list_names(self.spark, f"{self.path}/rows")):
-            if is_complete(self.spark, f"{self.path}/rows/{name}"):
+        for name in reversed(list_names(self.spark, self.rows_path)):
+            if is_complete(self.spark, f"{self.rows_path}/{name}"):
                 return int(name.removeprefix("refresh="))
         return None

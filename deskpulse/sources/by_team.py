@@ -4,34 +4,47 @@ A name that no folder can carry, such as an empty or a very long one, gets a sta
 and is kept in the column `full_team`, which is null otherwise.
 """
 
-from collections.abc import Collection
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskpulse.functions.folders import NULL_FOLDER, STAND_IN_MARK, folder_value, needs_stand_in, stand_in
+from deskpulse.functions.folders import (
+    NULL_FOLDER,
+    STAND_IN_MARK,
+    folder_value,
+    needs_stand_in,
+    stand_in,
+    value_in_path,
+)
 from deskpulse.schemas import TEXT, record
-from deskpulse.sources.filesystem import list_names
+from deskpulse.sources.landing import follow_folder
 from deskpulse.sources.tables import PARQUET, read_table, write_partitioned
 
 
+def team_folder() -> Column:
+    """The value in the name of the folder of a row's `team`."""
+    return F.coalesce(folder_value(F.col("team")), F.lit(NULL_FOLDER))
+
+
+def with_team_folders(frame: DataFrame) -> DataFrame:
+    team = F.col("team")
+    return frame.withColumns({"team": folder_value(team), "full_team": F.when(needs_stand_in(team), team)})
+
+
 def write_by_team(frame: DataFrame, path: str, table_format: str = PARQUET) -> None:
     """Replace the table. Files are sorted by agent, so that reading one agent skips most of a team's data."""
-    team = F.col("team")
-    encoded = frame.withColumns({"team": folder_value(team), "full_team": F.when(needs_stand_in(team), team)})
-    write_partitioned(encoded, path, "team", ["agent_id"] if "agent_id" in frame.columns else [], table_format)
+    sort_by = ["agent_id"] if "agent_id" in frame.columns else []
+    write_partitioned(with_team_folders(frame), path, "team", sort_by, table_format)
 
 
 def read_by_team(
-    spark: SparkSession, path: str, schema: StructType, table_format: str = PARQUET, skip: Collection[str] = ()
+    spark: SparkSession, path: str, schema: StructType, table_format: str = PARQUET, folders: Sequence[str] = ()
 ) -> DataFrame:
-    """Read the table, without the `team_folders` in `skip`. The schema keeps team '02' from becoming the number 2."""
-    stored = read_table(spark, path, record(schema, full_team=TEXT), table_format)
+    """Read the table, or only some of its `folders`. The schema keeps team '02' from becoming the number 2."""
+    stored = read_table(spark, path, record(schema, full_team=TEXT), table_format, folders)
     folder = F.coalesce("team", F.lit(NULL_FOLDER))
-    if skip:
-        stored = stored.where(~folder.isin(*skip))
     # Stand-ins are scanned apart and tied to their names, so that a filter on `team` skips all other folders.
     stands_in = folder.startswith(STAND_IN_MARK)
     full_team = F.col("full_team")
@@ -48,7 +61,10 @@ def read_one_team(
     return stored.where(F.col("team").eqNullSafe(folder_value(name))).withColumn("team", name).select(schema.names)
 
 
-def team_folders(spark: SparkSession, path: str) -> dict[str, str]:
-    """The path of each team's folder, under the value in its name."""
-    names = (name for name in list_names(spark, path) if name.startswith("team="))
-    return {unquote(name.removeprefix("team=")): f"{path}/{name}" for name in names}
+def follow_by_team(
+    spark: SparkSession, path: str, schema: StructType, files_per_refresh: int | None = None
+) -> DataFrame:
+    """Stream the rows that are or will be in the table. A write that is repeated after a stop may send some twice."""
+    stored = follow_folder(spark, path, record(schema, full_team=TEXT), files_per_refresh, ignoreMissingFiles=True)
+    team = F.coalesce("full_team", F.nullif(value_in_path("team"), F.lit(NULL_FOLDER)))
+    return stored.withColumn("team", team).select(schema.names)

@@ -30,6 +30,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The sizes of the files in a folder that Spark would read."""
+    filesystem, location = _resolve(spark, folder)
+    entries = filesystem.listStatus(location)
+    return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create `folder` and return its full URI."""
     filesystem, location = _resolve(spark, folder)
@@ -54,13 +61,20 @@ class OwnFolders:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._made))
 
+    def __contains__(self, folder: str) -> bool:
+        """Whether `folder` is one of them, or was made as a direct part of one."""
+        parent, _, name = folder.rpartition("/")
+        return folder in self._made or (parent in self._made and name not in ("", ".", ".."))
+
     def claim(self, spark: SparkSession, folder: str) -> None:
         """Call before writing to `folder`. One that is there already stays someone else's."""
         if not exists(spark, folder):
             self._made.add(folder)
 
     def remove(self, spark: SparkSession, folder: str) -> None:
-        self._made.remove(folder)
+        if folder not in self:
+            raise KeyError(folder)
+        self._made.discard(folder)
         filesystem, location = _resolve(spark, folder)
         filesystem.delete(location, True)
 

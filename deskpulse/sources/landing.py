@@ -1,8 +1,14 @@
 """Landing folders: append-only folders of files that a stream follows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskpulse.functions.labels import has_mandatory_ids
+
+# The name under which each refresh reports what it read, in the progress of its stream.
+ARRIVALS = "arrivals"
+
 # By default Spark ignores a file that is a week older than the newest. Here no file is too late.
 _NO_AGE_LIMIT = "36500d"
 
@@ -13,9 +19,23 @@ def follow_folder(
     schema: StructType,
     files_per_refresh: int | None = None,
     file_format: str = "parquet",
+    **options: str | bool,
 ) -> DataFrame:
-    """Stream every file that is or will be in `folder` or its subfolders, each once."""
+    """Stream every file that is or will be in `folder` or its subfolders, each once, with its `_metadata`."""
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_refresh:
         reader = reader.option("maxFilesPerTrigger", files_per_refresh)
-    return reader.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT).load(folder)
+    rows = reader.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT, **options).load(folder)
+    return _observe_arrivals(rows.select("*", "_metadata"))
+
+
+def _observe_arrivals(rows: DataFrame) -> DataFrame:
+    """Times are in seconds. Those of landing are by the storage's clock, the others by that of the feed."""
+    landed = F.col("_metadata.file_modification_time").cast("double")
+    figures = {"records": F.count("*"), "oldest_landed": F.min(landed), "newest_landed": F.max(landed)}
+    if "interaction_id" in rows.columns:
+        figures["complete"] = F.count_if(has_mandatory_ids())
+    if "ingested_at" in rows.columns:
+        ingested, ended = (F.col(name).cast("double") for name in ("ingested_at", "end_time"))
+        figures["feed_lag"] = F.max(ingested) - F.max(F.when(ended <= ingested, ended))
+    return rows.observe(ARRIVALS, *(value.alias(name) for name, value in figures.items()))

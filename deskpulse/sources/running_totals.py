@@ -3,18 +3,19 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskpulse.functions.measures import TOTALS
-from deskpulse.operators.joins import join_null_safe
-from deskpulse.schemas import record
-from deskpulse.sources.versioned import VersionedTable
+from deskpulse.schemas import LONG, record
+from deskpulse.sources.split import SplitTable
+from deskpulse.sources.versioned import Snapshots
+from deskpulse.sources.workspace import new_folder, temporary_scratch, write_measured
 
 
 class RunningTotals:
-    """Integer `sums` per `key`. The first sum counts rows; a key whose count has fallen to 0 is not shown."""
+    """Integer `sums` per `key`. The first sum counts rows; a key whose count has fallen to 0 is dropped."""
 
     def __init__(
         self,
@@ -24,16 +25,37 @@ class RunningTotals:
         sums: StructType = TOTALS,
         kept_versions: int | None = None,
     ):
-        self.table = VersionedTable(spark, path, record(key, sums), key.names, kept_versions=kept_versions)
-        self._sums = sums.names
+        self.table = Snapshots(spark, path, record(key, sums), kept_versions)
+        self._key, self._sums = key.names, sums.names
 
     def add(self, version: int, differences: DataFrame) -> None:
-        """Add one row of `differences` per key, unless `version` was added before. Only changed keys are written."""
-        key = self.table.key
-        effective = differences.where(reduce(or_, (F.col(name) != 0 for name in self._sums)))
-        stored = self.table.read().select(*key, F.struct(*self._sums).alias("stored"))
-        sums = {name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in self._sums}
-        self.table.upsert(version, join_null_safe(effective, stored, key).withColumns(sums))
+        """Add `differences`, unless `version` was added before."""
+        self.table.replace(version, _summed(self.table.read(), differences, self._key, self._sums))
 
     def read(self, version: int | None = None) -> DataFrame:
-        return self.table.read(version=version).where(F.col(self._sums[0]) > 0)
+        return self.table.read(version)
+
+
+class DailyTotals:
+    """Running totals whose keys each belong to a `day`, given as its number. Only days that change are rewritten."""
+
+    def __init__(self, spark: SparkSession, path: str, key: StructType, day: Column, kept_versions: int | None = None):
+        self.table = SplitTable(spark, path, record(key, TOTALS, day=LONG), "day", kept_versions)
+        self._key, self._day = [*key.names, "day"], day
+
+    def add(self, version: int, differences: DataFrame) -> None:
+        """Add one row of `differences` per key, unless `version` was added before."""
+        effective = differences.where(reduce(or_, (F.col(name) != 0 for name in TOTALS.names)))
+        with temporary_scratch(self.table.spark):
+            folder = new_folder(self.table.spark, "differences")
+            effective, seen = write_measured(effective.withColumn("day", self._day), folder, days=F.collect_set("day"))
+            totals = _summed(self.table.read(seen["days"]), effective, self._key, TOTALS.names)
+            self.table.replace(version, totals, seen["days"])
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.table.read(version=version).drop("day")
+
+
+def _summed(stored: DataFrame, differences: DataFrame, key: list[str], sums: list[str]) -> DataFrame:
+    both = stored.unionByName(differences.select(stored.columns))
+    return both.groupBy(key).agg(*(F.sum(name).alias(name) for name in sums)).where(F.col(sums[0]) > 0)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from deskpulse.operators.joins import fits_broadcast
 
@@ -28,7 +28,7 @@ ENCODING = {"compression": COMPRESSION, **{f"parquet.enable.dictionary#{name}":
 _REPLACING = {
     # A team without rows must not keep its old folder.
     "partitionOverwriteMode": "static",
-    # Merges and live jobs tell a finished write by its marker.
+    # Live jobs tell a finished write by its marker.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
@@ -37,8 +37,19 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, table_format: str = PARQUET) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A few rows as part of the plan, so that no Python process has to produce them."""
+    columns = (F.lit([row[place] for row in rows]) for place in range(len(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns).cast(ArrayType(schema))))
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, table_format: str = PARQUET, folders: Sequence[str] = ()
+) -> DataFrame:
+    """Read the table at `path`. If some of its partition `folders` are named, no other is even listed."""
     reader = spark.read.format(table_format)
+    if folders:
+        return reader.schema(schema).option("basePath", path).load(list(folders))
     return reader.schema(schema).load(path) if table_format in PLAIN_FORMATS else reader.load(path).to(schema)
 
 
@@ -54,14 +65,18 @@ def write_partitioned(
     partition_by: str | Sequence[str],
     sort_by: Sequence[str] = (),
     table_format: str = PARQUET,
+    rebalance: bool = True,
 ) -> None:
     """Write one folder per value of `partition_by`, with the rows of each file in `sort_by` order.
 
     Rebalancing gathers a small value into one file and spreads a large one over many tasks. It would
     leave all files of a small table to one task, though, so those are dealt out to be written side by side.
+    Without `rebalance`, each task writes the rows it has.
     """
     columns = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    if fits_broadcast(frame):
+    if not rebalance:
+        arranged = frame
+    elif fits_broadcast(frame):
         arranged = frame.repartition(_SMALL_TABLE_WRITERS, *columns)
     else:
         arranged = frame.hint("rebalance", *columns)
@@ -74,5 +89,12 @@ def save_named_table(frame: DataFrame, name: str, path: str | None = None, table
     return frame.sparkSession.table(name)
 
 
+def warehouse_path(spark: SparkSession, name: str) -> str:
+    """Where the warehouse keeps a table. Naming it lets a session with a new, in-memory catalog replace its files."""
+    database, _, table = name.replace("`", "").rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{location.rstrip('/')}/{table.lower()}"
+
+
 def _replacing(frame: DataFrame, table_format: str) -> DataFrameWriter:
     return frame.write.format(table_format).mode("overwrite").options(**ENCODING, **_REPLACING)

@@ -1,178 +1,81 @@
-"""Repeatable updates to Parquet tables, which have no MERGE and no transactions.
+"""Repeatable updates to Parquet tables, which have no transactions.
 
-Nothing is changed in place. Each update is one ordinary Spark write to a new, numbered folder, and
-counts once that write has committed. An update that stops midway is therefore invisible, and one
-that is tried again under the same number is skipped. One writer at a time is assumed.
+Nothing is changed in place. Each update is an ordinary Spark write to a new, numbered folder, which counts once a
+marker has been put into it. An update that stops midway is therefore invisible, and one that is tried again under the
+same number is skipped. One writer at a time is assumed.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from deskpulse.operators.joins import among, apart_from
-from deskpulse.schemas import FLAG, record
-from deskpulse.sources.by_team import read_by_team, team_folders, write_by_team
-from deskpulse.sources.filesystem import OwnFolders, is_complete, list_names
+from deskpulse.sources.filesystem import OwnFolders, exists, list_names, write_bytes
 from deskpulse.sources.tables import empty_table, read_table, write_table
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_PREFIX = "version="
+_MARKER = "_COMMITTED"
 
 
-@dataclass(frozen=True)
-class VersionedTable:
-    """A snapshot and the changes since. For each `key`, the rows of the newest folder that has the key count.
+class NumberedFolders:
+    """With `kept_versions`, what this instance wrote is removed once none of that many newest versions needs it."""
 
-    With `kept_versions`, folders that this instance wrote are removed once none of that many newest
-    versions needs them. Without it, every version stays readable.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    key: Sequence[str]
-    compact_after: int = 16
-    kept_versions: int | None = None
-    _written: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False, compare=False)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, kept_versions: int | None = None):
+        self.spark, self.path, self.schema, self.kept_versions = spark, path, schema, kept_versions
+        self._committed: set[str] = set()
+        self._own = OwnFolders()
 
     def latest(self) -> int:
         """The number of the newest version; -1 before the first."""
-        return next((int(name.split("-")[0]) for name in self._committed()), -1)
+        return max(self.folders(), default=-1)
+
+    def folders(self, version: int | None = None) -> dict[int, str]:
+        """The committed folders up to `version`, by their numbers, oldest first."""
+        listed = (f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name.startswith(_PREFIX))
+        committed = [path for path in listed if path in self._committed or exists(self.spark, f"{path}/{_MARKER}")]
+        self._committed = set(committed)
+        return {number_of(path): path for path in committed if version is None or number_of(path) <= version}
+
+    def superseded(self, version: int | None = None) -> list[str]:
+        """The folders that neither `version` nor a later one needs."""
+        return []
+
+    def remove_superseded(self, version: int | None = None) -> list[str]:
+        """Remove those `superseded` folders that this instance wrote. Returns the others, for their owner to remove."""
+        superseded = self.superseded(version)
+        foreign = [folder for folder in superseded if folder not in self._own]
+        for folder in superseded:
+            if folder in self._own:
+                self._own.remove(self.spark, folder)
+        return foreign
+
+    def _commit(self, version: int, write: Callable[[str], object], suffix: str = "") -> None:
+        if version <= self.latest():
+            return
+        folder = f"{self.path}/{_PREFIX}{version:012d}{suffix}"
+        self._own.claim(self.spark, folder)
+        write(folder)
+        write_bytes(self.spark, f"{folder}/{_MARKER}", b"")
+        if self.kept_versions and version >= self.kept_versions:
+            self.remove_superseded(version - self.kept_versions + 1)
 
-    def read(self, keys: DataFrame | None = None, version: int | None = None) -> DataFrame:
-        """The table as of `version`, or as it is now; only the rows of `keys`, if given."""
-        live = self._live(version)
-        if not live:
-            return empty_table(self.spark, self.schema)
-        return self._overlay(live, keys).where(F.isnull("is_cleared")).select(self.schema.names)
 
-    def read_changes(self, version: int) -> DataFrame:
-        """The rows that `upsert` wrote as `version`."""
-        return self._scan(_name(version, _CHANGES)).where(F.isnull("is_cleared")).select(self.schema.names)
+class Snapshots(NumberedFolders):
+    """A small table, such as a dashboard, that is written whole each time."""
+
+    def read(self, version: int | None = None) -> DataFrame:
+        folders = self.folders(version)
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return read_table(self.spark, folders[max(folders)], self.schema)
 
     def replace(self, version: int, rows: DataFrame) -> None:
-        """Make `rows` the whole table. Columns that they lack are read as null."""
-        if version > self.latest():
-            self._commit(rows.select([name for name in self.schema.names if name in rows.columns]), version, _SNAPSHOT)
+        self._commit(version, lambda folder: write_table(rows.select(self.schema.names), folder))
 
-    def upsert(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Put `rows` in place of all stored rows of their keys. Keys in `cleared` lose their stored rows too."""
-        if version <= self.latest():
-            return
-        changes = rows.select(self.schema.names)
-        if cleared is not None:
-            markers = cleared.select(*self.key, F.lit(True).alias("is_cleared"))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._commit(changes, version, _CHANGES)
-        if len(self._live()) > self.compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot, which any Parquet reader can use as it is."""
-        live = self._live()
-        if live and live[0].endswith(_CHANGES):
-            self._commit(self.read(), self.latest(), _SNAPSHOT)
-
-    def superseded(self) -> list[str]:
-        """The folders that only older versions need, for the owner's retention policy."""
-        live = self._live()
-        return [f"{self.path}/{name}" for name in self._committed() if name < live[-1]]
-
-    def _committed(self, version: int | None = None) -> Iterator[str]:
-        """The folders up to `version` whose writes have committed, newest first."""
-        for name in reversed(list_names(self.spark, self.path)):
-            is_wanted = name.endswith((_SNAPSHOT, _CHANGES)) and (version is None or name <= _name(version, _SNAPSHOT))
-            if is_wanted and is_complete(self.spark, f"{self.path}/{name}"):
-                yield name
-
-    def _live(self, version: int | None = None) -> list[str]:
-        """The folders that make up `version`, from the newest back to its snapshot."""
-        live = []
-        for name in self._committed(version):
-            live.append(name)
-            if name.endswith(_SNAPSHOT):
-                break
-        return live
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/{_name(version, kind)}"
-        self._written.claim(self.spark, folder)
-        self._write(rows, folder)
-        if self.kept_versions and version >= self.kept_versions and kind == _SNAPSHOT:
-            needed = self._live(version - self.kept_versions + 1)
-            for written in self._written:
-                if needed and written < f"{self.path}/{needed[-1]}":
-                    self._written.remove(self.spark, written)
-
-    def _overlay(self, live: list[str], keys: DataFrame | None) -> DataFrame:
-        """Only the newer folders are ranked against each other. The oldest, and largest, is just filtered."""
-        scans = [self._scan(name) if keys is None else among(self._scan(name), keys) for name in live]
-        *newer, oldest = scans
-        if not newer:
-            return oldest
-        changed = reduce(DataFrame.unionByName, (scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(newer)))
-        unchanged = apart_from(oldest, changed.select(*self.key))
-        if len(newer) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy("_age")
-            changed = changed.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return unchanged.unionByName(changed.drop("_age"))
-
-    def _scan(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.path}/{name}", self._stored_schema())
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        write_table(rows, folder)
-
-    def _stored_schema(self) -> StructType:
-        return record(self.schema, is_cleared=FLAG)
-
-
-@dataclass(frozen=True)
-class TeamTable(VersionedTable):
-    """A versioned table split by team, in which an update replaces whole teams and leaves the others alone.
-
-    Each team is read from the newest version that has a folder for it; its older files are never opened.
-    """
-
-    key: Sequence[str] = ("team",)
-
-    def replace_teams(self, teams: DataFrame, rows: DataFrame) -> None:
-        """As the next version, make `rows` all that is stored under `teams`. A team without rows is emptied."""
-        self.upsert(self.latest() + 1, rows, cleared=teams)
-
-    def superseded(self) -> list[str]:
-        """Includes the folders of single teams that a newer version has replaced."""
-        replaced = [path for _, teams in self._replaced_teams(self._live()) for path in teams.values()]
-        return replaced + super().superseded()
-
-    def _replaced_teams(self, live: list[str]) -> Iterator[tuple[str, dict[str, str]]]:
-        """The path of each live version, with those of its `team_folders` that a newer one also has."""
-        newer = set()
-        for name in live:
-            folders = team_folders(self.spark, f"{self.path}/{name}")
-            yield f"{self.path}/{name}", {team: path for team, path in folders.items() if team in newer}
-            newer.update(folders)
-
-    def _overlay(self, live: list[str], keys: DataFrame | None) -> DataFrame:
-        schema = self._stored_schema()
-        scans = (read_by_team(self.spark, path, schema, skip=teams) for path, teams in self._replaced_teams(live))
-        rows = reduce(DataFrame.unionByName, scans)
-        if keys is None:
-            return rows
-        # There is one team per folder. Naming them in a filter lets Spark skip the other folders.
-        teams = [row.team for row in keys.select("team").distinct().collect()]
-        return rows.where(F.col("team").isin(teams) | (F.isnull("team") & F.lit(None in teams)))
-
-    def _scan(self, name: str) -> DataFrame:
-        return read_by_team(self.spark, f"{self.path}/{name}", self._stored_schema())
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        write_by_team(rows, folder)
-
-
-def _name(version: int, kind: str) -> str:
-    return f"{version:012d}-{kind}"
+    def superseded(self, version: int | None = None) -> list[str]:
+        return list(self.folders(version).values())[:-1]
+
+
+def number_of(path: str) -> int:
+    """The version of a numbered folder, or of a partition in one."""
+    return int(path.rpartition(f"/{_PREFIX}")[2][:12])

@@ -13,7 +13,7 @@ from deskpulse.plans.teams.performance import SCREEN_ROWS
 from deskpulse.schemas import INTERACTIONS, TEXT, record
 from deskpulse.sources.landing import follow_folder
 from deskpulse.sources.replay import land_rows, rows_in_loads
-from deskpulse.sources.versioned import VersionedTable
+from deskpulse.sources.versioned import Snapshots
 from deskpulse.sources.workspace import new_folder
 from deskpulse.streaming.live import REFRESH_SECONDS, REPLAY_LOADS, LiveJob, replay, start_stream
 
@@ -24,13 +24,14 @@ def follow_agent_metrics(spark: SparkSession, landing_dir: str, files_per_refres
 
 
 class LiveAgentDashboard(LiveJob):
-    """Metrics of every agent. Totals are kept in the state store, and a refresh writes only the agents it changed."""
+    """Metrics of every agent, from files of clean interactions. For an enriched table, see `EnrichedDashboard`."""
 
     name = "agent_dashboard"
+    output_mode = "complete"
 
     @cached_property
-    def table(self) -> VersionedTable:
-        return self._table("dashboard", record(record(agent_id=TEXT), DASHBOARD_METRICS), ["agent_id"])
+    def table(self) -> Snapshots:
+        return self._snapshots("dashboard", record(record(agent_id=TEXT), DASHBOARD_METRICS))
 
     def stream(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
         return follow_agent_metrics(self.spark, landing_dir, files_per_refresh)
@@ -39,7 +40,7 @@ class LiveAgentDashboard(LiveJob):
         if number <= self.table.latest():
             # Already stored before a stop, but Spark requires the batch to run so that its state is committed.
             batch.write.format("noop").mode("append").save()
-        self.table.upsert(number, batch)
+        self.table.replace(number, batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -60,7 +61,7 @@ def start_leaderboard(
     best = follow_agent_metrics(spark, landing_dir).orderBy(F.desc("resolved_interactions"), "agent_id").limit(top)
     trigger = {"availableNow": True} if refresh_seconds is None else {"processingTime": f"{refresh_seconds} seconds"}
     writer = best.writeStream.format("memory").outputMode("complete").queryName(name).trigger(**trigger)
-    return start_stream(spark, writer, new_folder(spark, "leaderboard"))
+    return start_stream(spark, writer, landing_dir, new_folder(spark, "leaderboard"))
 
 
 def stream_agent_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from deskpulse.dataset import Dataset
 from deskpulse.functions import measures, utc
 from deskpulse.schemas import FEED, TEXT, TIME, record
 from deskpulse.sources.landing import follow_folder
-from deskpulse.sources.running_totals import RunningTotals
-from deskpulse.sources.versioned import VersionedTable
+from deskpulse.sources.running_totals import DailyTotals
+from deskpulse.sources.versioned import Snapshots
 from deskpulse.sources.workspace import materialize, new_folder
 from deskpulse.streaming.counting import Changes, FeedJob
 from deskpulse.streaming.live import LiveJob, replay_feed
@@ -30,8 +30,8 @@ class ResolutionAlerts(FeedJob):
     lowest_rate = 0.5
 
     @cached_property
-    def windows(self) -> RunningTotals:
-        return self._totals("windows", record(issue_type=TEXT, window_start=TIME))
+    def windows(self) -> DailyTotals:
+        return self._daily_totals("windows", record(issue_type=TEXT, window_start=TIME), "window_start")
 
     def apply(self, changes: Changes, number: int) -> None:
         # Summing by the hour first means that hours, not interactions, are copied into their windows.
@@ -65,13 +65,12 @@ class UnclosedAlerts(LiveJob):
     grace_seconds = 30 * utc.MINUTE
 
     @cached_property
-    def watched(self) -> VersionedTable:
-        schema = record(interaction_id=TEXT, agent_id=TEXT, opened_at=TIME, deadline=TIME)
-        return self._table("watched", schema, ["interaction_id"])
+    def watched(self) -> Snapshots:
+        return self._snapshots("watched", record(interaction_id=TEXT, agent_id=TEXT, opened_at=TIME, deadline=TIME))
 
     @cached_property
-    def clock(self) -> VersionedTable:
-        return self._table("clock", record(now=TIME), key=[])
+    def clock(self) -> Snapshots:
+        return self._snapshots("clock", record(now=TIME))
 
     def stream(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
         is_open = F.isnull("end_time")
@@ -103,7 +102,8 @@ class UnclosedAlerts(LiveJob):
             ),
             "judged",
         )
-        self.watched.upsert(number, judged.where("unclosed"), cleared=judged.where("NOT unclosed"))
+        others = self.watched.read().join(judged, "interaction_id", "anti")
+        self.watched.replace(number, others.unionByName(judged.where("unclosed").drop("unclosed")))
         # The clock moves last, so that no reader sees a deadline pass before it sees the closing record.
         newest_arrival = F.timestamp_micros(F.lit(seen.get["micros"]).cast("long"))
         self.clock.replace(number, self.clock.read().agg(F.greatest(F.max("now"), newest_arrival).alias("now")))

@@ -1,41 +1,42 @@
 """Live jobs that count each interaction exactly once, however many versions of it arrive.
 
-A streaming aggregation keeps the version that counts in Spark's state store. It has no watermark,
-because a repeat may come months later, and it combines before the shuffle, so a flood of retries
-does no harm.
-
-Each refresh writes the interactions it touched to a journal. When a version displaces one from an
-earlier refresh, the state says which refresh that was, and only that part of the journal is read
-to take the old one back. Results are thus the same however the files are cut or ordered.
+A streaming aggregation knows which version counts. Its state has a small, fixed size per interaction: that version's
+place in the order, and where it is filed. There is no watermark, because a repeat may come months later, and repeats
+are combined before the shuffle, so a flood of retries does no harm.
+
+The versions that count are filed in a journal, on one shelf per minute in which interactions were first seen. When one
+is displaced, only its shelf is read to take it back, and rewritten without it. Retries and other losing versions touch
+no shelf. The clock only labels shelves and orders nothing, so it may jump either way. Results are the same however the
+files are cut or ordered.
 """
 
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.functions import utc
 from deskpulse.functions.measures import with_measures
-from deskpulse.operators.cleaning import first_per_key, with_mandatory_ids
-from deskpulse.operators.joins import among
-from deskpulse.schemas import FEED, INTERACTIONS
+from deskpulse.operators.cleaning import with_mandatory_ids
+from deskpulse.schemas import ARRIVAL, FEED, INTERACTIONS, LONG, TEXT, record
 from deskpulse.sources.landing import follow_folder
-from deskpulse.sources.tables import ENCODING
+from deskpulse.sources.split import SplitTable
+from deskpulse.sources.workspace import new_folder, write_measured
 from deskpulse.streaming.live import LiveJob
 
+# A refresh that is repeated after a stop starts from the journal as it was before.
+_KEPT_JOURNALS = 2
+
 
 @dataclass(frozen=True)
 class Changes:
-    """The facts that count since this refresh, and those that no longer do (None if there are none).
-
-    `counted_so_far` gives every fact that counts at present, at the price of reading the whole journal.
-    """
+    """The facts that count since this refresh, and those that no longer do (None if there can't be any)."""
 
     added: DataFrame
     withdrawn: DataFrame | None
-    counted_so_far: Callable[[], DataFrame]
 
     def signed(self) -> DataFrame:
         """The added and withdrawn facts together, with a `weight` of 1 or -1."""
@@ -47,63 +48,78 @@ class CountingJob(LiveJob):
     """A live job that sees each interaction as the one of its `versions` that `counts`."""
 
     counts: Literal["first", "last"] = "first"
+    journal: SplitTable | None = None
 
     @abstractmethod
     def versions(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
-        """A stream of `interaction_id` and the other columns of a fact, which from left to right order the versions."""
+        """A stream of `interaction_id`, the `order` of its versions, and the other columns of a fact."""
 
     @abstractmethod
     def apply(self, changes: Changes, number: int) -> None:
         """Store the effect of refresh `number`. After a stop, the last one may be passed again."""
 
+    def open_shelf(self) -> Column:
+        """In a stream this is the time of the micro-batch: the same for all its rows, and again if it is retried."""
+        return F.floor(F.unix_seconds(F.current_timestamp()) / utc.MINUTE)
+
     def stream(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
+        """Each version as it came, and the new `state` of its interaction. So no fact has to pass through the state."""
         versions = self.versions(landing_dir, files_per_refresh)
-        content = versions.drop("interaction_id").columns
-        pick = {"first": F.min, "last": F.max}[self.counts]
-        # In a stream this is the time of the micro-batch: the same for all its rows, and again if it is retried.
-        stamp = F.unix_millis(F.current_timestamp())
-        return (
-            versions.withColumn("stamp", stamp)
-            .groupBy("interaction_id")
-            .agg(pick(F.struct(*content, "stamp")).alias("counted"), F.collect_set("stamp").alias("stamps"))
-            .select(
-                "interaction_id",
-                *(F.col("counted")[name].alias(name) for name in content),
-                (F.col("counted.stamp") == stamp).alias("is_new"),
-                F.array_max(F.array_remove("stamps", stamp)).alias("previous_stamp"),
-                stamp.alias("stamp"),
-            )
+        state = F.struct(
+            self._pick("order").alias("order"),
+            F.min("shelf").alias("shelf"),
+            F.max("shelf").alias("highest_shelf"),
+            F.count("*").alias("n_versions"),
         )
+        states = versions.withColumn("shelf", self.open_shelf()).groupBy("interaction_id").agg(state.alias("state"))
+        arrived = versions.select("interaction_id", F.struct(*versions.columns[1:]).alias("fact"))
+        if self.journal is None:
+            entry = record(interaction_id=TEXT, fact=arrived.schema["fact"].dataType, shelf=LONG)
+            self.journal = SplitTable(self.spark, f"{self.folder}/journal", entry, "shelf", _KEPT_JOURNALS)
+        return arrived.unionByName(states, allowMissingColumns=True).withColumn("open_shelf", self.open_shelf())
 
     def refresh(self, batch: DataFrame, number: int) -> None:
-        journal_dir, seen = f"{self.folder}/journal", Observation()
-        displaced_stamps = F.collect_set(F.when(F.col("is_new"), F.col("previous_stamp")))
-        observed = batch.observe(seen, F.max("stamp").alias("stamp"), displaced_stamps.alias("displaced"))
-        writer = observed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **ENCODING)
-        writer.partitionBy("stamp").parquet(journal_dir)
-        stamp, displaced = seen.get["stamp"], seen.get["displaced"]
-        if stamp is None:
+        wins = F.col("fact.order") == F.col("state.order")
+        # An entry belongs on the lowest shelf that its interaction has seen. A clock that was set back lowers that.
+        moves = (F.col("state.shelf") == F.col("open_shelf")) & (F.col("state.highest_shelf") > F.col("open_shelf"))
+        news, seen = write_measured(
+            batch.groupBy("interaction_id", "open_shelf")
+            .agg(self._pick("fact").alias("fact"), F.count("fact").alias("n"), F.max("state").alias("state"))
+            .where(wins | moves)
+            .select(
+                "interaction_id",
+                F.when(wins, F.col("fact")).alias("fact"),
+                "state.shelf",
+                (F.col("state.n_versions") > F.col("n")).alias("is_filed"),
+                F.when(moves, F.struct("state.highest_shelf", "open_shelf")).alias("lost_between"),
+            ),
+            new_folder(self.spark, "news"),
+            shelves=F.collect_set("shelf"),
+            any_filed=F.bool_or("is_filed"),
+            lost_between=F.max("lost_between"),
+        )
+        if not seen["shelves"]:
             return
+        shelves, (highest, lowest) = set(seen["shelves"]), seen["lost_between"] or (0, 1)
+        shelves.update(shelf for shelf in map(int, self.journal.parts(number - 1)) if lowest <= shelf <= highest)
+        filed, news = self.journal.read(shelves, number - 1), news.select(self.journal.schema.names)
 
-        def journal(*stamps: int | str) -> DataFrame:
-            reader = self.spark.read.schema(batch.schema).option("basePath", journal_dir)
-            return reader.parquet(*(f"{journal_dir}/stamp={each}" for each in stamps))
+        entries, changes = filed.unionByName(news), Changes(_facts(news), None)
+        if seen["any_filed"]:
+            entries = entries.groupBy("interaction_id").agg(self._pick("fact"), F.min("shelf")).toDF(*news.columns)
+            changes = _compare(filed, news.dropna(subset="fact"))
+        self.journal.replace(number, entries, shelves, rebalance=len(shelves) > 1)
+        self.apply(changes, number)
 
-        def counted_so_far() -> DataFrame:
-            return _facts(first_per_key(journal("*"), ["interaction_id"], [F.desc("stamp")]))
-
-        added, withdrawn = journal(stamp).where("is_new"), None
-        if displaced:
-            entries = added.select("interaction_id", F.col("previous_stamp").alias("stamp")).dropna()
-            withdrawn = _facts(among(journal(*displaced), entries))
-        self.apply(Changes(_facts(added), withdrawn, counted_so_far), number)
+    def _pick(self, column: str) -> Column:
+        return F.min(column) if self.counts == "first" else F.max(column)
 
 
 class FeedJob(CountingJob):
     """A job on the feed, in which an interaction's first or last delivery counts.
 
-    Its facts have the interaction's id, its arrival and the columns that it `needs`. Nothing else is
-    shuffled or kept in the state, so a job that only counts outcomes never carries the long notes.
+    Its facts have the interaction's id, its arrival and the columns that it `needs`. Nothing else is shuffled or
+    filed, so a job that only counts outcomes never carries the long notes.
     """
 
     needs: Sequence[str] = (*INTERACTIONS.names[1:], "duration_seconds", "resolved")
@@ -112,9 +128,18 @@ class FeedJob(CountingJob):
         return follow_folder(self.spark, landing_dir, FEED, files_per_refresh)
 
     def versions(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
-        usable = with_mandatory_ids(self.deliveries(landing_dir, files_per_refresh))
-        return with_measures(usable).select("interaction_id", "ingested_at", "delivery_id", *self.needs)
+        usable, arrival = with_mandatory_ids(self.deliveries(landing_dir, files_per_refresh)), ARRIVAL.names
+        return with_measures(usable).select("interaction_id", F.struct(*arrival).alias("order"), *arrival, *self.needs)
+
+
+def _compare(filed: DataFrame, winners: DataFrame) -> Changes:
+    """A winner that is filed already has merely landed twice, and changes nothing."""
+    old, new = filed.alias("old"), winners.alias("new")
+    same_id = F.expr("old.interaction_id = new.interaction_id")
+    same_version = F.expr("old.fact.order = new.fact.order")
+    added, withdrawn = new.join(old, same_id & same_version, "anti"), old.join(new, same_id & ~same_version, "semi")
+    return Changes(_facts(added), _facts(withdrawn))
 
 
 def _facts(entries: DataFrame) -> DataFrame:
-    return entries.drop("is_new", "previous_stamp", "stamp")
+    return entries.select("interaction_id", "fact.*").drop("order")

@@ -1,19 +1,22 @@
-"""Following customers live: contacts in quick succession, and returns after a resolution."""
+"""Following customers live: contacts in quick succession, and returns after a resolution.
 
-from functools import cached_property, reduce
+Both jobs store their contacts and their results by UTC day. A refresh reads and replaces only the days that its
+contacts start on, or that lie next to those, however long the history is.
+"""
+
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions import utc
-from deskpulse.operators.joins import among, narrowed
 from deskpulse.operators.timeline import Timeline
 from deskpulse.plans.customers.journeys import JOURNEY
 from deskpulse.schemas import FLAG, LONG, TEXT, TIME, record
-from deskpulse.sources.appended import AppendedTable
-from deskpulse.sources.versioned import VersionedTable
-from deskpulse.sources.workspace import materialize, new_folder
+from deskpulse.sources.split import SplitTable
+from deskpulse.sources.workspace import new_folder
 from deskpulse.streaming.counting import Changes, FeedJob
 from deskpulse.streaming.live import replay_feed
 
@@ -25,34 +28,39 @@ _SESSION = record(
 _CONTACT = record(interaction_id=TEXT, customer_id=TEXT, issue_type=TEXT, start_time=TIME)
 
 
-def session_pieces(facts: DataFrame) -> DataFrame:
+def update_days(contacts: SplitTable, changes: Changes, number: int, required: Sequence[str]) -> set[int]:
+    """Apply the `changes` that have the `required` columns to the stored contacts. Returns the days they are on."""
+    changed = changes.signed().dropna(subset=list(required)).withColumn("day", utc.day_number("start_time"))
+    days = set(changed.agg(F.collect_set("day")).first()[0])
+    kept = contacts.read(days, number - 1)
+    if changes.withdrawn is not None:
+        kept = kept.join(changes.withdrawn, "interaction_id", "anti")
+    contacts.replace(number, kept.unionByName(changed.where("weight = 1").select(kept.columns)), days)
+    return days
+
+
+def session_pieces(contacts: DataFrame) -> DataFrame:
     """One piece per customer and clock slot as long as the gap, whose contacts are certain to share a session.
 
     This bounds a customer's rows by the calendar, however many contacts they make.
     """
     slot = utc.floor_to(F.unix_seconds("start_time"), SESSION_GAP_SECONDS)
-    return (
-        facts.dropna(subset=["customer_id", "start_time"])
-        .groupBy("customer_id", slot)
-        .agg(
-            F.min("start_time").alias("session_start"),
-            F.max("start_time").alias("last_start"),
-            F.count("*").alias("num_interactions"),
-            F.count_if("resolved").alias("resolved_interactions"),
-        )
-        .select(_SESSION.names)
+    return contacts.groupBy("customer_id", "day", slot).agg(
+        F.min("start_time").alias("session_start"),
+        F.max("start_time").alias("last_start"),
+        F.count("*").alias("num_interactions"),
+        F.count_if("resolved").alias("resolved_interactions"),
     )
 
 
-def join_pieces(pieces: DataFrame) -> DataFrame:
-    """Join pieces, or whole earlier sessions, that overlap or lie within the gap of each other."""
-    in_order = Window.partitionBy("customer_id").orderBy("session_start", "last_start")
-    reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def join_pieces(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join the pieces of each `key` that lie within the gap of each other."""
+    in_order = Window.partitionBy(*key).orderBy("session_start")
     opening_start = F.when(~utc.within("reached", "session_start", SESSION_GAP_SECONDS), F.col("session_start"))
     return (
-        pieces.withColumn("reached", reached)
+        pieces.withColumn("reached", F.lag("last_start").over(in_order))
         .withColumn("session_start", F.max(opening_start).over(in_order))
-        .groupBy("customer_id", "session_start")
+        .groupBy(*key, "session_start")
         .agg(
             F.max("last_start").alias("last_start"),
             F.sum("num_interactions").alias("num_interactions"),
@@ -62,7 +70,7 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
 
 
 class LiveSessions(FeedJob):
-    """Each customer's sessions. A refresh folds its contacts into the stored sessions of their customers.
+    """Each customer's sessions. They are stored cut at midnight, and the few near a cut are joined on reading.
 
     Spark's session windows would need a watermark, and so could not let a late contact join two sessions.
     """
@@ -71,21 +79,23 @@ class LiveSessions(FeedJob):
     needs = ("customer_id", "start_time", "resolved")
 
     @cached_property
-    def sessions(self) -> VersionedTable:
-        return self._table("sessions", _SESSION, ["customer_id"])
+    def contacts(self) -> SplitTable:
+        return self._days("contacts", record(interaction_id=TEXT, customer_id=TEXT, start_time=TIME, resolved=FLAG))
+
+    @cached_property
+    def sessions(self) -> SplitTable:
+        return self._days("sessions", _SESSION)
 
     def apply(self, changes: Changes, number: int) -> None:
-        customers = changes.signed().select("customer_id").dropna().distinct()
-        if changes.withdrawn is None:
-            pieces = session_pieces(changes.added).unionByName(self.sessions.read(keys=customers))
-            self.sessions.upsert(number, join_pieces(pieces))
-        else:
-            # A contact can't be taken out of a session's sums, so these customers are rebuilt.
-            pieces = among(session_pieces(changes.counted_so_far()), customers)
-            self.sessions.upsert(number, join_pieces(pieces), cleared=customers)
+        days = update_days(self.contacts, changes, number, ["customer_id", "start_time"])
+        pieces = session_pieces(self.contacts.read(days))
+        self.sessions.replace(number, join_pieces(pieces, ["customer_id", "day"]), days)
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        first, last = (F.pmod(F.unix_seconds(time), F.lit(utc.DAY)) for time in ("session_start", "last_start"))
+        near_midnight = (first <= SESSION_GAP_SECONDS) | (last >= utc.DAY - SESSION_GAP_SECONDS)
+        sessions = self.sessions.read().drop("day")
+        return sessions.where(~near_midnight).unionByName(join_pieces(sessions.where(near_midnight), ["customer_id"]))
 
 
 def after_resolution(contacts: DataFrame) -> DataFrame:
@@ -116,48 +126,21 @@ class LiveRepeatContacts(FeedJob):
     needs = ("agent_id", "customer_id", "start_time", "issue_type", "resolved")
 
     @cached_property
-    def contacts(self) -> AppendedTable:
-        schema = record(_CONTACT, agent_id=TEXT, resolved=FLAG, day=LONG, added_in=LONG, delivery_id=LONG)
-        return AppendedTable(self.spark, f"{self.folder}/contacts", schema)
+    def contacts(self) -> SplitTable:
+        return self._days("contacts", record(_CONTACT, agent_id=TEXT, resolved=FLAG))
 
     @cached_property
-    def repeats(self) -> VersionedTable:
-        schema = record(_CONTACT, earlier_interaction_id=TEXT, earlier_agent_id=TEXT)
-        return self._table("repeats", schema, ["interaction_id"])
+    def repeats(self) -> SplitTable:
+        return self._days("repeats", record(_CONTACT, earlier_interaction_id=TEXT, earlier_agent_id=TEXT))
 
     def apply(self, changes: Changes, number: int) -> None:
-        added = _dated(changes.added).withColumn("added_in", F.lit(number).cast(LONG))
-        self.contacts.append(number, added.sortWithinPartitions("day"), changes.withdrawn)
-        changed = _dated(changes.signed())
-        nearby = materialize(self._contacts_on(_journey_days(changed, -1, 0, 1)), "nearby")
-        repeats = after_resolution(nearby)
-        if changes.withdrawn is None:
-            # Only a pair with a new contact can be news, and everything between such a pair is nearby.
-            self.repeats.upsert(number, repeats.where(F.greatest("added_in", "earlier.added_in") == number))
-        else:
-            affected = _journey_days(changed, 0, 1)
-            cleared = among(nearby, affected).select("interaction_id").union(changes.withdrawn.select("interaction_id"))
-            self.repeats.upsert(number, among(repeats, affected), cleared)
+        changed = update_days(self.contacts, changes, number, [*JOURNEY, "start_time"])
+        affected = changed | {day + 1 for day in changed}
+        nearby = self.contacts.read(affected | {day - 1 for day in changed})
+        self.repeats.replace(number, after_resolution(nearby).where(F.col("day").isin(list(affected))), affected)
 
     def read(self) -> DataFrame:
-        return self.repeats.read()
-
-    def _contacts_on(self, journey_days: DataFrame) -> DataFrame:
-        """All stored contacts of those journeys on those days, and perhaps a few more."""
-        # Naming the days lets Parquet skip the stored contacts of all others.
-        (days,) = journey_days.agg(F.collect_set("day")).first()
-        return narrowed(self.contacts.read().where(F.col("day").isin(days)), journey_days).drop("delivery_id")
-
-
-def _journey_days(contacts: DataFrame, *days_later: int) -> DataFrame:
-    shifted = (contacts.select(*JOURNEY, (F.col("day") + days).alias("day")) for days in days_later)
-    return reduce(DataFrame.union, shifted)
-
-
-def _dated(facts: DataFrame) -> DataFrame:
-    """The facts that belong to a journey, with the number of their UTC `day`."""
-    day = F.floor(F.unix_seconds("start_time") / utc.DAY)
-    return facts.dropna(subset=[*JOURNEY, "start_time"]).withColumn("day", day)
+        return self.repeats.read().drop("day")
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

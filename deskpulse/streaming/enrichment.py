@@ -1,39 +1,76 @@
-"""Cleaning and enriching interactions as they arrive."""
+"""Cleaning and enriching interactions as they arrive, and the agent dashboard that follows the enriched table."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
+from deskpulse.functions import measures
 from deskpulse.operators.enrichment import enrich
-from deskpulse.schemas import ENRICHED_INTERACTIONS, LONG, record
+from deskpulse.schemas import ARRIVAL, ENRICHED_INTERACTIONS, INTERACTIONS, TEXT, record
 from deskpulse.sources.appended import AppendedTable
+from deskpulse.sources.by_team import follow_by_team
+from deskpulse.sources.replay import land_rows
+from deskpulse.sources.running_totals import RunningTotals
 from deskpulse.sources.workspace import materialize, new_folder
 from deskpulse.streaming.counting import Changes, FeedJob
 from deskpulse.streaming.live import replay_feed
 
+_STORED = record(ENRICHED_INTERACTIONS, ARRIVAL)
+
 
 class LiveEnrichment(FeedJob):
     """Appends each interaction's first delivery, enriched from the clean rosters, to a table split by team.
 
+    Clean interactions may be landed too. They have no time of arrival, so they come before any delivery of their id.
+
     The rosters are copied once, so they are not cleaned again on every refresh, and may be replaced
     while the job runs. It takes up the new ones when it is next started.
     """
 
     name = "live_interactions"
     only_appends = True
+    needs = INTERACTIONS.names[1:]
 
     def __init__(
         self, spark: SparkSession, folder: str, agents: DataFrame, supervisors: DataFrame, name: str | None = None
     ):
         super().__init__(spark, folder, name)
         self.agents, self.supervisors = materialize(agents, "agents"), materialize(supervisors, "supervisors")
-        schema = record(ENRICHED_INTERACTIONS, delivery_id=LONG)
-        self.table = AppendedTable(spark, f"{folder}/enriched", schema, split_by_team=True)
+        self.table = AppendedTable(spark, f"{folder}/enriched", _STORED, split_by_team=True)
 
     def apply(self, changes: Changes, number: int) -> None:
         self.table.append(number, enrich(changes.added, self.agents, self.supervisors), changes.withdrawn)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("delivery_id")
+        return self.table.read().drop(*ARRIVAL.names)
+
+
+class EnrichedDashboard(FeedJob):
+    """The agent dashboard over an enriched table: that of `LiveEnrichment`, or the one that the batch job stores.
+
+    It reads nothing but that table. An interaction counts once, although it has a row for each supervisor of its
+    team. An agent whose rows lie under several teams is shown with the one that holds most of them.
+    """
+
+    name = "enriched_agent_dashboard"
+    needs = ("agent_id", "team", "duration_seconds", "resolved")
+
+    @cached_property
+    def totals(self) -> RunningTotals:
+        return self._totals("dashboard", record(agent_id=TEXT, team=TEXT))
+
+    def deliveries(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
+        return follow_by_team(self.spark, landing_dir, _STORED, files_per_refresh)
+
+    def apply(self, changes: Changes, number: int) -> None:
+        self.totals.add(number, changes.signed().groupBy("agent_id", "team").agg(*measures.count_totals("weight")))
+
+    def read(self) -> DataFrame:
+        team = F.max(F.struct("num_interactions", "team"))["team"].alias("team")
+        per_agent = self.totals.read().groupBy("agent_id").agg(team, *measures.sum_totals())
+        return per_agent.select("agent_id", "team", *measures.dashboard_metrics())
 
 
 def stream_enrich_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +78,15 @@ def stream_enrich_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job = LiveEnrichment(spark, new_folder(spark, "live-enrichment"), data.agents(), data.supervisors())
     return replay_feed(job, data.feed())
+
+
+def stream_enriched_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the enriched interactions, append the feed's new ones, and return the dashboard that follows that table."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "live-enriched-dashboard")
+    enrichment = LiveEnrichment(spark, f"{folder}/enrichment", data.agents(), data.supervisors())
+    dashboard = EnrichedDashboard(spark, f"{folder}/dashboard")
+    for load in (data.interactions(), data.feed()):
+        land_rows(load, f"{folder}/landing")
+        enrichment.catch_up(f"{folder}/landing")
+        dashboard.catch_up(enrichment.table.rows_path)
+    return spark.table(dashboard.name)

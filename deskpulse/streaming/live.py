@@ -1,19 +1,23 @@
 """What all live jobs share: starting, catching up, resuming, and serving the result by name."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from deskpulse.functions import utc
 from deskpulse.functions.measures import TOTALS
-from deskpulse.session import SHUFFLE_PARTITIONS
+from deskpulse.schemas import LONG, record
+from deskpulse.session import SHUFFLE_PARTITIONS, partitions_for
+from deskpulse.sources.filesystem import size_in_bytes
 from deskpulse.sources.replay import feed_in_loads, land_rows
-from deskpulse.sources.running_totals import RunningTotals
-from deskpulse.sources.versioned import VersionedTable
-from deskpulse.sources.workspace import is_single_machine, temporary_scratch
+from deskpulse.sources.running_totals import DailyTotals, RunningTotals
+from deskpulse.sources.split import SplitTable
+from deskpulse.sources.versioned import Snapshots
+from deskpulse.sources.workspace import temporary_scratch
 
 REFRESH_SECONDS = 10
 
@@ -36,12 +40,6 @@ STATE_SETTINGS = {
     # Counting costs a lookup before every write.
     COUNT_STATE_ROWS: "false",
 }
-# On a local disk, the default manager starts several processes for every checkpoint file that it renames.
-_SINGLE_MACHINE_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
 
 
 class LiveJob(ABC):
@@ -49,12 +47,13 @@ class LiveJob(ABC):
 
     A new instance on the same folder resumes where the last one stopped. The current result is
     returned by `read`, and can be queried in SQL as the temporary view `name`. That view follows
-    every refresh, except in jobs that only append, where listing the whole table each time would
-    come to cost more than the refresh.
+    every refresh. Jobs that only append have none while they run, since listing the whole table
+    each time would come to cost more than the refresh.
     """
 
     name: str
     only_appends = False
+    output_mode = "update"
     state_settings: Mapping[str, str] = STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
@@ -64,7 +63,10 @@ class LiveJob(ABC):
         self, landing_dir: str, refresh_seconds: float = REFRESH_SECONDS, files_per_refresh: int | None = None
     ) -> StreamingQuery:
         """Follow `landing_dir` until the caller stops the returned query."""
-        self.serve()
+        if self.only_appends:
+            self.spark.catalog.dropTempView(self.name)
+        else:
+            self.serve()
         interval = f"{round(refresh_seconds * 1000)} milliseconds"
         return self._launch(landing_dir, files_per_refresh, serving=not self.only_appends, processingTime=interval)
 
@@ -91,8 +93,14 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last completed refresh."""
 
-    def _table(self, part: str, schema: StructType, key: Sequence[str]) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{part}", schema, key, kept_versions=KEPT_REFRESHES)
+    def _snapshots(self, part: str, schema: StructType) -> Snapshots:
+        return Snapshots(self.spark, f"{self.folder}/{part}", schema, KEPT_REFRESHES)
+
+    def _days(self, part: str, schema: StructType) -> SplitTable:
+        return SplitTable(self.spark, f"{self.folder}/{part}", record(schema, day=LONG), "day", KEPT_REFRESHES)
+
+    def _daily_totals(self, part: str, key: StructType, time: str) -> DailyTotals:
+        return DailyTotals(self.spark, f"{self.folder}/{part}", key, utc.day_number(time), KEPT_REFRESHES)
 
     def _totals(self, part: str, key: StructType, sums: StructType = TOTALS) -> RunningTotals:
         return RunningTotals(self.spark, f"{self.folder}/{part}", key, sums, KEPT_REFRESHES)
@@ -104,14 +112,21 @@ class LiveJob(ABC):
             if serving:
                 self.serve()
 
-        writer = self.stream(landing_dir, files_per_refresh).writeStream.outputMode("update").foreachBatch(sink)
-        writer = writer.queryName(self.name).trigger(**trigger)
-        return start_stream(self.spark, writer, f"{self.folder}/checkpoint", self.state_settings)
+        writer = self.stream(landing_dir, files_per_refresh).writeStream.outputMode(self.output_mode)
+        writer = writer.foreachBatch(sink).queryName(self.name).trigger(**trigger)
+        return start_stream(self.spark, writer, landing_dir, f"{self.folder}/checkpoint", self.state_settings)
 
 
 def start_stream(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, settings: Mapping[str, str] = STATE_SETTINGS
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    landing_dir: str,
+    checkpoint_dir: str,
+    settings: Mapping[str, str] = STATE_SETTINGS,
 ) -> StreamingQuery:
+    """State keeps the partitions of its first start. Unless the session sets them, they suit what has landed."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        settings = {**settings, SHUFFLE_PARTITIONS: str(partitions_for(spark, size_in_bytes(spark, landing_dir)))}
     with _default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint_dir).start()
 
@@ -145,12 +160,7 @@ def replay_feed(job: LiveJob, feed: DataFrame) -> DataFrame:
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
-    defaults = {**defaults, **(_SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else {})}
     settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    if is_single_machine(spark):
-        # Every partition has its own state store. On one machine, more of them than cores is only overhead.
-        partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        settings[SHUFFLE_PARTITIONS] = str(partitions)
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -17,13 +17,14 @@ from pyspark.sql.streaming.listener import (
 
 from deskpulse.dataset import Dataset
 from deskpulse.functions import measures
-from deskpulse.functions.labels import has_mandatory_ids
 from deskpulse.operators.totals import agent_totals
 from deskpulse.schemas import DOUBLE, LONG, TEXT, TIME, record
 from deskpulse.sources.appended import AppendedTable
+from deskpulse.sources.landing import ARRIVALS
+from deskpulse.sources.replay import feed_in_loads
 from deskpulse.sources.workspace import new_folder
 from deskpulse.streaming.counting import Changes, FeedJob
-from deskpulse.streaming.live import COUNT_STATE_ROWS, STATE_SETTINGS, LiveJob, replay_feed
+from deskpulse.streaming.live import COUNT_STATE_ROWS, LiveJob, replay
 
 SERVICE_METRICS = record(
     refresh_no=LONG,
@@ -32,27 +33,26 @@ SERVICE_METRICS = record(
     processing_seconds=DOUBLE,
     records_per_second=DOUBLE,
     latency_seconds=DOUBLE,
+    feed_lag_seconds=DOUBLE,
     freshness_seconds=DOUBLE,
     complete_pct=DOUBLE,
     state_rows=LONG,
     state_bytes=LONG,
 )
 
-_ARRIVALS = "arrivals"
 _RECORDING_TIMEOUT_SECONDS = 300
 
 
 class MetricsRecorder(StreamingQueryListener):
     """While entered, adds a row to `table`, in the job's folder, for each refresh of `job` that had records.
 
-    Any job gives `processing_seconds`, `records_per_second` and the `state_bytes` it holds in memory.
-    The other figures cost some speed, and are null unless the job is a `MonitoredDashboard`:
-
     - `latency_seconds` is how long the refresh's oldest file waited from landing to being shown.
-    - `freshness_seconds` is the age, by `ingested_at`, of the refresh's newest record when it was
-      shown. In a replay that is the age of the history.
-    - `complete_pct` is the share of its records with both mandatory ids.
-    - `state_rows` is the number of entries in the state store.
+    - `feed_lag_seconds` is how long before the refresh's last arrival its newest interaction had ended, by the
+      feed's own clock. It is null for inputs without times of arrival.
+    - `freshness_seconds` is how far the result is behind the desk as it is shown: that lag, plus the time since the
+      newest file landed. Each part is taken on one clock, so a replay shows what the job would have achieved live.
+    - `complete_pct` is the share of its records with both mandatory ids; null for CSV files.
+    - `state_rows` and `state_bytes` are the entries of the state store, and what it holds in memory.
 
     Start and stop the job inside the block. Leaving it waits until all refreshes are stored.
     """
@@ -64,6 +64,7 @@ class MetricsRecorder(StreamingQueryListener):
         self._failure: Exception | None = None
 
     def __enter__(self) -> Self:
+        self.job.state_settings = {**self.job.state_settings, COUNT_STATE_ROWS: "true"}
         self.job.spark.streams.addListener(self)
         return self
 
@@ -100,27 +101,16 @@ class MetricsRecorder(StreamingQueryListener):
 
 
 class MonitoredDashboard(FeedJob):
-    """The agent dashboard over the feed, corrections included, which observes its arrivals for a `MetricsRecorder`."""
+    """The agent dashboard over the feed, corrections included."""
 
     name = "monitored_agent_dashboard"
     counts = "last"
     needs = ("agent_id", "duration_seconds", "resolved")
-    state_settings = STATE_SETTINGS | {COUNT_STATE_ROWS: "true"}
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
         super().__init__(spark, folder, name)
         self.totals = self._totals("dashboard", record(agent_id=TEXT))
 
-    def deliveries(self, landing_dir: str, files_per_refresh: int | None) -> DataFrame:
-        landed = super().deliveries(landing_dir, files_per_refresh).select("*", "_metadata.file_modification_time")
-        return landed.observe(
-            _ARRIVALS,
-            F.count("*").alias("records"),
-            F.count_if(has_mandatory_ids()).alias("complete"),
-            F.min("file_modification_time").cast("double").alias("oldest_landed"),
-            F.max("ingested_at").cast("double").alias("newest_ingested"),
-        )
-
     def apply(self, changes: Changes, number: int) -> None:
         self.totals.add(number, agent_totals(changes.signed(), weight="weight"))
 
@@ -131,28 +121,27 @@ class MonitoredDashboard(FeedJob):
 def _describe(spark: SparkSession, progress: StreamingQueryProgress) -> DataFrame:
     seconds = progress.durationMs["triggerExecution"] / 1000
     shown_at = datetime.fromisoformat(progress.timestamp).timestamp() + seconds
+    arrivals = progress.observedMetrics[ARRIVALS].asDict()
     values = {
         "refresh_no": progress.batchId,
         "refreshed_at": shown_at,
-        "records": progress.numInputRows,
+        "records": arrivals["records"],
         "processing_seconds": seconds,
-        "records_per_second": progress.numInputRows / seconds,
+        "records_per_second": arrivals["records"] / seconds,
+        "latency_seconds": shown_at - arrivals["oldest_landed"],
+        "feed_lag_seconds": arrivals.get("feed_lag"),
+        "freshness_seconds": shown_at - arrivals["newest_landed"] + (arrivals.get("feed_lag") or 0),
+        "complete_pct": arrivals["complete"] * 100 / arrivals["records"] if "complete" in arrivals else None,
+        "state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),
         "state_bytes": sum(operator.memoryUsedBytes for operator in progress.stateOperators),
     }
-    if arrivals := progress.observedMetrics.get(_ARRIVALS):
-        values |= {
-            "latency_seconds": shown_at - arrivals.oldest_landed,
-            "freshness_seconds": shown_at - arrivals.newest_ingested,
-            "complete_pct": arrivals.complete * 100 / arrivals.records,
-            "state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),
-        }
-    columns = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in SERVICE_METRICS]
+    columns = [F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in SERVICE_METRICS]
     return spark.range(1, numPartitions=1).select(columns)
 
 
-def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_service_metrics(spark: SparkSession, data_dir: str, refreshes: int = 7) -> DataFrame:
     """Replay the feed through the monitored dashboard and return the metrics of each refresh."""
     job = MonitoredDashboard(spark, new_folder(spark, "live-monitored"))
     with MetricsRecorder(job) as recorder:
-        replay_feed(job, Dataset(spark, data_dir).feed())
+        replay(job, feed_in_loads(Dataset(spark, data_dir).feed(), refreshes))
     return recorder.table.read()

@@ -49,7 +49,7 @@ class LiveHourlyMetrics(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, agents: DataFrame, name: str | None = None):
         super().__init__(spark, folder, name)
         self.agents = _roster_at_first_start(agents, folder)
-        self.totals = self._totals("hours", record(team=TEXT, hour_start=TIME))
+        self.totals = self._daily_totals("hours", record(team=TEXT, hour_start=TIME), "hour_start")
         self.set_aside = AppendedTable(
             spark, f"{folder}/set_aside", record(INTERACTIONS, ingested_at=TIME, delivery_id=LONG)
         )

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -116,5 +117,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_commit() -> Iterator[None]:
+    """Have the update in the block die when all its files are written, but its folder does not count yet."""
+    with mock.patch("deskpulse.sources.versioned.write_bytes", side_effect=OSError), pytest.raises(OSError):
+        yield
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -84,7 +84,7 @@ def test_a_live_job_can_catch_up_once(spark, tmp_path, capsys):
     main([*command, "--rosters", data, "--record-metrics"])
     assert printed_rows(capsys) == [["02", "1", "1.0", "1", "1", "1.0"]]
     (metrics,) = spark.read.parquet(f"{tmp_path}/job/service_metrics/rows").collect()
-    assert metrics.records == 1 and metrics.processing_seconds > 0 and metrics.latency_seconds is None
+    assert metrics.records == 1 and 0 < metrics.processing_seconds < metrics.latency_seconds < 600
 
 
 @pytest.mark.parametrize("request_to_stop", [signal.SIGINT, signal.SIGTERM])

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import among, apart_from, fits_broadcast, lookup, narrowed
+from deskpulse.operators.joins import fits_broadcast, lookup
 from deskpulse.operators.skew import BLOCK_ROWS_SETTING
 from tests.support import assert_same_rows, physical_plan, rows_of, settings
 
@@ -49,19 +49,9 @@ def test_a_large_dimension_is_shuffled_with_heavy_keys_spread_out(spark, rows, d
     assert max(row["count"] for row in per_task) < ROWS / 4
 
 
-@pytest.mark.parametrize("limits", [{}, NO_BROADCAST])
-def test_among_and_apart_from_match_null_and_never_multiply(spark, rows, dimension, limits):
-    keys = dimension.select(F.col("key").cast("int"))
-    with settings(spark, limits):
-        assert_same_rows(among(rows, keys), rows.where("key IS NULL OR key < 500"))
-        assert_same_rows(apart_from(rows, keys), rows.where("key >= 500"))
-
-
-def test_millions_of_keys_narrow_a_table_without_shuffling_it(spark):
-    keys, stored = spark.range(4_000_000), spark.range(3_900_000, 4_200_000)
-    assert not fits_broadcast(keys)
-    kept = narrowed(stored, keys)
-    assert physical_plan(kept).count("hashpartitioning") == 1
-    matches, others = kept.agg(F.count_if(F.col("id") < 4_000_000), F.count_if(F.col("id") >= 4_000_000)).first()
-    assert matches == 100_000 and 0 < others < 200_000 / 50
-    assert rows_of(apart_from(stored, keys).agg(F.count("*"), F.min("id"))) == [(200_000, 4_000_000)]
+def test_chained_lookups_probe_the_rows_they_started_from(spark, rows, dimension):
+    with settings(spark, NO_BROADCAST):
+        joined = rows
+        for step in range(3):
+            joined = lookup(joined, dimension.toDF("key", f"detail{step}"), ["key"], ["id"], keys_as_in=rows)
+        assert physical_plan(joined).count("SortMergeJoin") == 3

@@ -8,77 +8,86 @@ from pyspark.sql import functions as F
 
 from deskpulse import Dataset
 from deskpulse.jobs.corrections import InteractionStore, refresh_daily_totals, refresh_dashboard
-from deskpulse.jobs.transfers import merge_updates, move_interactions, roster_table, team_interactions_table
-from deskpulse.schemas import AGENT_UPDATES, FEED, LONG, TEXT, record
+from deskpulse.jobs.transfers import StoredRoster, TeamInteractions
+from deskpulse.schemas import AGENT_UPDATES, AGENTS, FEED, LONG, TEAM_INTERACTIONS, TEXT, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.replay import feed_in_loads
-from deskpulse.sources.versioned import VersionedTable
+from deskpulse.sources.split import SplitTable
+from deskpulse.sources.versioned import Snapshots
 from deskpulse.sql import sql_definition
-from tests.support import assert_same_rows, at, delivery, frame, interaction, rows_of, run_sql, settings
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    at,
+    delivery,
+    frame,
+    interaction,
+    physical_plan,
+    rows_of,
+    run_sql,
+    settings,
+    stop_before_commit,
+    stored_rows,
+)
 
 PAIR = record(key=TEXT, value=LONG)
+FIRST_ROWS = [("a", 1), ("b", 2), ("c", 2), ("d", None)]
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> VersionedTable:
-    table = VersionedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=3)
-    table.replace(0, frame(spark, [("a", 0), ("b", 0), ("b", 1), (None, 0)], PAIR))
+def table(spark, tmp_path) -> SplitTable:
+    table = SplitTable(spark, str(tmp_path), PAIR, "value")
+    table.replace(0, frame(spark, FIRST_ROWS, PAIR))
     return table
 
 
-def test_newer_rows_replace_all_rows_of_their_key(spark, table):
-    table.upsert(1, frame(spark, [("b", 2), (None, 2)], PAIR), cleared=frame(spark, [("a", 0), ("b", 0)], PAIR))
-    table.upsert(2, frame(spark, [(None, 3), (None, 4)], PAIR))
-    assert_same_rows(table.read(), [("b", 2), (None, 3), (None, 4)])
-    assert_same_rows(table.read(version=1), [("b", 2), (None, 2)])
-    assert_same_rows(table.read(keys=spark.sql("SELECT 'b' AS key")), [("b", 2)])
+def test_newer_rows_replace_their_whole_part_and_appended_ones_add_to_it(spark, table):
+    table.replace(1, frame(spark, [("e", 2), ("f", None)], PAIR), parts=[1, 2, 9])
+    table.append(2, frame(spark, [("g", None)], PAIR))
+    assert_same_rows(table.read(), [("e", 2), ("f", None), ("g", None)])
+    assert_same_rows(table.read([None, 1]), [("f", None), ("g", None)])
+    assert_same_rows(table.read(version=0), FIRST_ROWS)
 
 
 def test_a_version_is_written_once(spark, table):
-    for value in (1, 2):
-        table.upsert(1, frame(spark, [("a", value)], PAIR))
-    assert rows_of(table.read().where("key = 'a'")) == [("a", 1)]
+    for key in ("first try", "second try"):
+        table.replace(1, frame(spark, [(key, 1)], PAIR))
+    assert rows_of(table.read([1])) == [("first try", 1)]
 
 
 def test_an_update_counts_on_a_cluster_that_has_turned_success_markers_off(spark, table):
     with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
-        table.upsert(1, frame(spark, [("a", 1)], PAIR))
+        table.replace(1, frame(spark, [("a", 1)], PAIR))
     assert table.latest() == 1
 
 
-def test_an_update_that_stops_midway_is_invisible_and_can_be_repeated(spark, table, tmp_path):
-    before = rows_of(table.read())
+def test_an_update_that_stops_midway_is_invisible_and_can_be_repeated(spark, table):
     last_one_fails = "if(id = 79, raise_error('stop'), 1L) AS value"
     failing = spark.range(80, numPartitions=4).selectExpr("string(id) AS key", last_one_fails)
     with pytest.raises(SparkRuntimeException):
-        table.upsert(1, failing)
-    assert_same_rows(table.read(), before)
+        table.replace(1, failing)
+    with stop_before_commit():
+        table.replace(1, frame(spark, [("half", 1)], PAIR), parts=[2])
+    assert_same_rows(table.read(), FIRST_ROWS)
+    table.replace(1, frame(spark, [("whole", 3)], PAIR))
+    assert_same_rows(table.read(), [*FIRST_ROWS, ("whole", 3)])
 
-    # As if the process had died after its tasks committed, but before the job did.
-    table.upsert(1, frame(spark, [("half", 1)], PAIR))
-    next(tmp_path.glob("*1-changes/_SUCCESS")).unlink()
-    assert_same_rows(table.read(), before)
-    table.upsert(1, frame(spark, [("whole", 1)], PAIR))
-    assert_same_rows(table.read(), [*before, ("whole", 1)])
 
-
-def test_changes_are_compacted_into_a_plain_snapshot(spark, table, tmp_path):
-    for version in range(1, 4):
-        table.upsert(version, frame(spark, [("b", version)], PAIR))
-    expected = [("a", 0), ("b", 3), (None, 0)]
-    assert_same_rows(table.read(), expected)
-    assert_same_rows(spark.read.parquet(str(next(tmp_path.glob("*3-snapshot")))), expected)
-    assert len(table.superseded()) == 4
+def test_a_writer_removes_only_its_own_folders_and_only_those_out_of_use(spark, table, tmp_path):
+    writer = SplitTable(spark, table.path, PAIR, "value", kept_versions=2)
+    for version in range(1, 5):
+        writer.replace(version, frame(spark, [(str(version), 2), *[("lasting", 3)] * (version == 1)], PAIR))
+    kept = {(path.parent.name[-1], path.name[-1]) for path in tmp_path.glob("*/value=[23]")}
+    assert kept == {("0", "2"), ("1", "3"), ("3", "2"), ("4", "2")} and list(writer.folders()) == [0, 1, 3, 4]
+    assert_same_rows(writer.read(version=3), [("a", 1), ("3", 2), ("lasting", 3), ("d", None)])
 
 
-def test_a_writer_removes_only_its_own_folders_and_only_those_out_of_use(spark, table, tmp_path):
-    writer = VersionedTable(spark, table.path, PAIR, ["key"], compact_after=2, kept_versions=2)
-    for version in range(1, 7):
-        writer.upsert(version, frame(spark, [("b", version)], PAIR))
-    kept = ["0-snapshot", "4-snapshot", "5-changes", "6-changes", "6-snapshot"]
-    assert sorted(path.name[11:] for path in tmp_path.iterdir()) == kept
-    for version in (5, 6):
-        assert_same_rows(writer.read(version=version), [("a", 0), ("b", version), (None, 0)])
+def test_a_snapshot_replaces_everything(spark, tmp_path):
+    snapshots = Snapshots(spark, str(tmp_path), PAIR, kept_versions=2)
+    assert rows_of(snapshots.read()) == []
+    for version in range(3):
+        snapshots.replace(version, frame(spark, [("a", version)], PAIR))
+    assert rows_of(snapshots.read()) == [("a", 2)] and list(snapshots.folders()) == [1, 2]
 
 
 def test_an_unfinished_append_is_invisible_and_a_repeated_one_adds_nothing(spark, tmp_path):
@@ -101,8 +110,7 @@ def test_loads_may_come_backwards_twice_and_without_a_refresh_between(spark, awk
         if refreshed:
             refresh_dashboard(store)
 
-    merged = run_sql(sql_definition("upsert_interactions"), awkward_dir)
-    assert_same_rows(store.read().drop("change_type"), merged.drop_columns("change_type"))
+    assert_same_rows(store.read(), run_sql(sql_definition("upsert_interactions"), awkward_dir))
     assert_same_rows(refresh_dashboard(store), run_sql(sql_definition("refresh_agent_dashboard"), awkward_dir))
 
 
@@ -114,7 +122,30 @@ def test_a_correction_moves_its_contribution_and_rewrites_only_those_days(spark,
     assert rows_of(refresh_dashboard(store)) == [("a2", 2, 1.0, 2, 2, 1.0)]
     totals = refresh_daily_totals(store)
     assert sorted(row.start_date.day for row in totals.read().collect()) == [2, 5]
-    assert sorted(row.start_date.day for row in totals.table.read_changes(1).collect()) == [1, 2]
+    rewritten = sorted(int(path.name.removeprefix("day=")) for path in tmp_path.glob("days/*1/day=*"))
+    assert [at("1970-01-01", days=number).day for number in rewritten] == [1, 2]
+
+
+def test_a_row_that_is_changed_and_restored_is_unchanged(spark, tmp_path):
+    store = InteractionStore(spark, f"{tmp_path}/it's a store")
+    store.create(frame(spark, [interaction("i1")]))
+    with stop_before_commit():
+        store.merge(frame(spark, [delivery(9, interaction("lost"))], FEED))
+    for number, (agent, expected) in enumerate([("a2", "updated"), ("a1", "unchanged")]):
+        store.merge(frame(spark, [delivery(number, interaction("i1", agent))], FEED))
+        assert rows_of(store.read()) == [(*interaction("i1", agent), expected)]
+
+
+def test_merges_write_only_their_load_and_the_stored_table_is_never_shuffled(spark, sample_dir, tmp_path):
+    data = Dataset(spark, sample_dir)
+    InteractionStore(spark, str(tmp_path)).create(data.interactions())
+    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "13"}):
+        store = InteractionStore(spark, str(tmp_path))
+        for number in range(18):
+            store.merge(frame(spark, [delivery(number, interaction(f"new{number % 2}"))], FEED))
+        plans = [physical_plan(result) for result in (store.read(), store.signed_facts(18))]
+    assert all("Exchange" not in plan and "ShuffledHashJoin" in plan for plan in plans)
+    assert spark.read.parquet(*list(store.table.folders().values())[1:]).count() == 18
 
 
 def test_merging_into_nothing_is_an_error(spark, tmp_path):
@@ -122,38 +153,49 @@ def test_merging_into_nothing_is_an_error(spark, tmp_path):
         InteractionStore(spark, str(tmp_path)).merge(frame(spark, [], FEED))
 
 
-def teams_written(folder: Path, version: str) -> set[str]:
-    return {path.name for path in folder.glob(f"*/*{version}/team=*")}
+def teams_written(folder: Path, version: int) -> set[str]:
+    return {path.name for path in folder.glob(f"*/version=*{version}/team=*")}
 
 
 def test_a_move_empties_the_old_team_and_leaves_other_teams_alone(spark, tmp_path):
-    stored = team_interactions_table(spark, str(tmp_path))
+    stored = TeamInteractions(spark, str(tmp_path))
     rows = [(*interaction("i1", "a1"), "old"), (*interaction("i2", "a2"), "new"), (*interaction("i3", "a3"), "other")]
-    stored.replace(0, frame(spark, rows, stored.schema))
+    stored.create(frame(spark, rows, TEAM_INTERACTIONS))
     updates = frame(spark, [(1, at(), "a1", "Ann", "new", None), (2, at(), "a3", "Cy", "other", None)], AGENT_UPDATES)
 
-    movement = [("old", 1, 1, 0, 0), ("new", 1, 0, 1, 2), ("other", 1, 0, 0, 1)]
-    assert_same_rows(move_interactions(stored, updates), movement)
-    assert teams_written(tmp_path, "1-changes") == {"team=old", "team=new"}
-    assert [path.rpartition("-")[2] for path in stored.superseded()] == ["snapshot/team=new", "snapshot/team=old"]
-    assert move_interactions(stored, updates).agg(F.sum("moved_in")).first()[0] == 0
-    assert_same_rows(stored.read().select("interaction_id", "team"), [("i1", "new"), ("i2", "new"), ("i3", "other")])
+    assert_same_rows(stored.move(updates), [("old", 1, 1, 0, 0), ("new", 1, 0, 1, 2), ("other", 1, 0, 0, 1)])
+    assert teams_written(tmp_path, 1) == {"team=old", "team=new"}
+    assert [path[-10:] for path in stored.table.superseded()] == ["0/team=new", "0/team=old"]
+    assert stored.move(updates).agg(F.sum("moved_in")).first()[0] == 0
+    assert_same_rows(stored.table.read()["interaction_id", "team"], [("i1", "new"), ("i2", "new"), ("i3", "other")])
 
 
-def test_moved_interactions_end_up_where_a_rebuild_would_put_them(spark, awkward_dir, tmp_path):
-    data = Dataset(spark, awkward_dir)
+def newest_loads_first(spark, data_dir: str) -> list:
+    updates = sorted(stored_rows(data_dir, "agent_updates"), key=lambda row: row[1::-1], reverse=True)
+    return [frame(spark, updates[start : start + 40], AGENT_UPDATES) for start in range(0, len(updates), 40)]
+
+
+def test_moves_in_reverse_order_end_where_a_rebuild_would(spark, awkward_dir, tmp_path):
+    data, stored = Dataset(spark, awkward_dir), TeamInteractions(spark, str(tmp_path))
     teams = {row[0]: row[2] for row in rows_of(run_sql(sql_definition("upsert_agents"), awkward_dir))}
-    stored = team_interactions_table(spark, str(tmp_path))
-    stored.replace(0, data.interactions().join(data.agents(), "agent_id", "left"))
-    move_interactions(stored, data.agent_updates())
-    assert_same_rows(stored.read(), [(*row, teams.get(row[1])) for row in rows_of(data.interactions())])
-
-
-def test_merging_roster_updates_twice_gives_the_same_roster(spark, awkward_dir, tmp_path):
-    data, roster = Dataset(spark, awkward_dir), roster_table(spark, str(tmp_path))
-    roster.replace(0, data.agents().withColumn("change_type", F.lit("unchanged")))
-    for _ in range(2):
-        merge_updates(roster, data.agent_updates())
-    roster.compact()
+    stored.create(data.interactions().join(data.agents(), "agent_id", "left"))
+    for load in newest_loads_first(spark, awkward_dir):
+        stored.move(load)
+    assert_same_rows(stored.table.read(), [(*row, teams.get(row[1])) for row in rows_of(data.interactions())])
+
+
+def test_roster_updates_in_reverse_order_and_twice_equal_one_load(spark, awkward_dir, tmp_path):
+    data, roster = Dataset(spark, awkward_dir), StoredRoster(spark, str(tmp_path))
+    roster.create(data.agents())
+    for load in [*newest_loads_first(spark, awkward_dir), data.agent_updates()]:
+        roster.merge(load)
     assert_same_rows(roster.read(), run_sql(sql_definition("upsert_agents"), awkward_dir))
-    assert not teams_written(tmp_path, "2-changes")
+    assert roster.table.latest() == 4 and not teams_written(tmp_path, 4)
+
+
+def test_an_agent_who_moves_back_is_unchanged(spark, tmp_path):
+    roster = StoredRoster(spark, str(tmp_path))
+    roster.create(frame(spark, [("a1", "Ann", "home", None)], AGENTS))
+    for number, (team, expected) in enumerate([("away", "updated"), ("home", "unchanged")]):
+        roster.merge(frame(spark, [(number, at(), "a1", "Ann", team, None)], AGENT_UPDATES))
+        assert rows_of(roster.read()) == [("a1", "Ann", team, None, expected)]

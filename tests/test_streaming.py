@@ -8,14 +8,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from deskpulse import Dataset
-from deskpulse.schemas import AGENTS, FEED, INTERACTIONS
+from deskpulse.jobs.curate import store_enriched_interactions
+from deskpulse.schemas import AGENTS, FEED, INTERACTIONS, SUPERVISORS
 from deskpulse.sql import sql_definition
 from deskpulse.streaming.agent_dashboard import LiveAgentDashboard
 from deskpulse.streaming.alerts import ResolutionAlerts, UnclosedAlerts
 from deskpulse.streaming.customers import LiveRepeatContacts, LiveSessions
-from deskpulse.streaming.enrichment import LiveEnrichment
+from deskpulse.streaming.enrichment import EnrichedDashboard, LiveEnrichment
 from deskpulse.streaming.integrity import BatchIntegrity
 from deskpulse.streaming.live import LiveJob, stop_after_refresh
 from deskpulse.streaming.monitoring import MetricsRecorder, MonitoredDashboard, stream_service_metrics
@@ -32,6 +34,7 @@ from tests.support import (
     run_sql,
     settings,
     stored_rows,
+    write_tables,
 )
 
 FEED_JOBS: dict[str, Callable[[Dataset, str], LiveJob]] = {
@@ -166,6 +169,77 @@ def test_a_correction_is_taken_back_from_the_team_it_counted_for(spark, landing,
     assert rows_of(spark.table("supervisor_dashboard")) == [("t2", 1, None, 0, 1, 0.0)]
 
 
+def test_an_id_that_is_resent_without_end_leaves_state_and_journal_as_small(spark, landing, folder):
+    for number in range(40):
+        landing_dir = landing.add([delivery(number, interaction("hot", f"a{number}", resolution="note " * 999))])
+    job = MonitoredDashboard(spark, folder)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        job.catch_up(landing_dir, files_per_refresh=1)
+    states = (spark.read.load(f"{folder}/checkpoint", "statestore", batchId=number) for number in (10, 39))
+    first, last = (state.select(F.to_json("value")) for state in states)
+    assert len(str(rows_of(last))) == len(str(rows_of(first))) < 200
+    assert job.journal.read().count() == 1 and len(list(Path(folder).glob("journal/*/*/*.parquet"))) == 2
+    assert rows_of(job.read()) == [("a39", 1, 1.0, 0, 1, 0.0)]
+
+
+def test_a_clock_that_jumps_and_a_file_that_lands_twice_change_nothing(spark, landing, folder):
+    for minute, number in [(50, 1), (90, 3), (20, 2), (70, 4), (10, 4), (10, 5)]:
+        job = MonitoredDashboard(spark, folder)
+        job.open_shelf = lambda: F.lit(minute).cast("long")
+        job.catch_up(landing.add([delivery(number, interaction("i1", f"a{number}"))]))
+    assert rows_of(job.read()) == [("a5", 1, 1.0, 1, 1, 1.0)] and job.journal.read().count() == 1
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("report", ["stream_customer_sessions", "stream_repeat_contacts"])
+def test_a_load_opens_no_unrelated_day_even_to_withdraw_a_contact(spark, tmp_path, report):
+    landing, folder = Landing(tmp_path / f"{report}-landing"), tmp_path / report
+    history = [delivery(100 + n, interaction(f"i{n}", start=at(days=n))) for n in range(90)]
+    history += [delivery(200 + n, interaction(f"long{n}", "a2", "c2", at(days=43, hours=n / 2))) for n in range(200)]
+    load = [delivery(1, interaction("long100", "a3", "c1", at(days=45, hours=2)))]
+    data = Dataset(spark, write_tables(tmp_path / f"{report}-data", interaction_feed=history + load))
+    FEED_JOBS[report](data, str(folder)).catch_up(landing.add(history))
+
+    changed_day = (at(days=45) - at("1970-01-01")).days
+    files = folder.glob("*/*/day=*/*.parquet")
+    unrelated = {file: file.read_bytes() for file in files if abs(int(file.parent.name[4:]) - changed_day) > 1}
+    for file, content in unrelated.items():
+        # Corrupted on purpose, so that opening the file fails the job.
+        file.write_bytes(bytes(len(content)))
+    job = FEED_JOBS[report](data, str(folder))
+    job.catch_up(landing.add(load))
+    for file, content in unrelated.items():
+        file.write_bytes(content)
+    assert len(unrelated) > 170
+    assert_same_rows(job.read(), run_sql(sql_definition(report), data.folder))
+
+
+def test_the_dashboard_over_the_curated_table_equals_the_batch_dashboard(spark, awkward_dir, tmp_path, folder):
+    stored = store_enriched_interactions(spark, awkward_dir, str(tmp_path))
+    job = EnrichedDashboard(spark, folder)
+    job.catch_up(f"{tmp_path}/curated/interactions", files_per_refresh=9)
+    assert stored.count() > stored.select("interaction_id").distinct().count()
+    assert_same_rows(job.read().drop("team"), run_sql(sql_definition("agent_dashboard"), awkward_dir))
+
+
+def test_the_running_dashboard_takes_in_what_running_enrichment_appends(spark, landing, folder):
+    agents = frame(spark, [("a1", "Ann", "02", None)], AGENTS)
+    supervisors = frame(spark, [("s1", "Sam", "02", None), ("s2", "Sue", "02", None)], SUPERVISORS)
+    enrichment = LiveEnrichment(spark, f"{folder}/enrichment", agents, supervisors)
+    enrichment.catch_up(landing.add([interaction("stored")], INTERACTIONS))
+    dashboard = EnrichedDashboard(spark, f"{folder}/dashboard")
+    queries = [enrichment.start(str(landing.folder), 0.3), dashboard.start(enrichment.table.rows_path, 0.3)]
+    try:
+        assert not spark.catalog.tableExists(enrichment.name)
+        landing.add([delivery(8, interaction("stored", "a2")), delivery(9, interaction("new", resolution=None))])
+        wait_until(lambda: rows_of(spark.table(dashboard.name)) == [("a1", "02", 2, 1.0, 1, 2, 0.5)])
+        landing.add([delivery(1, interaction("new"))])
+        wait_until(lambda: rows_of(spark.table(dashboard.name)) == [("a1", "02", 2, 1.0, 2, 2, 1.0)])
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_late_and_open_interactions_are_set_aside(spark, landing, folder):
     job = LiveHourlyMetrics(spark, folder, frame(spark, [], AGENTS))
     arrivals = [
@@ -213,20 +287,30 @@ def test_a_return_is_flagged_when_the_resolution_arrives_after_it(spark, landing
 
 def test_service_metrics_account_for_every_delivery(spark, awkward_dir):
     started = time.time()
-    refreshes = stream_service_metrics(spark, awkward_dir).orderBy("refresh_no").collect()
+    refreshes = stream_service_metrics(spark, awkward_dir, refreshes=9).orderBy("refresh_no").collect()
     feed = stored_rows(awkward_dir, "interaction_feed")
     usable = [row[3] for row in feed if None not in row[3:5]]
-    newest_arrival = max(row[2] for row in feed).timestamp()
 
-    assert [refresh.refresh_no for refresh in refreshes] == [0, 1]
+    assert [refresh.refresh_no for refresh in refreshes] == list(range(9))
     assert sum(refresh.records for refresh in refreshes) == len(feed)
     assert sum(refresh.records * refresh.complete_pct / 100 for refresh in refreshes) == pytest.approx(len(usable))
     assert refreshes[-1].state_rows == len(set(usable))
-    for refresh in refreshes:
+    for batch_id, refresh in enumerate(refreshes, -2):
+        batch = [(row[2], row[7]) for row in feed if row[1] == batch_id]
+        lag = max(batch, key=lambda row: row[0])[0] - max(end for arrival, end in batch if end and end <= arrival)
+        assert refresh.feed_lag_seconds == pytest.approx(lag.total_seconds(), abs=0.001)
         assert refresh.records_per_second == pytest.approx(refresh.records / refresh.processing_seconds)
         assert 0 < refresh.processing_seconds <= refresh.latency_seconds <= time.time() - started + 1
         assert started < refresh.refreshed_at.timestamp() < time.time()
-        assert refresh.freshness_seconds >= refresh.refreshed_at.timestamp() - newest_arrival - 1
+        assert 0 < refresh.freshness_seconds - refresh.feed_lag_seconds < refresh.latency_seconds + 0.001
+
+
+def test_the_agent_dashboard_records_latency_and_freshness(spark, landing, folder):
+    job, started = LiveAgentDashboard(spark, folder), time.time()
+    with MetricsRecorder(job) as recorder:
+        job.catch_up(landing.add([interaction("i1")], INTERACTIONS))
+    (refresh,) = recorder.table.read().collect()
+    assert 0 < refresh.freshness_seconds == refresh.latency_seconds < time.time() - started + 1
 
 
 def test_a_running_dashboard_records_metrics_as_it_goes(spark, landing, folder):
