@@ -1,7 +1,8 @@
 """Reading the desk's CSV exports under their fixed schemas.
 
 Reading is lenient. Every non-blank line gives a row: missing and empty fields and unreadable times
-are null, and extra fields are dropped. A record never continues on the next line.
+are null, and extra fields are dropped. A record never continues on the next line, and only a line feed
+ends one: a carriage return before it is dropped, and any other is text.
 """
 
 from functools import reduce
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskpulse.functions.folders import unescape, value_in_path
 from deskpulse.functions.labels import is_blank
 from deskpulse.functions.utc import parse_iso
 from deskpulse.operators.joins import lookup
@@ -22,7 +24,13 @@ from deskpulse.sources.workspace import materialize
 _DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
 # A line that breaks off right after an opening quote. Spark's parser would take that quote for the field's text.
-_ENDS_ON_OPENING_QUOTE = r'\A(?:(?:"(?:\\.|[^"\\])*+"|(?!"))[^,]*+,)*+"\z'
+_ENDS_ON_OPENING_QUOTE = r'(?s)\A(?:(?:"(?:\\.|[^"\\])*+"|(?!"))[^,]*+,)*+"\z'
+
+# Spark's parser gives up on a line with too many fields. One of this many bytes or fewer can't have that many.
+_PARSER_LINE_BYTES = 20_000
+
+# A field: what stands in its quotes, if it opens with one, and what follows up to the comma.
+_FIELD = r'(?:"((?:\\.|[^"\\])*+\\?)"?)?+([^,]*+)'
 
 
 def time_columns(schema: StructType) -> list[str]:
@@ -37,11 +45,12 @@ def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     line = F.col("raw_line")
     is_cut_off = line.endswith('"') & line.rlike(_ENDS_ON_OPENING_QUOTE)
-    fields = F.from_csv(
+    parsed = F.from_csv(
         F.when(is_cut_off, F.concat(line, F.lit('"'))).otherwise(line),
         record(**dict.fromkeys(schema.names, TEXT), miscounted=TEXT).simpleString(),
         {**_DIALECT, "columnNameOfCorruptRecord": "miscounted"},
     )
+    fields = F.when(F.octet_length(line) <= _PARSER_LINE_BYTES, parsed).otherwise(_leading_fields(line, schema))
     # Through a generator, a line is parsed once however many later expressions look at its fields.
     return lines.where(~is_blank(line)).select("*", F.inline(F.array(fields)))
 
@@ -53,7 +62,7 @@ def with_parsed_times(fields: DataFrame, schema: StructType) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
     """Read a CSV file or a folder of them. A line of the column names is a row like any other, unless `header`."""
-    fields = with_fields(spark.read.text(path).toDF("raw_line"), schema)
+    fields = with_fields(spark.read.text(path, lineSep="\n").select(_raw_line()), schema)
     if header:
         fields = fields.where(~reduce(and_, (F.lower(name).eqNullSafe(name) for name in schema.names)))
     return with_parsed_times(fields.select(schema.names), schema)
@@ -64,8 +73,9 @@ def follow_csv(spark: SparkSession, folder: str, schema: StructType, files_per_r
 
     A large export may land in parts, inside a folder `file_name=<its name>`.
     """
-    lines = follow_folder(spark, folder, record(raw_line=TEXT), files_per_refresh, "text")
-    fields = with_fields(lines.withColumn("file_name", _export_name()), schema)
+    lines = follow_folder(spark, folder, record(value=TEXT), files_per_refresh, "text", lineSep="\n")
+    name = F.coalesce(F.nullif(value_in_path("file_name"), F.lit("")), unescape(F.col("_metadata.file_name")))
+    fields = with_fields(lines.select(_raw_line(), name.alias("file_name")), schema)
     return with_parsed_times(fields.select(*schema.names, "file_name"), schema)
 
 
@@ -77,11 +87,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     split = ["file_path", "file_block_start"]
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep="\n").select(
             *(F.col("_metadata")[name].alias(name) for name in split),
-            _unescape(F.col("_metadata.file_name")).alias("file_name"),
+            unescape(F.col("_metadata.file_name")).alias("file_name"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("raw_line"),
+            _raw_line(),
         ),
         "lines",
     )
@@ -95,11 +105,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lookup(lines, materialize(offsets, "splits"), split, ["serial"]).select("file_name", line_no, "raw_line")
 
 
-def _export_name() -> Column:
-    # Paths are URL-escaped, and the value in a folder's name is escaped once more.
-    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    return _unescape(F.when(folder != "", _unescape(folder)).otherwise(F.col("_metadata.file_name")))
+def _raw_line() -> Column:
+    line = F.col("value")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("raw_line")
+
+
+def _leading_fields(line: Column, schema: StructType) -> Column:
+    """What the parser would make of a line, without looking at the fields past the last of `schema`."""
 
+    def field(place: int) -> Column:
+        pattern = rf"(?s)\A(?:{_FIELD},){{{place}}}{_FIELD}"
+        quoted = F.regexp_replace(F.regexp_extract(line, pattern, 3), r'\\(["\\])', "$1")
+        return F.nullif(F.concat(quoted, F.regexp_extract(line, pattern, 4)), F.lit(""))
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    miscounted = F.when(~line.rlike(rf"(?s)\A(?:{_FIELD},){{{len(schema) - 1}}}{_FIELD}\z"), line).alias("miscounted")
+    return F.struct(*(field(place).alias(name) for place, name in enumerate(schema.names)), miscounted)

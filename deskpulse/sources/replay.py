@@ -13,16 +13,20 @@ from deskpulse.sources.tables import ENCODING
 
 _HASHES = 2**32
 
+# Reading drops one carriage return from the end of a line, so a line that ends in one of its own keeps it.
+_LINE_END = "\r\n"
+
 
 def restore_csv(lines: DataFrame, path: str) -> None:
     """Write archived CSV lines to a new folder of files."""
-    lines.select("raw_line").write.text(path)
+    lines.select("raw_line").write.text(path, lineSep=_LINE_END)
 
 
 def land_csv_files(lines: DataFrame, folder: str) -> None:
     """Add archived CSV files to a landing folder, each in parts under the `folder_value` of its name."""
     named_lines = lines.select(folder_value(F.col("file_name")).alias("file_name"), "raw_line")
-    named_lines.hint("rebalance", "file_name").write.mode("append").partitionBy("file_name").text(folder)
+    writer = named_lines.hint("rebalance", "file_name").write.mode("append").partitionBy("file_name")
+    writer.text(folder, lineSep=_LINE_END)
 
 
 def land_rows(rows: DataFrame, folder: str) -> None:

@@ -72,6 +72,10 @@ ODD_INTERACTION_LINES = [f"t{number},a1,c1,{time},{time},Billing,Resolved" for n
     'i16,a1,c1,,,Billing,"ends in a comma,"',
     'i17,a1,c1,,,"' + "long, " * 3000 + '","',
     "\t",
+    'i18,a1,c1,,,Billing,"x\ry"',
+    "i19,a1,c\r1,,,Billing,ends in a carriage return\r",
+    'i20,a1,c1,2023-12-18,,"Returns, \\"Exchanges\\"",Resolved' + ",x" * 100_000,
+    "," * 100_000,
 ]
 ODD_ROSTER_LINES = [
     "agent_id,name,team,hire_date",
@@ -80,6 +84,7 @@ ODD_ROSTER_LINES = [
     "a2,,2,2020-02-30",
     ",Nobody,02,",
     "a3,Short",
+    "a4,Wide,02,2020-01-01" + "," * 100_000,
     " ",
 ]
 
@@ -95,7 +100,7 @@ def split_fields(line: str) -> list[str | None]:
                 text += line[position]
                 position += 1
             position = min(position + 1, len(line))
-        rest = line[position:].split(",")[0]
+        rest = re.compile("[^,]*").match(line, position)[0]
         fields.append(text + rest or None)
         position += len(rest) + 1
     return fields
@@ -260,6 +265,14 @@ def test_a_broken_export_leaves_the_curated_tables_as_they_were(spark, tmp_path)
     assert [path.name for path in tmp_path.rglob("team=*")] == ["team=old"] * 4
 
 
+def test_a_line_is_split_alike_however_long_its_first_field_is(spark, tmp_path):
+    lines = [padding + line for line in ODD_INTERACTION_LINES if line.startswith("i") for padding in ("", "x" * 30_000)]
+    data_dir = write_tables(tmp_path, interactions_csv=[("one.csv", *numbered) for numbered in enumerate(lines)])
+    assert_same_rows(ingest_interactions_csv(spark, data_dir), expected_rows(data_dir, "interactions"))
+    reasons = [(number, reason) for number, line in enumerate(lines) if (reason := fault(line, "interactions"))]
+    assert_same_rows(quarantine_csv_lines(spark, data_dir).select("line_no", "reason"), reasons)
+
+
 def test_compressed_exports_and_byte_order_marks_are_read(spark, tmp_path):
     (tmp_path / "agents.csv.gz").write_bytes(gzip.compress("\ufeffa1,Zoë,02,\r\n".encode()))
     assert rows_of(read_csv(spark, str(tmp_path), AGENTS)) == [("a1", "Zoë", "02", None)]
