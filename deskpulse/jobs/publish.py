@@ -10,7 +10,7 @@ from deskpulse.operators.enrichment import enrich
 from deskpulse.plans.teams.performance import team_details, team_metrics
 from deskpulse.sources.by_team import read_by_team, write_by_team
 from deskpulse.sources.layout import Layout
-from deskpulse.sources.tables import PARQUET, save_named_table, write_table
+from deskpulse.sources.tables import PARQUET, save_named_table, warehouse_path, write_table
 from deskpulse.sources.workspace import new_folder
 
 # Interactions are summed per supervisor first, so the join never sees them one by one.
@@ -75,10 +75,13 @@ def detailed_team_report(spark: SparkSession, data_dir: str, output_dir: str | N
 def publish_team_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table_name: str = "team_performance"
 ) -> DataFrame:
-    """Create or replace the catalog table of team metrics, and return it as read by its name."""
+    """Create or replace the catalog table of team metrics, and return it as read by its name.
+
+    Its files lie in the warehouse, unless an `output_dir` is given.
+    """
     data = Dataset(spark, data_dir)
-    metrics = team_metrics(data.facts(), data.agents())
-    return save_named_table(metrics, table_name, _layout(spark, output_dir).report("team_performance"))
+    path = Layout(output_dir).report("team_performance") if output_dir else warehouse_path(spark, table_name)
+    return save_named_table(team_metrics(data.facts(), data.agents()), table_name, path)
 
 
 def _layout(spark: SparkSession, output_dir: str | None) -> Layout:

@@ -4,12 +4,15 @@ import pytest
 
 from deskpulse import Dataset
 from deskpulse.jobs.batch import dashboard_from_enriched
+from deskpulse.jobs.curate import agent_history, read_agent_interactions
 from deskpulse.jobs.publish import publish_team_performance, team_supervisor_report
 from deskpulse.operators.enrichment import enrich
 from deskpulse.plans.agents.dashboard import agent_dashboard
 from deskpulse.plans.teams.performance import team_coverage, team_details
 from deskpulse.schemas import ENRICHED_INTERACTIONS, SUPERVISORS
-from tests.support import assert_same_rows, at, frame, interaction, rows_of, write_tables
+from deskpulse.sources.layout import Layout
+from deskpulse.sources.workspace import temporary_scratch
+from tests.support import assert_same_rows, at, frame, interaction, rows_of, settings, write_tables
 
 HIRED = at("2020-05-01")
 
@@ -115,3 +118,27 @@ def test_publishing_replaces_the_named_table(spark, desk, sample_dir, tmp_path):
     publish_team_performance(spark, sample_dir, str(tmp_path), table_name="published_teams")
     publish_team_performance(spark, desk.folder, str(tmp_path), table_name="published_teams")
     assert_same_rows(spark.sql("SELECT team, num_interactions FROM published_teams"), [(None, 2), ("t1", 2), ("t2", 2)])
+
+
+def test_a_published_table_outlives_the_scratch_space(spark, desk):
+    for _ in range(2):
+        spark.sql("DROP TABLE IF EXISTS lasting_teams")
+        with temporary_scratch(spark):
+            publish_team_performance(spark, desk.folder, table_name="lasting_teams")
+    published = spark.table("lasting_teams")
+    assert published.count() == 3 and all("/warehouse" in path for path in published.inputFiles())
+
+
+def test_reading_one_agent_skips_the_row_groups_of_their_colleagues(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        interactions=[interaction(f"i{number}", f"a{number % 100}") for number in range(10_000)],
+        agents=[(f"a{number}", None, "t1", None) for number in range(99)],
+        supervisors=[("s1", "Sam", "t1", None), ("s2", "Sue", "t1", None)],
+    )
+    with settings(spark, {"parquet.block.size": "4096", "spark.sql.adaptive.enabled": "false"}):
+        history = read_agent_interactions(spark, data_dir, str(tmp_path), "a42")
+        assert [row[1:4] for row in history.collect()] == [("a42", "Unknown", "t1")] * 100
+    scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 200 <= scan.metrics().apply("numOutputRows").value() < 2000
+    assert {row[2:4] for row in agent_history(spark, Layout(str(tmp_path)), "a99").collect()} == {(None, None)}
