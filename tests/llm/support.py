@@ -39,7 +39,8 @@ INSULTS = ["zorbak", "zorbakish", "zorbaks", "quibnar", "vexwump"]
 
 
 def prose(rng: random.Random, n_words: int) -> str:
-    return " ".join(word + rng.choice("        .,").strip() for word in rng.choices(_VOCABULARY, _FREQUENCIES, k=n_words))
+    words = rng.choices(_VOCABULARY, _FREQUENCIES, k=n_words)
+    return " ".join(word + rng.choice([""] * 8 + [".", ","]) for word in words)
 
 
 def junk(rng: random.Random, n_words: int) -> str:

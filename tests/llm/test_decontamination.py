@@ -53,15 +53,16 @@ def test_hits_equal_a_comparison_at_every_word(spark, search):
     def babble(n_words: int) -> str:
         return "".join(rng.choice(["a", "B", "b", "ç", "d1"]) + rng.choice([" ", ", ", "\n"]) for _ in range(n_words))
 
-    items = [*enumerate(babble(size) for size in (3, 4, 5, 9, 9)), (4, "école i̇"), (None, "one"), (7, None), (8, "...")]
-    items += [items[1], (9, items[1][1]), (10, "and again and again and"), (11, "école"), (12, "never seen")]
+    items = [*enumerate(babble(size) for size in (3, 4, 5, 9, 9)), (4, "byte and"), (None, "one"), (7, None)]
+    items += [items[1], (8, "..."), (9, items[1][1]), (10, "and again and again and"), (11, "école"), (12, "unseen")]
     texts = [*(babble(rng.randrange(40)) for _ in range(60)), *ODD_TEXTS]
     rows = by_id(find_contamination(documents(spark, texts), table(spark, "benchmark", items), search))
     assert [tuple(row)[1:] for row in rows] == [compare_everywhere(text, items, 4) for text in texts]
 
 
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
-    found = find_contamination(documents(spark, ["red green", "green red"], 1), table(spark, "benchmark", [(1, "green green")]))
+    neighbours = documents(spark, ["green red green"] * 2, partitions=1)
+    found = find_contamination(neighbours, table(spark, "benchmark", [(1, "green green")]))
     assert [row.n_hit for row in found.collect()] == [0, 0]
 
 

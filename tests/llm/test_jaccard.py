@@ -78,7 +78,12 @@ def test_a_large_group_costs_one_comparison_per_member(spark, monkeypatch):
     rng, compared, overlaps = random.Random(1), [], jaccard.overlaps
     original = prose(rng, 150)
     texts = [*(edited(rng, original, 2) for _ in range(600)), *[original] * 600]
-    monkeypatch.setattr(jaccard, "overlaps", lambda pairs, sets: compared.append(pairs.count()) or overlaps(pairs, sets))
+
+    def counted_overlaps(pairs, sets):
+        compared.append(pairs.count())
+        return overlaps(pairs, sets)
+
+    monkeypatch.setattr(jaccard, "overlaps", counted_overlaps)
     found = near_duplicate_groups(documents(spark, texts))
     assert found.where("component_id = 0").count() == 1200 and sum(compared) < 700
 

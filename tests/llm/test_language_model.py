@@ -29,10 +29,11 @@ def test_counts_are_exact_for_broadcast_and_joined_tokens_alike(spark):
     assert 0 < len(model.network.frequent) <= 200 < model.rare_counts.count()
 
     counts = Counter(token for text in training for token in [*between_spaces(text), None])
+    mass = counts.total() + len(counts) + 1
     for row, text in zip(by_id(score_texts(documents(spark, scored), model)), scored, strict=True):
         own = [counts[token] for token in [*between_spaces(text), None]]
         assert (row.n_tokens, row.n_known) == (len(own), sum(count > 0 for count in own))
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in own))
+        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / mass) for c in own))
         assert -math.inf < row.score < 0
 
 

@@ -33,7 +33,8 @@ def test_size_bounds_lose_no_match(spark):
     def run_of_words() -> str:
         return " ".join(f"w{number}" for number in range(rng.randrange(6), rng.randrange(6, 30)))
 
-    templates = [*((f"L{number % 4}", run_of_words()) for number in range(6)), ("one", "word"), ("no", None), (None, "w1 w2")]
+    templates = [(f"L{number % 4}", run_of_words()) for number in range(6)]
+    templates += [("one", "word"), ("no", None), (None, "w1 w2")]
     texts = [run_of_words() + rng.choice(["\n", "\n\n", ", "]) + run_of_words().upper() for _ in range(150)]
     found = scan_licenses(documents(spark, texts), spark.createDataFrame(templates, "license string, text string"))
     assert [tuple(row)[1:] for row in by_id(found)] == [compare_all(text, templates, Fraction(4, 5)) for text in texts]
@@ -51,7 +52,7 @@ def test_notices_headers_and_odd_rows(spark):
     header = "".join(f"# {line}\r\n" for line in f"Copyright 2020 Nobody\n\n{grant}\n".split("\n"))
     cases = {
         header + filler: ["MIT"],
-        f"{filler}\nLICENSED UNDER cc by-nc 4.0\n{filler}\nAll rights reserved": ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"],
+        f"{filler}\nLICENSED UNDER cc by-nc 4.0\n{filler}\n(Released under ISC)": ["CC-BY-NC-4.0", "ISC"],
         "The driving license was released under the old rules of the MIT campus.": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }

@@ -22,7 +22,8 @@ def test_cells_leave_the_heap_by_summed_distance():
     rng = np.random.default_rng(0)
     first, second, query, sizes = rng.random((5, 2)), rng.random((7, 3)), rng.random(5), rng.integers(0, 3, 35)
     distances = [math.dist(query, [*one, *other]) for one in first for other in second]
-    assert list(Grid((first, second), sizes, 8).traverse(query)) == [cell for cell in np.argsort(distances) if sizes[cell]]
+    grid = Grid((first, second), sizes, block_rows=8)
+    assert list(grid.traverse(query)) == [cell for cell in np.argsort(distances) if sizes[cell]]
 
 
 def test_a_crowded_cell_is_spread_over_blocks_that_a_query_all_visits():
@@ -43,7 +44,8 @@ def test_the_measured_number_of_cells_reaches_the_recall(spark, spread, most_vis
     found = rows_of(search(index, embeddings.where("vec_id % 20 = 0"), n_cells))
     truth = brute_force(vectors, list(range(0, 3000, 20)), 10)
     assert index.grid.sizes.sum() == 3000 and n_cells < most_visited * len(index.grid.sizes)
-    assert len(found) == len(truth) and len({row[::2] for row in found} & {row[::2] for row in truth}) >= 0.93 * len(truth)
+    assert len(found) == len(truth)
+    assert len({row[::2] for row in found} & {row[::2] for row in truth}) >= 0.93 * len(truth)
 
 
 def test_visiting_all_cells_is_exact_with_ties_and_odd_rows(spark):

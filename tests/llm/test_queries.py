@@ -106,8 +106,8 @@ def test_the_shard_manifest_measures_utf8(spark, odd_dir):
 
 def test_checksums_cover_each_id_once(spark, odd_dir, tokenizer):
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in ODD_TEXTS[:-1]] * 3
-    covered = defaultdict(int)
-    for doc_id, start, length, checksum, doc_tokens, _, offset in sorted(rows_of(queries.packed_pieces(spark, odd_dir))):
+    pieces, covered = sorted(rows_of(queries.packed_pieces(spark, odd_dir))), defaultdict(int)
+    for doc_id, start, length, checksum, doc_tokens, _, offset in pieces:
         assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id])) and offset + length <= 2048
         assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
         covered[doc_id] += length

@@ -35,7 +35,8 @@ def test_neighbours_and_seeds_are_unrelated():
 def test_shard_and_slot_follow_from_the_rank_of_the_key(spark):
     with settings(spark, MANY_PARTITIONS):
         rows = by_id(assign_shards(table(spark, "documents", [(7 * n - 99, "") for n in range(500)], 5), 16, seed=4))
-    assert [(row.slot, row.shard) for row in rows] == [divmod(place, 16) for place in Permutation(500, 4)(np.arange(500))]
+    places = Permutation(500, seed=4)(np.arange(500))
+    assert [(row.slot, row.shard) for row in rows] == [divmod(place, 16) for place in places]
 
 
 def test_odd_rows_each_get_one_slot_however_they_are_partitioned(spark):

@@ -8,7 +8,18 @@ import pytest
 from deskpulse.llm.crf import fit_tagger, forward_backward
 from deskpulse.llm.toxicity import blame_words, fit_toxicity, keep_harmless, score_toxicity
 from deskpulse.llm.words import LETTERS, Words
-from tests.llm.support import INSULTS, ODD_TEXTS, by_id, documents, insulting, labels, letters, prose, table, with_clashes
+from tests.llm.support import (
+    INSULTS,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    insulting,
+    labels,
+    letters,
+    prose,
+    table,
+    with_clashes,
+)
 
 
 @pytest.fixture(scope="module")
