@@ -101,7 +101,8 @@ def build_index(embeddings: DataFrame, sample_rows: int = 20_000, block_rows: in
     """Index every usable row of `embeddings` (vec_id, embedding). The codebooks are fitted on at most `sample_rows`.
 
     A row is not usable if its id or vector is null, or the vector is zero, has a null or non-finite component or is
-    not of the most common length. Repeated rows count once. Other columns are ignored, and an index may be empty.
+    not of the most common length. Of usable rows with one id, that with the least vector counts. Other columns are
+    ignored, and an index may be empty.
     """
     usable = _usable(embeddings)
     commonest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -119,7 +120,7 @@ def build_index(embeddings: DataFrame, sample_rows: int = 20_000, block_rows: in
     def cell_of(vectors: pa.Array) -> pa.Array:
         return pa.array(shared.value.cells(_matrix(vectors, dimensions)))
 
-    entries = materialize(usable.distinct().withColumn("cell", cell_of("vector")), "index")
+    entries = materialize(_one_per_id(usable).withColumn("cell", cell_of("vector")), "index")
     counted = entries.groupBy("cell").count().toArrow()
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     return MultiIndex(Grid(codebooks, sizes, block_rows), entries)
@@ -155,8 +156,8 @@ def search(index: MultiIndex, queries: DataFrame, n_cells: int, k: int = 10) ->
     """query_id, rank (from 1), vec_id and distance of the `k` nearest entries in each query's `n_cells` nearest cells.
 
     A query visits more cells if those hold too few, so it gets fewer than `k` only from a smaller index. It never
-    finds its own id. Distances are exact, in double precision, and ties go to the smaller vec_id. Queries that aren't
-    usable (see `build_index`) get no rows. Rows with one id are one query or one entry, as near as their nearest.
+    finds its own id. Distances are exact, in double precision, and ties go to the smaller vec_id. Queries are taken as
+    `build_index` takes its rows, so those that aren't usable get none.
     """
     spark, dimensions = queries.sparkSession, index.grid.dimensions
     shared = spark.sparkContext.broadcast(index.grid)
@@ -182,7 +183,7 @@ def search(index: MultiIndex, queries: DataFrame, n_cells: int, k: int = 10) ->
             elif block == held:
                 yield from _rerank_block(entries, runs, dimensions, k)
 
-    queries = _usable(queries).where(F.size("vector") == dimensions).distinct()
+    queries = _one_per_id(_usable(queries).where(F.size("vector") == dimensions))
     visits = map_batches(queries, plan_visits, "vec_id long, vector array<double>, cells array<long>, block long")
     stored = index.entries.select("vec_id", "vector", F.array("cell"), block_of("cell", "vec_id"))
     by_block = (
@@ -191,8 +192,7 @@ def search(index: MultiIndex, queries: DataFrame, n_cells: int, k: int = 10) ->
         .repartition(int(spark.conf.get(SHUFFLE_PARTITIONS)), "block")
         .sortWithinPartitions("block", "is_query")
     )
-    found = map_batches(by_block, rerank, _FOUND).repartition("query_id").groupBy("query_id", "vec_id")
-    return _top(found.agg(F.min("distance").alias("distance")), k).select("query_id", "rank", "vec_id", "distance")
+    return _top(map_batches(by_block, rerank, _FOUND), k).select("query_id", "rank", "vec_id", "distance")
 
 
 def _rerank_block(
@@ -241,6 +241,10 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def _sample(rows: DataFrame, n_rows: int, most_rows: int) -> pa.Table:
     """Thinning the rows first keeps every partition from sending `most_rows` of its own to one task."""
     draw = F.xxhash64("vec_id", "vector")
@@ -249,6 +253,7 @@ def _sample(rows: DataFrame, n_rows: int, most_rows: int) -> pa.Table:
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
+    """Spark applies this limit before the shuffle too, so each task sends at most `k` rows per query."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
