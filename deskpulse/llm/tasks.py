@@ -27,6 +27,8 @@ SLICE_BYTES = 2**20
 _SMALL_BYTES_PER_CORE = 4 * 2**20
 _LEAST_TASK_BYTES = 2**19
 _STRIPE_BYTES = 2**17
+_ONE_LEVEL_BYTES = 64 * 2**30
+_FAN_IN = 1024
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _LIBRARY = Path(__file__).parents[1]
@@ -104,6 +106,7 @@ def sum_over_texts(
     """An array of fixed `shape` to which `add` has added the share of every text.
 
     Each task fills its own copy. The copies are cut into stripes and summed by other tasks, so only one is collected.
+    For a large input that takes two levels, or each stripe's task would hear from every other.
     """
     stripe_size = _STRIPE_BYTES // np.dtype(dtype).itemsize
     schema = "start long, stripe binary"
@@ -121,9 +124,12 @@ def sum_over_texts(
         stripe = sum(np.frombuffer(copy.as_buffer(), dtype) for batch in batches for copy in batch["stripe"])
         yield pa.record_batch({"start": [key[0].as_py()], "stripe": [stripe.tobytes()]})
 
-    stripes = map_batches(documents.select(whole_text()), fill, schema).groupBy("start").applyInArrow(add_up, schema)
+    stripes = map_batches(documents.select(whole_text()), fill, schema)
+    if estimated_bytes(documents) > _ONE_LEVEL_BYTES:
+        with_branch = stripes.withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
+        stripes = with_branch.groupBy("start", "branch").applyInArrow(add_up, schema)
     total = np.zeros(shape, dtype)
-    for row in stripes.toArrow().to_pylist():
+    for row in stripes.groupBy("start").applyInArrow(add_up, schema).toArrow().to_pylist():
         total.ravel()[row["start"] : row["start"] + stripe_size] = np.frombuffer(row["stripe"], dtype)
     return total
 

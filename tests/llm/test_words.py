@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -36,7 +37,11 @@ def test_slices_hold_every_text_once_and_a_long_one_alone():
     assert [(part.start, part.stop) for part in slices(texts, 4)] == [(0, 2), (2, 3), (3, 5), (5, 6)]
 
 
-def test_sums_cover_all_partitions_and_stripes(spark):
+@pytest.mark.parametrize("one_level_bytes", [0, 2**40])
+def test_sums_cover_all_partitions_and_stripes(spark, monkeypatch, one_level_bytes):
+    monkeypatch.setattr("deskpulse.llm.tasks._ONE_LEVEL_BYTES", one_level_bytes)
+    monkeypatch.setattr("deskpulse.llm.tasks._FAN_IN", 2)
+
     def add_lengths(texts, totals):
         np.add.at(totals, [len(text) for text in texts.to_pylist()], 1)
 
