@@ -8,13 +8,13 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in
 runs of `window` words; a shorter item is one phrase, and an item without words has none.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,18 +52,18 @@ class Phrases:
     def of(cls, benchmark: pa.Table, window: int) -> "Phrases":
         words = Words.of(benchmark["text"].combine_chunks(), LETTERS)
         codes, vocabulary = pd.factorize(words.hashes())
-        holders = defaultdict(list)
-        for item, own in enumerate(np.split(codes.astype(np.int32), words.bounds[1:-1])):
-            padded = np.pad(own, (0, max(window - len(own), 0)), constant_values=-1)
-            for start in range(len(padded) - window + 1 if len(own) else 0):
-                holders[padded[start : start + window].tobytes()].append(item)
-        phrases = np.frombuffer(b"".join(holders), np.int32).reshape(-1, window)
+        n_phrases = np.maximum(words.counts - window + 1, words.counts > 0)
+        starts = ranges(words.bounds[:-1], n_phrases)
+        items = words.owners[starts]
+        windows = sliding_window_view(np.pad(codes.astype(np.int32), (0, window)), window)[starts]
+        windows[np.arange(window) >= words.counts[items, None]] = -1
+        phrases, phrase_of_window, counts = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
         return cls(
             vocabulary=vocabulary,
             words=phrases,
             lengths=(phrases >= 0).sum(axis=1),
-            bounds=bounds_of([len(items) for items in holders.values()]),
-            items=np.array([item for items in holders.values() for item in items], np.int64),
+            bounds=bounds_of(counts),
+            items=items[np.argsort(phrase_of_window)],
             item_ids=benchmark["item_id"].combine_chunks(),
         )
 
