@@ -21,15 +21,19 @@ class Sample:
     texts: pa.Array
     labels: np.ndarray
     weights: np.ndarray
+    details: pa.Array
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, most_documents: int, most_bytes: int) -> Sample:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, most_documents: int, most_bytes: int, details: str | None = None
+) -> Sample:
     """Collect whole texts whose `label` is 0 or 1. Each class gets half of `most_documents` and of `most_bytes`.
 
     Hashes choose them, so the sample doesn't depend on the order or partitioning of rows. Copies of a text count once.
-    Rows with a null id or another label are not used.
+    Rows with a null id or another label are not used. `details` names a column of `labels` to bring along.
     """
-    labels = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("label").cast("int"))
+    detail = F.col(details) if details else F.lit(0)
+    labels = labels.select("doc_id", F.col("label").cast("int"), detail.alias("details")).dropna(subset="doc_id")
     negative, positive = (
         labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(most_documents // 2)
         for label in _CLASSES
@@ -37,12 +41,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most_documents: int
     drawn = (
         documents.select("doc_id", whole_text())
         .join(F.broadcast(negative.union(positive)), "doc_id")
-        .select("label", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size"), "text")
+        .select("label", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size"), "text", "details")
         .where(F.col("size") <= most_bytes // 2)
+        .groupBy("label", "draw", "size", "text")
+        .agg(F.max("details").alias("details"))
     )
     with temporary_scratch(documents.sparkSession):
-        drawn = materialize(drawn.distinct(), "labelled")
-        sizes = drawn.drop("text").orderBy("draw", "label").limit(most_documents).toArrow().to_pandas()
+        drawn = materialize(drawn, "labelled")
+        sizes = drawn.drop("text", "details").orderBy("draw", "label").limit(most_documents).toArrow().to_pandas()
         fitting = sizes[sizes.groupby("label")["size"].cumsum() <= most_bytes // 2]
         within = F.lit(False)
         for label, last in fitting.groupby("label")["draw"].max().items():
@@ -54,7 +60,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most_documents: int
     classes = table["label"].to_numpy()
     in_all = np.array(labels.select(*(F.count_if(F.col("label") == label) for label in _CLASSES)).first())
     weights = in_all[classes] / np.bincount(classes, minlength=2)[classes]
-    return Sample(table["text"].combine_chunks(), classes, weights / max(weights.sum(), 1))
+    weights /= max(weights.sum(), 1)
+    return Sample(table["text"].combine_chunks(), classes, weights, table["details"].combine_chunks())
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

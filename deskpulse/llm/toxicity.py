@@ -49,16 +49,24 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, most_documents: int = 8_000, most_bytes: int = 12 * 2**20
+    documents: DataFrame,
+    labels: DataFrame,
+    spans_column: str | None = None,
+    most_documents: int = 8_000,
+    most_bytes: int = 12 * 2**20,
 ) -> ToxicityModel:
     """Learn from a sample of the `documents` that `labels` marks 0 or 1: `most_documents` and `most_bytes` at most.
 
-    If no word can be blamed, as when there are no toxic examples, nothing is ever tagged.
+    `spans_column` names a column of `labels` with the start and end of the toxic spans, in characters. Without it,
+    words are labelled by `blame_words`. If no word is, as when there are no toxic examples, none is ever tagged.
     """
-    sample = labelled_sample(documents, labels, most_documents, most_bytes)
+    sample = labelled_sample(documents, labels, most_documents, most_bytes, spans_column)
     parts = list(slices(sample.texts, _BATCH_BYTES))
     batches = [Words.of(sample.texts[part], LETTERS) for part in parts]
-    tags = blame_words(batches, [sample.labels[part] == 1 for part in parts])
+    if spans_column:
+        tags = [_in_spans(words, sample.details[part]) for words, part in zip(batches, parts)]
+    else:
+        tags = blame_words(batches, [sample.labels[part] == 1 for part in parts])
     tagger = fit_tagger(list(zip(batches, tags)))
     summaries = [_summarise(words, tagger.marginals(words))[1] for words in batches]
     features = np.concatenate([np.empty((0, 3)), *summaries])
@@ -108,6 +116,16 @@ def blame_words(batches: Sequence[Words], toxic: Sequence[np.ndarray]) -> list[n
     ]
 
 
+def _in_spans(words: Words, spans: pa.ListArray) -> np.ndarray:
+    """Whether each word overlaps one of the spans of its text."""
+    starts, ends = words.characters(np.arange(len(words)), np.arange(len(words)))
+    tags = np.zeros(len(words), bool)
+    for first, end, own in zip(words.bounds, words.bounds[1:], spans.to_pylist()):
+        for span in own or ():
+            tags[first:end] |= (starts[first:end] < span["end"]) & (span["start"] < ends[first:end])
+    return tags
+
+
 def _forms_by_text(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words and stems of each `chosen` text, and that text."""
     wanted = chosen[words.owners]

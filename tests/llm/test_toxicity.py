@@ -56,6 +56,17 @@ def test_the_tagger_learns_from_labelled_words_that_context_matters():
     assert (marginals > 0.5).tolist() == [False] * 5 + [True] * 2 and tagger.chain[1] > 0
 
 
+def test_annotated_spans_decide_which_words_are_toxic(spark):
+    rows = documents(spark, [f"café {number} {'you muddy goose' if number % 2 else 'is open'}" for number in range(40)])
+    annotated = rows.selectExpr(
+        "doc_id",
+        "doc_id % 2 AS label",
+        "if(doc_id % 2 = 1, array(struct(instr(text, 'muddy') - 1 AS start, length(text) AS end)), NULL) AS marked",
+    )
+    (row,) = score_toxicity(documents(spark, ["you muddy goose"]), fit_toxicity(rows, annotated, "marked")).collect()
+    assert [span[:2] for span in row.spans] == [(4, 15)] and row.score > 0.5
+
+
 def test_the_rare_words_of_a_copied_toxic_text_are_not_blamed():
     rng = random.Random(1)
     copied = " ".join(f"{number}rare" for number in range(200)) + " zorbak"
