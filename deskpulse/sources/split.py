@@ -74,11 +74,9 @@ class SplitTable(NumberedFolders):
             superseded += [folder] if len(replaced) == len(self._listing(folder)) else replaced
         return superseded
 
-    def remove_superseded(self, version: int | None = None) -> list[str]:
-        changing = {number_of(path) for path in self.superseded(version) if path in self._own}
-        foreign = super().remove_superseded(version)
-        self._listings = {path: parts for path, parts in self._listings.items() if number_of(path) not in changing}
-        return foreign
+    def _remove(self, folder: str) -> None:
+        self._listings.pop(self._committed[number_of(folder)], None)
+        super()._remove(folder)
 
     def _listing(self, folder: str) -> dict[str, str]:
         """A committed folder gains no parts, so it is listed once."""

@@ -22,7 +22,8 @@ class NumberedFolders:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, kept_versions: int | None = None):
         self.spark, self.path, self.schema, self.kept_versions = spark, path, schema, kept_versions
-        self._committed: set[str] = set()
+        self._committed: dict[int, str] = {}
+        self._is_sole_writer = False
         self._own = OwnFolders()
 
     def latest(self) -> int:
@@ -31,10 +32,14 @@ class NumberedFolders:
 
     def folders(self, version: int | None = None) -> dict[int, str]:
         """The committed folders up to `version`, by their numbers, oldest first."""
-        listed = (f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name.startswith(_PREFIX))
-        committed = [path for path in listed if path in self._committed or exists(self.spark, f"{path}/{_MARKER}")]
-        self._committed = set(committed)
-        return {number_of(path): path for path in committed if version is None or number_of(path) <= version}
+        if not self._is_sole_writer:
+            self._look_for_folders()
+        return {number: path for number, path in self._committed.items() if version is None or number <= version}
+
+    def take_over(self) -> None:
+        """Promise that no other instance writes from now on, so that the folders need not be listed again."""
+        self._look_for_folders()
+        self._is_sole_writer = True
 
     def superseded(self, version: int | None = None) -> list[str]:
         """The folders that neither `version` nor a later one needs."""
@@ -46,9 +51,20 @@ class NumberedFolders:
         foreign = [folder for folder in superseded if folder not in self._own]
         for folder in superseded:
             if folder in self._own:
-                self._own.remove(self.spark, folder)
+                self._remove(folder)
         return foreign
 
+    def _look_for_folders(self) -> None:
+        known = set(self._committed.values())
+        listed = (f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name.startswith(_PREFIX))
+        committed = (path for path in listed if path in known or exists(self.spark, f"{path}/{_MARKER}"))
+        self._committed = {number_of(path): path for path in committed}
+
+    def _remove(self, folder: str) -> None:
+        self._own.remove(self.spark, folder)
+        if self._committed[number_of(folder)] == folder:
+            del self._committed[number_of(folder)]
+
     def _commit(self, version: int, write: Callable[[str], object], suffix: str = "") -> None:
         if version <= self.latest():
             return
@@ -56,6 +72,7 @@ class NumberedFolders:
         self._own.claim(self.spark, folder)
         write(folder)
         write_bytes(self.spark, f"{folder}/{_MARKER}", b"")
+        self._committed[version] = folder
         if self.kept_versions and version >= self.kept_versions:
             self.remove_superseded(version - self.kept_versions + 1)
 

@@ -1,5 +1,6 @@
 """Scratch space that every executor can reach, and that outlives any of them."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -30,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_single_machine(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="deskpulse-"))
+    temporary = tempfile.TemporaryDirectory(prefix="deskpulse-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

@@ -76,6 +76,7 @@ class CountingJob(LiveJob):
         if self.journal is None:
             entry = record(interaction_id=TEXT, fact=arrived.schema["fact"].dataType, shelf=LONG)
             self.journal = SplitTable(self.spark, f"{self.folder}/journal", entry, "shelf", _KEPT_JOURNALS)
+        self.journal.take_over()
         return arrived.unionByName(states, allowMissingColumns=True).withColumn("open_shelf", self.open_shelf())
 
     def refresh(self, batch: DataFrame, number: int) -> None:
