@@ -25,6 +25,7 @@ from deskpulse.sources.workspace import materialize, new_folder, temporary_scrat
 
 _OVERLAP_FRAGMENT_BITS = 3
 _PIVOT_GROWTH = 32
+_PAIRS_PER_SALT = 512
 
 
 def near_duplicate_groups(
@@ -55,12 +56,16 @@ def keep_one_per_group(
 
 
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """`pairs` of documents `one` and `other`, with their overlap: counted within each fragment, then summed."""
+    """`pairs` of a pivot and a holder, with their overlap: counted within each fragment, then summed.
+
+    A pivot's segments are copied once for each `salt` of its pairs, so that many tasks share a large group.
+    """
     segments = sets.select("doc_id", F.posexplode("segments")).where(F.size("col") > 0)
+    copies = pairs.select("pivot_id", "salt").distinct().join(segments.toDF("pivot_id", "fragment", "ones"), "pivot_id")
     return (
-        pairs.join(segments.toDF("one", "fragment", "ones"), "one")
-        .join(segments.toDF("other", "fragment", "others"), ["other", "fragment"])
-        .groupBy(*pairs.columns)
+        pairs.join(copies, ["pivot_id", "salt"])
+        .join(segments.toDF("holder_id", "fragment", "others"), ["holder_id", "fragment"])
+        .groupBy("pivot_id", "holder_id", "both_sizes")
         .agg(F.sum(F.size(F.array_intersect("ones", "others"))).alias("overlap"))
     )
 
@@ -156,7 +161,7 @@ def _link(sets: DataFrame, least_pct: int) -> DataFrame:
         if not open_lists["n"]:
             return groups
         similar = overlaps(_pairs(lists), sets).where(f"overlap * {100 + least_pct} >= both_sizes * {least_pct}")
-        links, found = write_measured(similar.select("one", "other"), new_folder(spark, "links"), n=F.count("*"))
+        links, found = write_measured(similar["pivot_id", "holder_id"], new_folder(spark, "links"), n=F.count("*"))
         if found["n"]:
             groups = connected_components(links.union(groups))
         waiting = lists.where("NOT is_pivot").select(*waiting.columns)
@@ -180,6 +185,7 @@ def _with_pivots(holders: DataFrame, n_pivots: int) -> DataFrame:
         .agg(
             F.max(F.struct("members", "component"))["component"].alias("largest"),
             (F.sum("members") - F.max("members")).alias("outsiders"),
+            F.ceil(F.sum("members") / _PAIRS_PER_SALT).alias("n_salts"),
             F.min("smallest").alias("smallest"),
             F.max("farthest").alias("farthest"),
             F.min("best")["node"].alias("best"),
@@ -190,7 +196,7 @@ def _with_pivots(holders: DataFrame, n_pivots: int) -> DataFrame:
     return (
         join_null_safe(holders, lists, ["shingle"], "inner")
         .where("smallest <= reach AND n_shingles <= farthest")
-        .select(*holders.columns, (drawn | (F.col("node") == F.col("best"))).alias("is_pivot"))
+        .select(*holders.columns, "n_salts", (drawn | (F.col("node") == F.col("best"))).alias("is_pivot"))
     )
 
 
@@ -199,13 +205,15 @@ def _pairs(lists: DataFrame) -> DataFrame:
     could_link = F.expr(
         "p.shingle = h.shingle AND p.component != h.component AND p.n_shingles <= h.reach AND h.n_shingles <= p.reach"
     )
+    once_per_two_pivots = F.expr("NOT h.is_pivot OR p.node < h.node")
     return (
         lists.alias("h")
-        .join(lists.where("is_pivot").alias("p"), could_link)
-        .selectExpr(
-            "least(p.node, h.node) AS one",
-            "greatest(p.node, h.node) AS other",
-            "p.n_shingles + h.n_shingles AS both_sizes",
+        .join(lists.where("is_pivot").alias("p"), could_link & once_per_two_pivots)
+        .groupBy(
+            F.col("p.node").alias("pivot_id"),
+            F.col("h.node").alias("holder_id"),
+            F.expr("p.n_shingles + h.n_shingles").alias("both_sizes"),
         )
-        .distinct()
+        .agg(F.max("p.n_salts").alias("n_salts"))
+        .withColumn("salt", F.pmod(F.xxhash64("holder_id"), "n_salts"))
     )
