@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from deskpulse.llm.tasks import bounds_of
+from deskpulse.llm.tasks import bounds_of, slices
 from deskpulse.llm.words import utf8
 
 # The more text is encoded at once, the fewer of its words are new.
@@ -39,6 +39,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one text after the other, each followed by `end_id`, and how many each has with it."""
         ids, bounds = self._encode_distinct_words(texts) if self._splits_at_spaces else self._encode_whole(texts)
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
     @cached_property
@@ -75,34 +76,44 @@ class Encoder:
 
     def _encode_distinct_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same ids as from whole texts, several times faster: each distinct word is encoded once."""
-        data, offsets = utf8(texts)
-        cuts = _word_ends(np.frombuffer(data, np.uint8), offsets)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
+        pieces, n_words = zip(*(_split(texts[part]) for part in slices(texts)))
+        words = pa.concat_arrays(pieces).dictionary_encode()
+        by_word = self._encode_each(words.dictionary)
+        ids, counts = [], []
+        for start, own in zip(bounds_of([len(piece) for piece in pieces]), n_words):
+            in_order = by_word.take(words.indices[start : start + own.sum()])
+            ids.append(in_order.flatten().to_numpy())
+            counts.append(np.diff(in_order.offsets.to_numpy()[bounds_of(own)]))
+        return np.concatenate(ids), bounds_of(np.concatenate(counts))
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Tokens cover the bytes without gaps, which tells where one word's ids end."""
         found = [np.empty(0, np.int32)]
-        for start in range(0, len(words.dictionary), _WORDS_PER_CALL):
-            some = words.dictionary[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             [encoding] = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
             found.append(np.array(encoding.ids, np.int32))
-        ids = np.concatenate(found)
-        word_bytes = bounds_of(pc.binary_length(words.dictionary).to_numpy())
-        by_word = pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), word_bytes), ids)
-        in_order = by_word.take(words.indices)
-        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        ids, word_bytes = np.concatenate(found), bounds_of(pc.binary_length(words).to_numpy())
+        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), word_bytes), ids)
 
     def __reduce__(self) -> tuple:
         """Send only the definition; a pickled tokenizer would forget how it treats special tokens."""
         return Encoder, (self.definition,)
 
 
-def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space or line feed after a character that is surely not white space.
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of `texts`, each with the white space before it, and how many each text has.
 
-    Those are the printable ASCII characters, and the two-byte ones from U+00C0 on.
+    A cut lies at each space or line feed after a character that is surely not white space: a printable ASCII one, or
+    a two-byte one from U+00C0 on.
     """
+    raw, offsets = utf8(texts)
+    data = np.frombuffer(raw, np.uint8)
     solid = (data > 0x20) & (data < 0x7F)
     solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = solid[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-    cuts[offsets] = True
-    return np.flatnonzero(cuts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = solid[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
+    return words, np.diff(np.searchsorted(cuts, offsets))
