@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.dataset import Dataset
+from deskpulse.jobs.concurrently import run_concurrently
 from deskpulse.operators.enrichment import enrich, with_agent, with_outcome
-from deskpulse.schemas import ENRICHED_INTERACTIONS
+from deskpulse.schemas import AGENTS, ENRICHED_INTERACTIONS
 from deskpulse.sources.by_team import read_by_team, read_one_team, write_by_team
 from deskpulse.sources.layout import Layout
 from deskpulse.sources.workspace import new_folder
@@ -49,21 +50,23 @@ def read_team_interactions(
 def agent_history(spark: SparkSession, layout: Layout, agent_id: str) -> DataFrame:
     """One agent's interactions from the stored enriched table, each once however many supervisors its team has.
 
-    The files are sorted by agent, so Parquet's statistics rule out all row groups and pages but those at the agent's
-    place in that order.
+    The stored roster tells which team's folder to open. Its files are sorted by agent, so Parquet's statistics rule
+    out all row groups and pages but those at the agent's place in that order.
     """
-    stored = read_by_team(spark, layout.enriched_interactions, ENRICHED_INTERACTIONS)
+    is_theirs = F.col("agent_id") == agent_id
+    (team,) = read_by_team(spark, layout.clean_agents, AGENTS).where(is_theirs).agg(F.max("team")).first()
+    own = read_one_team(spark, layout.enriched_interactions, ENRICHED_INTERACTIONS, team).where(is_theirs)
     who, what = ("interaction_id", "agent_id", "agent_name", "team"), ("customer_id", "start_time", "issue_type")
-    own = stored.where(F.col("agent_id") == agent_id)
     return own.select(*who, *what, "interaction_duration", "resolution_status").distinct()
 
 
 def read_agent_interactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, agent_id: str = "AG0000002"
 ) -> DataFrame:
-    """Store all enriched interactions, then fetch those of one agent without reading the others."""
+    """Store the roster and all enriched interactions, then fetch those of one agent without reading the others."""
     layout = _layout(spark, output_dir)
-    store_enriched_interactions(spark, data_dir, layout.base)
+    stores = store_clean_agents, store_enriched_interactions
+    run_concurrently(spark, stores, lambda store: store(spark, data_dir, layout.base))
     return agent_history(spark, layout, agent_id)
 
 

@@ -141,4 +141,5 @@ def test_reading_one_agent_skips_the_row_groups_of_their_colleagues(spark, tmp_p
         assert [row[1:4] for row in history.collect()] == [("a42", "Unknown", "t1")] * 100
     scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 200 <= scan.metrics().apply("numOutputRows").value() < 2000
+    assert scan.metrics().apply("numPartitions").value() == 1
     assert {row[2:4] for row in agent_history(spark, Layout(str(tmp_path)), "a99").collect()} == {(None, None)}
