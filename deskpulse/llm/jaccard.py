@@ -19,7 +19,6 @@ from deskpulse.llm.corpus import Carried, whole_text
 from deskpulse.llm.shingles import shared_shingles
 from deskpulse.llm.tasks import releasing_shuffles, spread
 from deskpulse.operators.joins import join_null_safe
-from deskpulse.session import SHUFFLE_PARTITIONS
 from deskpulse.sources.tables import write_table
 from deskpulse.sources.workspace import materialize, new_folder, temporary_scratch, write_measured
 
@@ -87,7 +86,7 @@ def _groups(documents: DataFrame, n_words: int, least_pct: int, fragment_bytes:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
     text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_fragments = max(text_bytes // fragment_bytes + 1, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    n_fragments = max(text_bytes // fragment_bytes + 1, spark.sparkContext.defaultParallelism)
 
     result_folder = new_folder(spark, "duplicate-groups")
     with temporary_scratch(spark), releasing_shuffles(spark):

@@ -21,7 +21,7 @@ _BLOCK_BYTES = 4 * 2**20
 # A posting is a document, a value and its kind: a shingle, one known to be shared, or the size of the document's set.
 _UNDECIDED, _SHARED, _SIZE = range(3)
 _POSTING_TYPES = {"doc_ids": np.int64, "values": np.uint64, "kinds": np.uint8}
-_PACKED = "part long, doc_ids binary, values binary, kinds binary"
+_PACKED = "part int, doc_ids binary, values binary, kinds binary"
 
 
 def shared_shingles(texts: DataFrame, n_words: int, least_pct: int, n_fragments: int) -> DataFrame:
@@ -65,8 +65,9 @@ def shared_shingles(texts: DataFrame, n_words: int, least_pct: int, n_fragments:
         in_order = lists(shingles[np.lexsort((shingles, owners))], owners, len(sizes))
         return pa.table({"doc_id": documents, "n_shingles": sizes, "shingles": in_order})
 
-    fragments = map_batches(texts, to_fragments, _PACKED).groupBy("part")
-    homes = fragments.applyInArrow(drop_unshared, _PACKED).groupBy("part")
+    # Each part gets a partition of its own. Hashing the parts would give some tasks several and others none.
+    fragments = map_batches(texts, to_fragments, _PACKED).repartitionById(n_fragments, "part").groupBy("part")
+    homes = fragments.applyInArrow(drop_unshared, _PACKED).repartitionById(n_fragments, "part").groupBy("part")
     return homes.applyInArrow(to_documents, "doc_id long, n_shingles long, shingles array<long>")
 
 
@@ -93,7 +94,7 @@ def _range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
 def _pack(parts: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One row for each part that gets postings, with their columns as raw arrays."""
     order = np.argsort(parts, kind="stable")
-    parts = parts[order].astype(np.int64)
+    parts = parts[order].astype(np.int32)
     starts = np.flatnonzero(np.diff(parts, prepend=-1))
     packed = {"part": parts[starts]}
     for (name, dtype), column in zip(_POSTING_TYPES.items(), columns, strict=True):
