@@ -42,8 +42,9 @@ class QualityModel:
     temperature: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        features = (pool(texts, self.vectors) - self.centre) / self.scale
-        return sigmoid(_forward(features, self.layers)[1] / self.temperature)
+        features = pool(texts, self.vectors)
+        logits = _forward((features - self.centre) / self.scale, self.layers)[1]
+        return sigmoid(logits / self.temperature) * features.any(axis=1)
 
 
 def fit_quality(
@@ -56,7 +57,7 @@ def fit_quality(
     """Learn word vectors from all `documents`, and the network from a sample of those that `labels` marks 0 or 1.
 
     The sample has at most `most_documents` texts and `most_bytes` bytes. A fifth of it only sets the temperature.
-    Without any labelled text, every score is 0.5.
+    Without any labelled text, every text with words scores 0.5.
     """
     vectors = word_vectors(documents)
     sample = labelled_sample(documents, labels, most_documents, most_bytes)
@@ -77,8 +78,8 @@ def fit_quality(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and score, the probability of label 1, for every row.
 
-    Whole texts are scored, however long. A null text scores as an empty one, whose features are all zero. Null and
-    repeated ids are passed on, other columns are ignored, and an empty table gives an empty result.
+    Whole texts are scored, however long. One that is null or has no words scores 0. Null and repeated ids are
+    passed on, other columns are ignored, and an empty table gives an empty result.
     """
     return spread(documents).select("doc_id", _score(documents, model).alias("score"))
 

@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "One",
-    "ÉCOLE École école İstanbul ß 日本語 🙂 no break é",
+    "ÉCOLE École école İstanbul ß 日本語 🙂 no\u00a0break e\u0301",
     "nul\x00byte and_under-score 12:30 [x] `y` {z}\x7f",
     "x" * 100_000,
     "x" * 99_999 + "y",

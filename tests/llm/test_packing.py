@@ -15,7 +15,7 @@ from tests.support import physical_plan, rows_of
 
 END, PAD = 50256, 0
 
-FRAGMENTS = [*"ab1.' \n\t\r\x0b\x1c\x85   　éß日🙂", "'s", "'ll", "the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"ab1.' \n\t\r\x0b\x1c\x85\u00a0\u2003\u2028\u3000éß日🙂", "'s", "'ll", "the", "  ", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=300)

@@ -56,13 +56,13 @@ def test_odd_rows_get_scores_and_keep_their_columns(spark, model):
     odd = [*enumerate(ODD_TEXTS), (50, good), (50, good), (None, good)]
     rows = with_clashes(table(spark, "documents", odd), "score")
     scores = [row.score for row in by_id(score_quality(rows, model))]
-    assert all(0 <= score <= 1 for score in scores) and scores[0] == pytest.approx(scores[1]) and min(scores[-3:]) > 0.5
+    assert all(0 <= score <= 1 for score in scores) and scores[:3] == [0, 0, 0] and min(scores[-3:]) > 0.5
     good_rows = [row for row, score in zip(by_id(rows), scores, strict=True) if score >= 0.5]
     assert by_id(keep_good(rows, model)) == good_rows
 
 
 def test_without_labels_every_score_is_a_half(spark):
-    rows = documents(spark, ["some text", None])
+    rows = documents(spark, ["some text", "$$$"])
     assert [row.score for row in score_quality(rows, fit_quality(rows, labels(spark, []))).collect()] == [0.5, 0.5]
 
 

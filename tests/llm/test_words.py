@@ -8,7 +8,7 @@ from deskpulse.llm.tasks import slices, sum_over_texts
 from deskpulse.llm.words import BETWEEN_SPACES, LETTERS, Words
 from tests.llm.support import ODD_TEXTS, between_spaces, documents, letters
 
-any_texts = st.lists(st.text(st.sampled_from("aAbZé日🙂 \n\x0b\x00.- "), max_size=40), max_size=6)
+any_texts = st.lists(st.text(st.sampled_from("aAbZé日🙂 \n\x0b\x00.-\u00a0"), max_size=40), max_size=6)
 
 
 @settings(deadline=None)
