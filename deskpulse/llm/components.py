@@ -7,14 +7,15 @@ task gets all the neighbours of a hub. Each iteration is written to the shared f
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.llm.tasks import store_counted
 from deskpulse.operators.joins import join_null_safe
-from deskpulse.sources.workspace import new_folder, write_measured
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int) -> DataFrame:
     """node and component, the least node that it can reach, for all nodes but those least ones.
 
     The two columns of `edges` are its ends, in any order. Loops and edges with a null end are ignored.
+    `n_edges` only sizes the writes; no step has more edges than the one before.
     """
     one, other = (edges[place] for place in range(2))
     edges = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy(F.when(lower == least, node).otherwise(lower).alias("node"), least.alias("lower"))
             .agg(F.bool_or(F.col("moved") | (lower != least)).alias("moved"))
         )
-        edges, step = write_measured(small_star, new_folder(edges.sparkSession, "stars"), moved=F.count_if("moved"))
+        edges, step = store_counted(small_star, "stars", n_edges, moved=F.count_if("moved"))
         if not step["moved"]:
             return edges.select("node", lower.alias("component"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from deskpulse.llm.components import connected_components
 from deskpulse.llm.corpus import Carried, whole_text
 from deskpulse.llm.shingles import shared_shingles
-from deskpulse.llm.tasks import releasing_shuffles, spread
+from deskpulse.llm.tasks import releasing_shuffles, spread, store_counted
 from deskpulse.operators.joins import join_null_safe
 from deskpulse.sources.tables import write_table
 from deskpulse.sources.workspace import materialize, new_folder, temporary_scratch, write_measured
@@ -64,7 +64,7 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         pairs.join(copies, ["pivot_id", "salt"])
         .join(segments.toDF("holder_id", "fragment", "others"), ["holder_id", "fragment"])
-        .groupBy("pivot_id", "holder_id", "both_sizes")
+        .groupBy(*pairs.columns)
         .agg(F.sum(F.size(F.array_intersect("ones", "others"))).alias("overlap"))
     )
 
@@ -93,7 +93,7 @@ def _groups(documents: DataFrame, n_words: int, least_pct: int, fragment_bytes:
         sets = materialize(shared_shingles(spread(texts), n_words, least_pct, n_fragments), "shingles")
         linkable = sets.where(F.size("shingles") > 0)
         copies = materialize(_copies(linkable), "copies")
-        groups = _link(materialize(_by_rarity(linkable.join(copies, "doc_id", "anti"), least_pct), "sets"), least_pct)
+        groups = _link(_by_rarity(linkable.join(copies, "doc_id", "anti"), least_pct), least_pct)
         result = (
             sets.join(copies, "doc_id", "left")
             .withColumn("node", F.coalesce("original", "doc_id"))
@@ -146,6 +146,7 @@ def _by_rarity(sets: DataFrame, least_pct: int) -> DataFrame:
 def _link(sets: DataFrame, least_pct: int) -> DataFrame:
     """node and component for the sets that are linked to an earlier one."""
     spark = sets.sparkSession
+    sets, sizes = write_measured(sets, new_folder(spark, "sets"), n_sets=F.count("*"), n_listed=F.sum(F.size("prefix")))
     # If this is the rarest shingle that two sets have in common, they share at most those from here on. That is
     # enough only for a partner of `reach` shingles or fewer.
     reach = F.expr(f"(n_shared - pos) * {100 + least_pct}L div {least_pct} - n_shingles")
@@ -153,20 +154,27 @@ def _link(sets: DataFrame, least_pct: int) -> DataFrame:
         F.col("col").alias("shingle"), F.col("doc_id").alias("node"), "n_shingles", reach.alias("reach")
     )
     groups = spark.range(1).select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    n_pivots = 0
+    n_pivots, n_listed = 0, sizes["n_listed"] or 0
     while True:
         labelled = waiting.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        lists, open_lists = write_measured(_with_pivots(labelled, n_pivots), new_folder(spark, "lists"), n=F.count("*"))
-        if not open_lists["n"]:
+        lists, still_open = store_counted(_with_pivots(labelled, n_pivots), "lists", n_listed)
+        if not (n_listed := still_open["n_rows"]):
             return groups
         similar = overlaps(_pairs(lists), sets).where(f"overlap * {100 + least_pct} >= both_sizes * {least_pct}")
-        links, found = write_measured(similar["pivot_id", "holder_id"], new_folder(spark, "links"), n=F.count("*"))
-        if found["n"]:
-            groups = connected_components(links.union(groups))
+        links, found = store_counted(similar.select("pivot_group", "holder_group"), "links", n_listed)
+        if found["n_rows"]:
+            merges = connected_components(links, found["n_rows"])
+            groups = store_counted(_merged(groups, merges), "groups", sizes["n_sets"])[0] if n_pivots else merges
         waiting = lists.where("NOT is_pivot").select(*waiting.columns)
         n_pivots = max(n_pivots, 1) * _PIVOT_GROWTH
 
 
+def _merged(groups: DataFrame, merges: DataFrame) -> DataFrame:
+    """Move the members of each group along with its first one."""
+    moved = groups.join(merges.toDF("component", "merged_into"), "component", "left")
+    return merges.union(moved.select("node", F.coalesce("merged_into", "component")))
+
+
 def _with_pivots(holders: DataFrame, n_pivots: int) -> DataFrame:
     """The holders that might still link to another group under their shingle, and whether each is a pivot.
 
@@ -211,8 +219,11 @@ def _pairs(lists: DataFrame) -> DataFrame:
         .groupBy(
             F.col("p.node").alias("pivot_id"),
             F.col("h.node").alias("holder_id"),
+            F.col("p.component").alias("pivot_group"),
+            F.col("h.component").alias("holder_group"),
             F.expr("p.n_shingles + h.n_shingles").alias("both_sizes"),
         )
         .agg(F.max("p.n_salts").alias("n_salts"))
         .withColumn("salt", F.pmod(F.xxhash64("holder_id"), "n_salts"))
+        .drop("n_salts")
     )

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from deskpulse.llm.corpus import whole_text
 from deskpulse.operators.joins import estimated_bytes
 from deskpulse.sources.filesystem import write_bytes
-from deskpulse.sources.workspace import shared_folder
+from deskpulse.sources.workspace import new_folder, shared_folder, write_measured
 
 # The arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 2**20
 
 _SMALL_BYTES_PER_CORE = 4 * 2**20
 _LEAST_TASK_BYTES = 2**19
+_ROWS_PER_WRITER = 200_000
 _STRIPE_BYTES = 2**17
 _ONE_LEVEL_BYTES = 64 * 2**30
 _FAN_IN = 1024
@@ -58,6 +59,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def store_counted(rows: DataFrame, label: str, n_input_rows: int, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Store a step of an iteration, and return it with its `n_rows` and `aggregates`.
+
+    Such steps shrink fast. Their writers follow `n_input_rows`, so that the last ones don't leave many tiny files.
+    """
+    few_files = rows.coalesce(n_input_rows // _ROWS_PER_WRITER + 1)
+    return write_measured(few_files, new_folder(rows.sparkSession, label), n_rows=F.count("*"), **aggregates)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action in the block when it ends, not at some later collection."""

@@ -105,4 +105,4 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     edges += [(rng.randrange(300, 500), rng.randrange(300, 500)) for _ in range(100)]
     expected = [(node, least) for node, least in least_reachable(range(500), edges).items() if node != least]
     ends = spark.range(1).select(F.inline(F.arrays_zip(*(F.lit(list(end)) for end in zip(*edges, (7, None))))))
-    assert_same_rows(connected_components(ends), expected)
+    assert_same_rows(connected_components(ends, len(edges)), expected)
