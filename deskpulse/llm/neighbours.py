@@ -27,6 +27,7 @@ from deskpulse.sources.workspace import materialize
 
 _FOUND = "query_id long, vec_id long, distance double"
 _ENTRIES_PER_CELL = 32
+_LEAST_BLOCK_ROWS = 128
 _MOST_CENTROIDS = 1024
 _DISTANCES_AT_ONCE = 2**21
 _QUERIES_AT_ONCE = 64
@@ -102,9 +103,9 @@ def build_index(embeddings: DataFrame, sample_rows: int = 20_000, block_rows: in
 
     A row is not usable if its id or vector is null, or the vector is zero, has a null or non-finite component or is
     not of the most common length. Of usable rows with one id, that with the least vector counts. Other columns are
-    ignored, and an index may be empty.
+    ignored, and an index may be empty. A small index gets blocks of under `block_rows`, so that all tasks share it.
     """
-    usable = _usable(embeddings)
+    spark, usable = embeddings.sparkSession, _usable(embeddings)
     commonest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     dimensions, n_rows = commonest or (0, 0)
     usable = usable.where(F.size("vector") == dimensions)
@@ -112,9 +113,10 @@ def build_index(embeddings: DataFrame, sample_rows: int = 20_000, block_rows: in
     n_centroids = min(math.isqrt(n_rows // _ENTRIES_PER_CELL) + 2, _MOST_CENTROIDS)
     codebooks = tuple(_k_means(half, n_centroids) for half in np.hsplit(sample, [dimensions // 2]))
     sizes = np.zeros(len(codebooks[0]) * len(codebooks[1]), np.int64)
+    block_rows = min(block_rows, max(n_rows // int(spark.conf.get(SHUFFLE_PARTITIONS)) + 1, _LEAST_BLOCK_ROWS))
 
-    ship_library(embeddings.sparkSession)
-    shared = embeddings.sparkSession.sparkContext.broadcast(Grid(codebooks, sizes[:0], block_rows))
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(Grid(codebooks, sizes[:0], block_rows))
 
     @F.arrow_udf("long")
     def cell_of(vectors: pa.Array) -> pa.Array:
@@ -189,7 +191,7 @@ def search(index: MultiIndex, queries: DataFrame, n_cells: int, k: int = 10) ->
     by_block = (
         visits.withColumn("is_query", F.lit(True))
         .union(stored.withColumn("is_query", F.lit(False)))
-        .repartition(int(spark.conf.get(SHUFFLE_PARTITIONS)), "block")
+        .repartitionById(int(spark.conf.get(SHUFFLE_PARTITIONS)), F.col("block").cast("int"))
         .sortWithinPartitions("block", "is_query")
     )
     return _top(map_batches(by_block, rerank, _FOUND), k).select("query_id", "rank", "vec_id", "distance")
