@@ -13,6 +13,8 @@ files are cut or ordered.
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions import utc
 from deskpulse.functions.measures import with_measures
+from deskpulse.jobs.concurrently import run_concurrently
 from deskpulse.operators.cleaning import with_mandatory_ids
 from deskpulse.schemas import ARRIVAL, FEED, INTERACTIONS, LONG, TEXT, record
 from deskpulse.sources.landing import follow_folder
@@ -109,8 +112,8 @@ class CountingJob(LiveJob):
         if seen["any_filed"]:
             entries = entries.groupBy("interaction_id").agg(self._pick("fact"), F.min("shelf")).toDF(*news.columns)
             changes = _compare(filed, news.dropna(subset="fact"))
-        self.journal.replace(number, entries, shelves, rebalance=len(shelves) > 1)
-        self.apply(changes, number)
+        file = partial(self.journal.replace, number, entries, shelves, rebalance=len(shelves) > 1)
+        run_concurrently(self.spark, [file, partial(self.apply, changes, number)], call)
 
     def _pick(self, column: str) -> Column:
         return F.min(column) if self.counts == "first" else F.max(column)

@@ -11,6 +11,7 @@ from deskpulse.operators.enrichment import enrich
 from deskpulse.schemas import ARRIVAL, ENRICHED_INTERACTIONS, INTERACTIONS, TEXT, record
 from deskpulse.sources.appended import AppendedTable
 from deskpulse.sources.by_team import follow_by_team
+from deskpulse.sources.filesystem import make_folder
 from deskpulse.sources.replay import land_rows
 from deskpulse.sources.running_totals import RunningTotals
 from deskpulse.sources.workspace import materialize, new_folder
@@ -39,6 +40,8 @@ class LiveEnrichment(FeedJob):
         super().__init__(spark, folder, name)
         self.agents, self.supervisors = materialize(agents, "agents"), materialize(supervisors, "supervisors")
         self.table = AppendedTable(spark, f"{folder}/enriched", _STORED, split_by_team=True)
+        # A dashboard may begin to follow the table before it has any rows.
+        make_folder(spark, self.table.rows_path)
 
     def apply(self, changes: Changes, number: int) -> None:
         self.table.append(number, enrich(changes.added, self.agents, self.supervisors), changes.withdrawn)

@@ -42,7 +42,7 @@ ODD_TEAMS = [
 _TEAMS = ODD_TEAMS + ["02", "North"] * 5
 _AGENTS = [f"a{number}" for number in range(30)] + ["", " ", "A1", "a1 ", None]
 _CUSTOMERS = [f"c{number}" for number in range(12)] + ["big"] * 10 + ["", None]
-_ISSUES = ["Billing"] * 8 + ["Refund"] * 2 + ["billing", "Billing ", "\tREFUND", "É", "é", "～", "😀", "", None]
+_ISSUES = ["Billing"] * 8 + ["Refund"] * 2 + ["billing", "Billing\u00a0", "\tREFUND", "É", "é", "～", "😀", "", None]
 _OUTCOMES = ["Resolved"] * 6 + ["Pending", "Abandoned", "Unresolved", "resolved", "Resolved ", "", "note " * 400, None]
 _DURATIONS = [0, 0.4, 1, 59.9, 300, 300, 1800, 3600, 7200, 86_400, 86_401, -90, None]
 _OFFSETS = [0, 0, 0, 5, 10, 15.000001, 0.7, 1800, 3600, 5400.000001, 43_200, 86_399]

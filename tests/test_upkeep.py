@@ -83,7 +83,8 @@ def tables(spark, tmp_path) -> ErasableInteractions:
 
 
 def stored_values(folder: Path) -> set[str]:
-    return {cell for file in data_files(folder) for row in rows_of(pq.ParquetFile(file).read()) for cell in row}
+    contents = (pq.ParquetFile(file).read(["customer_id", "resolution"]) for file in data_files(folder))
+    return {cell for content in contents for row in rows_of(content) for cell in row}
 
 
 def test_no_file_keeps_an_erased_row_and_no_figure_changes(spark, tables, tmp_path):

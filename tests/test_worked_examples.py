@@ -10,6 +10,7 @@ from datetime import date
 import pytest
 
 from deskpulse.catalog import all_queries
+from deskpulse.schemas import EXPORTS, TEXT
 from tests.support import assert_same_rows, at, delivery, interaction, write_tables
 
 BOT = "BOT-0001"
@@ -92,15 +93,30 @@ example(
 )
 example(
     "find_label_variants",
-    interactions=[interaction("i1", issue="É", resolution="resolved "), interaction("i2", issue="é")],
+    interactions=[interaction("i1", issue="É", resolution="resolved\u00a0"), interaction("i2", issue="é")],
     agents=[("a1", "", team, None) for team in ("T1", "\tt1", "\tt1")],
     expected=[
         ("resolution", "Resolved", "Resolved", 1),
-        ("resolution", "resolved ", "Resolved", 1),
+        ("resolution", "resolved\u00a0", "Resolved", 1),
         ("team", "T1", "\tt1", 1),
         ("team", "\tt1", "\tt1", 2),
     ],
 )
+example(
+    "profile_input_columns",
+    agents=[("", "é😀", None, at()), (" ", "é😀", None, at(days=1))],
+    expected=[
+        ("agents", "agent_id", 2, 0, 2, 2, 1, None, None),
+        ("agents", "name", 2, 0, 1, 0, 2, None, None),
+        ("agents", "team", 2, 2, 0, 0, None, None, None),
+        ("agents", "hire_date", 2, 0, 2, None, None, at(), at(days=1)),
+    ]
+    + [
+        (table, column.name, 0, 0, 0, 0 if column.dataType == TEXT else None, None, None, None)
+        for table in ("interactions", "supervisors")
+        for column in EXPORTS[table]
+    ],
+)
 example(
     "suggest_agent_id_fixes",
     interactions=[interaction("i1"), interaction("i2", " A1"), interaction("i3", " A1"), interaction("i4", "a2 ")],
@@ -520,6 +536,61 @@ example(
     interactions=[interaction(f"i{n}", seconds=n, issue=None) for n in (0, 10, 11, 12, 13, 20, 50, 51)],
     expected=[("i51", "a1", None, 51, 50)],
 )
+example(
+    "issue_volume_spikes",
+    interactions=[
+        interaction(f"{issue}{days}-{n}", issue=issue, start=at(days=days))
+        for issue, counts in {"just enough": {0: 3, 21: 7}, "just short": {7: 4, 21: 7}, "too soon": {20: 9}}.items()
+        for days, count in counts.items()
+        for n in range(count)
+    ],
+    expected=[("just enough", day(22), 7, 1.0, 1.0)],
+)
+
+# Stored tables and live jobs
+
+example(
+    "restate_daily_totals",
+    interactions=[interaction("moved"), interaction("retried", start=at(days=2))],
+    interaction_feed=[
+        delivery(1, unresolved("moved", start=at(days=1))),
+        delivery(2, interaction("moved", None)),
+        delivery(3, interaction("retried", "a2", start=at(days=3, seconds=-MICRO))),
+    ],
+    expected=[(day(1), 1, 0, 1, 0), (day(2), 0, 1, 0, 0)],
+)
+example(
+    "erase_customers",
+    interactions=[
+        interaction("request", issue="Data Request"),
+        unresolved("other matter"),
+        unresolved("kept version", customer="c2"),
+        unresolved("kept version", customer="c2", issue="Data Request"),
+    ],
+    expected=[
+        (*interaction("request", customer=None, issue="Data Request"), None),
+        (*interaction("other matter", customer=None, resolution=None), None),
+        (*unresolved("kept version", customer="c2"), None),
+    ],
+)
+example(
+    "stream_customer_sessions",
+    interaction_feed=[
+        delivery(n, interaction(f"i{n}", start=at(days=1, seconds=second)), batch_id=n % 2)
+        for n, second in enumerate([-3600, -1800, 0, 1800 + MICRO])
+    ],
+    expected=[("c1", at(hours=23), at(days=1), 3, 3), ("c1", *[at(days=1, seconds=1800 + MICRO)] * 2, 1, 1)],
+)
+example(
+    "stream_repeat_contacts",
+    interaction_feed=[
+        delivery(1, unresolved("a day later", start=at(days=1))),
+        delivery(2, unresolved("just over", start=at(days=1, seconds=MICRO))),
+        delivery(3, interaction("i2", "a2"), batch_id=2),
+        delivery(4, interaction("i1"), batch_id=2),
+    ],
+    expected=[("a day later", "c1", "Billing", at(days=1), "i2", "a2")],
+)
 
 
 @pytest.mark.side_by_side
