@@ -108,11 +108,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    return with_checksums(pack_documents(Corpus(spark, data_dir).documents(), Encoder.load(), END_ID))
+    return with_checksums(pack_documents(Corpus(spark, data_dir).documents(), Encoder.load(), END_ID)).drop("ids")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids, as little-endian 32-bit numbers, in place of the ids."""
+    """Packed pieces with the CRC-32 of their ids, as little-endian 32-bit numbers, for readers to verify."""
 
     @F.arrow_udf("long")
     def checksum(ids: pa.Array) -> pa.Array:
@@ -120,7 +120,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
         return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(ids.offsets.to_pylist())], pa.int64())
 
     return pieces.select(
-        "doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
