@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from deskpulse.llm import queries, sql
+from deskpulse.llm.__main__ import main
 from tests.llm.support import ODD_TEXTS, SCHEMAS, write_corpus
 from tests.support import assert_same_rows, rows_of
 
@@ -98,9 +99,10 @@ def test_neighbours_have_the_recall(spark, sample_dir):
     assert np.mean(hits) >= 0.9
 
 
-def test_the_shard_manifest_measures_utf8(spark, odd_dir):
+def test_the_command_line_saves_a_manifest_that_measures_utf8(spark, odd_dir, tmp_path):
     encoded = [(text or "").encode() for text in ODD_TEXTS[:-1] * 3]
-    manifest = queries.document_shards(spark, odd_dir).select("doc_id", "size", "text_crc32")
+    main(["document_shards", odd_dir, f"{tmp_path}/manifest"])
+    manifest = spark.read.parquet(f"{tmp_path}/manifest").select("doc_id", "size", "text_crc32")
     assert_same_rows(manifest, [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in enumerate(encoded)])
 
 
