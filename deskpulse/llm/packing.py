@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.corpus import whole_text
 from deskpulse.llm.prefix_sums import make_global
-from deskpulse.llm.tasks import bounds_of, map_batches, slices, spread
-from deskpulse.llm.tokenizer import ENCODING_BYTES, Encoder
+from deskpulse.llm.tasks import bounds_of, map_batches, spread
+from deskpulse.llm.tokenizer import Encoder
 from deskpulse.llm.words import utf8
 
 
@@ -36,14 +36,14 @@ def pack_documents(documents: DataFrame, encoder: Encoder, end_id: int, sequence
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
-            for part in slices(batch["text"], ENCODING_BYTES):
-                ids, counts = shared.value.encode(batch["text"][part], end_id)
+            doc_ids = batch["doc_id"]
+            for ids, counts in shared.value.encode(batch["text"], end_id):
                 bounds = bounds_of(counts)
                 raw = [own.tobytes() for own in np.split(ids.astype(stored_as), bounds[1:-1])]
                 yield pa.record_batch(
-                    {"doc_id": batch["doc_id"][part], "position": total + bounds[:-1], "weight": counts, "raw": raw}
+                    {"doc_id": doc_ids[: len(counts)], "position": total + bounds[:-1], "weight": counts, "raw": raw}
                 )
-                total += len(ids)
+                total, doc_ids = total + len(ids), doc_ids[len(counts) :]
 
     @F.arrow_udf("array<int>")
     def as_ids(raw: pa.Array) -> pa.Array:

@@ -116,7 +116,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
     @F.arrow_udf("long")
     def checksum(ids: pa.Array) -> pa.Array:
-        values = ids.values.to_numpy().astype("<u4")
+        values = ids.values.to_numpy().astype("<i4", copy=False)
         return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(ids.offsets.to_pylist())], pa.int64())
 
     return pieces.select(

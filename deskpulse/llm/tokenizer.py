@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -16,7 +17,7 @@ from deskpulse.llm.tasks import bounds_of, slices
 from deskpulse.llm.words import utf8
 
 # The more text is encoded at once, the fewer of its words are new.
-ENCODING_BYTES = 16 * 2**20
+_BLOCK_BYTES = 16 * 2**20
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _WORDS_PER_CALL = 512
@@ -36,11 +37,13 @@ class Encoder:
     def n_ids(self) -> int:
         return max(Tokenizer.from_str(self.definition).get_vocab().values()) + 1
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of one text after the other, each followed by `end_id`, and how many each has with it."""
-        ids, bounds = self._encode_distinct_words(texts) if self._splits_at_spaces else self._encode_whole(texts)
-        pa.default_memory_pool().release_unused()
-        return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one slice of the texts after the other: their ids, each text's followed by `end_id`, and their counts."""
+        encode_block = self._encode_distinct_words if self._splits_at_spaces else self._encode_whole
+        for block in slices(texts, _BLOCK_BYTES):
+            for ids, bounds in encode_block(texts[block]):
+                yield np.insert(ids, bounds[1:], end_id), np.diff(bounds).astype(np.int64) + 1
+            pa.default_memory_pool().release_unused()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -70,21 +73,20 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         return np.bincount(list(vocabulary.values()), [len(token) for token in vocabulary]).astype(np.int64)
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        each = [found.ids for found in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(each), np.int32), bounds_of([len(own) for own in each])
+    def _encode_whole(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in slices(texts):
+            found = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            each = [encoding.ids for encoding in found]
+            yield np.fromiter(chain.from_iterable(each), np.int32), bounds_of([len(own) for own in each])
 
-    def _encode_distinct_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_distinct_words(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The same ids as from whole texts, several times faster: each distinct word is encoded once."""
-        pieces, n_words = zip(*(_split(texts[part]) for part in slices(texts)))
-        words = pa.concat_arrays(pieces).dictionary_encode()
+        words, n_words = zip(*(_split(texts[part]) for part in slices(texts)))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
         by_word = self._encode_each(words.dictionary)
-        ids, counts = [], []
-        for start, own in zip(bounds_of([len(piece) for piece in pieces]), n_words):
-            in_order = by_word.take(words.indices[start : start + own.sum()])
-            ids.append(in_order.flatten().to_numpy())
-            counts.append(np.diff(in_order.offsets.to_numpy()[bounds_of(own)]))
-        return np.concatenate(ids), bounds_of(np.concatenate(counts))
+        for start, counts in zip(bounds_of([own.sum() for own in n_words]), n_words):
+            in_order = by_word.take(words.indices[start : start + counts.sum()])
+            yield in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[bounds_of(counts)]
 
     def _encode_each(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Tokens cover the bytes without gaps, which tells where one word's ids end."""

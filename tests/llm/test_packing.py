@@ -21,14 +21,14 @@ FRAGMENTS = [*"ab1.' \n\t\r\x0b\x1c\x85\u00a0\u2003\u2028\u3000éß日🙂", "'s
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
 def test_encoding_distinct_words_equals_encoding_whole_texts(encoder, tokenizer, texts):
-    ids, counts = encoder.encode(pa.array(texts), END)
+    [(ids, counts)] = encoder.encode(pa.array(texts), END)
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, END] for text in texts]
     assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
 def test_another_kind_of_tokenizer_gets_whole_texts(encoder):
     path = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids, counts = Encoder.load(path).encode(pa.array(["Two  Words", ""]), 7)
+    [(ids, counts)] = Encoder.load(path).encode(pa.array(["Two  Words", ""]), 7)
     assert ids.tolist() == [*Tokenizer.from_file(path).encode("Two  Words", add_special_tokens=False).ids, 7, 7]
     assert counts.tolist() == [len(ids) - 1, 1]
 
@@ -52,6 +52,13 @@ def test_documents_come_back_from_their_sequences(spark, encoder, tokenizer):
     assert [(tokenizer.decode(ids[:-1]), ids[-1]) for ids in restored.values()] == [(text or "", END) for text in texts]
 
 
+def test_documents_keep_their_ids_across_the_slices_of_a_batch(spark, encoder):
+    texts = ["", "a" + " a" * 600_000, "", " b" * 300_000, " c" * 300_000, "d"]
+    pieces = pack_documents(documents(spark, texts, 1), encoder, END, sequence_length=2**20).where("start = 0")
+    found = sorted(rows_of(pieces.selectExpr("doc_id", "doc_tokens", "ids[0]")))
+    assert [row[1:] for row in found] == [(1, END), (600_002, 64), (1, END), (300_001, 275), (300_001, 269), (2, 67)]
+
+
 def test_repeated_rows_that_fill_their_sequences_exactly(spark, encoder):
     rows = with_clashes(table(spark, "documents", [(None, "a b c")] * 3), "position", "ids", "offset")
     pieces = pack_documents(rows, encoder, 100_000, sequence_length=4)
