@@ -59,8 +59,9 @@ class SplitTable(NumberedFolders):
         def write(folder: str) -> None:
             self._write(rows, folder, rebalance)
             stored = self.parts()
-            for part in _names(parts) & stored.keys():
-                make_folder(self.spark, f"{folder}/{stored[part][0].rpartition('/')[2]}")
+            replaced = {stored[part][0].rpartition("/")[2] for part in _names(parts) & stored.keys()}
+            for name in replaced.difference(list_names(self.spark, folder)):
+                make_folder(self.spark, f"{folder}/{name}")
 
         self._commit(version, write)
 
