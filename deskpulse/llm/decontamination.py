@@ -10,6 +10,7 @@ runs of `window` words; a shorter item is one phrase, and an item without words
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -67,18 +68,18 @@ class Phrases:
             item_ids=benchmark["item_id"].combine_chunks(),
         )
 
-    def find_in(self, shard: pa.Array) -> pa.StructArray:
+    def find_in(self, shard: pa.Array, across_cuts: bool = False) -> pa.StructArray:
+        """With `across_cuts`, the spans also cover the phrases that would come together if they were cut out."""
         words = Words.of(shard, LETTERS)
-        codes, alphabet = pd.factorize(words.hashes())
-        index = FmIndex(np.insert(codes + _FIRST_WORD, words.bounds[1:], _BETWEEN_TEXTS))
-        known = pd.Index(alphabet).get_indexer(self.vocabulary)
-        rows, counts = index.search(np.where(known < 0, 0, known + _FIRST_WORD)[self.words], self.lengths)
-        positions, phrases = index.locate(ranges(rows, counts)), np.repeat(np.arange(len(rows)), counts)
-
-        owners = np.searchsorted(words.bounds + np.arange(len(shard) + 1), positions, "right") - 1
-        reach = np.zeros(len(words), np.int64)
-        np.maximum.at(reach, positions - owners, positions - owners + self.lengths[phrases])
-        first, last = words.runs(np.maximum.accumulate(reach) > np.arange(len(words)))
+        hashes = words.hashes()
+        hit, owners, phrases = self._occurrences(hashes, words.bounds)
+        just_cut = owners
+        while across_cuts and len(just_cut):
+            left = np.flatnonzero(np.isin(words.owners, just_cut) & ~hit)
+            bounds = bounds_of(np.bincount(words.owners[left], minlength=len(shard)))
+            hit[left], just_cut, _ = self._occurrences(hashes[left], bounds)
+
+        first, last = words.runs(hit)
         origin, (start, end) = words.bounds[words.owners[first]], words.characters(first, last)
         spans = records(first_word=first - origin, end_word=last + 1 - origin, start=start, end=end)
         return records(
@@ -87,6 +88,19 @@ class Phrases:
             spans=lists(spans, words.owners[first], len(shard)),
         )
 
+    def _occurrences(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words of the texts between `bounds` lie inside a phrase, and the text and phrase of each occurrence."""
+        codes, alphabet = pd.factorize(hashes)
+        index = FmIndex(np.insert(codes + _FIRST_WORD, bounds[1:], _BETWEEN_TEXTS))
+        known = pd.Index(alphabet).get_indexer(self.vocabulary)
+        rows, counts = index.search(np.where(known < 0, 0, known + _FIRST_WORD)[self.words], self.lengths)
+        positions, phrases = index.locate(ranges(rows, counts)), np.repeat(np.arange(len(rows)), counts)
+
+        owners = np.searchsorted(bounds + np.arange(len(bounds)), positions, "right") - 1
+        reach = np.zeros(len(hashes), np.int64)
+        np.maximum.at(reach, positions - owners, positions - owners + self.lengths[phrases])
+        return np.maximum.accumulate(reach) > np.arange(len(hashes)), owners, phrases
+
     def _item_ids(self, owners: np.ndarray, phrases: np.ndarray, n_texts: int) -> pa.ListArray:
         owners, phrases = np.divmod(np.unique(owners << 32 | phrases), 2**32)
         counts = self.bounds[phrases + 1] - self.bounds[phrases]
@@ -103,7 +117,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Searc
     are one item. Null and repeated doc_ids are passed on and other columns are ignored. No documents give no rows,
     and an empty benchmark gives no hits.
     """
-    rows = _with_found(documents.select("doc_id", whole_text()), benchmark, search)
+    rows = _with_found(documents.select("doc_id", whole_text()), _items(benchmark), search)
     n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word)
     item_ids = F.sort_array(F.array_distinct(F.array_compact("found.item_ids")))
     return rows.select("doc_id", "found.n_words", n_hit.alias("n_hit"), item_ids.alias("item_ids"), "found.spans")
@@ -114,6 +128,7 @@ def cut_contamination(
 ) -> DataFrame:
     """`documents` with the spans of `find_contamination` cut out of `text`. A row that loses all its words goes.
 
+    A cut makes neighbours of the words on its two sides. If those form a phrase, that is cut too, until none is left.
     Rows without a hit, null and empty texts among them, stay as they are. So do all other columns but `length_column`:
     if the table has it, a text that was cut gets its new number of characters there.
     """
@@ -121,6 +136,27 @@ def cut_contamination(
     carried = Carried(
         documents, text=F.col("text").cast("string"), length=documents[length_column] if has_length else F.lit(0)
     )
+    items = _items(benchmark)
+    if _is_one_block(items, search.block_bytes):
+        rows = _cut(carried.rows, items, search, across_cuts=True)
+    else:
+        rows = _cut_repeatedly(carried.rows, items, search)
+    lengths = {length_column.lower(): F.col("length")} if has_length else {}
+    return carried.restore(rows, text=F.col("text"), **lengths)
+
+
+def _cut_repeatedly(rows: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """No task holds all blocks of a large benchmark, so the texts that were cut go through all of them again."""
+    clean = []
+    while True:
+        stored = materialize(_cut(rows, items, search), "cut-texts")
+        clean.append(stored.where("NOT was_cut"))
+        if (rows := stored.where("was_cut")).isEmpty():
+            return reduce(lambda earlier, later: earlier.union(later), clean)
+
+
+def _cut(rows: DataFrame, items: DataFrame, search: Search, across_cuts: bool = False) -> DataFrame:
+    """`rows` with their new text and length, and whether each `was_cut`."""
     text, spans = F.col("text"), F.col("found.spans")
     kept = F.zip_with(
         F.array_prepend(spans["end"], F.lit(0).cast("long")),
@@ -128,19 +164,27 @@ def cut_contamination(
         lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int")),
     )
     nothing_left = F.exists(spans, lambda span: span.end_word - span.first_word == F.col("found.n_words"))
-    rows = _with_found(carried.rows, benchmark, search).where(~nothing_left)
-    rows = rows.withColumn("cut", F.when(F.size(spans) > 0, F.array_join(kept, "")))
-    lengths = {length_column.lower(): F.coalesce(F.length("cut"), "length")} if has_length else {}
-    return carried.restore(rows, text=F.coalesce("cut", text), **lengths)
+    updated = {"text": F.coalesce("cut", text), "length": F.coalesce(F.length("cut"), "length")}
+    return (
+        _with_found(rows, items, search, across_cuts)
+        .where(~nothing_left)
+        .withColumn("was_cut", F.size(spans) > 0)
+        .withColumn("cut", F.when(F.col("was_cut"), F.array_join(kept, "")))
+        .withColumns(updated)
+        .drop("found", "cut")
+    )
+
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select("item_id", whole_text()).distinct()
 
-def _with_found(rows: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    items = benchmark.select("item_id", whole_text()).distinct()
+
+def _with_found(rows: DataFrame, items: DataFrame, search: Search, across_cuts: bool = False) -> DataFrame:
     result_type = f"n_words long, item_ids array<{items.dtypes[0][1]}>, spans {_SPANS}"
 
     def find(block: pa.Table) -> Column:
         shared = items.sparkSession.sparkContext.broadcast(Phrases.of(block, search.window))
-        return per_text(lambda shard: shared.value.find_in(shard), result_type, search.shard_bytes)
+        return per_text(lambda shard: shared.value.find_in(shard, across_cuts), result_type, search.shard_bytes)
 
     blocks = _blocks(items, search.block_bytes)
     rows = spread(rows).withColumn("found", find(next(blocks)))
@@ -156,10 +200,14 @@ def _with_found(rows: DataFrame, benchmark: DataFrame, search: Search) -> DataFr
     return rows
 
 
+def _is_one_block(items: DataFrame, block_bytes: int) -> bool:
+    n_items, size = items.select(F.count("*"), F.sum(F.octet_length("text") + 8)).first()
+    return n_items <= 1 or size <= block_bytes
+
+
 def _blocks(items: DataFrame, block_bytes: int, depth: int = 0) -> Iterator[pa.Table]:
     """Halve the items by a hash until each part has at most `block_bytes`, or is one item."""
-    n_items, size = items.select(F.count("*"), F.sum(F.octet_length("text") + 8)).first()
-    if n_items <= 1 or size <= block_bytes:
+    if _is_one_block(items, block_bytes):
         yield items.toArrow()
     else:
         lower = F.xxhash64(F.lit(depth), "item_id", "text") < 0

@@ -80,3 +80,14 @@ def test_cutting_changes_only_contaminated_texts(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     (row,) = find_contamination(documents(spark, ["some words"]), table(spark, "benchmark", [])).collect()
     assert tuple(row) == (0, 2, 0, [], [])
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("search", [Search(window=4), Search(window=4, block_bytes=20)], ids=["one block", "blocks"])
+def test_a_cut_never_leaves_a_phrase_that_it_has_brought_together(spark, search):
+    benchmark = table(spark, "benchmark", [(1, "a b c d"), (2, "x y")])
+    texts = ["keep a b x y c d this", "keep x a b x y c d y", "a b x y c d", "a b x y", "c d stays", None]
+    rows = documents(spark, texts).selectExpr("*", "length(text) AS n_chars")
+    kept = cut_contamination(rows, benchmark, search, length_column="n_chars")
+    expected = [(0, "keep  this", 10), (1, "keep ", 5), (3, "a b ", 4), (4, "c d stays", 9), (5, None, None)]
+    assert [tuple(row) for row in by_id(kept)] == expected
