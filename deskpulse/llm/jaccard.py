@@ -8,9 +8,12 @@
 4. A pair's overlap is counted separately in each fragment and summed. Links merge groups.
 
 Steps 3 and 4 repeat, with more pivots each time, until every list holds one group. The groups are those of the full
-join, yet a thousand near copies cost about a thousand comparisons, not half a million.
+join, yet a thousand near copies cost about a thousand comparisons, not half a million. Where the links themselves are
+wanted, `jaccard_join` takes all candidates of step 3 through step 4.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,18 @@ from deskpulse.sources.workspace import materialize, new_folder, temporary_scrat
 _OVERLAP_FRAGMENT_BITS = 3
 _PIVOT_GROWTH = 32
 _PAIRS_PER_SALT = 512
+_HOLDERS_PER_BLOCK = 512
+
+
+class JaccardJoin(NamedTuple):
+    """Documents with equal sets form a class, which goes by the least of their ids.
+
+    `members` has doc_id, n_shingles and class_id for every document. `links` has a row for every two classes that are
+    similar enough: class_id, the greater other_id, their overlap in shingles, and jaccard.
+    """
+
+    members: DataFrame
+    links: DataFrame
 
 
 def near_duplicate_groups(
@@ -54,6 +69,27 @@ def keep_one_per_group(
     return documents.join(others, documents["doc_id"] == others["doc_id"], "anti")
 
 
+def jaccard_join(
+    documents: DataFrame, n_words: int = 5, least_pct: int = 80, fragment_bytes: int = 12 * 2**20
+) -> JaccardJoin:
+    """Every link behind the `near_duplicate_groups`, with its similarity, for auditing them or choosing a threshold.
+
+    Arguments and odd rows mean the same as there. Exact copies add no links, however many they are. Near copies do,
+    up to one for every two of them, so don't ask for the links where the groups are enough.
+    """
+    spark, texts = documents.sparkSession, _one_per_id(documents.select("doc_id", "text"))
+    members_folder, links_folder = new_folder(spark, "duplicate-classes"), new_folder(spark, "duplicate-links")
+    with temporary_scratch(spark), releasing_shuffles(spark):
+        members, sets = _classes(texts, n_words, least_pct, fragment_bytes)
+        sets = materialize(sets, "sets")
+        candidates = materialize(_candidates(sets, least_pct), "candidates")
+        links = _similar(candidates, sets, least_pct).selectExpr(
+            "pivot_id AS class_id", "holder_id AS other_id", "overlap", "overlap / (both_sizes - overlap) AS jaccard"
+        )
+        members = members.withColumnRenamed("node", "class_id")
+        return JaccardJoin(write_table(members, members_folder), write_table(links, links_folder))
+
+
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """`pairs` of a pivot and a holder, with their overlap: counted within each fragment, then summed.
 
@@ -69,6 +105,10 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, least_pct: int) -> DataFrame:
+    return overlaps(pairs, sets).where(f"overlap * {100 + least_pct} >= both_sizes * {least_pct}")
+
+
 def _one_per_id(documents: DataFrame) -> DataFrame:
     """Ids are meant to be unique. Looking at them first spares the texts a shuffle when they are."""
     documents = documents.where(F.col("doc_id").isNotNull())
@@ -81,26 +121,29 @@ def _one_per_id(documents: DataFrame) -> DataFrame:
 
 
 def _groups(documents: DataFrame, n_words: int, least_pct: int, fragment_bytes: int) -> DataFrame:
+    spark = documents.sparkSession
+    result_folder = new_folder(spark, "duplicate-groups")
+    with temporary_scratch(spark), releasing_shuffles(spark):
+        members, sets = _classes(documents, n_words, least_pct, fragment_bytes)
+        grouped = members.join(_link(sets, least_pct), "node", "left")
+        result = grouped.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+        return write_table(result, result_folder)
+
+
+def _classes(documents: DataFrame, n_words: int, least_pct: int, fragment_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Each document with its n_shingles and node, the first one with its set; and the nodes' sets `_by_rarity`."""
     if n_words < 1 or not 0 < least_pct <= 100:
         raise ValueError("n_words must be positive, and least_pct from 1 to 100")
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
     text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_fragments = max(text_bytes // fragment_bytes + 1, spark.sparkContext.defaultParallelism)
+    n_fragments = max(text_bytes // fragment_bytes + 1, texts.sparkSession.sparkContext.defaultParallelism)
 
-    result_folder = new_folder(spark, "duplicate-groups")
-    with temporary_scratch(spark), releasing_shuffles(spark):
-        sets = materialize(shared_shingles(spread(texts), n_words, least_pct, n_fragments), "shingles")
-        linkable = sets.where(F.size("shingles") > 0)
-        copies = materialize(_copies(linkable), "copies")
-        groups = _link(_by_rarity(linkable.join(copies, "doc_id", "anti"), least_pct), least_pct)
-        result = (
-            sets.join(copies, "doc_id", "left")
-            .withColumn("node", F.coalesce("original", "doc_id"))
-            .join(groups, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
-        )
-        return write_table(result, result_folder)
+    sets = materialize(shared_shingles(spread(texts), n_words, least_pct, n_fragments), "shingles")
+    linkable = sets.where(F.size("shingles") > 0)
+    copies = materialize(_copies(linkable), "copies")
+    node = F.coalesce("original", "doc_id").alias("node")
+    members = sets.join(copies, "doc_id", "left").select("doc_id", "n_shingles", node)
+    return members, _by_rarity(linkable.join(copies, "doc_id", "anti"), least_pct)
 
 
 def _copies(sets: DataFrame) -> DataFrame:
@@ -143,16 +186,45 @@ def _by_rarity(sets: DataFrame, least_pct: int) -> DataFrame:
     )
 
 
-def _link(sets: DataFrame, least_pct: int) -> DataFrame:
-    """node and component for the sets that are linked to an earlier one."""
-    spark = sets.sparkSession
-    sets, sizes = write_measured(sets, new_folder(spark, "sets"), n_sets=F.count("*"), n_listed=F.sum(F.size("prefix")))
+def _listed(sets: DataFrame, least_pct: int, *columns: Column) -> DataFrame:
+    """Each set as a holder under each shingle of its prefix. `columns` may use `pos`, the shingle's place there."""
     # If this is the rarest shingle that two sets have in common, they share at most those from here on. That is
     # enough only for a partner of `reach` shingles or fewer.
     reach = F.expr(f"(n_shared - pos) * {100 + least_pct}L div {least_pct} - n_shingles")
-    waiting = sets.select("*", F.posexplode("prefix")).select(
-        F.col("col").alias("shingle"), F.col("doc_id").alias("node"), "n_shingles", reach.alias("reach")
+    return sets.select("*", F.posexplode("prefix")).select(
+        F.col("col").alias("shingle"), F.col("doc_id").alias("node"), "n_shingles", reach.alias("reach"), *columns
+    )
+
+
+def _candidates(sets: DataFrame, least_pct: int) -> DataFrame:
+    """Every two sets whose rarest common shingle and sizes leave room for a link, the earlier one as the pivot.
+
+    A long list is cut into blocks, and every two blocks meet under a key of their own, so no task gets all of it.
+    """
+    holders = _listed(sets, least_pct, F.get("prefix", F.col("pos") - 1).alias("previous"))
+    lists = (
+        holders.groupBy("shingle")
+        .agg(F.count("*").alias("members"), F.min("n_shingles").alias("smallest"), F.max("reach").alias("farthest"))
+        .where("members > 1")
     )
+    n_blocks = F.ceil(F.col("members") / _HOLDERS_PER_BLOCK)
+    dealt = (
+        join_null_safe(holders, lists, ["shingle"], "inner")
+        .where("smallest <= reach AND n_shingles <= farthest")
+        .select(*holders.columns, n_blocks.alias("n_salts"), F.pmod(F.xxhash64("node"), n_blocks).alias("block"))
+        .withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    )
+    same_key = F.expr("p.shingle = h.shingle AND p.block = h.meets AND p.meets = h.block")
+    could_link = F.expr("p.node < h.node AND p.n_shingles <= h.reach AND h.n_shingles <= p.reach")
+    met_already = F.expr("coalesce(p.previous = h.previous, false)")
+    return _distinct_pairs(dealt.alias("p").join(dealt.alias("h"), same_key & could_link & ~met_already))
+
+
+def _link(sets: DataFrame, least_pct: int) -> DataFrame:
+    """node and component for the sets that are linked to an earlier one."""
+    spark = sets.sparkSession
+    sets, sizes = write_measured(sets, new_folder(spark, "sets"), n_sets=F.count("*"), n_listed=F.sum(F.size("prefix")))
+    waiting = _listed(sets, least_pct)
     groups = spark.range(1).select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
     n_pivots, n_listed = 0, sizes["n_listed"] or 0
     while True:
@@ -160,7 +232,7 @@ def _link(sets: DataFrame, least_pct: int) -> DataFrame:
         lists, still_open = store_counted(_with_pivots(labelled, n_pivots), "lists", n_listed)
         if not (n_listed := still_open["n_rows"]):
             return groups
-        similar = overlaps(_pairs(lists), sets).where(f"overlap * {100 + least_pct} >= both_sizes * {least_pct}")
+        similar = _similar(_pairs(lists), sets, least_pct)
         links, found = store_counted(similar.select("pivot_group", "holder_group"), "links", n_listed)
         if found["n_rows"]:
             merges = connected_components(links, found["n_rows"])
@@ -213,14 +285,17 @@ def _pairs(lists: DataFrame) -> DataFrame:
         "p.shingle = h.shingle AND p.component != h.component AND p.n_shingles <= h.reach AND h.n_shingles <= p.reach"
     )
     once_per_two_pivots = F.expr("NOT h.is_pivot OR p.node < h.node")
+    met = lists.alias("h").join(lists.where("is_pivot").alias("p"), could_link & once_per_two_pivots)
+    return _distinct_pairs(met, F.col("p.component").alias("pivot_group"), F.col("h.component").alias("holder_group"))
+
+
+def _distinct_pairs(met: DataFrame, *columns: Column) -> DataFrame:
+    """Each pivot `p` and holder `h` that have met, once and as `overlaps` takes them."""
     return (
-        lists.alias("h")
-        .join(lists.where("is_pivot").alias("p"), could_link & once_per_two_pivots)
-        .groupBy(
+        met.groupBy(
             F.col("p.node").alias("pivot_id"),
             F.col("h.node").alias("holder_id"),
-            F.col("p.component").alias("pivot_group"),
-            F.col("h.component").alias("holder_group"),
+            *columns,
             F.expr("p.n_shingles + h.n_shingles").alias("both_sizes"),
         )
         .agg(F.max("p.n_salts").alias("n_salts"))

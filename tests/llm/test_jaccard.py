@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm import jaccard
 from deskpulse.llm.components import connected_components
-from deskpulse.llm.jaccard import keep_one_per_group, near_duplicate_groups
+from deskpulse.llm.jaccard import jaccard_join, keep_one_per_group, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, between_spaces, by_id, documents, prose, table, with_clashes
 from tests.support import AS_IF_HUGE, assert_same_rows, settings
 
@@ -19,16 +19,24 @@ def least_reachable(nodes, edges) -> dict[int, int]:
     return {node: min(group) for node, group in groups.items()}
 
 
-def compare_all_pairs(texts: list[str | None], n_words: int = 5, least_pct: int = 80) -> list[tuple]:
-    sets = [
+def shingle_sets(texts: list[str | None], n_words: int) -> list[set]:
+    return [
         {tuple(words[start : start + n_words]) for start in range(max(len(words) - n_words + 1, bool(words)))}
         for words in map(between_spaces, texts)
     ]
-    links = [
-        (one, other)
+
+
+def all_links(sets: list[set], least_pct: int) -> list[tuple]:
+    return [
+        (one, other, len(ones & others), len(ones & others) / len(ones | others))
         for (one, ones), (other, others) in combinations(enumerate(sets), 2)
         if ones and 100 * len(ones & others) >= least_pct * len(ones | others)
     ]
+
+
+def compare_all_pairs(texts: list[str | None], n_words: int = 5, least_pct: int = 80) -> list[tuple]:
+    sets = shingle_sets(texts, n_words)
+    links = [link[:2] for link in all_links(sets, least_pct)]
     return [(node, len(sets[node]), least) for node, least in least_reachable(range(len(sets)), links).items()]
 
 
@@ -74,6 +82,23 @@ def test_groups_equal_those_from_all_pairs(spark, texts, n_words, least_pct):
     assert_same_rows(found, compare_all_pairs(texts, n_words, least_pct))
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("texts", "n_words", "least_pct"),
+    [(families(), 5, 80), (crowded(1), 1, 60), ([], 5, 80)],
+    ids=["families", "crowded", "no rows"],
+)
+def test_the_join_has_every_link_between_different_sets(spark, monkeypatch, texts, n_words, least_pct):
+    monkeypatch.setattr(jaccard, "_HOLDERS_PER_BLOCK", 8)
+    with settings(spark, AS_IF_HUGE):
+        found = jaccard_join(with_clashes(documents(spark, texts), "class_id", "node"), n_words, least_pct)
+    sets = shingle_sets(texts, n_words)
+    members = [(doc_id, len(own), sets.index(own) if own else doc_id) for doc_id, own in enumerate(sets)]
+    classes = {class_id for *_, class_id in members}
+    assert_same_rows(found.members, members)
+    assert_same_rows(found.links, [link for link in all_links(sets, least_pct) if classes.issuperset(link[:2])])
+
+
 def test_a_large_group_costs_one_comparison_per_member(spark, monkeypatch):
     rng, compared, overlaps = random.Random(1), [], jaccard.overlaps
     original = prose(rng, 150)
