@@ -1,18 +1,19 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-Tokens are the words between ASCII spaces, with A to Z in lower case, and one end per text. The most frequent have an
-output each; the others share outputs by their ending. Outputs are grouped into classes, and
+Tokens are the words between ASCII spaces, with A to Z in lower case, and one end per text. Every token of the training
+texts has an output of its own; only unseen ones share outputs, by their ending. Outputs are grouped into classes, and
+those into larger classes until one holds all, so that no softmax has to span a large vocabulary:
 
-    P(token | history) = P(class | history) * P(output | class, history) * P(token | output).
+    P(token | history) = P(class | history) * P(subclass | class, history) * ... * P(token | its class, history).
 
-The first two are softmaxes. Their logits start at the log of the corpus frequencies, and each n-gram or skip feature
-of the history adds one hashed row of weights. The last factor comes from exact add-one counts of all tokens, with one
-count per shared output kept for unseen ones. The counts stay in a table; only what has a fixed bound is broadcast.
+Each factor is a softmax. Its logits start at the log of exact add-one counts, and each n-gram or skip feature of the
+history adds one hashed row of weights. The classes and the weights grow with the vocabulary, and are broadcast.
+Frequent tokens are looked up inside tasks, and the others in a table.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.llm.corpus import whole_text
+from deskpulse.llm.prefix_sums import make_global
 from deskpulse.llm.tasks import (
     bounds_of,
     lists,
@@ -30,10 +32,10 @@ from deskpulse.llm.tasks import (
     releasing_shuffles,
     slices,
     spread,
-    sum_over_texts,
+    summed_stripes,
 )
-from deskpulse.llm.words import BETWEEN_SPACES, GOLDEN, Words
-from deskpulse.sources.workspace import materialize, new_folder, write_measured
+from deskpulse.llm.words import BETWEEN_SPACES, GOLDEN, Words, mix, utf8
+from deskpulse.sources.workspace import materialize, new_folder, temporary_scratch, write_measured
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
@@ -42,81 +44,110 @@ _END = 0
 _SHARED_OUTPUTS = 256
 _TOKENS_AT_ONCE = 2**14
 _COUNTING_BYTES = 32 * 2**20
+_LEAST_HASH_BITS = 14
+
+# Spark's increasing ids hold a row's number within its partition in their lowest 33 bits.
+_ROWS_PER_PARTITION = 2**33
 
 # A task should have this many tokens, or sending its gradient costs more than computing it.
 _TOKENS_PER_TASK = 2**22
 _DAMPING, _PRIOR_COUNT = 0.6, 2.0
 
-_PARTIAL_SCORE = "n_tokens long, n_known long, log_counts double, log_context double, rare array<long>"
+_LOOKED_UP = "n_tokens long, n_known long, log_counts double, outputs binary, rare array<long>"
+_SCORED = "n_tokens long, n_known long, log_counts double, score double"
 
 
 @dataclass(frozen=True)
-class Network:
-    """The part of the model that tasks hold: the frequent tokens with their counts and outputs, and the weights."""
+class FrequentTokens:
+    """The tokens that tasks look up themselves, in the order of their outputs, and the logs of their counts."""
 
-    frequent: pd.Index
+    tokens: pd.Index
     log_counts: np.ndarray
-    own_outputs: np.ndarray
-    shared_outputs: np.ndarray
-    masses: np.ndarray
-    weights: np.ndarray
 
-    def outputs(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's output, and its rank among the frequent tokens or -1."""
-        ranks = self.frequent.get_indexer(tokens)
-        outputs = self.shared_outputs[tokens & (_SHARED_OUTPUTS - 1)]
-        own = np.flatnonzero((ranks >= 0) & (ranks < len(self.own_outputs)))
-        outputs[own] = self.own_outputs[ranks[own]]
-        return outputs, ranks
+    def __len__(self) -> int:
+        return len(self.tokens)
 
-    def softmaxes(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-        """For each batch of tokens and both factors: the batch, its rows of weights, the probabilities, the truth."""
-        width, n_rows = len(self.masses), self.weights.shape[1]
-        log_masses = np.log(self.masses).astype(np.float32)
-        class_prior = np.log(self.masses.sum(axis=1)).astype(np.float32)
-        histories = _histories(outputs, counts)
-        for start in range(0, len(outputs), _TOKENS_AT_ONCE):
-            batch = slice(start, start + _TOKENS_AT_ONCE)
-            classes, members = np.divmod(outputs[batch], width)
-            for prior, shift, truth in ((class_prior, width, classes), (log_masses[classes], classes, members)):
-                rows = [(history[batch] + shift) & (n_rows - 1) for history in histories]
-                logits = np.broadcast_to(prior, (len(truth), width)).copy()
-                for table, chosen in zip(self.weights, rows):
-                    logits += table.take(chosen, axis=0)
-                odds = np.exp(logits, out=logits)
-                odds /= np.einsum("ij->i", odds)[:, None]
-                yield batch, rows, odds, truth
+    def outputs(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's output and rank. Any other token gets the output that it has if it is unseen, and -1."""
+        ranks = self.tokens.get_indexer(tokens)
+        return np.where(ranks >= 0, ranks + _SHARED_OUTPUTS, tokens & (_SHARED_OUTPUTS - 1)), ranks
 
-    def add_gradient(self, texts: pa.Array, totals: np.ndarray) -> None:
-        """Add how often each weight's feature was observed, and how often the model expects it."""
-        tokens, counts = tokens_of(texts)
-        for _, rows, probabilities, truth in self.softmaxes(self.outputs(tokens)[0], counts):
-            by_column = np.ascontiguousarray(probabilities.T)
-            for observed, expected, chosen in zip(*totals, rows):
-                np.add.at(observed.ravel(), truth * observed.shape[1] + chosen, np.float32(1))
-                for sums, column in zip(expected, by_column):
-                    np.add.at(sums, chosen, column)
-
-    def partial_scores(self, texts: pa.Array) -> pa.StructArray:
-        """All of each text's score but the counts of its rare tokens, which are listed instead."""
+    def look_up(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's outputs, as 32-bit numbers, and its counts. Tokens that are still to be looked up are listed."""
         tokens, counts = tokens_of(texts)
         outputs, ranks = self.outputs(tokens)
-        log_context = -np.log10(self.masses).ravel()[outputs]
-        for batch, _, probabilities, truth in self.softmaxes(outputs, counts):
-            log_context[batch] += np.log10(probabilities[np.arange(len(truth)), truth], dtype=float)
         starts, rare = bounds_of(counts)[:-1], np.flatnonzero(ranks < 0)
         return records(
             n_tokens=counts,
             n_known=np.add.reduceat(ranks >= 0, starts, dtype=np.int64),
             log_counts=np.add.reduceat(self.log_counts[ranks], starts),
-            log_context=np.add.reduceat(log_context, starts),
+            outputs=pa.array([own.tobytes() for own in np.split(outputs.astype(np.int32), starts[1:])]),
             rare=lists(tokens[rare], np.searchsorted(starts, rare, "right") - 1, len(texts)),
         )
 
 
+@dataclass(frozen=True)
+class Network:
+    """The part of the model that tasks hold.
+
+    `log_masses` has a row per class and a column per member. `seats` has the place in it of each output, and then of
+    each class but the last, which holds all others.
+    """
+
+    frequent: FrequentTokens
+    seats: np.ndarray
+    log_masses: np.ndarray
+    weights: np.ndarray
+
+    @property
+    def n_outputs(self) -> int:
+        return len(self.seats) - len(self.log_masses) + 1
+
+    def softmaxes(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        """For each batch of factors: the places of their tokens, the rows of weights, the probabilities, the truth."""
+        _, n_rows, width = self.weights.shape
+        histories = _histories(outputs, counts)
+        places, members = np.arange(len(outputs)), outputs
+        while len(places):
+            classes, truth = np.divmod(self.seats[members].astype(np.int64), width)
+            for start in range(0, len(places), _TOKENS_AT_ONCE):
+                batch = slice(start, start + _TOKENS_AT_ONCE)
+                rows = [(history[places[batch]] + classes[batch]) & (n_rows - 1) for history in histories]
+                logits = self.log_masses.take(classes[batch], axis=0)
+                for table, chosen in zip(self.weights, rows):
+                    logits += table.take(chosen, axis=0)
+                odds = np.exp(logits, out=logits)
+                odds /= np.einsum("ij->i", odds)[:, None]
+                yield places[batch], rows, odds, truth[batch]
+            is_inner = classes < len(self.log_masses) - 1
+            places, members = places[is_inner], classes[is_inner] + self.n_outputs
+
+    def add_gradient(self, encoded: pa.RecordBatch, totals: np.ndarray) -> None:
+        """For each row of weights, add to two rows: how often they were observed, and how often they are expected."""
+        width = self.weights.shape[2]
+        # A complex number adds two neighbouring counts at once.
+        cell, n_cells = (np.float32, width) if width % 2 else (np.complex64, width // 2)
+        for outputs, counts in _decoded(encoded):
+            for _, rows, probabilities, truth in self.softmaxes(outputs, counts):
+                for sums, chosen in zip(totals, rows):
+                    cells = ((2 * chosen + 1) * n_cells)[:, None] + np.arange(n_cells)
+                    np.add.at(sums.ravel(), 2 * chosen * width + truth, np.float32(1))
+                    np.add.at(sums.ravel().view(cell), cells.ravel(), probabilities.ravel().view(cell))
+
+    def scores(self, encoded: pa.RecordBatch) -> np.ndarray:
+        """The log10 probability of each text."""
+        scores = [np.empty(0)]
+        for outputs, counts in _decoded(encoded):
+            logs = np.zeros(len(outputs))
+            for places, _, probabilities, truth in self.softmaxes(outputs, counts):
+                logs[places] += np.log10(probabilities[np.arange(len(truth)), truth], dtype=float)
+            scores.append(np.add.reduceat(logs, bounds_of(counts)[:-1]))
+        return np.concatenate(scores)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """`rare_counts` is a stored table of the training tokens that the network doesn't hold."""
+    """`rare_counts` is a stored table of the training tokens that aren't frequent, with their counts and outputs."""
 
     network: Network
     rare_counts: DataFrame
@@ -125,13 +156,14 @@ class LanguageModel:
 
 
 def fit_language_model(
-    documents: DataFrame, steps: int = 4, width: int = 32, hash_bits: int = 14, most_frequent: int = 2**21
+    documents: DataFrame, steps: int = 4, width: int = 32, hash_bits: int | None = None, most_frequent: int = 2**21
 ) -> LanguageModel:
     """Count the tokens of all `documents`, then learn from each text once, in `steps` synchronous gradient updates.
 
-    There are `width` classes of `width` outputs, and 2^`hash_bits` rows of weights per feature. A token is frequent if
-    it makes up 1 / `most_frequent` of the corpus, so no more than that many are broadcast. Null texts are empty, and
-    repeated rows count each time. A model of no documents knows no token and gives all outputs the same chance.
+    A class has `width` members, and there are as many classes as the vocabulary needs. Each feature has 2^`hash_bits`
+    rows of weights: by default at least one per class. A token is frequent if it makes up 1 / `most_frequent` of the
+    corpus, which decides how it is looked up and has no effect on the model. Null texts are empty, and repeated rows
+    count each time. A model of no documents knows no token and gives all outputs the same chance.
     """
     if width**2 <= _SHARED_OUTPUTS:
         raise ValueError(f"width must be above {math.isqrt(_SHARED_OUTPUTS)}")
@@ -148,16 +180,15 @@ def fit_language_model(
         )
         is_frequent = F.col("count") >= math.ceil(totals["n_tokens"] / most_frequent)
         network = _untrained(counts.where(is_frequent), counts.where(~is_frequent), width, hash_bits)
+        model = LanguageModel(network, _with_outputs(counts.where(~is_frequent), network.frequent), **totals)
 
         curvature = np.full(network.weights.shape, _PRIOR_COUNT, np.float32)
         n_tasks = totals["n_tokens"] // (max(steps, 1) * _TOKENS_PER_TASK) + 1
         for step in range(steps):
-            share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).coalesce(n_tasks)
-            observed, expected = _gradient(share, network)
-            # A damped diagonal Newton step. Taking the mean of both counts bounds it, whatever the mismatch.
-            curvature += (observed + expected) / 2
-            network = replace(network, weights=network.weights + _DAMPING * (observed - expected) / curvature)
-    return LanguageModel(network, counts.where(~is_frequent), **totals)
+            share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
+            with temporary_scratch(spark):
+                _learn(materialize(_encoded(share, model), "encoded").coalesce(n_tasks), network, curvature)
+    return model
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -166,29 +197,18 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the model's log10 probability of the whole text, and `base_score` that of add-one unigrams. A null or
     empty text has its end as its only token. Rows with null or repeated ids are each scored on their own, other
     columns are ignored, and an empty table gives an empty result.
-
-    Texts are not shuffled. Only their rare tokens are, to meet their counts, so no frequent word is a join key.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.network)
-    found = per_text(lambda texts: shared.value.partial_scores(texts), _PARTIAL_SCORE)
-    partial = spread(documents).select("doc_id", found.alias("found"))
-    partial = materialize(partial.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "scores")
-    rare = (
-        partial.select("row", F.explode("rare").alias("token"))
-        .join(model.rare_counts, "token")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
-    )
-    log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns(["outputs", "rare"]).append_column("score", pa.array(shared.value.scores(batch)))
+
+    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, {_SCORED}"
+    base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)
     return (
-        partial.join(rare, "row", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
-            (log_counts - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)).alias("base_score"),
-            (log_counts + F.col("log_context")).alias("score"),
-        )
+        map_batches(_encoded(spread(documents), model), score, schema)
+        .select("doc_id", "n_tokens", "n_known", base_score.alias("base_score"), "score")
         .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
     )
 
@@ -202,14 +222,14 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _histories(outputs: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """For each of `FEATURES`, a hash of the outputs that it sees before each token; 0 stands for before the text."""
+    """For each of `FEATURES`, a hash of the earlier tokens that it sees, by their outputs; 0 is before the text."""
     places = np.arange(len(outputs)) - np.repeat(bounds_of(counts)[:-1], counts)
     earlier = {back: (np.roll(outputs + 1, back) * (places >= back)).view(np.uint64) for back in set().union(*FEATURES)}
     histories = []
     for feature in FEATURES:
         history = np.uint64(0)
         for back in feature:
-            history = (history + earlier[back]) * GOLDEN
+            history = mix(history + earlier[back] + GOLDEN)
         histories.append((history >> 32).view(np.int64))
     return histories
 
@@ -222,36 +242,116 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "count"])
 
 
-def _untrained(frequent: DataFrame, rare: DataFrame, width: int, hash_bits: int) -> Network:
-    """The network without weights, which is a unigram model. Classes hold outputs of similar frequency."""
-    ranked = frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    tokens, counts = ranked["token"].to_numpy(), ranked["count"].to_numpy() + 1.0
-    n_own = min(width**2 - _SHARED_OUTPUTS, len(tokens))
+def _with_outputs(rare: DataFrame, frequent: FrequentTokens) -> DataFrame:
+    """The `rare` tokens with their outputs, which follow those of the frequent ones in order of falling count."""
+    order = F.desc("count"), F.asc("token")
+    within = {"position": F.monotonically_increasing_id() % _ROWS_PER_PARTITION, "weight": F.lit(1)}
+    ranked, _ = make_global(rare.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(within), "rare")
+    return ranked.select("token", "count", (F.col("position") + _SHARED_OUTPUTS + len(frequent)).alias("output"))
+
+
+def _encoded(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's counts and `outputs`. `rare` has the outputs of the tokens that were found in the table.
+
+    Only rare tokens are shuffled one by one, so no frequent word is a join key.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model.network.frequent)
+    found = documents.select("doc_id", per_text(lambda texts: shared.value.look_up(texts), _LOOKED_UP).alias("found"))
+    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "outputs")
+    shared.unpersist()
+    rare = (
+        found.select("row", F.posexplode("rare").alias("number", "token"))
+        .join(model.rare_counts, "token")
+        .repartition("row")
+        .groupBy("row")
+        .agg(
+            F.count("*").alias("n_rare"),
+            F.sum(F.log10(F.col("count") + 1)).alias("log_rare"),
+            F.collect_list(F.struct("number", "output")).alias("rare"),
+        )
+    )
+    return (
+        found.drop("rare")
+        .join(rare, "row", "left")
+        .select(
+            "doc_id",
+            "n_tokens",
+            (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
+            (F.col("log_counts") + F.zeroifnull("log_rare")).alias("log_counts"),
+            "outputs",
+            "rare",
+        )
+    )
+
 
-    masses = np.ones(width**2)
-    masses[_SHARED_OUTPUTS:][:n_own] = counts[:n_own]
-    np.add.at(masses, tokens[n_own:] % _SHARED_OUTPUTS, counts[n_own:])
-    for ending, mass in rare.groupBy(F.pmod("token", F.lit(_SHARED_OUTPUTS))).agg(F.sum(F.col("count") + 1)).collect():
-        masses[ending] += mass
+def _decoded(encoded: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each slice of encoded texts, the outputs of all their tokens and how many each text has."""
+    for part in slices(encoded["outputs"]):
+        data, offsets = utf8(encoded["outputs"][part])
+        outputs, bounds, rare = np.frombuffer(data, np.int32).astype(np.int64), offsets // 4, encoded["rare"][part]
+        listed = np.flatnonzero(outputs < _SHARED_OUTPUTS)
+        firsts = np.repeat(np.searchsorted(listed, bounds[:-1]), rare.value_lengths().fill_null(0).to_numpy())
+        numbers, own = (field.to_numpy() for field in rare.flatten().flatten())
+        outputs[listed[firsts + numbers]] = own
+        yield outputs, np.diff(bounds)
 
-    order = np.argsort(-masses, kind="stable")
-    outputs = np.argsort(order)
+
+def _untrained(frequent: DataFrame, rare: DataFrame, width: int, hash_bits: int | None) -> Network:
+    """The network without weights, which is a unigram model. Spare outputs with a mass of one fill up the classes."""
+    ranked = frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    tokens, counts = ranked["token"].to_numpy(), ranked["count"].to_numpy() + 1.0
+    tally = rare.groupBy("count").agg(F.count("*").alias("n")).toArrow().sort_by([("count", "descending")])
+    rare_counts = np.repeat(tally["count"].to_numpy() + 1.0, tally["n"].to_numpy())
+    n_used = _SHARED_OUTPUTS + len(counts) + len(rare_counts)
+    n_spare = max(width**2 - n_used, (1 - n_used) % (width - 1))
+
+    masses = np.concatenate([np.ones(_SHARED_OUTPUTS), counts, rare_counts, np.ones(n_spare)])
+    seats, log_masses = _classes(masses, width)
+    if hash_bits is None:
+        hash_bits = max((len(log_masses) - 1).bit_length(), _LEAST_HASH_BITS)
     return Network(
-        frequent=pd.Index(tokens),
-        log_counts=np.append(np.log10(counts), 0),
-        own_outputs=outputs[_SHARED_OUTPUTS:][:n_own],
-        shared_outputs=outputs[:_SHARED_OUTPUTS],
-        masses=masses[order].reshape(width, width),
+        frequent=FrequentTokens(pd.Index(tokens), np.append(np.log10(counts), 0)),
+        seats=seats,
+        log_masses=log_masses,
         weights=np.zeros((len(FEATURES), 2**hash_bits, width), np.float32),
     )
 
 
-def _gradient(texts: DataFrame, network: Network) -> np.ndarray:
-    """Observed and expected counts in the shape of the weights. Tasks keep them by column, which is faster to fill."""
-    shared = texts.sparkSession.sparkContext.broadcast(network)
+def _classes(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A network's `seats` and `log_masses`. As in a Huffman code, the lightest members always form the next class.
+
+    That gives the fewest softmaxes per token of the corpus. All that weigh no more than that class are grouped at once.
+    """
+    n_outputs, n_seated = len(masses), 0
+    n_seats = (n_outputs - 1) // (width - 1) * width
+    seats, log_masses = np.empty(n_seats, np.min_scalar_type(n_seats)), np.empty(n_seats, np.float32)
+    waiting = np.arange(n_outputs, dtype=seats.dtype)
+    while len(waiting) > 1:
+        waiting, masses = waiting[np.argsort(masses, kind="stable")], np.sort(masses)
+        n = int(np.searchsorted(masses, masses[:width].sum(), "right")) // width * width
+        seats[waiting[:n]] = np.arange(n_seated, n_seated + n, dtype=seats.dtype)
+        np.log(masses[:n], out=log_masses[n_seated : n_seated + n])
+        classes = np.arange(n // width, dtype=seats.dtype) + (n_outputs + n_seated // width)
+        waiting, masses = np.append(waiting[n:], classes), np.append(masses[n:], masses[:n].reshape(-1, width).sum(1))
+        n_seated += n
+    return seats, log_masses.reshape(-1, width)
+
+
+def _learn(encoded: DataFrame, network: Network, curvature: np.ndarray) -> None:
+    """Update the weights and their `curvature` in place, from the counts observed and expected in the texts."""
+    shared = encoded.sparkSession.sparkContext.broadcast(network)
     n_features, n_rows, width = network.weights.shape
-    totals = sum_over_texts(
-        texts, lambda part, own: shared.value.add_gradient(part, own), (2, n_features, width, n_rows), np.float32
-    )
-    shared.unpersist()
-    return np.ascontiguousarray(totals.swapaxes(2, 3))
+
+    def add(batch: pa.RecordBatch, own: np.ndarray) -> None:
+        shared.value.add_gradient(batch, own)
+
+    stripes = summed_stripes(encoded, ["outputs", "rare"], add, (n_features, n_rows, 2, width), np.float32, 2 * width)
+    stripes = materialize(stripes, "gradient")
+    shared.destroy()
+    # The gradient is twice as large as the weights, so it is fetched and applied piece by piece.
+    for start, stripe in stripes.toLocalIterator():
+        observed, expected = np.frombuffer(stripe, np.float32).reshape(-1, 2, width).swapaxes(0, 1).reshape(2, -1)
+        part = slice(start // 2, start // 2 + len(observed))
+        # A damped diagonal Newton step. Taking the mean of both counts bounds it, whatever the mismatch.
+        curvature.ravel()[part] += (observed + expected) / 2
+        network.weights.ravel()[part] += _DAMPING * (observed - expected) / curvature.ravel()[part]

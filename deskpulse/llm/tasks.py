@@ -113,19 +113,39 @@ def map_batches(
 def sum_over_texts(
     documents: DataFrame, add: Callable[[pa.Array, np.ndarray], None], shape: tuple[int, ...], dtype: type
 ) -> np.ndarray:
-    """An array of fixed `shape` to which `add` has added the share of every text.
+    """An array of fixed `shape` to which `add` has added the share of every text."""
 
-    Each task fills its own copy. The copies are cut into stripes and summed by other tasks, so only one is collected.
+    def add_slices(batch: pa.RecordBatch, own: np.ndarray) -> None:
+        for part in slices(batch["text"]):
+            add(batch["text"][part], own)
+
+    total = np.zeros(shape, dtype)
+    for row in summed_stripes(documents, [whole_text()], add_slices, shape, dtype).toArrow().to_pylist():
+        stripe = np.frombuffer(row["stripe"], dtype)
+        total.ravel()[row["start"] : row["start"] + len(stripe)] = stripe
+    return total
+
+
+def summed_stripes(
+    documents: DataFrame,
+    columns: list[Column | str],
+    add: Callable[[pa.RecordBatch, np.ndarray], None],
+    shape: tuple[int, ...],
+    dtype: type,
+    unit: int = 1,
+) -> DataFrame:
+    """The start and bytes of each non-zero stripe of an array to which `add` has added every batch of `columns`.
+
+    Each task fills its own copy. The copies are cut at multiples of `unit` values, and summed by other tasks.
     For a large input that takes two levels, or each stripe's task would hear from every other.
     """
-    stripe_size = _STRIPE_BYTES // np.dtype(dtype).itemsize
+    stripe_size = max(_STRIPE_BYTES // np.dtype(dtype).itemsize // unit, 1) * unit
     schema = "start long, stripe binary"
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(shape, dtype)
         for batch in batches:
-            for part in slices(batch["text"]):
-                add(batch["text"][part], own)
+            add(batch, own)
         for start in range(0, own.size, stripe_size):
             if (stripe := own.ravel()[start : start + stripe_size]).any():
                 yield pa.record_batch({"start": [start], "stripe": [stripe.tobytes()]})
@@ -134,14 +154,11 @@ def sum_over_texts(
         stripe = sum(np.frombuffer(copy.as_buffer(), dtype) for batch in batches for copy in batch["stripe"])
         yield pa.record_batch({"start": [key[0].as_py()], "stripe": [stripe.tobytes()]})
 
-    stripes = map_batches(documents.select(whole_text()), fill, schema)
+    stripes = map_batches(documents.select(columns), fill, schema)
     if estimated_bytes(documents) > _ONE_LEVEL_BYTES:
         with_branch = stripes.withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
         stripes = with_branch.groupBy("start", "branch").applyInArrow(add_up, schema)
-    total = np.zeros(shape, dtype)
-    for row in stripes.groupBy("start").applyInArrow(add_up, schema).toArrow().to_pylist():
-        total.ravel()[row["start"] : row["start"] + stripe_size] = np.frombuffer(row["stripe"], dtype)
-    return total
+    return stripes.groupBy("start").applyInArrow(add_up, schema)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -39,12 +39,34 @@ def test_counts_are_exact_for_broadcast_and_joined_tokens_alike(spark):
 
 def test_the_outputs_of_any_history_add_up_to_one(model):
     network = model.network
-    history = network.outputs(tokens_of(pa.array(["open1 filler2"]))[0])[0][:2]
-    continued = np.concatenate([[*history, output] for output in range(network.masses.size)])
-    factors = network.softmaxes(continued, np.full(network.masses.size, 3))
-    chances = math.prod(probabilities[np.arange(len(truth)), truth] for _, _, probabilities, truth in factors)
+    history = network.frequent.outputs(tokens_of(pa.array(["open1 filler2"]))[0])[0][:2]
+    continued = np.concatenate([[*history, output] for output in range(network.n_outputs)])
+    chances = np.ones(len(continued))
+    for places, _, probabilities, truth in network.softmaxes(continued, np.full(network.n_outputs, 3)):
+        chances[places] *= probabilities[np.arange(len(truth)), truth]
     assert chances[2::3].sum() == pytest.approx(1, abs=1e-5)
-    assert chances[2::3].argmax() == network.outputs(tokens_of(pa.array(["close1"]))[0])[0][0]
+    assert chances[2::3].argmax() == network.frequent.outputs(tokens_of(pa.array(["close1"]))[0])[0][0]
+
+
+def test_pairs_of_the_least_frequent_words_are_learnt_however_they_are_looked_up(spark):
+    common = " ".join(f"common{number}" for number in range(1100))
+    training = documents(spark, [common] * 30 + ["reading writing", "singing dancing"] * 20)
+    texts = ["reading writing", "reading dancing", "singing dancing", "singing writing", "new reading common1 writing"]
+    models = [fit_language_model(training, steps=1, most_frequent=most) for most in (2**21, 1200)]
+    assert [model.rare_counts.count() for model in models] == [0, 4]
+    broadcast, joined = ([row.score for row in by_id(score_texts(documents(spark, texts), model))] for model in models)
+    assert broadcast[0] > broadcast[1] + 0.3 and broadcast[2] > broadcast[3] + 0.3
+    assert joined == pytest.approx(broadcast)
+
+
+def test_outputs_and_weights_grow_with_the_vocabulary(spark):
+    texts = [" ".join(f"w{row}x{column}" for column in range(1000)) for row in range(600)]
+    large = fit_language_model(documents(spark, texts), steps=0, most_frequent=2000)
+    assert large.network.weights[0].size >= large.n_distinct == 600_001
+    assert large.network.n_outputs > large.n_distinct
+    assert large.rare_counts.select("output").distinct().count() == 600_000
+    for row in score_texts(documents(spark, texts[::200]), large).collect():
+        assert row.score == pytest.approx(row.base_score, rel=1e-4)
 
 
 def test_held_out_texts_beat_unigrams_and_their_own_shuffles(spark, model):
