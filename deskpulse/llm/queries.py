@@ -15,9 +15,12 @@ from deskpulse.llm.language_model import fit_language_model, score_texts
 from deskpulse.llm.licenses import scan_licenses
 from deskpulse.llm.packing import pack_documents
 from deskpulse.llm.quality import fit_quality, score_quality
-from deskpulse.llm.sharding import assign_shards
+from deskpulse.llm.sharding import assign_shards, write_shards
+from deskpulse.llm.tasks import releasing_shuffles
 from deskpulse.llm.tokenizer import Encoder
 from deskpulse.llm.toxicity import fit_toxicity, score_toxicity
+from deskpulse.sources.tables import read_table
+from deskpulse.sources.workspace import new_folder, temporary_scratch
 
 END_ID = 1
 
@@ -94,16 +97,21 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of a reproducible shuffle into 16 shards of equally many documents."""
-    documents = Corpus(spark, data_dir).documents()
-    manifest = documents.select(
+    """Shuffle the documents reproducibly into 16 stored shards of equally many, and list what those hold."""
+    documents, folder = Corpus(spark, data_dir).documents(), new_folder(spark, "shards")
+    with temporary_scratch(spark), releasing_shuffles(spark):
+        assigned = assign_shards(documents, n_shards=16)
+        write_shards(assigned, folder)
+    return read_table(spark, folder, assigned.schema).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        # Another shard would move most rows, so there is no place that a row keeps when the shards grow in number.
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    # Another shard would move most rows, so there is no place that a row keeps when the shards grow in number.
-    return assign_shards(manifest, n_shards=16).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,18 @@ def test_the_command_line_saves_a_manifest_that_measures_utf8(spark, odd_dir, tm
     assert_same_rows(manifest, [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in enumerate(encoded)])
 
 
+def test_the_manifest_is_read_from_shards_that_hold_the_texts(spark, odd_dir):
+    manifest = queries.document_shards(spark, odd_dir)
+    files = manifest.inputFiles()
+    assert files and all("/shard=" in file for file in files)
+    stored = spark.read.parquet(*files).selectExpr(
+        "doc_id", "text", "int(regexp_extract(_metadata.file_path, '/shard=([0-9]+)/')) AS shard", "slot"
+    )
+    texts = ODD_TEXTS[:-1] * 3
+    assert_same_rows(stored.select("doc_id", "text"), list(enumerate(texts)))
+    assert_same_rows(stored.drop("text"), manifest.select("doc_id", "shard", "slot"))
+
+
 def test_checksums_cover_each_id_once(spark, odd_dir, tokenizer):
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in ODD_TEXTS[:-1]] * 3
     pieces, covered = sorted(rows_of(queries.packed_pieces(spark, odd_dir))), defaultdict(int)
