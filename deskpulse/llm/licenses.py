@@ -3,9 +3,12 @@
 A text's passages are its lines, its paragraphs and all of it, so a one-line notice, a header and a licence file are
 all found. Sets of sizes a and b have a coefficient of at most 2 min(a, b) / (a + b). That bounds the sizes at which a
 passage can match a template, and those bounds drop passages and candidate templates before any overlap is counted.
+
+A licence that shares its line or paragraph with other words is found by a window: as many words as the template has,
+placed so that a bigram which the template has once lies where it does there.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.llm.corpus import whole_text
@@ -33,6 +36,10 @@ def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, leas
     has the highest coefficient with, if that is `least_pct` percent or more. Ties go to the larger overlap, then to
     the first name. `templates` has the columns license and text, and defaults to `template_table`.
 
+    A window must exceed `least_pct`, as "This work is licensed under" alone is 80% of a notice. In it, a bigram that
+    the template lacks counts each time. Of matching windows that run into each other, the one with the largest overlap
+    counts, so that a licence is not taken for a shorter one that it contains.
+
     Whole texts are scanned, however long. Texts and templates that are null or have under two words match nothing,
     nor does a template without a name. Rows with one doc_id, or with none, each get what is found in any of them.
     Other columns are ignored, and an empty table gives an empty result.
@@ -57,16 +64,21 @@ def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, leas
         .select("doc_id", F.xxhash64("bigrams").alias("passage"), F.size("bigrams").alias("size"), "bigrams")
         .withColumn("bigram", F.explode("bigrams"))
     )
-    dice = 2 * F.col("overlap") / (F.col("size") + F.col("template_size"))
-    matches = (
-        bigrams.join(F.broadcast(index) if bounds["n_bigrams"] <= _MOST_BROADCAST_BIGRAMS else index, "bigram")
+    if bounds["n_bigrams"] <= _MOST_BROADCAST_BIGRAMS:
+        index = F.broadcast(index)
+    in_passages = (
+        bigrams.join(index, "bigram")
         .where(F.col("size").between(F.col("least"), F.col("most")))
         .repartition("doc_id")
         .groupBy("doc_id", "passage", "size", "license", "template", "template_size")
         .agg(F.count_distinct("bigram").alias("overlap"))
         .where(200 * F.col("overlap") >= least_pct * (F.col("size") + F.col("template_size")))
         .groupBy("doc_id", "passage")
-        .agg(F.min(F.struct((-dice).alias("rank"), -F.col("overlap"), "license", dice.alias("dice"))).alias("best"))
+        .agg(F.min(_match()).alias("best"))
+    )
+    matches = (
+        in_passages.select("doc_id", "best")
+        .union(_in_windows(documents, index, least_pct))
         .groupBy("doc_id")
         .agg(F.min("best").alias("best"), F.sort_array(F.collect_set("best.license")).alias("licenses"))
     )
@@ -75,29 +87,87 @@ def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, leas
     )
 
 
+def _match() -> Column:
+    """A match's license and dice, in a struct that sorts the best first."""
+    dice = 2 * F.col("overlap") / (F.col("size") + F.col("template_size"))
+    return F.struct((-dice).alias("rank"), -F.col("overlap"), "license", dice.alias("dice"))
+
+
+def _in_windows(documents: DataFrame, index: DataFrame, least_pct: int) -> DataFrame:
+    """doc_id and the `best` match of each stretch of text in which windows match.
+
+    Only the hits, the bigrams that a template has, are shuffled. They are gathered in overlapping blocks of twice its
+    length, each of which holds all windows that start in its first half. So the work is linear in a text's length.
+    """
+    text, block = ("doc_id", "digest"), F.expr("place div length")
+    windows = (
+        spread(documents.select("doc_id", whole_text()))
+        .select("doc_id", F.xxhash64("text").alias("digest"), "text")
+        .select(*text, F.posexplode(_bigram_list(F.lower("text"))).alias("place", "bigram"))
+        .join(index, "bigram")
+        .repartition("doc_id")
+        .withColumn("block", F.explode(F.array(block - 1, block)))
+        .groupBy(*text, "license", "template", "template_size", "least", "length", "block")
+        .agg(
+            F.collect_set(F.struct("place", "bigram")).alias("hits"),
+            F.collect_set(F.col("place") - F.col("anchor")).alias("starts"),
+        )
+        .where(F.size("hits") >= F.col("least"))
+        .withColumn("start", F.explode("starts"))
+        .where(F.floor(F.col("start") / F.col("length")) == F.col("block"))
+        .withColumn("hits", F.expr("filter(hits, hit -> hit.place >= start AND hit.place < start + length)"))
+        .withColumn("overlap", F.size(F.array_distinct("hits.bigram")).cast("long"))
+        .withColumn("size", F.col("overlap") + F.col("length") - F.size("hits"))
+        .where(200 * F.col("overlap") > least_pct * (F.col("size") + F.col("template_size")))
+        .withColumns({"first": F.array_min("hits.place"), "last": F.array_max("hits.place")})
+    )
+    in_order = Window.partitionBy(*text).orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        windows.withColumn("is_apart", F.col("first") > reached)
+        .withColumn("stretch", F.count_if("is_apart").over(in_order))
+        .groupBy(*text, "stretch")
+        .agg(F.min(F.struct(-F.col("overlap"), _match().alias("best"))).alias("longest"))
+        .select("doc_id", "longest.best")
+    )
+
+
 def _template_index(templates: DataFrame, least_pct: int) -> DataFrame:
-    """A row for each bigram of each template, with the least and the most bigrams that a matching passage can have."""
+    """A row for each bigram of each template, with the least and the most bigrams that a matching passage can have.
+
+    `length` counts the template's bigrams with their repeats, and `anchor` is the place of one that comes only once.
+    """
     return (
         templates.where(F.col("license").isNotNull())
-        .select("license", F.explode(_bigram_sets(F.array(F.lower(whole_text())))).alias("bigrams"))
-        .withColumn("template_size", F.size("bigrams").cast("long"))
+        .select("license", _bigram_list(F.lower(whole_text())).alias("bigrams"))
         .selectExpr(
             "license",
             "xxhash64(bigrams) AS template",
-            "template_size",
+            "bigint(size(array_distinct(bigrams))) AS template_size",
+            "size(bigrams) AS length",
+            "posexplode(bigrams) AS (place, bigram)",
+        )
+        .groupBy("license", "template", "template_size", "length", "bigram")
+        .agg(F.when(F.min("place") == F.max("place"), F.min("place")).alias("anchor"))
+        .selectExpr(
+            "*",
             f"(template_size * {least_pct} + {199 - least_pct}) div {200 - least_pct} AS least",
             f"template_size * {200 - least_pct} div {least_pct} AS most",
-            "explode(bigrams) AS bigram",
         )
     )
 
 
-def _bigram_sets(texts: Column) -> Column:
-    """For each of an array of texts, the hashes of its distinct pairs of consecutive words."""
+def _bigram_list(text: Column) -> Column:
+    """The hashes of a text's pairs of consecutive words, in order."""
 
     def bigrams(words: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
-        pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda one, two: F.xxhash64(one, two))
-        return F.array_distinct(pairs)
+        return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda one, two: F.xxhash64(one, two))
+
+    # Passing the words through an array has them extracted once.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(_WORD), 0)), bigrams)[0]
 
-    return F.transform(F.transform(texts, lambda text: F.regexp_extract_all(text, F.lit(_WORD), 0)), bigrams)
+
+def _bigram_sets(texts: Column) -> Column:
+    """For each of an array of texts, the hashes of its distinct pairs of consecutive words."""
+    return F.transform(texts, lambda text: F.array_distinct(_bigram_list(text)))

@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 from fractions import Fraction
 from itertools import pairwise
 
@@ -9,13 +10,34 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table, with_cl
 from tests.support import physical_plan
 
 
+def pairs(text: str | None) -> list[tuple]:
+    return list(pairwise(re.findall(r"[^\W_]+", (text or "").lower())))
+
+
 def bigrams(text: str | None) -> set[tuple]:
-    return set(pairwise(re.findall(r"[^\W_]+", (text or "").lower())))
+    return set(pairs(text))
+
+
+def slide_all(text: str, templates: list[tuple], least: Fraction) -> list[tuple]:
+    """No blocks: every template at every place."""
+    own, matches = pairs(text), []
+    for name, other in ((name, pairs(template)) for name, template in templates if name):
+        for start in range(-len(other), len(own)):
+            hits = [place for place in range(len(own)) if 0 <= place - start < len(other) and own[place] in other]
+            if any(own[place] == other[place - start] and other.count(own[place]) == 1 for place in hits):
+                overlap = len({own[place] for place in hits})
+                dice = Fraction(2 * overlap, overlap + len(other) - len(hits) + len(set(other)))
+                matches += [(hits[0], hits[-1], (-overlap, -dice, name))] if dice > least else []
+    stretches, reached = [], -1
+    for first, last, match in sorted(matches):
+        stretches.append(match if first > reached else min(stretches.pop(), match))
+        reached = max(reached, last)
+    return [(dice, overlap, name) for overlap, dice, name in stretches]
 
 
 def compare_all(text: str, templates: list[tuple], least: Fraction) -> tuple:
     """No size bounds: every passage against every template."""
-    winners = []
+    winners = slide_all(text, templates, least)
     for own in map(bigrams, {text, *text.split("\n"), *text.split("\n\n")}):
         ranked = [
             (-Fraction(2 * len(own & other), len(own) + len(other)), -len(own & other), name)
@@ -45,6 +67,24 @@ def test_every_standard_template_is_recognised_as_its_own_licence(spark):
     assert [(row.license, row.dice) for row in by_id(scan_licenses(documents(spark, texts)))] == [(n, 1) for n in names]
 
 
+def test_licences_are_found_among_other_words(spark):
+    filler, whole = prose(random.Random(2), 400), dict(reversed(list(standard_templates())))
+    # The notices and their owner are made up for the test.
+    named = whole["BSD-3-Clause"].replace("the copyright holder", "Acme Inc.")
+    cases = {
+        "Copyright 2020 Acme Inc. Released under the MIT License.": ["MIT"],
+        f"{filler} Released under the MIT License. Released under the ISC License. {filler}": ["ISC", "MIT"],
+        f"{filler} This work is licensed under CC-BY-NC-SA-4.0 {filler}": ["CC-BY-NC-SA-4.0"],
+        f"{filler} This work is licensed under a contract with Acme. {filler}": [],
+        textwrap.fill(f"{filler} {whole['MIT']} {filler}"): ["MIT"],
+        textwrap.fill(f"{filler} {whole['BSD-2-Clause']} {filler}"): ["BSD-2-Clause"],
+        textwrap.fill(f"{filler} {named} {filler}"): ["BSD-3-Clause"],
+        re.sub(r"\n(?=\d)", "\n\n", named): ["BSD-3-Clause"],
+    }
+    assert [row.licenses for row in by_id(scan_licenses(documents(spark, list(cases))))] == list(cases.values())
+    assert named.startswith("Redistribution and use in source and binary forms")
+
+
 def test_notices_headers_and_odd_rows(spark):
     filler = prose(random.Random(1), 20_000)
     grant = next(text for name, text in standard_templates() if name == "MIT").replace("hereby ", "")
