@@ -12,7 +12,7 @@ Frequent tokens are looked up inside tasks, and the others in a table.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,7 @@ from deskpulse.llm.tasks import (
     summed_stripes,
 )
 from deskpulse.llm.words import BETWEEN_SPACES, GOLDEN, Words, mix, utf8
+from deskpulse.session import temporary_settings
 from deskpulse.sources.workspace import materialize, new_folder, temporary_scratch, write_measured
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skips.
@@ -53,6 +54,9 @@ _ROWS_PER_PARTITION = 2**33
 _TOKENS_PER_TASK = 2**22
 _DAMPING, _PRIOR_COUNT = 0.6, 2.0
 
+# A batch lies outside the heap twice, once on each side of the way to Python, and is used a slice at a time anyway.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
+
 _LOOKED_UP = "n_tokens long, n_known long, log_counts double, outputs binary, rare array<long>"
 _SCORED = "n_tokens long, n_known long, log_counts double, score double"
 
@@ -103,8 +107,8 @@ class Network:
     def n_outputs(self) -> int:
         return len(self.seats) - len(self.log_masses) + 1
 
-    def softmaxes(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-        """For each batch of factors: the places of their tokens, the rows of weights, the probabilities, the truth."""
+    def factors(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        """For each batch of factors: the places of their tokens, the rows of weights, the classes, the truth."""
         _, n_rows, width = self.weights.shape
         histories = _histories(outputs, counts)
         places, members = np.arange(len(outputs)), outputs
@@ -113,25 +117,37 @@ class Network:
             for start in range(0, len(places), _TOKENS_AT_ONCE):
                 batch = slice(start, start + _TOKENS_AT_ONCE)
                 rows = [(history[places[batch]] + classes[batch]) & (n_rows - 1) for history in histories]
-                logits = self.log_masses.take(classes[batch], axis=0)
-                for table, chosen in zip(self.weights, rows):
-                    logits += table.take(chosen, axis=0)
-                odds = np.exp(logits, out=logits)
-                odds /= np.einsum("ij->i", odds)[:, None]
-                yield places[batch], rows, odds, truth[batch]
+                yield places[batch], rows, classes[batch], truth[batch]
             is_inner = classes < len(self.log_masses) - 1
             places, members = places[is_inner], classes[is_inner] + self.n_outputs
 
-    def add_gradient(self, encoded: pa.RecordBatch, totals: np.ndarray) -> None:
-        """For each row of weights, add to two rows: how often they were observed, and how often they are expected."""
+    def softmaxes(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        """The batches of `factors`, with the probabilities of each class's members in place of the class."""
+        for places, rows, classes, truth in self.factors(outputs, counts):
+            logits = self.log_masses.take(classes, axis=0)
+            for table, chosen in zip(self.weights, rows):
+                logits += table.take(chosen, axis=0)
+            odds = np.exp(logits, out=logits)
+            odds /= np.einsum("ij->i", odds)[:, None]
+            yield places, rows, odds, truth
+
+    def add_observed(self, encoded: pa.RecordBatch, totals: np.ndarray) -> None:
+        """Add how often the texts show the history and the member of each weight."""
+        width = self.weights.shape[2]
+        for outputs, counts in _decoded(encoded):
+            for _, rows, _, truth in self.factors(outputs, counts):
+                for sums, chosen in zip(totals, rows):
+                    np.add.at(sums.ravel(), chosen * width + truth, np.float32(1))
+
+    def add_expected(self, encoded: pa.RecordBatch, totals: np.ndarray) -> None:
+        """Add how often the model expects the member of each weight after its history in the texts."""
         width = self.weights.shape[2]
         # A complex number adds two neighbouring counts at once.
         cell, n_cells = (np.float32, width) if width % 2 else (np.complex64, width // 2)
         for outputs, counts in _decoded(encoded):
-            for _, rows, probabilities, truth in self.softmaxes(outputs, counts):
+            for _, rows, probabilities, _ in self.softmaxes(outputs, counts):
                 for sums, chosen in zip(totals, rows):
-                    cells = ((2 * chosen + 1) * n_cells)[:, None] + np.arange(n_cells)
-                    np.add.at(sums.ravel(), 2 * chosen * width + truth, np.float32(1))
+                    cells = (chosen * n_cells)[:, None] + np.arange(n_cells)
                     np.add.at(sums.ravel().view(cell), cells.ravel(), probabilities.ravel().view(cell))
 
     def scores(self, encoded: pa.RecordBatch) -> np.ndarray:
@@ -338,20 +354,28 @@ def _classes(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _learn(encoded: DataFrame, network: Network, curvature: np.ndarray) -> None:
-    """Update the weights and their `curvature` in place, from the counts observed and expected in the texts."""
+    """Update the weights and their `curvature` in place, from the counts observed and expected in the texts.
+
+    Each kind of count takes as much memory as the weights. So a task sums only one kind, and the sums are fetched and
+    applied piece by piece.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(network)
-    n_features, n_rows, width = network.weights.shape
+    shape = network.weights.shape
+
+    def summed(add_counts: Callable[[Network, pa.RecordBatch, np.ndarray], None], name: str) -> DataFrame:
+        def add(batch: pa.RecordBatch, own: np.ndarray) -> None:
+            add_counts(shared.value, batch, own)
 
-    def add(batch: pa.RecordBatch, own: np.ndarray) -> None:
-        shared.value.add_gradient(batch, own)
+        return summed_stripes(encoded, ["outputs", "rare"], add, shape, np.float32, shape[2]).toDF("start", name)
 
-    stripes = summed_stripes(encoded, ["outputs", "rare"], add, (n_features, n_rows, 2, width), np.float32, 2 * width)
-    stripes = materialize(stripes, "gradient")
+    # Both kinds have the same stripes, since those hold whole rows and each factor adds to its rows in both.
+    stripes = summed(Network.add_expected, "expected").join(summed(Network.add_observed, "observed"), "start")
+    with temporary_settings(encoded.sparkSession, _SMALL_BATCHES):
+        stripes = materialize(stripes, "gradient")
     shared.destroy()
-    # The gradient is twice as large as the weights, so it is fetched and applied piece by piece.
-    for start, stripe in stripes.toLocalIterator():
-        observed, expected = np.frombuffer(stripe, np.float32).reshape(-1, 2, width).swapaxes(0, 1).reshape(2, -1)
-        part = slice(start // 2, start // 2 + len(observed))
+    for start, *sums in stripes.toLocalIterator():
+        expected, observed = (np.frombuffer(stripe, np.float32) for stripe in sums)
+        part = slice(start, start + len(observed))
         # A damped diagonal Newton step. Taking the mean of both counts bounds it, whatever the mismatch.
         curvature.ravel()[part] += (observed + expected) / 2
         network.weights.ravel()[part] += _DAMPING * (observed - expected) / curvature.ravel()[part]

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The library works in any other session too."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,22 @@ def build_session(
     return spark
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Have `settings` hold for the actions that run, and the streams that start, inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def size_shuffles(spark: SparkSession, inputs: Iterable[str]) -> None:
     """Choose the number of shuffle partitions from the size of the `inputs` paths, unless the session sets one.
 

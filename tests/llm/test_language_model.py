@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from deskpulse.llm.language_model import fit_language_model, score_texts, tokens_of
+from deskpulse.llm.tasks import summed_stripes
 from tests.llm.support import ODD_TEXTS, between_spaces, by_id, documents, prose, table, with_clashes
 
 
@@ -85,6 +87,13 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
     assert np.allclose(again.network.weights, model.network.weights, atol=1e-3)
 
 
+def test_a_learning_task_holds_no_more_sums_than_there_are_weights(spark):
+    with mock.patch("deskpulse.llm.language_model.summed_stripes", wraps=summed_stripes) as summing:
+        weights = fit_language_model(documents(spark, ["a b c", "a b d"]), steps=1, hash_bits=8).network.weights
+    held = [np.empty(*call.args[3:5]).nbytes for call in summing.call_args_list]
+    assert weights.any() and max(held) <= weights.nbytes
+
+
 def test_null_and_repeated_ids_are_scored_row_by_row(spark, model):
     rows = table(spark, "documents", [(1, "open1 unseen"), (1, "open1 unseen"), (None, None)])
     first, second, nameless = by_id(score_texts(with_clashes(rows, "score", "row", "rare", "token"), model))
