@@ -15,6 +15,14 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The size of the tables that `frame` reads, where it is known. Unlike the estimate, no join inflates it."""
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    unknown = frame.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sizes = (int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the estimated size is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

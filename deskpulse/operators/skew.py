@@ -18,19 +18,19 @@ _MOST_BLOCKS = 2**18
 _HASHES = 2**64
 
 
-def most_blocks(spark: SparkSession) -> int:
+def most_blocks(spark: SparkSession, partitions: int | None = None) -> int:
     """How many blocks heavy keys may be cut into in all: enough to even out the shuffle, few enough to broadcast."""
-    partitions = spark.conf.get(SHUFFLE_PARTITIONS)
-    tasks = max(int(partitions), spark.sparkContext.defaultParallelism)
+    tasks = max(partitions or int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
     return min(tasks * _BLOCKS_PER_PARTITION, _MOST_BLOCKS)
 
 
-def probes(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+def probes(rows: DataFrame, row_id: Sequence[str], partitions: int | None = None) -> DataFrame:
     """At most `most_blocks` rows that each stand for an equal block of rows, so a key's probes count its blocks.
 
     A hash of `row_id` picks one row per smallest block, and of those the lowest in each of
     `most_blocks` buckets. A retried task picks the same ones, and Spark can push the filter below a
-    deduplication on that id, where it costs a scan but no large shuffle.
+    deduplication on that id, where it costs a scan but no large shuffle. Name the `partitions` of the
+    shuffle that is to be evened out if they are not the session's.
     """
     spark = rows.sparkSession
     block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
@@ -38,7 +38,7 @@ def probes(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
     highest_picked = -_HASHES // 2 + _HASHES // block_rows - 1
     return (
         rows.where(draw <= highest_picked)
-        .groupBy(F.pmod(draw, F.lit(most_blocks(spark))))
+        .groupBy(F.pmod(draw, F.lit(most_blocks(spark, partitions))))
         .agg(F.min(F.struct(draw.alias("_draw"), *rows.columns)).alias("probe"))
         .select("probe.*")
         .drop("_draw")

@@ -10,6 +10,8 @@ own rows, and the window runs inside the resulting blocks:
 
 Cuts compare whole positions, so a key is also split when all of its rows share one instant.
 Results are the same either way.
+
+The number of partitions grows with the input, so that the rows that a task sorts and sums up do not.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,8 +23,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import join_null_safe
+from deskpulse.operators.joins import join_null_safe, source_bytes
 from deskpulse.operators.skew import probes
+from deskpulse.session import small_partitions
 from deskpulse.sources.workspace import materialize, new_folder, write_measured
 
 # A key with fewer probes fills less than half a shuffle partition.
@@ -43,9 +46,9 @@ class Timeline:
     @staticmethod
     def of(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline | SplitTimeline":
         """`order` is ascending with nulls first. It must have no ties within a key, and end with a row id."""
-        position = F.struct(*order)
+        position, partitions = F.struct(*order), small_partitions(rows.sparkSession, source_bytes(rows))
         cuts, seen = write_measured(
-            probes(rows.select(*key, *order), order[-1:])
+            probes(rows.select(*key, *order), order[-1:], partitions)
             .groupBy(*key)
             .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
             .where(F.size("_cuts") >= _FEWEST_CUTS),
@@ -53,13 +56,13 @@ class Timeline:
             most_cuts=F.max(F.size("_cuts")),
         )
         if not seen["most_cuts"]:
-            return Timeline(rows, key, order)
+            return Timeline(_dealt(rows, partitions, key), key, order)
         with_cuts = join_null_safe(rows, F.broadcast(cuts.withColumn("_heavy", F.lit(True))), key)
         located = materialize(_locate(with_cuts, position, seen["most_cuts"]), "timeline")
         blocks = cuts.select(*key, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_block"))
         return SplitTimeline(
-            light=Timeline(located.where(F.isnull("_heavy")).select(rows.columns), key, order),
-            heavy=BlockTimeline(located.where("_heavy"), key, order, blocks),
+            light=Timeline(_dealt(located.where(F.isnull("_heavy")).select(rows.columns), partitions, key), key, order),
+            heavy=BlockTimeline(located.where("_heavy"), key, order, blocks, partitions),
         )
 
     @property
@@ -104,9 +107,12 @@ class BlockTimeline(Timeline):
     """A timeline of heavy keys, whose windows run per `_block`, and are then mended at the cuts.
 
     `blocks` lists every block of every heavy key, so that values are also carried through blocks that add nothing.
+    The first window deals the rows over `partitions`, where they stay for the later ones.
     """
 
     blocks: DataFrame
+    partitions: int | None
+    is_dealt: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -131,13 +137,20 @@ class BlockTimeline(Timeline):
     def with_position(self, name: str) -> Self:
         return self._with(name, F.col("_block") * _POSITIONS_PER_BLOCK + F.row_number().over(self._window()))
 
+    def _with(self, name: str, value: Column) -> Self:
+        rows = self.frame if self.is_dealt else self._by_block(self.frame)
+        return replace(self, frame=rows.withColumn(name, value), is_dealt=True)
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return _dealt(rows, self.partitions, [*self.key, "_block"])
+
     def _window(self, direction: Direction = F.asc) -> WindowSpec:
         return Window.partitionBy(*self.key, "_block").orderBy(*map(direction, self.order))
 
     def _with_neighbour(self, name: str, neighbour: Column, kept_copy: Column) -> Self:
         overlapping = self.frame.withColumn("_block", F.explode(F.sequence("_home", _last_block())))
-        found = overlapping.withColumn(name, neighbour.over(self._window()))
-        return replace(self, frame=found.where(F.col("_block") == kept_copy))
+        found = self._by_block(overlapping).withColumn(name, neighbour.over(self._window()))
+        return replace(self, frame=found.where(F.col("_block") == kept_copy), is_dealt=True)
 
     def _carried(
         self, rows: DataFrame, block_total: Column, aggregate: Callable[[str], Column], direction: Direction
@@ -180,6 +193,11 @@ class SplitTimeline:
     with_position = partialmethod(_on_both, "with_position")
 
 
+def _dealt(rows: DataFrame, partitions: int | None, key: Sequence[str]) -> DataFrame:
+    """This takes the place of the shuffle that a window over `key` would make."""
+    return rows.repartition(partitions, *key) if partitions else rows
+
+
 def _last_block() -> Column:
     """The row at a cut closes its home block and also opens the next."""
     return F.col("_home") + F.col("_on_cut").cast("int")

@@ -29,6 +29,10 @@ _DEFAULT_SETTINGS = {
 _INPUT_BYTES_PER_PARTITION = 128 * 2**20
 _MOST_PARTITIONS = 100_000
 
+# A stage with several sorts or aggregations holds its rows that many times over, so its tasks get less input.
+TASK_BYTES_SETTING = "spark.deskpulse.taskBytes"
+DEFAULT_TASK_BYTES = 16 * 2**20
+
 
 def build_session(
     app_name: str = "deskpulse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -70,3 +74,17 @@ def size_shuffles(spark: SparkSession, inputs: Iterable[str]) -> None:
 def partitions_for(spark: SparkSession, input_bytes: int) -> int:
     needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION + 1, _MOST_PARTITIONS)
     return max(needed, spark.sparkContext.defaultParallelism)
+
+
+def task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+
+
+def small_partitions(spark: SparkSession, input_bytes: int) -> int | None:
+    """How many partitions hold at most `task_bytes` of the input each; never fewer than the session has.
+
+    None if the session's partitions are that small even when adaptive execution has merged them to one per core.
+    """
+    needed = min(input_bytes // task_bytes(spark) + 1, _MOST_PARTITIONS)
+    chosen = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return max(needed, chosen) if needed > min(chosen, spark.sparkContext.defaultParallelism) else None

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskpulse import Dataset
 from deskpulse.catalog import all_queries
@@ -12,7 +13,8 @@ from deskpulse.plans.customers.journeys import customer_cases
 from deskpulse.plans.quality.links import check_broken_references
 from deskpulse.plans.teams.breakdowns import team_daily_trend
 from deskpulse.plans.teams.performance import team_performance
-from tests.support import AS_IF_HUGE, physical_plan, settings
+from deskpulse.sql import sql_definition
+from tests.support import AS_IF_HUGE, assert_same_rows, at, interaction, physical_plan, run_sql, settings, write_tables
 
 REPORTS = {name: query for name, query in all_queries().items() if ".plans." in query.__module__}
 
@@ -58,6 +60,26 @@ def test_a_heavy_customer_leaves_the_others_on_that_plan_and_is_cleaned_once(spa
     assert light.count("Exchange") == 1 and "_block" in heavy and "WindowGroupLimit" not in plan
 
 
+def test_more_contacts_make_more_tasks_of_cases_and_no_larger_ones(spark, tmp_path):
+    largest = []
+    for n_rows in (4_000, 16_000):
+        rows = [interaction(f"i{n}", f"a{n % 7}", f"c{n // 2}", at(hours=n)) for n in range(n_rows)]
+        data_dir = write_tables(tmp_path / str(n_rows), interactions=rows)
+        with settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.deskpulse.taskBytes": "20000"}):
+            cases = customer_cases(spark, data_dir)
+            assert physical_plan(cases).count("Exchange") == 2
+            largest.append(max(row["count"] for row in cases.groupBy(F.spark_partition_id()).count().collect()))
+            assert_same_rows(cases, run_sql(sql_definition("customer_cases"), data_dir))
+    assert largest[1] < 1.5 * largest[0]
+
+
+def test_the_blocks_of_a_heavy_customer_get_more_tasks_too(spark, awkward_dir):
+    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "2", "spark.deskpulse.taskBytes": "2000"}):
+        cases = customer_cases(spark, awkward_dir)
+        assert max(map(int, re.findall(r"hashpartitioning\(.*_block#\d+, (\d+)\)", physical_plan(cases)))) > 2
+        assert_same_rows(cases, run_sql(sql_definition("customer_cases"), awkward_dir))
+
+
 def test_a_roster_over_the_threshold_is_never_broadcast(spark, sample_dir):
     with settings(spark, AS_IF_HUGE):
         assert "Broadcast" not in physical_plan(team_performance(spark, sample_dir))
