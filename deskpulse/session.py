@@ -88,3 +88,12 @@ def small_partitions(spark: SparkSession, input_bytes: int) -> int | None:
     needed = min(input_bytes // task_bytes(spark) + 1, _MOST_PARTITIONS)
     chosen = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(needed, chosen) if needed > min(chosen, spark.sparkContext.defaultParallelism) else None
+
+
+def small_task_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Settings that cut the scans and shuffles of a large input into tasks of `task_bytes`; none for a small one."""
+    partitions = small_partitions(spark, input_bytes)
+    if partitions is None:
+        return {}
+    scan_bytes = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), task_bytes(spark))
+    return {SHUFFLE_PARTITIONS: str(partitions), "spark.sql.files.maxPartitionBytes": str(scan_bytes)}

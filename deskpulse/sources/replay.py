@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.folders import folder_value
+from deskpulse.operators.joins import source_bytes
+from deskpulse.session import small_task_settings, temporary_settings
 from deskpulse.sources.tables import ENCODING
 
 _HASHES = 2**32
@@ -30,7 +32,9 @@ def land_csv_files(lines: DataFrame, folder: str) -> None:
 
 
 def land_rows(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("append").options(**ENCODING).parquet(folder)
+    """Add `rows` to a landing folder. A large load makes more files, not larger ones, so that a job can split it up."""
+    with temporary_settings(rows.sparkSession, small_task_settings(rows.sparkSession, source_bytes(rows))):
+        rows.write.mode("append").options(**ENCODING).parquet(folder)
 
 
 def feed_in_loads(feed: DataFrame, loads: int) -> Iterator[DataFrame]:

@@ -1,8 +1,8 @@
 """What all live jobs share: starting, catching up, resuming, and serving the result by name."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from deskpulse.functions import utc
 from deskpulse.functions.measures import TOTALS
 from deskpulse.schemas import LONG, record
-from deskpulse.session import SHUFFLE_PARTITIONS, partitions_for
+from deskpulse.session import SHUFFLE_PARTITIONS, partitions_for, small_task_settings, temporary_settings
 from deskpulse.sources.filesystem import size_in_bytes
 from deskpulse.sources.replay import feed_in_loads, land_rows
 from deskpulse.sources.running_totals import DailyTotals, RunningTotals
@@ -41,6 +41,9 @@ STATE_SETTINGS = {
     COUNT_STATE_ROWS: "false",
 }
 
+# Every partition's state has write buffers of its own outside the heap, so where there are many, they are kept small.
+_BACKLOG_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8"}
+
 
 class LiveJob(ABC):
     """A stream over a landing folder whose checkpoint and results are all kept under `folder`.
@@ -124,11 +127,16 @@ def start_stream(
     checkpoint_dir: str,
     settings: Mapping[str, str] = STATE_SETTINGS,
 ) -> StreamingQuery:
-    """State keeps the partitions of its first start. Unless the session sets them, they suit what has landed."""
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        settings = {**settings, SHUFFLE_PARTITIONS: str(partitions_for(spark, size_in_bytes(spark, landing_dir)))}
-    with _default_settings(spark, settings):
-        return writer.option("checkpointLocation", checkpoint_dir).start()
+    """State keeps the partitions of its first start. They suit what has landed, and are at least those of the session.
+
+    A refresh sorts its rows several times within one task, both where it scans them and where it meets their state.
+    So a large backlog is cut into more tasks, not into larger ones.
+    """
+    landed = size_in_bytes(spark, landing_dir)
+    with _default_settings(spark, {**settings, SHUFFLE_PARTITIONS: str(partitions_for(spark, landed))}):
+        small_tasks = small_task_settings(spark, landed)
+        with temporary_settings(spark, small_tasks), _default_settings(spark, _BACKLOG_SETTINGS if small_tasks else {}):
+            return writer.option("checkpointLocation", checkpoint_dir).start()
 
 
 def stop_after_refresh(query: StreamingQuery, is_urgent: Callable[[], bool] = lambda: False) -> None:
@@ -157,18 +165,7 @@ def replay_feed(job: LiveJob, feed: DataFrame) -> DataFrame:
     return replay(job, feed_in_loads(feed, REPLAY_LOADS))
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
     """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
-    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return temporary_settings(spark, unset)

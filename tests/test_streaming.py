@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskpulse import Dataset
 from deskpulse.jobs.curate import store_enriched_interactions
 from deskpulse.schemas import AGENTS, FEED, INTERACTIONS, SUPERVISORS
+from deskpulse.sources.replay import land_rows
 from deskpulse.sql import sql_definition
 from deskpulse.streaming.agent_dashboard import LiveAgentDashboard
 from deskpulse.streaming.alerts import ResolutionAlerts, UnclosedAlerts
@@ -222,6 +223,22 @@ def test_the_dashboard_over_the_curated_table_equals_the_batch_dashboard(spark,
     assert_same_rows(job.read().drop("team"), run_sql(sql_definition("agent_dashboard"), awkward_dir))
 
 
+def test_a_large_backlog_is_not_left_to_the_few_partitions_of_the_session(spark, tmp_path, folder):
+    rows = [interaction(f"i{number}", start=at(hours=number)) for number in range(3000)]
+    data = Dataset(spark, write_tables(tmp_path / "data", interactions=rows))
+    job = LiveEnrichment(spark, folder, data.agents(), data.supervisors())
+    one_task = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, one_task | {"spark.deskpulse.taskBytes": "20000"}):
+        land_rows(data.interactions(), f"{tmp_path}/backlog")
+        job.catch_up(f"{tmp_path}/backlog")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    per_file = [pq.read_metadata(path).num_rows for path in tmp_path.glob("backlog/*.parquet")]
+    state = spark.read.load(f"{folder}/checkpoint", "statestore").groupBy("partition_id").count()
+    for sizes in (per_file, [row["count"] for row in state.collect()]):
+        assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 2
+    assert job.read().count() == len(rows)
+
+
 def test_the_running_dashboard_takes_in_what_running_enrichment_appends(spark, landing, folder):
     agents = frame(spark, [("a1", "Ann", "02", None)], AGENTS)
     supervisors = frame(spark, [("s1", "Sam", "02", None), ("s2", "Sue", "02", None)], SUPERVISORS)
