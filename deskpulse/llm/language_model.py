@@ -14,18 +14,21 @@ Frequent tokens are looked up inside tasks, and the others in a table.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.llm.corpus import whole_text
 from deskpulse.llm.prefix_sums import make_global
 from deskpulse.llm.tasks import (
+    add_rows,
+    aligned_zeros,
     bounds_of,
-    lists,
     map_batches,
     per_text,
     records,
@@ -36,6 +39,7 @@ from deskpulse.llm.tasks import (
 )
 from deskpulse.llm.words import BETWEEN_SPACES, GOLDEN, Words, mix, utf8
 from deskpulse.session import temporary_settings
+from deskpulse.sources.tables import read_table, write_partitioned
 from deskpulse.sources.workspace import materialize, new_folder, temporary_scratch, write_measured
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skips.
@@ -43,21 +47,28 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _END = 0
 _SHARED_OUTPUTS = 256
-_TOKENS_AT_ONCE = 2**14
 _COUNTING_BYTES = 32 * 2**20
 _LEAST_HASH_BITS = 14
 
+# The rows of many factors are found at once. Their logits are computed in runs that stay in the processor's cache.
+_FACTORS_AT_ONCE, _SOFTMAXES_AT_ONCE = 2**18, 2**11
+
 # Spark's increasing ids hold a row's number within its partition in their lowest 33 bits.
 _ROWS_PER_PARTITION = 2**33
 
-# A task should have this many tokens, or sending its gradient costs more than computing it.
-_TOKENS_PER_TASK = 2**22
+# Rare tokens are looked up for a block of texts at a time, in a table that is cut into buckets.
+_TEXTS_PER_BLOCK = 2**13
+_TOKENS_PER_BUCKET = 2**18
+_ENTRY = np.dtype([("token", np.int64), ("count", np.int64), ("output", np.int32)])
+
+# A task should have this many tokens, or sending its sums costs more than computing them. Observing is the cheaper.
+_TOKENS_PER_TASK = {"expected": 2**22, "observed": 3 * 2**22}
 _DAMPING, _PRIOR_COUNT = 0.6, 2.0
 
 # A batch lies outside the heap twice, once on each side of the way to Python, and is used a slice at a time anyway.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
 
-_LOOKED_UP = "n_tokens long, n_known long, log_counts double, outputs binary, rare array<long>"
+_LOOKED_UP = "n_tokens long, n_known long, log_counts double, outputs binary, rare binary"
 _SCORED = "n_tokens long, n_known long, log_counts double, score double"
 
 
@@ -80,13 +91,14 @@ class FrequentTokens:
         """Each text's outputs, as 32-bit numbers, and its counts. Tokens that are still to be looked up are listed."""
         tokens, counts = tokens_of(texts)
         outputs, ranks = self.outputs(tokens)
-        starts, rare = bounds_of(counts)[:-1], np.flatnonzero(ranks < 0)
+        starts, is_rare = bounds_of(counts)[:-1], ranks < 0
+        n_rare = np.add.reduceat(is_rare, starts, dtype=np.int64)
         return records(
             n_tokens=counts,
-            n_known=np.add.reduceat(ranks >= 0, starts, dtype=np.int64),
+            n_known=counts - n_rare,
             log_counts=np.add.reduceat(self.log_counts[ranks], starts),
-            outputs=pa.array([own.tobytes() for own in np.split(outputs.astype(np.int32), starts[1:])]),
-            rare=lists(tokens[rare], np.searchsorted(starts, rare, "right") - 1, len(texts)),
+            outputs=_packed(outputs.astype(np.int32), counts),
+            rare=_packed(tokens[is_rare], n_rare),
         )
 
 
@@ -103,60 +115,81 @@ class Network:
     log_masses: np.ndarray
     weights: np.ndarray
 
+    def __setstate__(self, state: dict) -> None:
+        """A task's copy has its rows aligned, since fetching them from memory is most of its work."""
+        for name in "log_masses", "weights":
+            aligned = aligned_zeros(state[name].shape, state[name].dtype)
+            aligned[:] = state[name]
+            state[name] = aligned
+        self.__dict__.update(state)
+
     @property
     def n_outputs(self) -> int:
         return len(self.seats) - len(self.log_masses) + 1
 
+    @cached_property
+    def is_trained(self) -> bool:
+        """Whether any weight is set. The answer is kept, so only copies that learn no more may be asked."""
+        return any(table.any() for table in self.weights)
+
     def factors(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         """For each batch of factors: the places of their tokens, the rows of weights, the classes, the truth."""
         _, n_rows, width = self.weights.shape
         histories = _histories(outputs, counts)
         places, members = np.arange(len(outputs)), outputs
         while len(places):
-            classes, truth = np.divmod(self.seats[members].astype(np.int64), width)
-            for start in range(0, len(places), _TOKENS_AT_ONCE):
-                batch = slice(start, start + _TOKENS_AT_ONCE)
-                rows = [(history[places[batch]] + classes[batch]) & (n_rows - 1) for history in histories]
+            seats = self.seats.take(members).astype(np.uint32, copy=False)
+            classes = seats // width
+            truth = seats - classes * width
+            for start in range(0, len(places), _FACTORS_AT_ONCE):
+                batch = slice(start, start + _FACTORS_AT_ONCE)
+                rows = histories.take(places[batch], axis=1)
+                rows += classes[batch]
+                rows &= n_rows - 1
                 yield places[batch], rows, classes[batch], truth[batch]
-            is_inner = classes < len(self.log_masses) - 1
-            places, members = places[is_inner], classes[is_inner] + self.n_outputs
+            inner = np.flatnonzero(classes < len(self.log_masses) - 1)
+            places, members = places.take(inner), classes.take(inner) + self.n_outputs
 
-    def softmaxes(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-        """The batches of `factors`, with the probabilities of each class's members in place of the class."""
+    def odds(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        """The `factors` in smaller batches, with the exponentials of each class's logits in place of the class."""
         for places, rows, classes, truth in self.factors(outputs, counts):
-            logits = self.log_masses.take(classes, axis=0)
-            for table, chosen in zip(self.weights, rows):
-                logits += table.take(chosen, axis=0)
-            odds = np.exp(logits, out=logits)
+            for start in range(0, len(places), _SOFTMAXES_AT_ONCE):
+                run = slice(start, start + _SOFTMAXES_AT_ONCE)
+                logits = self.log_masses.take(classes[run], axis=0)
+                if self.is_trained:
+                    for table, chosen in zip(self.weights, rows):
+                        logits += table.take(chosen[run], axis=0)
+                yield places[run], rows[:, run], np.exp(logits, out=logits), truth[run]
+
+    def softmaxes(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        """The batches of `odds`, scaled to the probabilities of each class's members."""
+        for places, rows, odds, truth in self.odds(outputs, counts):
             odds /= np.einsum("ij->i", odds)[:, None]
             yield places, rows, odds, truth
 
     def add_observed(self, encoded: pa.RecordBatch, totals: np.ndarray) -> None:
         """Add how often the texts show the history and the member of each weight."""
-        width = self.weights.shape[2]
+        width, cell_type = self.weights.shape[2], np.min_scalar_type(totals[0].size)
         for outputs, counts in _decoded(encoded):
             for _, rows, _, truth in self.factors(outputs, counts):
                 for sums, chosen in zip(totals, rows):
-                    np.add.at(sums.ravel(), chosen * width + truth, np.float32(1))
+                    np.add.at(sums.ravel(), np.sort(chosen.astype(cell_type) * width + truth), np.float32(1))
 
     def add_expected(self, encoded: pa.RecordBatch, totals: np.ndarray) -> None:
         """Add how often the model expects the member of each weight after its history in the texts."""
-        width = self.weights.shape[2]
-        # A complex number adds two neighbouring counts at once.
-        cell, n_cells = (np.float32, width) if width % 2 else (np.complex64, width // 2)
         for outputs, counts in _decoded(encoded):
             for _, rows, probabilities, _ in self.softmaxes(outputs, counts):
                 for sums, chosen in zip(totals, rows):
-                    cells = (chosen * n_cells)[:, None] + np.arange(n_cells)
-                    np.add.at(sums.ravel().view(cell), cells.ravel(), probabilities.ravel().view(cell))
+                    add_rows(sums, chosen, probabilities)
 
     def scores(self, encoded: pa.RecordBatch) -> np.ndarray:
         """The log10 probability of each text."""
         scores = [np.empty(0)]
         for outputs, counts in _decoded(encoded):
             logs = np.zeros(len(outputs))
-            for places, _, probabilities, truth in self.softmaxes(outputs, counts):
-                logs[places] += np.log10(probabilities[np.arange(len(truth)), truth], dtype=float)
+            for places, _, odds, truth in self.odds(outputs, counts):
+                chances = odds.take(np.arange(0, odds.size, odds.shape[1]) + truth) / np.einsum("ij->i", odds)
+                np.add.at(logs, places, np.log10(chances, dtype=float))
             scores.append(np.add.reduceat(logs, bounds_of(counts)[:-1]))
         return np.concatenate(scores)
 
@@ -199,11 +232,9 @@ def fit_language_model(
         model = LanguageModel(network, _with_outputs(counts.where(~is_frequent), network.frequent), **totals)
 
         curvature = np.full(network.weights.shape, _PRIOR_COUNT, np.float32)
-        n_tasks = totals["n_tokens"] // (max(steps, 1) * _TOKENS_PER_TASK) + 1
-        for step in range(steps):
-            share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
-            with temporary_scratch(spark):
-                _learn(materialize(_encoded(share, model), "encoded").coalesce(n_tasks), network, curvature)
+        with temporary_scratch(spark):
+            for share in _shares(texts, model, steps):
+                _learn(share, model.n_tokens // steps, network, curvature)
     return model
 
 
@@ -237,19 +268,39 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(tokens, words.bounds[1:], _END), words.counts + 1
 
 
-def _histories(outputs: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+def _histories(outputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each of `FEATURES`, a hash of the earlier tokens that it sees, by their outputs; 0 is before the text."""
-    places = np.arange(len(outputs)) - np.repeat(bounds_of(counts)[:-1], counts)
-    earlier = {back: (np.roll(outputs + 1, back) * (places >= back)).view(np.uint64) for back in set().union(*FEATURES)}
-    histories = []
-    for feature in FEATURES:
-        history = np.uint64(0)
-        for back in feature:
-            history = mix(history + earlier[back] + GOLDEN)
-        histories.append((history >> 32).view(np.int64))
+    starts = bounds_of(counts)[:-1]
+
+    def earlier(values: np.ndarray, back: int, before_text: np.uint64) -> np.ndarray:
+        moved = np.roll(values, back)
+        for place in range(back):
+            moved[starts[counts > place] + place] = before_text
+        return moved
+
+    codes = outputs.astype(np.uint64) + (GOLDEN + 1)
+    alone, nothing = mix(codes), mix(np.array([GOLDEN]))[0]
+    histories = np.empty((len(FEATURES), len(outputs)), np.uint32)
+    for number, (nearest, *further) in enumerate(FEATURES):
+        history = earlier(alone, nearest, nothing)
+        for back in further:
+            history = mix(history + earlier(codes, back, GOLDEN))
+        np.right_shift(history, 32, out=histories[number], casting="unsafe")
     return histories
 
 
+def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The bytes of each run of `values`, whose lengths are `counts`. Spark copies such a run as a whole."""
+    buffers = [None, pa.py_buffer(bounds_of(counts) * values.itemsize), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+
+
+def _unpacked(runs: pa.Array, dtype: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the counts that `_packed` was given."""
+    data, offsets = utf8(runs)
+    return np.frombuffer(data, dtype), np.diff(offsets) // np.dtype(dtype).itemsize
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in slices(batch["text"], _COUNTING_BYTES):
@@ -266,26 +317,32 @@ def _with_outputs(rare: DataFrame, frequent: FrequentTokens) -> DataFrame:
     return ranked.select("token", "count", (F.col("position") + _SHARED_OUTPUTS + len(frequent)).alias("output"))
 
 
-def _encoded(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each text's counts and `outputs`. `rare` has the outputs of the tokens that were found in the table.
+def _shares(texts: DataFrame, model: LanguageModel, steps: int) -> list[DataFrame]:
+    """The encoded texts of each step. They are encoded together, so the texts and the rare counts are read once."""
+    if steps < 1:
+        return []
+    spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "encoded")
+    with temporary_scratch(spark):
+        step = F.pmod(F.xxhash64("doc_id"), F.lit(steps)).alias("step")
+        encoded = _encoded(texts, model).select("outputs", "rare", step)
+        write_partitioned(encoded, folder, "step", rebalance=False)
+    stored = read_table(spark, folder, encoded.schema)
+    return [stored.where(F.col("step") == number) for number in range(steps)]
 
-    Only rare tokens are shuffled one by one, so no frequent word is a join key.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(model.network.frequent)
+
+def _encoded(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's counts and `outputs`. `rare` has the final outputs of its tokens that aren't frequent."""
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(model.network.frequent)
     found = documents.select("doc_id", per_text(lambda texts: shared.value.look_up(texts), _LOOKED_UP).alias("found"))
-    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "outputs")
-    shared.unpersist()
-    rare = (
-        found.select("row", F.posexplode("rare").alias("number", "token"))
-        .join(model.rare_counts, "token")
-        .repartition("row")
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("n_rare"),
-            F.sum(F.log10(F.col("count") + 1)).alias("log_rare"),
-            F.collect_list(F.struct("number", "output")).alias("rare"),
-        )
+    found, totals = write_measured(
+        found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"),
+        new_folder(spark, "outputs"),
+        n_listed=F.zeroifnull(F.sum(F.col("n_tokens") - F.col("n_known"))),
     )
+    shared.unpersist()
+    n_buckets = (totals["n_listed"] + model.n_distinct) // _TOKENS_PER_BUCKET + 1
+    rare = _rare_outputs(found.where(F.col("n_known") < F.col("n_tokens")), model.rare_counts, n_buckets)
     return (
         found.drop("rare")
         .join(rare, "row", "left")
@@ -295,21 +352,71 @@ def _encoded(documents: DataFrame, model: LanguageModel) -> DataFrame:
             (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
             (F.col("log_counts") + F.zeroifnull("log_rare")).alias("log_counts"),
             "outputs",
-            "rare",
+            F.coalesce("rare", F.lit(b"")).alias("rare"),
         )
     )
 
 
+def _rare_outputs(listed: DataFrame, rare_counts: DataFrame, n_buckets: int) -> DataFrame:
+    """For each `row` that lists `rare` tokens: their outputs, how many are in the table, and the logs of their counts.
+
+    Each block of texts asks each bucket of the table for its distinct tokens in one row, and gets their entries back
+    in another. So tokens are not shuffled one by one, and no repeated word is a hot key.
+    """
+    blocks = listed.select(F.expr(f"row div {_TEXTS_PER_BLOCK}").alias("block"), "row", "rare")
+    asked = map_batches(blocks, partial(_ask, n_buckets=n_buckets), "bucket long, block long, tokens binary")
+    buckets = rare_counts.withColumn("bucket", F.pmod("token", F.lit(n_buckets))).groupBy("bucket")
+    answers = asked.groupBy("bucket").cogroup(buckets).applyInArrow(_answer, "block long, entries binary")
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(_fill_in, "row long, n_rare long, log_rare double, rare binary")
+
+
+def _ask(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        for block in np.unique(blocks):
+            tokens = pd.unique(_unpacked(batch["rare"].filter(blocks == block), np.int64)[0])
+            buckets = (tokens % n_buckets).astype(np.min_scalar_type(n_buckets))
+            used, counts = np.unique(buckets, return_counts=True)
+            by_bucket = _packed(tokens[np.argsort(buckets, kind="stable")], counts)
+            yield pa.record_batch({"bucket": used.astype(np.int64), "block": [block] * len(used), "tokens": by_bucket})
+
+
+def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+    tokens, counts = _unpacked(asked["tokens"].combine_chunks(), np.int64)
+    places = pd.Index(known["token"].to_numpy()).get_indexer(tokens)
+    hits = np.flatnonzero(places >= 0)
+    entries = np.rec.fromarrays([known[name].to_numpy() for name in _ENTRY.names], dtype=_ENTRY).take(places[hits])
+    n_hits = np.diff(np.searchsorted(hits, bounds_of(counts)))
+    return pa.table({"block": asked["block"], "entries": _packed(entries, n_hits)})
+
+
+def _fill_in(listed: pa.Table, answers: pa.Table) -> pa.Table:
+    tokens, counts = _unpacked(listed["rare"].combine_chunks(), np.int64)
+    entries, _ = _unpacked(answers["entries"].combine_chunks(), _ENTRY)
+    # A block that was read in several batches may have got an entry more than once.
+    places = pc.index_in(tokens, pa.array(entries["token"].copy())).fill_null(-1).to_numpy()
+    is_known, starts = places >= 0, bounds_of(counts)[:-1]
+    own = entries.take(places[is_known])
+    outputs, logs = (tokens & (_SHARED_OUTPUTS - 1)).astype(np.int32), np.zeros(len(tokens))
+    outputs[is_known], logs[is_known] = own["output"], np.log10(own["count"] + 1)
+    return pa.table(
+        {
+            "row": listed["row"],
+            "n_rare": np.add.reduceat(is_known, starts, dtype=np.int64),
+            "log_rare": np.add.reduceat(logs, starts),
+            "rare": _packed(outputs, counts),
+        }
+    )
+
+
 def _decoded(encoded: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each slice of encoded texts, the outputs of all their tokens and how many each text has."""
     for part in slices(encoded["outputs"]):
-        data, offsets = utf8(encoded["outputs"][part])
-        outputs, bounds, rare = np.frombuffer(data, np.int32).astype(np.int64), offsets // 4, encoded["rare"][part]
-        listed = np.flatnonzero(outputs < _SHARED_OUTPUTS)
-        firsts = np.repeat(np.searchsorted(listed, bounds[:-1]), rare.value_lengths().fill_null(0).to_numpy())
-        numbers, own = (field.to_numpy() for field in rare.flatten().flatten())
-        outputs[listed[firsts + numbers]] = own
-        yield outputs, np.diff(bounds)
+        stored, counts = _unpacked(encoded["outputs"][part], np.int32)
+        outputs = stored.copy()
+        outputs[stored < _SHARED_OUTPUTS] = _unpacked(encoded["rare"][part], np.int32)[0]
+        yield outputs, counts
 
 
 def _untrained(frequent: DataFrame, rare: DataFrame, width: int, hash_bits: int | None) -> Network:
@@ -353,7 +460,7 @@ def _classes(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return seats, log_masses.reshape(-1, width)
 
 
-def _learn(encoded: DataFrame, network: Network, curvature: np.ndarray) -> None:
+def _learn(encoded: DataFrame, n_tokens: int, network: Network, curvature: np.ndarray) -> None:
     """Update the weights and their `curvature` in place, from the counts observed and expected in the texts.
 
     Each kind of count takes as much memory as the weights. So a task sums only one kind, and the sums are fetched and
@@ -366,7 +473,8 @@ def _learn(encoded: DataFrame, network: Network, curvature: np.ndarray) -> None:
         def add(batch: pa.RecordBatch, own: np.ndarray) -> None:
             add_counts(shared.value, batch, own)
 
-        return summed_stripes(encoded, ["outputs", "rare"], add, shape, np.float32, shape[2]).toDF("start", name)
+        texts = encoded.coalesce(n_tokens // _TOKENS_PER_TASK[name] + 1)
+        return summed_stripes(texts, ["outputs", "rare"], add, shape, np.float32, shape[2]).toDF("start", name)
 
     # Both kinds have the same stripes, since those hold whole rows and each factor adds to its rows in both.
     stripes = summed(Network.add_expected, "expected").join(summed(Network.add_observed, "observed"), "start")

@@ -1,6 +1,7 @@
 """Running numpy code inside Spark tasks, on slices of bounded size."""
 
 import io
+import math
 import threading
 import uuid
 import weakref
@@ -30,6 +31,8 @@ _ROWS_PER_WRITER = 200_000
 _STRIPE_BYTES = 2**17
 _ONE_LEVEL_BYTES = 64 * 2**30
 _FAN_IN = 1024
+_ALIGNMENT = 128
+_ROWS_AT_ONCE = 2**9
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _LIBRARY = Path(__file__).parents[1]
@@ -143,7 +146,7 @@ def summed_stripes(
     schema = "start long, stripe binary"
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(shape, dtype)
+        own = aligned_zeros(shape, dtype)
         for batch in batches:
             add(batch, own)
         for start in range(0, own.size, stripe_size):
@@ -161,6 +164,39 @@ def summed_stripes(
     return stripes.groupBy("start").applyInArrow(add_up, schema)
 
 
+def aligned_zeros(shape: tuple[int, ...], dtype: type | np.dtype) -> np.ndarray:
+    """Zeros that begin on a pair of cache lines, so that a row of 32 floats lies in two lines instead of three."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    padded = np.zeros(size + _ALIGNMENT, np.uint8)
+    start = -padded.ctypes.data % _ALIGNMENT
+    return padded[start : start + size].view(dtype).reshape(shape)
+
+
+def add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`np.add.at(sums, rows, values)` for contiguous matrices of 32-bit floats, but a whole row at a time.
+
+    That keeps only the last of a run's values for the same row. The others are then added number by number.
+    """
+    width, rows = sums.shape[1], rows.astype(np.intp)
+    whole_rows = sums.view((np.void, width * sums.itemsize)).ravel()
+    numbers, last = np.arange(_ROWS_AT_ONCE, dtype=np.uint16), np.empty(len(sums), np.uint16)
+    is_left = np.empty(len(rows), bool)
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        run = slice(start, start + _ROWS_AT_ONCE)
+        chosen = rows[run]
+        added = sums.take(chosen, axis=0)
+        added += values[run]
+        whole_rows[chosen] = added.view(whole_rows.dtype).ravel()
+        last[chosen] = own = numbers[: len(chosen)]
+        np.not_equal(last[chosen], own, out=is_left[run])
+
+    # A complex number adds two neighbouring numbers at once.
+    cell, n_cells = (np.float32, width) if width % 2 else (np.complex64, width // 2)
+    (left,) = is_left.nonzero()
+    cells = (rows[left] * n_cells)[:, None] + np.arange(n_cells)
+    np.add.at(sums.ravel().view(cell), cells.ravel(), values.take(left, axis=0).ravel().view(cell))
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of the given lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -6,9 +6,11 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from deskpulse.llm.language_model import fit_language_model, score_texts, tokens_of
-from deskpulse.llm.tasks import summed_stripes
+from deskpulse.llm.tasks import add_rows, aligned_zeros, summed_stripes
+from deskpulse.session import temporary_settings
 from tests.llm.support import ODD_TEXTS, between_spaces, by_id, documents, prose, table, with_clashes
 
 
@@ -94,6 +96,47 @@ def test_a_learning_task_holds_no_more_sums_than_there_are_weights(spark):
     assert weights.any() and max(held) <= weights.nbytes
 
 
+def test_texts_are_read_twice_however_many_steps_there_are(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    texts = documents(spark, ["a b c", "a b d"] * 5).select("doc_id", "text")
+    assert fit_language_model(texts.mapInArrow(counted, texts.schema), steps=3, hash_bits=8).network.weights.any()
+    assert reads.value == 2 * 10
+
+
+def test_rare_tokens_are_found_across_buckets_blocks_and_batches(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(rng.randrange(40))) for _ in range(60)]
+    rows = documents(spark, [*texts, None, "unseen unseen"])
+    local, joined = (
+        fit_language_model(rows.where(F.col("doc_id") < 40), steps=1, hash_bits=8, most_frequent=most)
+        for most in (2**21, 100)
+    )
+    expected = by_id(score_texts(rows, local))
+    with (
+        mock.patch.multiple("deskpulse.llm.language_model", _TEXTS_PER_BLOCK=8, _TOKENS_PER_BUCKET=5),
+        temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}),
+    ):
+        found = by_id(score_texts(rows, joined))
+    assert local.rare_counts.isEmpty() and joined.rare_counts.count() > 300
+    assert np.array(found) == pytest.approx(np.array(expected))
+
+
+@pytest.mark.parametrize("width", [17, 32])
+def test_whole_rows_are_added_as_often_as_they_repeat(width):
+    rng = np.random.default_rng(4)
+    rows, values = rng.zipf(1.3, 1300) % 700, rng.integers(0, 9, (1300, width)).astype(np.float32)
+    sums, expected = aligned_zeros((700, width), np.float32), np.zeros((700, width), np.float32)
+    add_rows(sums, rows, values)
+    np.add.at(expected, rows, values)
+    assert sums.ctypes.data % 128 == 0 and np.array_equal(sums, expected)
+
+
 def test_null_and_repeated_ids_are_scored_row_by_row(spark, model):
     rows = table(spark, "documents", [(1, "open1 unseen"), (1, "open1 unseen"), (None, None)])
     first, second, nameless = by_id(score_texts(with_clashes(rows, "score", "row", "rare", "token"), model))
