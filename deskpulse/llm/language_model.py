@@ -36,6 +36,7 @@ from deskpulse.llm.tasks import (
     slices,
     spread,
     summed_stripes,
+    take_rows,
 )
 from deskpulse.llm.words import BETWEEN_SPACES, GOLDEN, Words, mix, utf8
 from deskpulse.session import temporary_settings
@@ -61,8 +62,12 @@ _TEXTS_PER_BLOCK = 2**13
 _TOKENS_PER_BUCKET = 2**18
 _ENTRY = np.dtype([("token", np.int64), ("count", np.int64), ("output", np.int32)])
 
-# A task should have this many tokens, or sending its sums costs more than computing them. Observing is the cheaper.
-_TOKENS_PER_TASK = {"expected": 2**22, "observed": 3 * 2**22}
+# A task loads all weights and sends a sum for each, which only enough tokens repay. Observing a token is the cheaper.
+_TOKENS_PER_WEIGHT = {"expected": 0.5, "observed": 2}
+
+# A 32-bit float counts no further.
+_MOST_TOKENS_PER_TASK = 2**24
+
 _DAMPING, _PRIOR_COUNT = 0.6, 2.0
 
 # A batch lies outside the heap twice, once on each side of the way to Python, and is used a slice at a time anyway.
@@ -70,6 +75,7 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
 
 _LOOKED_UP = "n_tokens long, n_known long, log_counts double, outputs binary, rare binary"
 _SCORED = "n_tokens long, n_known long, log_counts double, score double"
+_UPDATED = "start long, curvature binary, change binary"
 
 
 @dataclass(frozen=True)
@@ -132,6 +138,12 @@ class Network:
         """Whether any weight is set. The answer is kept, so only copies that learn no more may be asked."""
         return any(table.any() for table in self.weights)
 
+    @cached_property
+    def shares(self) -> np.ndarray:
+        """Each member's share of the mass of its class: its probability after any history, while no weight is set."""
+        masses = np.exp(self.log_masses)
+        return np.divide(masses, np.einsum("ij->i", masses)[:, None], out=masses)
+
     def factors(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         """For each batch of factors: the places of their tokens, the rows of weights, the classes, the truth."""
         _, n_rows, width = self.weights.shape
@@ -150,19 +162,28 @@ class Network:
             inner = np.flatnonzero(classes < len(self.log_masses) - 1)
             places, members = places.take(inner), classes.take(inner) + self.n_outputs
 
-    def odds(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-        """The `factors` in smaller batches, with the exponentials of each class's logits in place of the class."""
+    def runs(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        """The `factors` in smaller batches."""
         for places, rows, classes, truth in self.factors(outputs, counts):
             for start in range(0, len(places), _SOFTMAXES_AT_ONCE):
                 run = slice(start, start + _SOFTMAXES_AT_ONCE)
-                logits = self.log_masses.take(classes[run], axis=0)
-                if self.is_trained:
-                    for table, chosen in zip(self.weights, rows):
-                        logits += table.take(chosen[run], axis=0)
-                yield places[run], rows[:, run], np.exp(logits, out=logits), truth[run]
+                yield places[run], rows[:, run].astype(np.intp), classes[run], truth[run]
+
+    def odds(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        """The `runs`, with the exponentials of each class's logits in place of the class. Each overwrites the last."""
+        space, fetched = aligned_zeros((2, _SOFTMAXES_AT_ONCE, self.weights.shape[2]), np.float32)
+        for places, rows, classes, truth in self.runs(outputs, counts):
+            logits = take_rows(self.log_masses, classes, space)
+            for table, chosen in zip(self.weights, rows):
+                logits += take_rows(table, chosen, fetched)
+            yield places, rows, np.exp(logits, out=logits), truth
 
     def softmaxes(self, outputs: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         """The batches of `odds`, scaled to the probabilities of each class's members."""
+        if not self.is_trained:
+            for places, rows, classes, truth in self.runs(outputs, counts):
+                yield places, rows, self.shares.take(classes, axis=0), truth
+            return
         for places, rows, odds, truth in self.odds(outputs, counts):
             odds /= np.einsum("ij->i", odds)[:, None]
             yield places, rows, odds, truth
@@ -186,20 +207,23 @@ class Network:
         """The log10 probability of each text."""
         scores = [np.empty(0)]
         for outputs, counts in _decoded(encoded):
-            logs = np.zeros(len(outputs))
+            chances = np.ones(len(outputs))
             for places, _, odds, truth in self.odds(outputs, counts):
-                chances = odds.take(np.arange(0, odds.size, odds.shape[1]) + truth) / np.einsum("ij->i", odds)
-                np.add.at(logs, places, np.log10(chances, dtype=float))
-            scores.append(np.add.reduceat(logs, bounds_of(counts)[:-1]))
+                chances[places] *= odds.take(np.arange(0, odds.size, odds.shape[1]) + truth) / np.einsum("ij->i", odds)
+            scores.append(np.add.reduceat(np.log10(chances), bounds_of(counts)[:-1]))
         return np.concatenate(scores)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`rare_counts` is a stored table of the training tokens that aren't frequent, with their counts and outputs."""
+    """`rare_counts` is a stored table of the training tokens that aren't frequent, with their counts and outputs.
+
+    `training` is a stored table of the encoded training texts.
+    """
 
     network: Network
     rare_counts: DataFrame
+    training: DataFrame
     n_tokens: int
     n_distinct: int
 
@@ -229,21 +253,26 @@ def fit_language_model(
         )
         is_frequent = F.col("count") >= math.ceil(totals["n_tokens"] / most_frequent)
         network = _untrained(counts.where(is_frequent), counts.where(~is_frequent), width, hash_bits)
-        model = LanguageModel(network, _with_outputs(counts.where(~is_frequent), network.frequent), **totals)
+        rare_counts = _with_outputs(counts.where(~is_frequent), network.frequent)
+        training = _in_steps(texts, network.frequent, rare_counts, totals["n_distinct"], max(steps, 1))
 
-        curvature = np.full(network.weights.shape, _PRIOR_COUNT, np.float32)
+        curvature = spark.createDataFrame([], "start long, curvature binary").limit(0)
         with temporary_scratch(spark):
-            for share in _shares(texts, model, steps):
-                _learn(share, model.n_tokens // steps, network, curvature)
-    return model
+            for step in range(steps):
+                share = training.where(F.col("step") == step)
+                curvature = _learn(share, totals["n_tokens"] // steps, network, curvature)
+    return LanguageModel(network, rare_counts, training.drop("step"), **totals)
 
 
-def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(documents: DataFrame, model: LanguageModel, with_training: bool = False) -> DataFrame:
     """For every row: doc_id, n_tokens, n_known (seen in training), base_score, score and perplexity.
 
     `score` is the model's log10 probability of the whole text, and `base_score` that of add-one unigrams. A null or
     empty text has its end as its only token. Rows with null or repeated ids are each scored on their own, other
     columns are ignored, and an empty table gives an empty result.
+
+    `with_training` adds a row for each text that the model learnt from. That is cheaper than passing those texts again,
+    since their tokens have been looked up already.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.network)
 
@@ -251,10 +280,13 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             yield batch.drop_columns(["outputs", "rare"]).append_column("score", pa.array(shared.value.scores(batch)))
 
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, {_SCORED}"
+    encoded = _encoded(spread(documents), model.network.frequent, model.rare_counts, model.n_distinct)
+    if with_training:
+        encoded = model.training.unionByName(encoded)
+    schema = f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, {_SCORED}"
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)
     return (
-        map_batches(_encoded(spread(documents), model), score, schema)
+        map_batches(encoded, score, schema)
         .select("doc_id", "n_tokens", "n_known", base_score.alias("base_score"), "score")
         .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
     )
@@ -317,23 +349,22 @@ def _with_outputs(rare: DataFrame, frequent: FrequentTokens) -> DataFrame:
     return ranked.select("token", "count", (F.col("position") + _SHARED_OUTPUTS + len(frequent)).alias("output"))
 
 
-def _shares(texts: DataFrame, model: LanguageModel, steps: int) -> list[DataFrame]:
-    """The encoded texts of each step. They are encoded together, so the texts and the rare counts are read once."""
-    if steps < 1:
-        return []
+def _in_steps(
+    texts: DataFrame, frequent: FrequentTokens, rare_counts: DataFrame, n_distinct: int, steps: int
+) -> DataFrame:
+    """The encoded texts, stored by `step`. They are encoded together, so the texts and rare counts are read once."""
     spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "encoded")
     with temporary_scratch(spark):
         step = F.pmod(F.xxhash64("doc_id"), F.lit(steps)).alias("step")
-        encoded = _encoded(texts, model).select("outputs", "rare", step)
+        encoded = _encoded(texts, frequent, rare_counts, n_distinct).select("*", step)
         write_partitioned(encoded, folder, "step", rebalance=False)
-    stored = read_table(spark, folder, encoded.schema)
-    return [stored.where(F.col("step") == number) for number in range(steps)]
+    return read_table(spark, folder, encoded.schema)
 
 
-def _encoded(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def _encoded(documents: DataFrame, frequent: FrequentTokens, rare_counts: DataFrame, n_distinct: int) -> DataFrame:
     """Each text's counts and `outputs`. `rare` has the final outputs of its tokens that aren't frequent."""
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model.network.frequent)
+    shared = spark.sparkContext.broadcast(frequent)
     found = documents.select("doc_id", per_text(lambda texts: shared.value.look_up(texts), _LOOKED_UP).alias("found"))
     found, totals = write_measured(
         found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"),
@@ -341,8 +372,8 @@ def _encoded(documents: DataFrame, model: LanguageModel) -> DataFrame:
         n_listed=F.zeroifnull(F.sum(F.col("n_tokens") - F.col("n_known"))),
     )
     shared.unpersist()
-    n_buckets = (totals["n_listed"] + model.n_distinct) // _TOKENS_PER_BUCKET + 1
-    rare = _rare_outputs(found.where(F.col("n_known") < F.col("n_tokens")), model.rare_counts, n_buckets)
+    n_buckets = (totals["n_listed"] + n_distinct) // _TOKENS_PER_BUCKET + 1
+    rare = _rare_outputs(found.where(F.col("n_known") < F.col("n_tokens")), rare_counts, n_buckets)
     return (
         found.drop("rare")
         .join(rare, "row", "left")
@@ -422,14 +453,15 @@ def _decoded(encoded: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
 def _untrained(frequent: DataFrame, rare: DataFrame, width: int, hash_bits: int | None) -> Network:
     """The network without weights, which is a unigram model. Spare outputs with a mass of one fill up the classes."""
     ranked = frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    tokens, counts = ranked["token"].to_numpy(), ranked["count"].to_numpy() + 1.0
+    tokens, counts = ranked["token"].to_numpy(), ranked["count"].to_numpy() + 1
     tally = rare.groupBy("count").agg(F.count("*").alias("n")).toArrow().sort_by([("count", "descending")])
-    rare_counts = np.repeat(tally["count"].to_numpy() + 1.0, tally["n"].to_numpy())
-    n_used = _SHARED_OUTPUTS + len(counts) + len(rare_counts)
+    rare_counts, n_rare = tally["count"].to_numpy() + 1, tally["n"].to_numpy()
+    n_used = _SHARED_OUTPUTS + len(counts) + int(n_rare.sum())
     n_spare = max(width**2 - n_used, (1 - n_used) % (width - 1))
 
-    masses = np.concatenate([np.ones(_SHARED_OUTPUTS), counts, rare_counts, np.ones(n_spare)])
-    seats, log_masses = _classes(masses, width)
+    masses = np.concatenate([[1], counts, rare_counts, [1]])
+    repeats = np.concatenate([[_SHARED_OUTPUTS], np.ones_like(counts), n_rare, [n_spare]])
+    seats, log_masses = _classes(np.repeat(masses.astype(np.min_scalar_type(masses @ repeats)), repeats), width)
     if hash_bits is None:
         hash_bits = max((len(log_masses) - 1).bit_length(), _LEAST_HASH_BITS)
     return Network(
@@ -444,6 +476,7 @@ def _classes(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A network's `seats` and `log_masses`. As in a Huffman code, the lightest members always form the next class.
 
     That gives the fewest softmaxes per token of the corpus. All that weigh no more than that class are grouped at once.
+    The type of `masses` must be able to hold their sum.
     """
     n_outputs, n_seated = len(masses), 0
     n_seats = (n_outputs - 1) // (width - 1) * width
@@ -451,20 +484,21 @@ def _classes(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     waiting = np.arange(n_outputs, dtype=seats.dtype)
     while len(waiting) > 1:
         waiting, masses = waiting[np.argsort(masses, kind="stable")], np.sort(masses)
-        n = int(np.searchsorted(masses, masses[:width].sum(), "right")) // width * width
+        n = int(np.searchsorted(masses, masses[:width].sum(dtype=masses.dtype), "right")) // width * width
         seats[waiting[:n]] = np.arange(n_seated, n_seated + n, dtype=seats.dtype)
-        np.log(masses[:n], out=log_masses[n_seated : n_seated + n])
+        np.log(masses[:n], out=log_masses[n_seated : n_seated + n], dtype=float)
         classes = np.arange(n // width, dtype=seats.dtype) + (n_outputs + n_seated // width)
-        waiting, masses = np.append(waiting[n:], classes), np.append(masses[n:], masses[:n].reshape(-1, width).sum(1))
+        waiting = np.append(waiting[n:], classes)
+        masses = np.append(masses[n:], masses[:n].reshape(-1, width).sum(1, masses.dtype))
         n_seated += n
     return seats, log_masses.reshape(-1, width)
 
 
-def _learn(encoded: DataFrame, n_tokens: int, network: Network, curvature: np.ndarray) -> None:
-    """Update the weights and their `curvature` in place, from the counts observed and expected in the texts.
+def _learn(encoded: DataFrame, n_tokens: int, network: Network, curvature: DataFrame) -> DataFrame:
+    """Update the weights in place, from the counts observed and expected in the texts, and return their new curvature.
 
-    Each kind of count takes as much memory as the weights. So a task sums only one kind, and the sums are fetched and
-    applied piece by piece.
+    Each kind of count takes as much memory as the weights, and so does the `curvature`. So a task sums only one kind,
+    the curvature stays in a table of stripes, and only the changes are fetched, piece by piece.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(network)
     shape = network.weights.shape
@@ -473,17 +507,35 @@ def _learn(encoded: DataFrame, n_tokens: int, network: Network, curvature: np.nd
         def add(batch: pa.RecordBatch, own: np.ndarray) -> None:
             add_counts(shared.value, batch, own)
 
-        texts = encoded.coalesce(n_tokens // _TOKENS_PER_TASK[name] + 1)
+        tokens_per_task = min(int(network.weights.size * _TOKENS_PER_WEIGHT[name]), _MOST_TOKENS_PER_TASK)
+        texts = encoded.coalesce(n_tokens // tokens_per_task + 1)
         return summed_stripes(texts, ["outputs", "rare"], add, shape, np.float32, shape[2]).toDF("start", name)
 
     # Both kinds have the same stripes, since those hold whole rows and each factor adds to its rows in both.
     stripes = summed(Network.add_expected, "expected").join(summed(Network.add_observed, "observed"), "start")
+    updates = map_batches(stripes.join(curvature, "start", "full"), _update, _UPDATED)
     with temporary_settings(encoded.sparkSession, _SMALL_BATCHES):
-        stripes = materialize(stripes, "gradient")
+        updates = materialize(updates, "updates")
     shared.destroy()
-    for start, *sums in stripes.toLocalIterator():
-        expected, observed = (np.frombuffer(stripe, np.float32) for stripe in sums)
-        part = slice(start, start + len(observed))
-        # A damped diagonal Newton step. Taking the mean of both counts bounds it, whatever the mismatch.
-        curvature.ravel()[part] += (observed + expected) / 2
-        network.weights.ravel()[part] += _DAMPING * (observed - expected) / curvature.ravel()[part]
+    for start, stripe in updates.select("start", "change").toLocalIterator():
+        change = np.frombuffer(stripe, np.float32)
+        network.weights.ravel()[start : start + len(change)] += change
+    return updates.select("start", "curvature")
+
+
+def _update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A damped diagonal Newton step for each stripe. Taking the mean of both counts bounds it, whatever the mismatch.
+
+    A stripe has no counts if this step's texts don't reach it, and no curvature if no earlier ones did.
+    """
+    for batch in batches:
+        for row in batch.to_pylist():
+            observed, expected, before = (
+                np.frombuffer(row[name], np.float32) if row[name] else np.float32(unset)
+                for name, unset in (("observed", 0), ("expected", 0), ("curvature", _PRIOR_COUNT))
+            )
+            after = before + (observed + expected) / 2
+            change = _DAMPING * (observed - expected) / after
+            yield pa.record_batch(
+                {"start": [row["start"]], "curvature": [after.tobytes()], "change": [change.tobytes()]}
+            )

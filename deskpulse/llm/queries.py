@@ -34,7 +34,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a maximum-entropy model of six sevenths of them, and under unigrams."""
     documents, held_out = Corpus(spark, data_dir).documents(), in_fold(*LANGUAGE_MODEL_FOLD)
     model = fit_language_model(documents.where(~held_out))
-    return score_texts(documents, model).select(
+    return score_texts(documents.where(held_out), model, with_training=True).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -172,21 +172,27 @@ def aligned_zeros(shape: tuple[int, ...], dtype: type | np.dtype) -> np.ndarray:
     return padded[start : start + size].view(dtype).reshape(shape)
 
 
+def take_rows(matrix: np.ndarray, rows: np.ndarray, space: np.ndarray) -> np.ndarray:
+    """`matrix[rows]`, written over the first rows of `space`. The rows must exist: checking that would cost a copy."""
+    return matrix.take(rows, 0, space[: len(rows)], "wrap")
+
+
 def add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """`np.add.at(sums, rows, values)` for contiguous matrices of 32-bit floats, but a whole row at a time.
 
     That keeps only the last of a run's values for the same row. The others are then added number by number.
     """
-    width, rows = sums.shape[1], rows.astype(np.intp)
-    whole_rows = sums.view((np.void, width * sums.itemsize)).ravel()
+    width, rows = sums.shape[1], rows.astype(np.intp, copy=False)
+    fetched = np.empty((_ROWS_AT_ONCE, width), sums.dtype)
+    whole_rows, whole_fetched = (matrix.view((np.void, width * sums.itemsize)) for matrix in (sums, fetched))
     numbers, last = np.arange(_ROWS_AT_ONCE, dtype=np.uint16), np.empty(len(sums), np.uint16)
     is_left = np.empty(len(rows), bool)
     for start in range(0, len(rows), _ROWS_AT_ONCE):
         run = slice(start, start + _ROWS_AT_ONCE)
         chosen = rows[run]
-        added = sums.take(chosen, axis=0)
+        added = take_rows(sums, chosen, fetched)
         added += values[run]
-        whole_rows[chosen] = added.view(whole_rows.dtype).ravel()
+        whole_rows.put(chosen, whole_fetched)
         last[chosen] = own = numbers[: len(chosen)]
         np.not_equal(last[chosen], own, out=is_left[run])
 

@@ -1,6 +1,8 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -96,6 +98,45 @@ def test_a_learning_task_holds_no_more_sums_than_there_are_weights(spark):
     assert weights.any() and max(held) <= weights.nbytes
 
 
+def test_more_weights_are_summed_by_fewer_tasks(spark):
+    rng = random.Random(5)
+    texts, n_tasks = documents(spark, [patterned(rng) for _ in range(60)], 4), {}
+    for hash_bits in 2, 8:
+        with mock.patch.object(type(texts), "coalesce", autospec=True, side_effect=type(texts).coalesce) as merging:
+            model = fit_language_model(texts, steps=1, hash_bits=hash_bits)
+        n_tasks[hash_bits] = sum(call.args[1] for call in merging.call_args_list)
+        assert (n_tasks[hash_bits] - 2) * model.network.weights.size <= 2.5 * model.n_tokens
+    assert n_tasks[2] > n_tasks[8] == 2
+
+
+def test_the_caller_holds_little_more_than_the_weights_while_learning(spark):
+    tracemalloc.start()
+    try:
+        weights = fit_language_model(documents(spark, ["a b c", "a b d"]), steps=1, hash_bits=16).network.weights
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert weights.any() and peak < 1.5 * weights.nbytes
+
+
+def test_curvature_outlasts_a_step_that_does_not_reach_it(spark):
+    texts = ["a b c d e f g h", "z", "a b c d e f h g"]
+    text = F.get(F.lit(texts), F.pmod(F.xxhash64("id"), F.lit(3)).cast("int"))
+    rows = spark.range(20, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    network, copies = fit_language_model(rows, steps=3).network, Counter(row.text for row in rows.collect())
+    assert len(copies) == 3
+
+    weights, curvature = np.zeros_like(network.weights), 2
+    for text in texts:
+        encoded = pa.RecordBatch.from_struct_array(network.frequent.look_up(pa.array([text] * copies[text])))
+        observed, expected = np.zeros_like(weights), np.zeros_like(weights)
+        network.add_observed(encoded, observed)
+        replace(network, weights=weights).add_expected(encoded, expected)
+        curvature += (observed + expected) / 2
+        weights += 0.6 * (observed - expected) / curvature
+    assert np.allclose(network.weights, weights, atol=1e-5)
+
+
 def test_texts_are_read_twice_however_many_steps_there_are(spark):
     reads = spark.sparkContext.accumulator(0)
 
@@ -109,6 +150,24 @@ def test_texts_are_read_twice_however_many_steps_there_are(spark):
     assert reads.value == 2 * 10
 
 
+def test_training_texts_are_scored_alike_without_being_read_again(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    learnt, other = (
+        table(spark, "documents", rows).select("doc_id", "text")
+        for rows in ([(1, "a b c"), (1, "a b c"), (2, None), (None, "a b rare")], [(3, "a rare unseen")])
+    )
+    model = fit_language_model(learnt.mapInArrow(counted, learnt.schema), steps=2, hash_bits=8, most_frequent=5)
+    found = score_texts(other, model, with_training=True).collect()
+    assert reads.value == 2 * 4
+    assert len(found) == 5 and Counter(found) == Counter(score_texts(learnt.union(other), model).collect())
+
+
 def test_rare_tokens_are_found_across_buckets_blocks_and_batches(spark):
     rng = random.Random(3)
     texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(rng.randrange(40))) for _ in range(60)]
