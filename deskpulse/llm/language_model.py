@@ -41,7 +41,7 @@ from deskpulse.llm.tasks import (
 from deskpulse.llm.words import BETWEEN_SPACES, GOLDEN, Words, mix, utf8
 from deskpulse.session import temporary_settings
 from deskpulse.sources.tables import read_table, write_partitioned
-from deskpulse.sources.workspace import materialize, new_folder, temporary_scratch, write_measured
+from deskpulse.sources.workspace import keeping_latest, new_folder, temporary_scratch, write_measured
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
@@ -257,10 +257,10 @@ def fit_language_model(
         training = _in_steps(texts, network.frequent, rare_counts, totals["n_distinct"], max(steps, 1))
 
         curvature = spark.createDataFrame([], "start long, curvature binary").limit(0)
-        with temporary_scratch(spark):
+        with keeping_latest(spark, "updates") as store:
             for step in range(steps):
                 share = training.where(F.col("step") == step)
-                curvature = _learn(share, totals["n_tokens"] // steps, network, curvature)
+                curvature = _learn(share, totals["n_tokens"] // steps, network, curvature, store)
     return LanguageModel(network, rare_counts, training.drop("step"), **totals)
 
 
@@ -494,28 +494,33 @@ def _classes(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return seats, log_masses.reshape(-1, width)
 
 
-def _learn(encoded: DataFrame, n_tokens: int, network: Network, curvature: DataFrame) -> DataFrame:
+def _learn(
+    encoded: DataFrame, n_tokens: int, network: Network, curvature: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Update the weights in place, from the counts observed and expected in the texts, and return their new curvature.
 
     Each kind of count takes as much memory as the weights, and so does the `curvature`. So a task sums only one kind,
-    the curvature stays in a table of stripes, and only the changes are fetched, piece by piece.
+    the curvature stays in a table of stripes, and only the changes are fetched, piece by piece. They take as much disk
+    each time they are shuffled, so all three meet in a single shuffle.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(network)
     shape = network.weights.shape
 
-    def summed(add_counts: Callable[[Network, pa.RecordBatch, np.ndarray], None], name: str) -> DataFrame:
+    def parts(add_counts: Callable[[Network, pa.RecordBatch, np.ndarray], None], kind: str) -> DataFrame:
         def add(batch: pa.RecordBatch, own: np.ndarray) -> None:
             add_counts(shared.value, batch, own)
 
-        tokens_per_task = min(int(network.weights.size * _TOKENS_PER_WEIGHT[name]), _MOST_TOKENS_PER_TASK)
+        tokens_per_task = min(int(network.weights.size * _TOKENS_PER_WEIGHT[kind]), _MOST_TOKENS_PER_TASK)
         texts = encoded.coalesce(n_tokens // tokens_per_task + 1)
-        return summed_stripes(texts, ["outputs", "rare"], add, shape, np.float32, shape[2]).toDF("start", name)
+        sums = summed_stripes(texts, ["outputs", "rare"], add, shape, np.float32, shape[2], in_parts=True)
+        return sums.withColumn("kind", F.lit(kind))
 
-    # Both kinds have the same stripes, since those hold whole rows and each factor adds to its rows in both.
-    stripes = summed(Network.add_expected, "expected").join(summed(Network.add_observed, "observed"), "start")
-    updates = map_batches(stripes.join(curvature, "start", "full"), _update, _UPDATED)
+    counts = parts(Network.add_expected, "expected").union(parts(Network.add_observed, "observed"))
+    stripes = counts.union(curvature.withColumn("kind", F.lit("curvature")))
+    # Left to itself, Spark would keep all stripes in one task whenever each kind comes from one.
+    updates = stripes.repartition("start").groupBy("start").applyInArrow(_update, _UPDATED)
     with temporary_settings(encoded.sparkSession, _SMALL_BATCHES):
-        updates = materialize(updates, "updates")
+        updates = store(updates)
     shared.destroy()
     for start, stripe in updates.select("start", "change").toLocalIterator():
         change = np.frombuffer(stripe, np.float32)
@@ -523,19 +528,19 @@ def _learn(encoded: DataFrame, n_tokens: int, network: Network, curvature: DataF
     return updates.select("start", "curvature")
 
 
-def _update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A damped diagonal Newton step for each stripe. Taking the mean of both counts bounds it, whatever the mismatch.
+def _update(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A damped diagonal Newton step for one stripe. Taking the mean of both counts bounds it, whatever the mismatch.
 
     A stripe has no counts if this step's texts don't reach it, and no curvature if no earlier ones did.
     """
+    sums = {}
     for batch in batches:
-        for row in batch.to_pylist():
-            observed, expected, before = (
-                np.frombuffer(row[name], np.float32) if row[name] else np.float32(unset)
-                for name, unset in (("observed", 0), ("expected", 0), ("curvature", _PRIOR_COUNT))
-            )
-            after = before + (observed + expected) / 2
-            change = _DAMPING * (observed - expected) / after
-            yield pa.record_batch(
-                {"start": [row["start"]], "curvature": [after.tobytes()], "change": [change.tobytes()]}
-            )
+        for kind, part in zip(batch["kind"].to_pylist(), batch["stripe"]):
+            sums[kind] = sums.get(kind, 0) + np.frombuffer(part.as_buffer(), np.float32)
+    observed, expected, before = (
+        sums.get(kind, np.float32(unset))
+        for kind, unset in (("observed", 0), ("expected", 0), ("curvature", _PRIOR_COUNT))
+    )
+    after = before + (observed + expected) / 2
+    change = _DAMPING * (observed - expected) / after
+    yield pa.record_batch({"start": [key[0].as_py()], "curvature": [after.tobytes()], "change": [change.tobytes()]})

@@ -136,11 +136,13 @@ def summed_stripes(
     shape: tuple[int, ...],
     dtype: type,
     unit: int = 1,
+    in_parts: bool = False,
 ) -> DataFrame:
     """The start and bytes of each non-zero stripe of an array to which `add` has added every batch of `columns`.
 
     Each task fills its own copy. The copies are cut at multiples of `unit` values, and summed by other tasks.
     For a large input that takes two levels, or each stripe's task would hear from every other.
+    `in_parts` leaves the last level to a caller that groups the stripes by their start anyway, which saves a shuffle.
     """
     stripe_size = max(_STRIPE_BYTES // np.dtype(dtype).itemsize // unit, 1) * unit
     schema = "start long, stripe binary"
@@ -161,7 +163,7 @@ def summed_stripes(
     if estimated_bytes(documents) > _ONE_LEVEL_BYTES:
         with_branch = stripes.withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
         stripes = with_branch.groupBy("start", "branch").applyInArrow(add_up, schema)
-    return stripes.groupBy("start").applyInArrow(add_up, schema)
+    return stripes if in_parts else stripes.groupBy("start").applyInArrow(add_up, schema)
 
 
 def aligned_zeros(shape: tuple[int, ...], dtype: type | np.dtype) -> np.ndarray:

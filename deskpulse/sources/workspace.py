@@ -3,7 +3,7 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -63,6 +63,26 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return write_table(frame, new_folder(frame.sparkSession, label))
 
 
+@contextmanager
+def keeping_latest(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the steps of an iteration. Each table goes once the next is stored, or the block ends."""
+    tables = OwnFolders()
+
+    def store(frame: DataFrame) -> DataFrame:
+        earlier, latest = list(tables), new_folder(spark, label)
+        tables.claim(spark, latest)
+        stored = write_table(frame, latest)
+        for folder in earlier:
+            tables.remove(spark, folder)
+        return stored
+
+    try:
+        yield store
+    finally:
+        for folder in tables:
+            tables.remove(spark, folder)
+
+
 def sized(summary: DataFrame, label: str) -> DataFrame:
     """Spark takes a summary to be about as large as its input. Where that rules out a broadcast, store it to see."""
     return summary if fits_broadcast(summary) else materialize(summary, label)

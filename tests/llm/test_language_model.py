@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskpulse.llm.language_model import fit_language_model, score_texts, tokens_of
 from deskpulse.llm.tasks import add_rows, aligned_zeros, summed_stripes
 from deskpulse.session import temporary_settings
+from deskpulse.sources.tables import write_table
 from tests.llm.support import ODD_TEXTS, between_spaces, by_id, documents, prose, table, with_clashes
 
 
@@ -119,6 +120,30 @@ def test_the_caller_holds_little_more_than_the_weights_while_learning(spark):
     assert weights.any() and peak < 1.5 * weights.nbytes
 
 
+def test_stored_updates_do_not_pile_up_with_the_steps(spark, tmp_path):
+    n_stored = []
+
+    def counting(frame, path):
+        stored = write_table(frame, path)
+        n_stored.append(len(list(tmp_path.glob("*/updates-*"))))
+        return stored
+
+    with (
+        mock.patch("deskpulse.sources.workspace.shared_folder", return_value=str(tmp_path)),
+        mock.patch("deskpulse.sources.workspace.write_table", counting),
+    ):
+        fit_language_model(documents(spark, ["a b c", "a b d"] * 5), steps=4, hash_bits=8)
+    assert max(n_stored) == 2 and not list(tmp_path.glob("*/updates-*"))
+
+
+def test_a_step_shuffles_its_sums_once(spark):
+    rng = random.Random(6)
+    with mock.patch("deskpulse.sources.workspace.write_table", wraps=write_table) as writing:
+        fit_language_model(documents(spark, [patterned(rng) for _ in range(60)], 4), steps=2, hash_bits=2)
+    updates = [call.args[0] for call in writing.call_args_list if "change" in call.args[0].columns]
+    assert [frame._jdf.queryExecution().executedPlan().toString().count("Exchange") for frame in updates] == [1, 1]
+
+
 def test_curvature_outlasts_a_step_that_does_not_reach_it(spark):
     texts = ["a b c d e f g h", "z", "a b c d e f h g"]
     text = F.get(F.lit(texts), F.pmod(F.xxhash64("id"), F.lit(3)).cast("int"))

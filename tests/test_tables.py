@@ -96,6 +96,19 @@ def test_temporary_scratch_removes_what_was_made_inside_it_and_nothing_else(spar
     assert lasting.count() == 3
 
 
+def test_only_the_latest_step_of_an_iteration_is_kept_and_none_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), workspace.keeping_latest(spark, "steps") as store:
+        lasting = workspace.materialize(spark.range(3), "steps")
+        first = store(lasting)
+        earlier = first.inputFiles()
+        second = store(first.where("id > 0"))
+        latest = second.inputFiles()
+        assert second.count() == 2 and earlier and not any(exists(spark, path) for path in earlier)
+        raise ZeroDivisionError
+    assert latest and not any(exists(spark, path) for path in latest)
+    assert lasting.count() == 3
+
+
 def test_a_folder_that_was_there_before_cannot_be_removed(spark, tmp_path):
     own = OwnFolders()
     own.claim(spark, str(tmp_path))
